@@ -1,0 +1,154 @@
+"""The patch transformer's arithmetic for one mini-batch (Nie et al., arXiv:2211.14730).
+
+Every channel's context is a sample of its own. It is centred, cut into patches and embedded; the patches attend to
+one another in pre-norm encoder layers; and a linear head turns them into all steps at once. Each building block
+returns its output together with a function that carries a gradient back through it.
+"""
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from functools import partial, reduce
+
+import numpy as np
+
+from millwright.config import STANDARD_PATCHING, STANDARD_SHAPE, Patching, Shape
+
+Backward = Callable[[np.ndarray], np.ndarray]
+Layer = Callable[[np.ndarray], tuple[np.ndarray, Backward]]
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """The sizes of the network."""
+
+    shape: Shape = STANDARD_SHAPE
+    patching: Patching = STANDARD_PATCHING
+    width: int = 128
+    hidden_width: int = 256
+    heads: int = 4
+    layers: int = 2
+
+    def patch_positions(self) -> np.ndarray:
+        """The context positions in every patch: (patch, value)."""
+        return np.add.outer(self.patching.starts(self.shape.context_length), np.arange(self.patching.patch_length))
+
+    def dense_sizes(self) -> dict[str, tuple[int, int]]:
+        """Inputs and outputs of every linear map, in the order in which their weights are stored."""
+        sizes = {"embed": (self.patching.patch_length, self.width)}
+        for layer in range(self.layers):
+            sizes[f"attend{layer}"] = (self.width, 3 * self.width)
+            sizes[f"mix{layer}"] = (self.width, self.width)
+            sizes[f"widen{layer}"] = (self.width, self.hidden_width)
+            sizes[f"narrow{layer}"] = (self.hidden_width, self.width)
+        return sizes | {"head": (len(self.patch_positions()) * self.width, self.shape.horizon)}
+
+    def unpack(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of a flat weight vector, one matrix per linear map, with the bias as its last row."""
+        sizes = self.dense_sizes()
+        pieces = np.split(flat, np.cumsum([(inputs + 1) * outputs for inputs, outputs in sizes.values()]))
+        return {name: piece.reshape(-1, outputs) for (name, (_, outputs)), piece in zip(sizes.items(), pieces)}
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Random weights with a zero head, so that an untrained network predicts the context's mean."""
+        random = np.random.default_rng(seed)
+        flat = np.zeros(sum((inputs + 1) * outputs for inputs, outputs in self.dense_sizes().values()), np.float32)
+        for name, matrix in self.unpack(flat).items():
+            spread = {"embed": 4.0, "head": 0.0}.get(name, 0.02)
+            matrix[:-1] = spread * random.standard_normal(matrix[:-1].shape, np.float32)
+        return flat
+
+
+class Network:
+    """The network with the given flat weights. It sees later changes to them."""
+
+    def __init__(self, architecture: Architecture, weights: np.ndarray) -> None:
+        self._sizes = architecture
+        self._positions = architecture.patch_positions()
+        self._weights = architecture.unpack(weights)
+        self._gradient = np.zeros_like(weights)
+        self._gradients = architecture.unpack(self._gradient)
+        angles = np.outer(np.arange(len(self._positions)), 1e4 ** (-np.arange(0, architecture.width, 2) / architecture.width))
+        self._encoding = np.hstack([np.sin(angles), np.cos(angles)]).astype(weights.dtype)
+
+    def predict(self, contexts: np.ndarray) -> np.ndarray:
+        """Forecasts (sample, step) for contexts (sample, position)."""
+        return self._forward(contexts)[0]
+
+    def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The gradient of the mean squared error, in the layout of the weights."""
+        predicted, backward = self._forward(contexts)
+        backward((2 * (predicted - targets) / targets.size).astype(predicted.dtype))
+        return self._gradient
+
+    def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, Backward]:
+        contexts = contexts.astype(self._gradient.dtype)
+        level = contexts.mean(axis=1, keepdims=True)
+        patches = (contexts - level)[:, self._positions]
+        dense = {name: partial(self._dense, name) for name in self._weights}
+        layers = [dense["embed"], lambda x: (x + self._encoding, lambda d: d)]
+        for n in range(self._sizes.layers):
+            layers.append(partial(_residual, [_normalise, dense[f"attend{n}"], self._attention, dense[f"mix{n}"]]))
+            layers.append(partial(_residual, [_normalise, dense[f"widen{n}"], _gelu, dense[f"narrow{n}"]]))
+        offsets, backward = _in_sequence([*layers, _flatten, dense["head"]], patches)
+        return level + offsets, backward
+
+    def _dense(self, name: str, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+        matrix, rows = self._weights[name], x.reshape(-1, x.shape[-1])
+
+        def backward(d: np.ndarray) -> np.ndarray:
+            d = d.reshape(len(rows), -1)
+            self._gradients[name][:-1], self._gradients[name][-1] = rows.T @ d, d.sum(axis=0)
+            return (d @ matrix[:-1].T).reshape(x.shape)
+
+        return (rows @ matrix[:-1] + matrix[-1]).reshape(*x.shape[:-1], -1), backward
+
+    def _attention(self, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+        samples, patches, _ = x.shape
+        query, key, value = x.reshape(samples, patches, 3, self._sizes.heads, -1).transpose(2, 0, 3, 1, 4)
+        sharpness = query.shape[-1] ** -0.5
+        scores = sharpness * (query @ key.swapaxes(2, 3))
+        shares = np.exp(scores - scores.max(axis=-1, keepdims=True))
+        shares /= shares.sum(axis=-1, keepdims=True)
+
+        def backward(d: np.ndarray) -> np.ndarray:
+            d = d.reshape(samples, patches, self._sizes.heads, -1).swapaxes(1, 2)
+            d_shares = d @ value.swapaxes(2, 3)
+            d_scores = sharpness * shares * (d_shares - (d_shares * shares).sum(axis=-1, keepdims=True))
+            parts = [d_scores @ key, d_scores.swapaxes(2, 3) @ query, shares.swapaxes(2, 3) @ d]
+            return np.stack([part.swapaxes(1, 2) for part in parts], axis=2).reshape(x.shape)
+
+        return (shares @ value).swapaxes(1, 2).reshape(samples, patches, -1), backward
+
+
+def _in_sequence(layers: Iterable[Layer], x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    backwards = []
+    for layer in layers:
+        x, backward = layer(x)
+        backwards.append(backward)
+    return x, lambda d: reduce(lambda gradient, step: step(gradient), reversed(backwards), d)
+
+
+def _residual(layers: Iterable[Layer], x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    change, backward = _in_sequence(layers, x)
+    return x + change, lambda d: d + backward(d)
+
+
+def _normalise(x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """Layer normalisation. The linear map that always follows supplies its gain and bias."""
+    centred = x - x.mean(axis=-1, keepdims=True)
+    scale = 1 / np.sqrt((centred * centred).mean(axis=-1, keepdims=True) + 1e-5)
+    y = centred * scale
+    return y, lambda d: scale * (d - d.mean(axis=-1, keepdims=True) - y * (d * y).mean(axis=-1, keepdims=True))
+
+
+def _gelu(x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """GELU in its logistic approximation."""
+    gate = 0.5 + 0.5 * np.tanh(0.851 * x)
+    y = x * gate
+    return y, lambda d: d * (gate + 1.702 * y * (1 - gate))
+
+
+def _flatten(x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """All patches side by side, scaled so that one optimiser step on the head moves a forecast only a little."""
+    scale = x[0].size ** -0.5
+    return scale * x.reshape(len(x), -1), lambda d: scale * d.reshape(x.shape)

@@ -1,0 +1,159 @@
+"""Training and serving a patch transformer per machine.
+
+A series that fits one block is trained where that block lies. A longer one is trained on all of its blocks side by
+side, and their weights are averaged after every epoch (McMahan et al., arXiv:1602.05629). Either way the epoch
+with the least validation loss is kept.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millwright.learning.fitting import fit_per_machine
+from millwright.learning.network import Architecture, Network
+from millwright.learning.optimiser import AdamW
+from millwright.operators.blocks import BLOCK_KEY, Blocks, windows_of
+from millwright.operators.forecasting import origin_ts, scaled_channels, with_models
+from millwright.operators.kernels import Record, map_rows
+from millwright.operators.series import newest
+from millwright.operators.training_set import TrainingSet, split_point
+from millwright.schemas import KEY
+from millwright.session import checkpointed, shuffle_partitions
+
+# Weights are saved as little-endian half-precision numbers, and validated as they are saved.
+_SAVED_TYPE = "<f2"
+
+_RESULT = f"""
+    {KEY} string, data_min array<double>, data_max array<double>,
+    best_epoch int, val_loss double, mean_loss double, network binary"""
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long to train, and on what.
+
+    An epoch takes the windows that start every `window_stride` readings, from another offset each time. At a
+    stride of one horizon every reading is a target once per epoch; a stride of 1 takes all windows.
+    """
+
+    epochs: int = 2
+    batch_windows: int = 8
+    window_stride: int = 10
+    seed: int = 0
+
+
+@dataclass(frozen=True)
+class _Trainer:
+    architecture: Architecture
+    schedule: Schedule
+
+    def start(self) -> np.ndarray:
+        return self.architecture.initial_weights(self.schedule.seed)
+
+    def run_epoch(self, block: Record, optimiser: AdamW, epoch_no: int) -> int:
+        """Train on a block's windows in a shuffled order, and return their number."""
+        windows = self._windows(block)[0]
+        random = np.random.default_rng([self.schedule.seed, epoch_no, block.block_no])
+        stride = self.schedule.window_stride
+        offset = random.integers(max(1, min(stride, windows.shape[1])))
+        order = random.permutation(np.arange(offset, windows.shape[1], stride))
+        network = Network(self.architecture, optimiser.weights)
+        for contexts, targets in self._batches(windows, order):
+            optimiser.step(network.gradient(contexts, targets))
+        return len(order)
+
+    def validate(self, block: Record, saved: bytes) -> np.ndarray:
+        """On a block's validation windows: the squared errors of the network and of the context's mean, and the
+        number of errors."""
+        windows, network = self._windows(block)[1], Network(self.architecture, _load(saved))
+        sums = np.zeros(3)
+        for contexts, targets in self._batches(windows, np.arange(0, windows.shape[1], self.schedule.window_stride)):
+            forecasts = network.predict(contexts), contexts.mean(axis=1, keepdims=True)
+            sums += (*(np.sum((forecast - targets) ** 2) for forecast in forecasts), targets.size)
+        return sums
+
+    def _windows(self, block: Record) -> list[np.ndarray]:
+        span = self.architecture.shape.span
+        return np.split(windows_of(block.values, span), [split_point(block, span)], axis=1)
+
+    def _batches(self, windows: np.ndarray, order: np.ndarray) -> Iterator[list[np.ndarray]]:
+        for first in range(0, len(order), self.schedule.batch_windows):
+            samples = windows[:, order[first : first + self.schedule.batch_windows]].reshape(-1, windows.shape[-1])
+            yield np.split(samples, [self.architecture.shape.context_length], axis=1)
+
+
+def fit_transformers(data: TrainingSet, architecture: Architecture, schedule: Schedule) -> DataFrame:
+    """Each trainable machine's scaler and best `network`, its `val_loss` and the context mean's `mean_loss`."""
+    trainer, blocks = _Trainer(architecture, schedule), data.blocks()
+    scalers = data.workspaces().select(KEY, "data_min", "data_max")
+    frame = checkpointed(blocks.with_facts(scalers))
+    # A block is small but takes seconds to train, so its size is no guide to the number of tasks.
+    tasks = 4 * shuffle_partitions(frame.sparkSession)
+    short, long = (frame.where(test).repartition(tasks, *BLOCK_KEY) for test in ("series_blocks = 1", "series_blocks > 1"))
+    fits = map_rows(short, partial(_train_alone, trainer), _RESULT, batch_rows=8)
+    if not frame.where("series_blocks > 1").isEmpty():
+        fits = fits.unionByName(_train_side_by_side(trainer, replace(blocks, frame=long)).hint("merge").join(scalers, KEY))
+    return fits.where(~F.isnan("val_loss"))
+
+
+def transformer_forecasts(windows: DataFrame, models: DataFrame, architecture: Architecture) -> DataFrame:
+    """Saved models, without their `network`, beside its `predictions` for their machine's window."""
+
+    def forecast(machine: Record) -> Iterator[tuple]:
+        predicted = Network(architecture, _load(machine.network)).predict(machine.contexts)
+        yield machine.workspace_id, machine.origin_ts, predicted.T.tolist()
+
+    inputs = with_models(windows, models).select(KEY, origin_ts(), "network", scaled_channels().alias("contexts"))
+    forecasts = map_rows(inputs, forecast, f"{KEY} string, origin_ts timestamp, predictions array<array<double>>")
+    return with_models(forecasts, models.drop("network"))
+
+
+def _train_alone(trainer: _Trainer, block: Record) -> Iterator[tuple]:
+    optimiser, best = AdamW(trainer.start()), None
+    for epoch_no in range(1, trainer.schedule.epochs + 1):
+        trainer.run_epoch(block, optimiser, epoch_no)
+        saved = _save(optimiser.weights)
+        squared, mean_squared, errors = trainer.validate(block, saved)
+        if best is None or squared / errors < best[1]:
+            best = epoch_no, squared / errors, mean_squared / errors, saved
+    yield block.workspace_id, block.data_min, block.data_max, *best
+
+
+def _train_side_by_side(trainer: _Trainer, blocks: Blocks) -> DataFrame:
+    def weighted_weights(block: Record, epoch_no: int) -> np.ndarray:
+        optimiser = AdamW(trainer.start() if epoch_no == 1 else _load(block.network))
+        windows = trainer.run_epoch(block, optimiser, epoch_no)
+        return windows * np.append(optimiser.weights, 1.0)
+
+    def average(summed: np.ndarray, _series_rows: int) -> tuple[bytes]:
+        return (_save(summed[:-1] / summed[-1]),)
+
+    def validation_sums(block: Record) -> Iterator[tuple]:
+        yield block.workspace_id, *trainer.validate(block, block.network)
+
+    inputs, epochs = blocks.frame, []
+    for epoch_no in range(1, trainer.schedule.epochs + 1):
+        averaged = fit_per_machine(inputs, partial(weighted_weights, epoch_no=epoch_no), average, "network binary")
+        networks = checkpointed(averaged.where(F.col("error").isNull()).drop("error")).hint("merge")
+        inputs = blocks.with_facts(networks)
+        sums = map_rows(inputs, validation_sums, f"{KEY} string, squared double, mean_squared double, errors double")
+        losses = sums.groupBy(KEY).agg(
+            F.lit(epoch_no).alias("best_epoch"),
+            (F.sum("squared") / F.sum("errors")).alias("val_loss"),
+            (F.sum("mean_squared") / F.sum("errors")).alias("mean_loss"),
+        )
+        epochs.append(losses.join(networks, KEY))
+    ranked = reduce(DataFrame.unionByName, epochs).withColumn("merit", -F.col("val_loss"))
+    return newest(ranked, 1, ["merit", "best_epoch"]).drop("merit")
+
+
+def _save(weights: np.ndarray) -> bytes:
+    return weights.astype(_SAVED_TYPE).tobytes()
+
+
+def _load(saved: bytes) -> np.ndarray:
+    return np.frombuffer(saved, _SAVED_TYPE).astype(np.float32)

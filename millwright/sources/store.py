@@ -1,0 +1,248 @@
+"""Output tables whose every change is all or nothing, and safe to repeat.
+
+Spark's overwrite modes delete before they rename, so a stop in between loses rows. A `Store` has Spark write
+each change to a new folder and publishes that folder with one rename. A manifest inside it lists the folders
+that now make up the table, and the receipts of the loads and micro-batches that are already in it:
+
+    <table>/store_commit=0000000007/_manifest.json
+    <table>/store_commit=0000000007/store_change=append/event_date=2025-06-30/part-*.parquet
+
+Like Spark's streaming checkpoints, this needs a file system with atomic renames. A table may have any number
+of appending writers, and one that merges or replaces.
+"""
+
+import json
+import time
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import date, timedelta
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millwright.operators.joins import null_safe_join
+from millwright.session import cached
+from millwright.sources.files import Files
+
+COMMIT_PATTERN = "store_commit=*"
+APPENDED_PATTERN = f"{COMMIT_PATTERN}/store_change=append"
+
+
+class Receipt(NamedTuple):
+    """Names one change. A store ignores a writer's change unless its number is the highest so far."""
+
+    writer: str
+    number: int = 0
+
+
+class WriteConflict(RuntimeError):
+    """Another writer rewrote the same rows first. Nothing was changed, and the job can be run again."""
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    number: int = 0
+    schema: dict | None = None
+    folders: Sequence[str] = ()
+    receipts: Mapping[str, int] = field(default_factory=dict)
+
+    def has(self, receipt: Receipt | None) -> bool:
+        return receipt is not None and self.receipts.get(receipt.writer, -1) >= receipt.number
+
+
+@dataclass
+class Store:
+    """A table at `path`, optionally split by the date column `split_by`.
+
+    Files are sorted by `sort_by`. A store removes a folder only if it wrote that folder itself and the folder
+    has been out of the table for `reader_grace`. What earlier runs left is listed by `retired_folders`.
+    """
+
+    spark: SparkSession
+    path: str
+    split_by: str | None = None
+    sort_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    reader_grace: timedelta = timedelta(hours=1)
+
+    def __post_init__(self) -> None:
+        self._files = Files(self.spark, self.path)
+        self._own_commits: set[str] = set()
+        self._retired_at: dict[str, float] = {}
+
+    def exists(self) -> bool:
+        """Whether anything was ever published here."""
+        return self._files.last_name(f"{self.path}/{COMMIT_PATTERN}") is not None
+
+    def has(self, receipt: Receipt | None) -> bool:
+        """Whether the change with this receipt is already in the table."""
+        return self._manifest().has(receipt)
+
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The table as it is now. With dates, only the folders from `first` to `last` are listed and read."""
+        manifest = self._manifest()
+        return self._load(manifest, _dated_between(manifest.folders, first, last))
+
+    def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+        """Add rows."""
+        if not self.has(receipt):
+            self._publish(rows, "append", (), receipt)
+
+    def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+        """Make `rows` the whole table."""
+        manifest = self._manifest()
+        if not manifest.has(receipt):
+            self._publish(rows, "rewrite", manifest.folders, receipt)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], receipt: Receipt | None = None
+    ) -> None:
+        """Replace the dates that `rows` touch with `combine(stored, rows)`. Other dates are not read.
+
+        A table that does not exist yet starts as `rows`.
+        """
+        manifest = self._manifest()
+        if manifest.has(receipt):
+            return
+        if not manifest.folders:
+            self._publish(rows, "rewrite", (), receipt)
+        elif self.split_by is None:
+            stored = self._load(manifest, manifest.folders)
+            self._publish(combine(stored, rows), "rewrite", manifest.folders, receipt)
+        else:
+            with cached(rows):
+                touched = self._touched_by(rows, manifest)
+                self._publish(combine(self._load(manifest, touched), rows), "rewrite", touched, receipt)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], receipt: Receipt | None = None) -> None:
+        """Add rows, each replacing all stored rows with its key. The key must determine the date."""
+        self.merge(rows, lambda stored, new: _without_keys(stored, new, key).unionByName(new), receipt)
+
+    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose key is not stored yet. The key must determine the date."""
+        manifest = self._manifest()
+        if not manifest.folders:
+            self.append(rows)
+            return
+        with cached(rows):
+            self.append(_without_keys(rows, self._load(manifest, self._touched_by(rows, manifest)), key))
+
+    def rewrite(
+        self, transform: Callable[[DataFrame], DataFrame], first: date | None = None, last: date | None = None
+    ) -> None:
+        """Replace the rows dated from `first` to `last` with `transform` of them."""
+        manifest = self._manifest()
+        if folders := _dated_between(manifest.folders, first, last):
+            self._publish(transform(self._load(manifest, folders)), "rewrite", folders, None)
+
+    def compact(self) -> None:
+        """Gather each date that many appends have scattered into one folder."""
+        manifest = self._manifest()
+        pieces = Counter(map(self._date_text, manifest.folders))
+        if folders := [folder for folder in manifest.folders if pieces[self._date_text(folder)] > 1]:
+            self._publish(self._load(manifest, folders), "rewrite", folders, None)
+
+    def retired_folders(self) -> list[str]:
+        """Paths that are no longer part of the table, for an operator to archive or delete."""
+        manifest = self._manifest()
+        found = [name for name in self._files.names(f"{self.path}/{COMMIT_PATTERN}") if name <= _name(manifest.number)]
+        for pattern in ["store_change=*"] + ([f"{self.split_by}=*"] if self.split_by else []):
+            found = [f"{top}/{name}" for top in found for name in self._files.names(f"{self.path}/{top}/{pattern}")]
+        return [f"{self.path}/{folder}" for folder in sorted(set(found) - set(manifest.folders))]
+
+    def _manifest(self) -> _Manifest:
+        newest = self._files.last_name(f"{self.path}/{COMMIT_PATTERN}")
+        if newest is None:
+            return _Manifest()
+        return _Manifest(**json.loads(self._files.read_text(f"{self.path}/{newest}/_manifest.json")))
+
+    def _load(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+        if manifest.schema is None:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        schema = StructType.fromJson(manifest.schema)
+        if not folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).format(self.file_format).options(basePath=self.path, **self.options)
+        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
+
+    def _date_text(self, folder: str) -> str | None:
+        return folder.rpartition("=")[2] if self.split_by else None
+
+    def _touched_by(self, rows: DataFrame, manifest: _Manifest) -> Sequence[str]:
+        if self.split_by is None:
+            return manifest.folders
+        dates = {row[0] for row in rows.select(F.col(self.split_by).cast("string")).distinct().collect()}
+        return [folder for folder in manifest.folders if self._date_text(folder) in dates]
+
+    def _write(self, rows: DataFrame, pending: str, change: str) -> list[str]:
+        folder = f"store_change={change}"
+        split = [self.split_by] if self.split_by else []
+        if split:
+            # Rebalancing gives small dates one file each and spreads a busy date over many tasks.
+            rows = rows.hint("rebalance", *split).sortWithinPartitions(*split, *self.sort_by)
+        rows.write.format(self.file_format).options(**self.options).partitionBy(*split).save(f"{pending}/{folder}")
+        if not split:
+            return [folder]
+        return [f"{folder}/{name}" for name in self._files.names(f"{pending}/{folder}/{self.split_by}=*")]
+
+    def _publish(self, rows: DataFrame, change: str, retired: Sequence[str], receipt: Receipt | None) -> None:
+        if not self.exists() and (self._files.is_file(self.path) or self._files.last_name(f"{self.path}/[!_.]*")):
+            raise FileExistsError(f"{self.path} holds other data; choose another output folder")
+        pending = f"{self.path}/_pending-{uuid4().hex}"
+        written = self._write(rows, pending, change)
+        while True:
+            base = self._manifest()
+            if base.has(receipt) or not set(retired) <= set(base.folders):
+                raise WriteConflict(f"{self.path} was changed by another writer")
+            commit = _name(base.number + 1)
+            manifest = _Manifest(
+                number=base.number + 1,
+                schema=rows.schema.jsonValue(),
+                folders=sorted(set(base.folders) - set(retired)) + [f"{commit}/{folder}" for folder in written],
+                receipts={**base.receipts, **dict([receipt] if receipt else [])},
+            )
+            self._files.write_text(f"{pending}/_manifest.json", json.dumps(asdict(manifest)))
+            if self._files.rename_if_free(pending, f"{self.path}/{commit}"):
+                break
+        self._remove_own_retired(manifest)
+        self._own_commits.add(commit)
+
+    def _remove_own_retired(self, manifest: _Manifest) -> None:
+        in_use = {folder.partition("/")[0] for folder in manifest.folders}
+        now = time.monotonic()
+        for commit in self._own_commits - in_use:
+            if now - self._retired_at.setdefault(commit, now) >= self.reader_grace.total_seconds():
+                self._files.remove(f"{self.path}/{commit}")
+                self._own_commits.remove(commit)
+                del self._retired_at[commit]
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows."""
+    return spark.range(1).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
+
+
+def _name(commit_no: int) -> str:
+    return f"store_commit={commit_no:010d}"
+
+
+def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    return null_safe_join(rows, others.select(*key), key, "left_anti")
+
+
+def _dated_between(folders: Sequence[str], first: date | None, last: date | None) -> list[str]:
+    def day(folder: str) -> tuple[int, ...]:
+        # Not a `date`, because wrong clocks produce years that it cannot hold.
+        return tuple(map(int, folder.rpartition("=")[2].rsplit("-", 2)))
+
+    return [
+        folder
+        for folder in folders
+        if (first is None or day(folder) >= first.timetuple()[:3])
+        and (last is None or day(folder) <= last.timetuple()[:3])
+    ]
