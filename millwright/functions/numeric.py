@@ -20,7 +20,9 @@ def finite(value: Column | str, otherwise: float | Column | None = None) -> Colu
 
 def is_finite_vector(values: Column | str, length: int) -> Column:
     """Whether an array holds exactly `length` finite numbers. Never null."""
-    return F.coalesce((F.size(values) == length) & F.forall(values, is_finite), F.lit(False))
+    # Faster than a lambda per element: the maximum finds NaN and infinity, and the search is null if any entry is.
+    all_finite = (F.array_max(values) < math.inf) & ~F.array_contains(values, -math.inf)
+    return F.coalesce((F.size(values) == length) & all_finite, F.lit(False))
 
 
 def is_finite_matrix(rows: Column | str, width: int, height: int | None = None) -> Column:

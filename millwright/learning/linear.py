@@ -107,7 +107,7 @@ def descend_on_patches(data: TrainingSet, patching: Patching, epochs: int) -> Da
     return fit_linear(data, solve, f"{_WEIGHTS}, {_HISTORY}", lambda contexts: contexts @ to_means.T)
 
 
-def descend_until_stalled(data: TrainingSet, max_epochs: int, patience: int, updates_per_epoch: int = 8) -> DataFrame:
+def descend_until_stalled(data: TrainingSet, max_epochs: int, patience: int, updates_per_epoch: int = 4) -> DataFrame:
     """Run AdamW until `patience` epochs in a row fail to lower the validation loss, and keep the best epoch."""
     shape = data.shape
 

@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.channels import channel_array, feature_name, row_per_feature
+from millwright.functions.channels import channel_array, computed_once, feature_name, row_per_feature
 from millwright.functions.clock import utc_week_start
 from millwright.functions.grading import ANOMALY_SHARE, severity
 from millwright.functions.numeric import finite, mean, percent_of, unscale
@@ -90,9 +90,8 @@ def forecast_anomalies(served: DataFrame) -> DataFrame:
     channels = served.select(
         "*", origin_ts(), last_reading.alias("last"), F.posexplode(scaled_channels()).alias("channel_no", "context")
     )
-    # A generator keeps the filter on `steps` from forecasting a second time.
-    forecast = F.struct(predict_channel("context").alias("steps"), mean("context").alias("level"))
-    flagged = _flagged(channels.select("*", F.inline(F.array(forecast))))
+    forecasts = channels.withColumn("steps", computed_once(predict_channel("context")))
+    flagged = _flagged(forecasts).withColumn("level", mean("context"))
     level, actual = F.col("level"), F.col("last")[F.col("channel_no")]
     predicted = _physical_at(_position_of_max(F.transform("steps", lambda value: F.abs(value - level))))
     score = severity_score("steps", level)

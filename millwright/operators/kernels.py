@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice
 from types import SimpleNamespace
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +45,8 @@ def _records(batch: pa.RecordBatch) -> Iterator[Record]:
 def _cells(column: pa.Array) -> Sequence:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.int64()).to_pylist()
+    if pa.types.is_struct(column.type):
+        return _with_tuples(column.to_pylist())
     if not pa.types.is_list(column.type):
         return column.to_pylist()
     bounds, items = column.offsets.to_numpy(), column.values
@@ -53,3 +56,12 @@ def _cells(column: pa.Array) -> Sequence:
         return [flat[start:end].reshape(height, -1) for start, end, height in zip(bounds, bounds[1:], heights)]
     flat = (items.cast(pa.int64()) if pa.types.is_timestamp(items.type) else items).to_numpy(zero_copy_only=False)
     return [flat[start:end] for start, end in zip(bounds, bounds[1:])]
+
+
+def _with_tuples(value: Any) -> Any:
+    """Structs as tuples, the form in which kernels return them."""
+    if isinstance(value, dict):
+        return tuple(map(_with_tuples, value.values()))
+    if isinstance(value, list) and value and not isinstance(value[0], float):
+        return list(map(_with_tuples, value))
+    return value

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.channels import each_channel
+from millwright.functions.channels import computed_once, each_channel
 from millwright.functions.clock import parse_iso, period_no
 from millwright.functions.text import is_json
 from millwright.operators.measures import Measure, Measures, count_of
@@ -26,8 +26,7 @@ def decode_messages(payloads: DataFrame) -> DataFrame:
     that is no object, and a channel that is not a number, a boolean or a decimal string.
     """
     payload = F.col("payload")
-    # Filters cannot be pushed through a generator, so this parses each message once however often it is used.
-    parsed = payloads.withColumn("message", F.explode(F.array(F.try_parse_json(payload))))
+    parsed = payloads.withColumn("message", computed_once(F.try_parse_json(payload)))
     is_object = F.col("message").isNotNull() & payload.rlike(r"^\s*\{")
     channels_valid = reduce(and_, map(_is_valid_channel, FEATURES))
     reason = (
@@ -35,7 +34,7 @@ def decode_messages(payloads: DataFrame) -> DataFrame:
         .when(payload.isNull() | is_json(payload), "processing_error")
         .otherwise("json_error")
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", computed_once(reason))
 
 
 def accepted_readings(decoded: DataFrame) -> DataFrame:
@@ -94,6 +93,6 @@ def _tag(name: str) -> Column:
 
 
 def _is_valid_channel(feature: str) -> Column:
-    # Spark would also read text such as '1f' or '0x1p3' as a number.
-    plain = (F.schema_of_variant(_field(feature)) != "STRING") | _field(feature, "string").rlike(_DECIMAL_TEXT)
-    return _field(feature).isNull() | (_field(feature, "double").isNotNull() & plain)
+    # Only a JSON string converts to binary. It is checked because Spark reads '1f' and '0x1p3' as numbers too.
+    plain = F.coalesce(_field(feature, "binary").cast("string").rlike(_DECIMAL_TEXT), F.lit(True))
+    return F.when(_field(feature, "double").isNull(), _field(feature).isNull()).otherwise(plain)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millwright.config import Patching, Shape
 from millwright.functions.channels import feature_name, row_per_feature
+from millwright.functions.numeric import total
 from millwright.operators.activity import running_spells
 from millwright.operators.measures import Measure, summarise
 from millwright.operators.scaling import channel_mean, channel_measures
@@ -17,6 +18,9 @@ from millwright.operators.series import order_series
 from millwright.operators.training_set import TrainingSet, train_windows
 from millwright.schemas import CHANNELS, KEY
 
+# A sum spelled out term by term is compiled, unlike a lambda, but only while its code stays this short.
+_LONGEST_UNROLLED = 50
+
 
 def sliding_sequences(readings: DataFrame, shape: Shape) -> DataFrame:
     """Every window of every live channel as a scaled `context` and `target`, with its place in the split."""
@@ -91,7 +95,9 @@ def mean_patches(patched: DataFrame, patching: Patching) -> DataFrame:
 
 def checksum(values: str, length: int) -> Column:
     """The sum of a list's values, each times its position. Unlike a plain sum it notices a wrong order."""
-    return F.expr(" + ".join(f"{index + 1} * {values}[{index}]" for index in range(length)))
+    if length > _LONGEST_UNROLLED:
+        return total(F.transform(values, lambda value, index: (index + 1) * value))
+    return F.expr(" + ".join(f"{index + 1}D * get({values}, {index})" for index in range(length)))
 
 
 def split_report(readings: DataFrame, shape: Shape) -> DataFrame:
