@@ -15,7 +15,20 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from millwright.plans import anomalies, exports, faults, ingest, live, models, monitoring, preparation, serving, training, validation
+from millwright.plans import (
+    anomalies,
+    exports,
+    faults,
+    housekeeping,
+    ingest,
+    live,
+    models,
+    monitoring,
+    preparation,
+    serving,
+    training,
+    validation,
+)
 from millwright.session import build_session
 
 JOB_MODULES = (ingest, exports, monitoring, preparation, training, models, serving, validation, anomalies, faults, live)
@@ -24,7 +37,7 @@ _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name."""
+    """Every job on the input tables, by its name."""
     return {
         name: member
         for module in JOB_MODULES
@@ -49,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="millwright", description="Run a condition-monitoring job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in _commands().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -65,7 +78,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    job, spark = jobs()[given["job"]], build_session(f"millwright {given['job']}")
+    job, spark = _commands()[given["job"]], build_session(f"millwright {given['job']}")
     chosen = {option.name: _value(given, option.name, option.default) for option in _options(job)}
     report = job(spark, given["data_dir"], **chosen)
     if given["save"]:
@@ -74,6 +87,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     report.show(given["show"], truncate=False)
 
 
+def _commands() -> dict[str, Callable[..., DataFrame]]:
+    return {**jobs(), "compact_table": housekeeping.compact_table, "show_table": housekeeping.show_table}
+
+
 def _options(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 

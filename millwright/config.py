@@ -48,6 +48,19 @@ class Patching:
         return range(last % self.patch_stride, last + 1, self.patch_stride)
 
 
+@dataclass(frozen=True)
+class Decoding:
+    """How messages become readings.
+
+    Without `trust_device_clock`, every reading is dated by its arrival. Without `absent_is_zero`, a channel that a
+    message leaves out stays null, so that training fills it in instead of learning from a false zero.
+    """
+
+    trust_device_clock: bool = True
+    absent_is_zero: bool = True
+
+
+STANDARD_DECODING = Decoding()
 STANDARD_SHAPE = Shape()
 LONG_SHAPE = Shape(context_length=1200, horizon=240)
 STANDARD_PATCHING = Patching()

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.config import Shape
-from millwright.functions.channels import feature_name
+from millwright.functions.channels import computed_once, feature_name
 from millwright.functions.grading import accuracy_grade, mape_grade
-from millwright.operators.forecasting import full_windows, predict_channel, scaled_channels, with_models
+from millwright.functions.numeric import unscale
+from millwright.operators.forecasting import full_windows, predict_channel, scaled_channels, window_channels, with_models
+from millwright.operators.scaling import scaler_bounds
 from millwright.schemas import KEY, VERSION
 
 # Added to the actual value in MAPE's divisor, which is 0 at the bottom of the scaler's range.
@@ -19,32 +21,48 @@ def holdout_pairs(readings: DataFrame, serving: DataFrame, shape: Shape) -> Data
 
 
 def window_pairs(served: DataFrame, shape: Shape, channels: Column | None = None) -> DataFrame:
-    """For windows with their model, the last `horizon` values beside their forecast from the rest."""
+    """For windows with their model, the last `horizon` values beside their forecast from the rest.
+
+    `predicted_scaled` and `actual_scaled` are in the model's units, `predicted` and `actual` in physical ones.
+    """
+    channels = window_channels() if channels is None else channels
     held_out = shape.context_length + 1, shape.horizon
-    split_channels = F.transform(
-        scaled_channels(channels),
-        lambda values, channel_no: F.struct(
-            feature_name(channel_no),
-            F.slice(values, 1, shape.context_length).alias("context"),
-            F.slice(values, *held_out).alias("actual_scaled"),
-        ),
+    both_units = F.arrays_zip(channels.alias("physical"), scaled_channels(channels).alias("scaled"))
+    by_channel = served.select(
+        KEY,
+        "weights",
+        "data_min",
+        "data_max",
+        F.slice("window.ts", *held_out).alias("actual_ts"),
+        F.posexplode(both_units).alias("channel_no", "values"),
     )
-    channels = served.select(
-        KEY, "weights", F.slice("window.ts", *held_out).alias("actual_ts"), F.inline(split_channels)
+    contexts = by_channel.withColumn("context", computed_once(F.slice("values.scaled", 1, shape.context_length)))
+    pairs = F.arrays_zip(
+        "actual_ts",
+        predict_channel("context").alias("predicted_scaled"),
+        F.slice("values.scaled", *held_out).alias("actual_scaled"),
+        F.slice("values.physical", *held_out).alias("actual"),
     )
-    pairs = F.arrays_zip("actual_ts", predict_channel("context").alias("predicted_scaled"), "actual_scaled")
-    steps = channels.select(KEY, "feature", F.posexplode(pairs).alias("index", "pair"))
-    return steps.select(KEY, "feature", (F.col("index") + 1).alias("step"), "pair.*")
+    low, high = scaler_bounds(F.col("channel_no"))
+    steps = contexts.select(
+        KEY, feature_name(), low.alias("low"), high.alias("high"), F.posexplode(pairs).alias("index", "pair")
+    )
+    predicted = unscale(F.col("pair.predicted_scaled"), F.col("low"), F.col("high"))
+    return steps.select(KEY, "feature", (F.col("index") + 1).alias("step"), "pair.*", predicted.alias("predicted"))
+
 
+def feature_errors(pairs: DataFrame, physical_units: bool = False) -> DataFrame:
+    """MAE, RMSE, MAPE and a grade for every machine and feature, with the `pairs` that they come from.
 
-def feature_errors(pairs: DataFrame) -> DataFrame:
-    """MAE, RMSE, MAPE and a grade for every machine and feature, with the `pairs` that they come from."""
-    error = F.col("predicted_scaled") - F.col("actual_scaled")
+    In scaled units an actual at the bottom of the range makes MAPE huge. `physical_units` avoids that.
+    """
+    predicted, actual = ("predicted", "actual") if physical_units else ("predicted_scaled", "actual_scaled")
+    error = F.col(predicted) - F.col(actual)
     metrics = pairs.groupBy(KEY, "feature").agg(
         F.avg(F.abs(error)).alias("mae"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
-        (100 * F.avg(F.abs(error / (F.col("actual_scaled") + MAPE_EPSILON)))).alias("mape"),
-        F.sort_array(F.collect_list(F.struct("step", "actual_ts", "predicted_scaled", "actual_scaled"))).alias("pairs"),
+        (100 * F.avg(F.abs(F.try_divide(error, F.col(actual) + MAPE_EPSILON)))).alias("mape"),
+        F.sort_array(F.collect_list(F.struct("step", "actual_ts", predicted, actual))).alias("pairs"),
     )
     return metrics.withColumn("grade", mape_grade(F.col("mape")))
 
@@ -59,10 +77,10 @@ def overall_errors(errors: DataFrame) -> DataFrame:
     return averaged.withColumns({"accuracy": accuracy, "grade": accuracy_grade(accuracy)})
 
 
-def validate(readings: DataFrame, serving: DataFrame, shape: Shape) -> DataFrame:
+def validate(readings: DataFrame, serving: DataFrame, shape: Shape, physical_units: bool = False) -> DataFrame:
     """One result for every model in service. A machine with too few readings gets the status 'error'."""
     counts = readings.groupBy(KEY).agg(F.count("*").alias("points"))
-    results = overall_errors(feature_errors(holdout_pairs(readings, serving, shape)))
+    results = overall_errors(feature_errors(holdout_pairs(readings, serving, shape), physical_units))
     joined = serving.select(KEY, VERSION).join(counts, KEY, "left").join(results.hint("merge"), KEY, "left")
     return joined.select(
         KEY,

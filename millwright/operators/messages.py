@@ -1,12 +1,13 @@
 """Raw JSON messages to typed readings, with a reason for every message that is refused."""
 
 from datetime import timedelta
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.config import STANDARD_DECODING, Decoding
 from millwright.functions.channels import computed_once, each_channel
 from millwright.functions.clock import parse_iso, period_no
 from millwright.functions.text import is_json
@@ -16,39 +17,41 @@ from millwright.schemas import FEATURES, KEY
 
 UNKNOWN_TAG = "unknown"
 
+_TAGS = (KEY, "sensor_type")
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def decode_messages(payloads: DataFrame) -> DataFrame:
-    """Add the parsed `message` and the `reason` for refusing it, which is null for a good one.
+    """Every message's fields as they were sent, and the `reason` for refusing it, which is null for a good one.
 
     The reason is 'json_error' for text that is not JSON. It is 'processing_error' for undecodable bytes, JSON
-    that is no object, and a channel that is not a number, a boolean or a decimal string.
+    that is no object, and a channel that is not a number, a boolean or a decimal string. Only a refused message
+    keeps its `payload`.
     """
-    payload = F.col("payload")
-    parsed = payloads.withColumn("message", computed_once(F.try_parse_json(payload)))
-    is_object = F.col("message").isNotNull() & payload.rlike(r"^\s*\{")
-    channels_valid = reduce(and_, map(_is_valid_channel, FEATURES))
-    reason = (
-        F.when(is_object, F.when(~channels_valid, "processing_error"))
-        .when(payload.isNull() | is_json(payload), "processing_error")
-        .otherwise("json_error")
+    parsed = payloads.withColumn("message", computed_once(F.try_parse_json("payload")))
+    return parsed.withColumn("reason", computed_once(_reason())).select(
+        "message_id",
+        "ingest_ts",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+        *(_field(tag, "string").alias(tag) for tag in _TAGS),
+        *(_is_absent(tag, "string").alias(f"lacks_{tag}") for tag in _TAGS),
+        parse_iso(_field("timestamp", "string")).alias("ts"),
+        *each_channel(lambda index, _: _field(FEATURES[index], "double")),
     )
-    return parsed.withColumn("reason", computed_once(reason))
 
 
-def accepted_readings(decoded: DataFrame) -> DataFrame:
+def accepted_readings(decoded: DataFrame, decoding: Decoding = STANDARD_DECODING) -> DataFrame:
     """The good messages as readings.
 
-    An absent tag is 'unknown' and an absent channel 0. Without a valid timestamp, the arrival time stands in.
+    An absent tag is 'unknown'. Without a valid timestamp, the arrival time stands in.
     """
     return decoded.where(F.col("reason").isNull()).select(
         "message_id",
-        _tag(KEY),
-        _tag("sensor_type"),
-        F.coalesce(parse_iso(_field("timestamp", "string")), "ingest_ts").alias("ts"),
+        *(F.when(F.col(f"lacks_{tag}"), UNKNOWN_TAG).otherwise(F.col(tag)).alias(tag) for tag in _TAGS),
+        (F.coalesce("ts", "ingest_ts") if decoding.trust_device_clock else F.col("ingest_ts")).alias("ts"),
         "ingest_ts",
-        *each_channel(lambda index, _: F.coalesce(_field(FEATURES[index], "double"), F.lit(0.0))),
+        *each_channel(lambda _, name: F.coalesce(name, F.lit(0.0 if decoding.absent_is_zero else None))),
     )
 
 
@@ -60,13 +63,10 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
 def progress_measures() -> Measures:
     """Over decoded messages: how many were accepted and rejected, and the newest accepted one as it was sent."""
     accepted = F.col("reason").isNull()
-    as_sent = F.struct(
-        "ingest_ts", "message_id", _field(KEY, "string").alias(KEY), _field("current", "double").alias("current")
-    )
     return {
         "accepted": count_of(accepted),
         "rejected": count_of(~accepted),
-        "latest": Measure(F.max, F.when(accepted, as_sent)),
+        "latest": Measure(F.max, F.when(accepted, F.struct("ingest_ts", "message_id", KEY, "motor_current"))),
     }
 
 
@@ -79,20 +79,33 @@ def progress_report(intervals: DataFrame) -> DataFrame:
         "rejected",
         "accepted_total",
         F.col(f"latest.{KEY}").alias("latest_workspace_id"),
-        F.col("latest.current").alias("latest_current"),
+        F.col("latest.motor_current").alias("latest_current"),
+    )
+
+
+@cache
+def _reason() -> Column:
+    payload = F.col("payload")
+    is_object = F.col("message").isNotNull() & payload.rlike(r"^\s*\{")
+    channels_valid = reduce(and_, map(_is_valid_channel, FEATURES))
+    return (
+        F.when(is_object, F.when(~channels_valid, "processing_error"))
+        .when(payload.isNull() | is_json(payload), "processing_error")
+        .otherwise("json_error")
     )
 
 
-def _field(name: str, as_type: str = "variant") -> Column:
-    """A top-level value. As a variant it is null only if the key is absent."""
+def _field(name: str, as_type: str) -> Column:
+    """A top-level value, null if it is absent, null or not convertible."""
     return F.try_variant_get("message", f"$.{name}", as_type)
 
 
-def _tag(name: str) -> Column:
-    return F.when(_field(name).isNull(), UNKNOWN_TAG).otherwise(_field(name, "string")).alias(name)
+def _is_absent(name: str, usual_type: str) -> Column:
+    # Only a variant tells an absent key from a null. It is slower to fetch, so the usual type is tried first.
+    return _field(name, usual_type).isNull() & _field(name, "variant").isNull()
 
 
 def _is_valid_channel(feature: str) -> Column:
     # Only a JSON string converts to binary. It is checked because Spark reads '1f' and '0x1p3' as numbers too.
     plain = F.coalesce(_field(feature, "binary").cast("string").rlike(_DECIMAL_TEXT), F.lit(True))
-    return F.when(_field(feature, "double").isNull(), _field(feature).isNull()).otherwise(plain)
+    return (_field(feature, "double").isNotNull() & plain) | _is_absent(feature, "double")

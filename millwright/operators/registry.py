@@ -90,7 +90,8 @@ def coverage(recent: DataFrame, serving: DataFrame) -> DataFrame:
 def folder_models(files: DataFrame, shape: Shape = STANDARD_SHAPE) -> DataFrame:
     """Every model directory paired with its scaler, in the registry's layout.
 
-    `status` is 'ok', or the first of 'no_scaler', 'bad_scaler' and 'bad_model' that applies.
+    `status` is 'ok', or the first of 'no_scaler', 'bad_scaler' and 'bad_model' that applies. Where a version
+    names no real time, the time of its files stands in for `trained_at`.
     """
     path, text = F.col("file_path"), F.col("file_text")
     is_scaler = path.rlike(_SCALER_FILE)
@@ -103,19 +104,20 @@ def folder_models(files: DataFrame, shape: Shape = STANDARD_SHAPE) -> DataFrame:
     parsed = files.where(is_scaler | path.rlike(_MODEL_DIRECTORY)).select(
         name_part(1).alias(KEY),
         name_part(2).alias(VERSION),
+        "created_at",
         is_scaler.alias("is_scaler"),
         F.when(is_scaler, scaler).alias("scaler"),
         F.when(path.rlike(_WEIGHTS_FILE), parse_json_as(text, "array<array<double>>")).alias("weights"),
     )
     paired = parsed.groupBy(*MODEL_KEY).agg(
+        F.min("created_at").alias("created_at"),
         F.bool_or(~F.col("is_scaler")).alias("has_directory"),
         F.bool_or("is_scaler").alias("has_scaler_file"),
         F.first("scaler", ignorenulls=True).alias("scaler"),
         F.first("weights", ignorenulls=True).alias("weights"),
     )
-    models = paired.where("has_directory").select(
-        *MODEL_KEY, version_time(F.col(VERSION)).alias("trained_at"), "scaler.*", "weights", "has_scaler_file"
-    )
+    trained_at = F.coalesce(version_time(F.col(VERSION)), "created_at").alias("trained_at")
+    models = paired.where("has_directory").select(*MODEL_KEY, trained_at, "scaler.*", "weights", "has_scaler_file")
     status = (
         F.when(~F.col("has_scaler_file"), "no_scaler")
         .when(~has_scaler(), "bad_scaler")

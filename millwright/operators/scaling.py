@@ -1,5 +1,7 @@
 """Each machine's channel statistics, and the filling and scaling that rest on them."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +13,20 @@ from millwright.schemas import CHANNELS, DELIVERY_COLUMNS, KEY, VERSION
 from millwright.session import checkpointed
 
 
-def channel_measures(only: Column | None = None) -> Measures:
-    """`<channel>_min`, `_max`, `_sum` and `_count` of the finite values, in all rows or `only` some."""
+@cache
+def channel_measures() -> Measures:
+    """`<channel>_min`, `_max`, `_sum` and `_count` of the finite values."""
     measures = {}
     for name in CHANNELS:
-        counts = is_finite(name) if only is None else is_finite(name) & only
-        value = F.when(counts, F.col(name))
+        value = finite(name)
         measures[f"{name}_min"] = Measure(F.min, value)
         measures[f"{name}_max"] = Measure(F.max, value)
         measures[f"{name}_sum"] = Measure(F.sum, value)
-        measures[f"{name}_count"] = count_of(counts)
+        measures[f"{name}_count"] = count_of(is_finite(name))
     return measures
 
 
+@cache
 def channel_mean(name: str) -> Column:
     """A channel's mean from its measures. Rounding cannot take it outside the channel's range."""
     mean = F.try_divide(F.col(f"{name}_sum"), F.col(f"{name}_count"))
@@ -49,6 +52,7 @@ def scaler_bounds(channel_no: Column | int) -> tuple[Column, Column]:
     return F.col("data_min")[channel_no], F.col("data_max")[channel_no]
 
 
+@cache
 def zero_filled(name: str) -> Column:
     """A channel as serving reads it: anything but a finite value is 0."""
     return finite(name, 0.0)

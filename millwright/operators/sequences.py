@@ -110,18 +110,21 @@ def split_report(readings: DataFrame, shape: Shape) -> DataFrame:
     training_rows = order_series(readings).rows.where((training > 0) & (F.col("position") < training + shape.span - 1))
     measures = {"train_end_ts": Measure(F.max, F.col("ts")), **channel_measures()}
 
-    def report(_: int, name: str) -> dict[str, Column]:
-        return {
-            "train_windows": training,
-            "validation_windows": validation,
-            "clean_validation_windows": F.greatest(validation - (shape.span - 1), F.lit(0)),
-            "train_end_ts": F.col("train_end_ts"),
-            "train_min": F.col(f"{name}_min"),
-            "train_max": F.col(f"{name}_max"),
-            "train_mean": channel_mean(name),
-        }
-
-    return summarise(training_rows, [KEY, "series_rows"], measures).select(KEY, row_per_feature(report))
+    def statistics(_: int, name: str) -> dict[str, Column]:
+        return {"train_min": F.col(f"{name}_min"), "train_max": F.col(f"{name}_max"), "train_mean": channel_mean(name)}
+
+    by_feature = summarise(training_rows, [KEY, "series_rows"], measures).select("*", row_per_feature(statistics))
+    return by_feature.select(
+        KEY,
+        "feature",
+        training.alias("train_windows"),
+        validation.alias("validation_windows"),
+        F.greatest(validation - (shape.span - 1), F.lit(0)).alias("clean_validation_windows"),
+        "train_end_ts",
+        "train_min",
+        "train_max",
+        "train_mean",
+    )
 
 
 def _time_of_row(row_no: int) -> Column:

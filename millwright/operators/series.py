@@ -72,7 +72,8 @@ def order_series(
     if previous:
         local["previous"] = F.lag(previous).over(in_slice)
         placed["previous"] = F.coalesce("previous", "carried")
-    numbered = sliced.withColumns(local).join(slices, _SLICE_KEY).withColumns(placed)
+    # A merge join reuses the window's shuffle and sort.
+    numbered = sliced.withColumns(local).join(slices.hint("merge"), _SLICE_KEY).withColumns(placed)
     return Series(numbered.drop("slice_id", "load", "slice_rows", "first_position", "carried"), slices)
 
 

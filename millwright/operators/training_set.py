@@ -1,6 +1,8 @@
 """A month of readings as training data: who can be trained, and their scaled windows in blocks."""
 
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,8 @@ def split_point(block: Record, span: int) -> int:
     return max(0, split_sizes(block.series_rows, span)[0] - block.first_position)
 
 
-def outcome_columns(span: int) -> dict[str, Column]:
+@cache
+def outcome_columns(span: int) -> Mapping[str, Column]:
     """What a machine's `series_rows` and channel measures allow: its status, reason, records and sequences."""
     records = F.col("series_rows")
     has_dead_channel = F.least(*(f"{name}_count" for name in CHANNELS)) == 0
@@ -88,4 +91,9 @@ class TrainingSet:
         series = self._series
         if trainable_only:
             series = replace(series, rows=series.rows.where(outcome_columns(self.shape.span)["status"] == "success"))
-        return pack_blocks(series, self.shape.span, lambda name: by_own_range(name, channel_mean(name)), with_times)
+        return pack_blocks(series, self.shape.span, _training_value, with_times)
+
+
+@cache
+def _training_value(name: str) -> Column:
+    return by_own_range(name, channel_mean(name))

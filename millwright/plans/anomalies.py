@@ -23,7 +23,7 @@ from millwright.operators.published import distinct_forecasts, with_scaler
 from millwright.operators.registry import in_service
 from millwright.schemas import KEY
 from millwright.session import checkpointed
-from millwright.sources.layouts import BY_DATE, DATE, dated
+from millwright.sources.layouts import ANOMALY_LAYOUT, DATE, dated
 from millwright.sources.tables import OutputFolder, identified, read_lookback, read_table
 
 # Anomalies of one machine that follow each other this closely are one incident.
@@ -48,7 +48,7 @@ def log_anomalies(
     windows = full_windows(read_lookback(spark, data_dir, "readings", as_of, lookback), shape.context_length)
     served = with_models(windows, in_service(read_table(spark, data_dir, "models"), shape))
     found = checkpointed(anomalies.forecast_anomalies(served))
-    log = OutputFolder(spark, output_dir).store("anomaly_log", **BY_DATE)
+    log = OutputFolder(spark, output_dir).store("anomaly_log", **ANOMALY_LAYOUT)
     log.insert_new(dated(found.withColumn("logged_at", instant(as_of)), "origin_ts"), ANOMALY_KEY)
     recent = log.read((as_utc(as_of) - lookback).date(), as_utc(as_of).date())
     return recent.join(found, list(ANOMALY_KEY), "left_semi").select(*found.columns)
@@ -70,7 +70,7 @@ def anomaly_retention(
     is_expired = F.col("origin_ts") < instant(limit)
     expired = read_table(spark, data_dir, "anomaly_log", last=limit.date()).where(is_expired)
     out = OutputFolder(spark, output_dir)
-    log = out.working_copy("anomaly_log", data_dir, lambda rows: dated(rows, "origin_ts"), **BY_DATE)
+    log = out.working_copy("anomaly_log", data_dir, lambda rows: dated(rows, "origin_ts"), **ANOMALY_LAYOUT)
     log.rewrite(
         lambda rows: rows.where((F.col(DATE) >= limit.date()) & ~is_expired), last=(limit - timedelta.resolution).date()
     )

@@ -1,5 +1,6 @@
 """Jobs on the long form in which time-series databases exchange readings."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millwright.config import DEFAULT_AS_OF, SERVING_LOOKBACK, TRAINING_LOOKBACK
 from millwright.operators import points
 from millwright.schemas import MEASUREMENT
-from millwright.sources.tables import OutputFolder, identified, read_lookback, read_table
+from millwright.sources.tables import OutputFolder, identified, of_workspaces, read_lookback, read_table
 
 
 def load_workspace_frames(
@@ -18,10 +19,11 @@ def load_workspace_frames(
     measurement: str = MEASUREMENT,
     as_of: datetime = DEFAULT_AS_OF,
     lookback: timedelta = TRAINING_LOOKBACK,
+    workspaces: Sequence[str] | None = None,
 ) -> DataFrame:
     """Turn exported points into each machine's ordered six-channel rows, and write them as `frames`."""
     exported = identified(_recent_points(spark, data_dir, measurement, as_of, lookback))
-    return OutputFolder(spark, output_dir).publish("frames", points.to_frames(exported))
+    return OutputFolder(spark, output_dir).publish("frames", points.to_frames(of_workspaces(exported, workspaces)))
 
 
 def unpivot_readings(

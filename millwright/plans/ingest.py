@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.config import DEFAULT_AS_OF, SERVING_LOOKBACK
+from millwright.config import DEFAULT_AS_OF, SERVING_LOOKBACK, STANDARD_DECODING, Decoding
 from millwright.operators.joins import null_safe_join
 from millwright.operators.messages import accepted_readings, decode_messages, rejected_messages
 from millwright.operators.series import newest
@@ -17,9 +17,9 @@ from millwright.sources.store import Store
 from millwright.sources.tables import OutputFolder, of_workspaces, read_lookback, read_table, table_path
 
 
-def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_payloads(spark: SparkSession, data_dir: str, *, decoding: Decoding = STANDARD_DECODING) -> DataFrame:
     """Show the readings that the landed messages would become, without storing anything."""
-    return accepted_readings(decode_messages(read_table(spark, data_dir, "payloads")))
+    return accepted_readings(decode_messages(read_table(spark, data_dir, "payloads")), decoding)
 
 
 def rejected_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,6 +38,7 @@ def backfill_merge(
     *,
     backlog: str | None = None,
     backlog_format: str = "parquet",
+    decoding: Decoding = STANDARD_DECODING,
 ) -> DataFrame:
     """Upsert a backlog of message files into the reading store, so that resent readings replace stored ones.
 
@@ -50,7 +51,8 @@ def backfill_merge(
     store = _reading_store(out, data_dir)
     files = spark.read.schema(TABLE_SCHEMAS["payloads"]).format(backlog_format)
     with cached(decode_messages(files.load(backlog or table_path(data_dir, "payloads")))) as decoded:
-        winners = checkpointed(newest(accepted_readings(decoded), 1, ["ingest_ts", "message_id"], READING_KEY))
+        accepted = accepted_readings(decoded, decoding)
+        winners = checkpointed(newest(accepted, 1, ["ingest_ts", "message_id"], READING_KEY))
         _quarantine(out, decoded)
     store.upsert(as_stored_readings(winners), READING_KEY)
 

@@ -11,7 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.config import CYCLE_INTERVAL, DEFAULT_AS_OF, SERVING_LOOKBACK, STANDARD_SHAPE, TRAINING_LOOKBACK, Shape
+from millwright.config import (
+    CYCLE_INTERVAL,
+    DEFAULT_AS_OF,
+    SERVING_LOOKBACK,
+    STANDARD_DECODING,
+    STANDARD_SHAPE,
+    TRAINING_LOOKBACK,
+    Decoding,
+    Shape,
+)
 from millwright.functions.clock import instant, version_at
 from millwright.functions.numeric import total
 from millwright.learning.linear import fit_forecasters
@@ -40,6 +49,7 @@ def stream_ingest(
     source_format: str = "parquet",
     store: str | None = None,
     quarantine: str | None = None,
+    decoding: Decoding = STANDARD_DECODING,
     cadence: Cadence = CATCH_UP,
 ) -> DataFrame:
     """Turn raw messages into stored readings. A bad message is quarantined and never stops the job.
@@ -51,6 +61,7 @@ def stream_ingest(
     intake = Intake(
         Store(spark, store or table_path(out.path, "readings"), **READING_LAYOUT),
         Store(spark, quarantine or table_path(out.path, "quarantine"), **BY_DATE),
+        decoding,
     )
     landing = source or table_path(data_dir, "payloads")
     messages = stream_files(spark, landing, "payloads", cadence.files_per_batch, source_format)

@@ -33,13 +33,15 @@ def backtest(
     lookback: timedelta = VALIDATION_LOOKBACK,
     shape: Shape = STANDARD_SHAPE,
     workspaces: Sequence[str] | None = None,
+    physical_units: bool = False,
 ) -> DataFrame:
     """Validate each machine's model on its last readings, and grade its accuracy.
 
-    The table `backtests` also gets the metrics of every feature, with the predictions and actuals behind them.
+    Errors are in the model's scaled units, unless `physical_units` is set. The table `backtests` also gets the
+    metrics of every feature, with the predictions and actuals behind them.
     """
     readings, models = (of_workspaces(rows, workspaces) for rows in _inputs(spark, data_dir, as_of, lookback))
-    results = backtesting.validate(readings, in_service(models, shape), shape)
+    results = backtesting.validate(readings, in_service(models, shape), shape, physical_units)
     return OutputFolder(spark, output_dir).publish("backtests", results).drop("features")
 
 
@@ -53,7 +55,7 @@ def predicted_vs_actual(
 ) -> DataFrame:
     """Pair each backtest prediction with the reading that really came, for comparison charts."""
     readings, models = _inputs(spark, data_dir, as_of, lookback)
-    return backtesting.holdout_pairs(readings, in_service(models, shape), shape)
+    return backtesting.holdout_pairs(readings, in_service(models, shape), shape).drop("predicted", "actual")
 
 
 def error_metrics(
@@ -63,10 +65,12 @@ def error_metrics(
     as_of: datetime = DEFAULT_AS_OF,
     lookback: timedelta = VALIDATION_LOOKBACK,
     shape: Shape = STANDARD_SHAPE,
+    physical_units: bool = False,
 ) -> DataFrame:
     """Give each machine's backtest errors and a grade per feature."""
-    pairs = predicted_vs_actual(spark, data_dir, as_of=as_of, lookback=lookback, shape=shape)
-    return backtesting.feature_errors(pairs).drop("pairs")
+    readings, models = _inputs(spark, data_dir, as_of, lookback)
+    pairs = backtesting.holdout_pairs(readings, in_service(models, shape), shape)
+    return backtesting.feature_errors(pairs, physical_units).drop("pairs")
 
 
 def model_losses(

@@ -10,13 +10,15 @@ DATE = "event_date"
 
 # Arguments for `Store`.
 BY_DATE = {"split_by": DATE}
-READING_LAYOUT = {"split_by": DATE, "sort_by": ("ts", KEY)}
+READING_LAYOUT = {"split_by": DATE, "sort_by": ("ts", KEY, "ingest_ts")}
+ANOMALY_LAYOUT = {"split_by": DATE, "sort_by": ("origin_ts", KEY, "logged_at")}
 CSV_LAYOUT = {
     "file_format": "csv",
     "options": {
         "header": "true",
         "escape": '"',
         "multiLine": "true",
+        "nullValue": r"\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

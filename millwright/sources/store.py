@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwright.operators.joins import null_safe_join
-from millwright.session import cached
+from millwright.session import cached, shuffle_partitions
 from millwright.sources.files import Files
 
 COMMIT_PATTERN = "store_commit=*"
@@ -47,6 +47,7 @@ class WriteConflict(RuntimeError):
 class _Manifest:
     number: int = 0
     schema: dict | None = None
+    layout: Mapping[str, Any] = field(default_factory=dict)
     folders: Sequence[str] = ()
     receipts: Mapping[str, int] = field(default_factory=dict)
 
@@ -75,6 +76,11 @@ class Store:
         self._own_commits: set[str] = set()
         self._retired_at: dict[str, float] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Store":
+        """The table at `path`, with the layout that it was written in."""
+        return cls(spark, path, **cls(spark, path)._manifest().layout)
+
     def exists(self) -> bool:
         """Whether anything was ever published here."""
         return self._files.last_name(f"{self.path}/{COMMIT_PATTERN}") is not None
@@ -88,10 +94,10 @@ class Store:
         manifest = self._manifest()
         return self._load(manifest, _dated_between(manifest.folders, first, last))
 
-    def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, receipt: Receipt | None = None, bulk: bool = False) -> None:
+        """Add rows. A `bulk` load is cut into even ranges of the sort order, one for every shuffle task."""
         if not self.has(receipt):
-            self._publish(rows, "append", (), receipt)
+            self._publish(rows, "append", (), receipt, bulk)
 
     def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Make `rows` the whole table."""
@@ -179,30 +185,40 @@ class Store:
         dates = {row[0] for row in rows.select(F.col(self.split_by).cast("string")).distinct().collect()}
         return [folder for folder in manifest.folders if self._date_text(folder) in dates]
 
+    def _by_date(self, rows: DataFrame, bulk: bool) -> DataFrame:
+        """Arrange rows so that a small date gets one file and a busy date is spread over many tasks."""
+        order = [self.split_by, *self.sort_by]
+        if bulk:
+            spread = rows.repartitionByRange(shuffle_partitions(self.spark), *order)
+        else:
+            spread = rows.hint("rebalance", self.split_by)
+        return spread.sortWithinPartitions(*order)
+
     def _write(self, rows: DataFrame, pending: str, change: str) -> list[str]:
         folder = f"store_change={change}"
         split = [self.split_by] if self.split_by else []
-        if split:
-            # Rebalancing gives small dates one file each and spreads a busy date over many tasks.
-            rows = rows.hint("rebalance", *split).sortWithinPartitions(*split, *self.sort_by)
         rows.write.format(self.file_format).options(**self.options).partitionBy(*split).save(f"{pending}/{folder}")
         if not split:
             return [folder]
         return [f"{folder}/{name}" for name in self._files.names(f"{pending}/{folder}/{self.split_by}=*")]
 
-    def _publish(self, rows: DataFrame, change: str, retired: Sequence[str], receipt: Receipt | None) -> None:
+    def _publish(
+        self, rows: DataFrame, change: str, retired: Sequence[str], receipt: Receipt | None, bulk: bool = False
+    ) -> None:
         if not self.exists() and (self._files.is_file(self.path) or self._files.last_name(f"{self.path}/[!_.]*")):
             raise FileExistsError(f"{self.path} holds other data; choose another output folder")
         pending = f"{self.path}/_pending-{uuid4().hex}"
-        written = self._write(rows, pending, change)
+        written = self._write(self._by_date(rows, bulk) if self.split_by else rows, pending, change)
         while True:
             base = self._manifest()
             if base.has(receipt) or not set(retired) <= set(base.folders):
+                self._files.remove(pending)
                 raise WriteConflict(f"{self.path} was changed by another writer")
             commit = _name(base.number + 1)
             manifest = _Manifest(
                 number=base.number + 1,
                 schema=rows.schema.jsonValue(),
+                layout={name: getattr(self, name) for name in ("split_by", "sort_by", "file_format", "options")},
                 folders=sorted(set(base.folders) - set(retired)) + [f"{commit}/{folder}" for folder in written],
                 receipts={**base.receipts, **dict([receipt] if receipt else [])},
             )

@@ -102,7 +102,7 @@ class OutputFolder:
         store = self.store(name, **layout)
         if not store.exists():
             rows = read_table(self.spark, data_dir, name)
-            store.append(prepare(rows) if prepare else rows)
+            store.append(prepare(rows) if prepare else rows, bulk=True)
         return store
 
     def checkpoint(self, name: str) -> str:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.config import STANDARD_DECODING, Decoding
 from millwright.operators.messages import accepted_readings, decode_messages, rejected_messages
 from millwright.schemas import READING_KEY
 from millwright.session import cached
@@ -26,16 +27,18 @@ class Intake:
 
     readings: Store
     quarantine: Store
+    decoding: Decoding = STANDARD_DECODING
     then: BatchHandler | None = None
 
     def __call__(self, payloads: DataFrame, receipt: Receipt | None) -> None:
         with cached(decode_messages(payloads)) as decoded:
             messages, refused = decoded.agg(F.count("*"), F.count("reason")).first()
-            self.readings.append(as_stored_readings(accepted_readings(decoded)), receipt)
+            accepted = accepted_readings(decoded, self.decoding)
+            self.readings.append(as_stored_readings(accepted), receipt)
             self.quarantine.append(dated(rejected_messages(decoded), "ingest_ts"), receipt)
             logger.info("accepted %d messages and quarantined %d", messages - refused, refused)
             if self.then:
-                self.then(accepted_readings(decoded), receipt)
+                self.then(accepted, receipt)
 
 
 def deduplicated(readings: DataFrame, store: Store, horizon: timedelta | None = None) -> tuple[DataFrame, BatchHandler]:

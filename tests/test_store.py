@@ -1,0 +1,131 @@
+"""A stored table changes all at once or not at all, and never deletes what it did not write."""
+
+from datetime import date, timedelta
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from millwright.plans.housekeeping import compact_table
+from millwright.session import shared_folder
+from millwright.sources.files import Files
+from millwright.sources.store import Receipt, Store, WriteConflict
+from millwright.sources.tables import OutputFolder
+from tests.tables import rows_of
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "items.parquet"), split_by="day")
+
+
+@pytest.fixture
+def items(spark):
+    """Builds rows from (key, value, day of June 2025)."""
+
+    def build(*rows):
+        listed = ", ".join(f"({repr(key) if key else 'string(NULL)'}, {value}, DATE '2025-06-{day}')" for key, value, day in rows)
+        return spark.sql(f"VALUES {listed} AS items(key, value, day)")
+
+    return build
+
+
+def contents(store):
+    return rows_of(store.read(), "key", "value")
+
+
+def test_upsert_replaces_all_rows_of_a_key_and_leaves_other_dates_alone(store, items):
+    store.append(items(("a", 1, 1), ("b", 2, 2), ("b", 3, 2), (None, 4, 2), ("c", 5, 2)))
+    first_day = store.read(last=date(2025, 6, 1)).inputFiles()
+    store.upsert(items(("b", 20, 2), (None, 40, 2), ("d", 60, 3)), ["key"])
+    assert contents(store) == [(None, 40), ("a", 1), ("b", 20), ("c", 5), ("d", 60)]
+    assert store.read(last=date(2025, 6, 1)).inputFiles() == first_day
+
+
+def test_insert_new_keeps_the_first_row_of_a_key(store, items):
+    store.insert_new(items(("a", 1, 1), (None, 2, 1)), ["key"])
+    store.insert_new(items(("a", 9, 1), (None, 9, 1), ("b", 3, 1)), ["key"])
+    assert contents(store) == [(None, 2), ("a", 1), ("b", 3)]
+
+
+def test_a_receipt_takes_effect_once_per_writer(store, items):
+    for value, receipt in enumerate([Receipt("x", 0), Receipt("x", 1), Receipt("x", 1), Receipt("x", 0), Receipt("y", 0)]):
+        store.append(items(("a", value, 1)), receipt)
+    assert contents(store) == [("a", 0), ("a", 1), ("a", 4)]
+
+
+def test_a_stop_before_publishing_changes_nothing(store, items, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    store.append(items(("a", 1, 1)))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Files, "rename_if_free", stop)
+        store.upsert(items(("a", 2, 1)), ["key"], Receipt("load"))
+    assert contents(store) == [("a", 1)]
+    store.upsert(items(("a", 2, 1)), ["key"], Receipt("load"))
+    assert contents(store) == [("a", 2)]
+
+
+def test_a_reader_keeps_the_table_that_it_opened(store, items):
+    store.append(items(("a", 1, 1)))
+    opened = store.read()
+    store.replace(items(("b", 2, 2)).limit(0))
+    assert (rows_of(opened, "key"), contents(store)) == ([("a",)], [])
+
+
+def test_an_append_during_a_rewrite_survives_but_two_rewrites_conflict(spark, store, items):
+    other = Store(spark, store.path, split_by="day")
+    store.append(items(("a", 1, 1)))
+    store.rewrite(lambda rows: other.append(items(("b", 2, 1))) or rows.withColumn("value", F.lit(7)))
+    assert contents(store) == [("a", 7), ("b", 2)]
+    with pytest.raises(WriteConflict):
+        store.rewrite(lambda rows: other.replace(items(("c", 3, 1))) or rows)
+    assert contents(store) == [("c", 3)]
+
+
+def test_a_writer_that_loses_the_race_takes_the_next_number(spark, store, items, monkeypatch):
+    rename = Files.rename_if_free
+
+    def overtaken(files, source, target):
+        monkeypatch.undo()
+        Store(spark, store.path, split_by="day").append(items(("first", 1, 1)))
+        return rename(files, source, target)
+
+    monkeypatch.setattr(Files, "rename_if_free", overtaken)
+    store.append(items(("second", 2, 1)))
+    assert contents(store) == [("first", 1), ("second", 2)]
+
+
+def test_compaction_gathers_scattered_dates_and_lists_what_it_retired(spark, store, items, tmp_path):
+    store.append(items(("a", 1, 1), ("b", 2, 2)))
+    store.append(items(("c", 3, 2)))
+    retired = [folder for (folder,) in compact_table(spark, str(tmp_path), table="items").collect()]
+    assert contents(store) == [("a", 1), ("b", 2), ("c", 3)]
+    assert len(store.read().inputFiles()) == 2
+    assert len(retired) == 2 and all(folder.endswith("day=2025-06-02") and Path(folder).is_dir() for folder in retired)
+
+
+def test_only_folders_of_the_same_run_are_ever_removed(spark, store, items):
+    store.replace(items(("earlier run", 0, 1)))
+    this_run = Store(spark, store.path, split_by="day", reader_grace=timedelta(0))
+    for value in range(3):
+        this_run.replace(items(("a", value, 1)))
+    assert sorted(int(folder.name[-10:]) for folder in Path(store.path).iterdir()) == [1, 4]
+
+
+def test_a_folder_with_other_data_is_not_written_to(store, items):
+    items(("a", 1, 1)).write.parquet(store.path)
+    with pytest.raises(FileExistsError):
+        store.replace(items(("b", 2, 1)))
+
+
+def test_dates_from_absurd_clocks_can_be_stored_and_skipped(spark, store):
+    store.append(spark.sql("SELECT 'a' AS key, day AS value, date_from_unix_date(day) AS day FROM VALUES -800000, 0, 4000000 t(day)"))
+    assert rows_of(store.read(first=date(1970, 1, 1)), "value") == [(0,), (4000000,)]
+    assert rows_of(store.read(last=date(1970, 1, 1)), "value") == [(-800000,), (0,)]
+
+
+def test_results_default_to_a_fresh_place_in_the_shared_folder(spark):
+    first, second = OutputFolder(spark).path, OutputFolder(spark).path
+    assert first != second and first.startswith(shared_folder(spark))

@@ -1,0 +1,61 @@
+"""The patch transformer: its gradient, and training short and long series through to served forecasts."""
+
+import numpy as np
+import pytest
+
+from millwright.learning.network import Architecture, Network
+from millwright.learning.transformer import Schedule
+from millwright.plans.training import train_patch_transformer
+from millwright.schemas import FEATURES
+from tests.awkward_fleet import work_cycle
+from tests.brute_force import scaled_by
+from tests.compare import assert_same_rows
+from tests.tables import land, rows_of, series, settings, stored
+
+SMALL = Architecture(width=16, hidden_width=32, heads=2)
+
+
+def test_an_untrained_network_predicts_the_context_mean():
+    contexts = np.random.default_rng(0).random((6, 50))
+    predicted = Network(Architecture(), Architecture().initial_weights(0)).predict(contexts)
+    assert predicted == pytest.approx(np.repeat(contexts.mean(axis=1, keepdims=True), 10, axis=1), abs=1e-6)
+
+
+@pytest.mark.parametrize("layer", SMALL.dense_sizes())
+def test_the_gradient_matches_finite_differences(layer):
+    random = np.random.default_rng(1)
+    weights = random.normal(0, 0.3, SMALL.initial_weights(0).shape)
+    contexts, targets = random.random((5, 50)), random.random((5, 10))
+    direction = np.zeros_like(weights)
+    SMALL.unpack(direction)[layer][:] = random.normal(size=SMALL.unpack(direction)[layer].shape)
+
+    def error(shift):
+        return np.mean((Network(SMALL, weights + shift * direction).predict(contexts) - targets) ** 2)
+
+    slope = Network(SMALL, weights).gradient(contexts, targets) @ direction
+    assert slope == pytest.approx((error(1e-6) - error(-1e-6)) / 2e-6, rel=1e-5)
+
+
+def test_short_and_split_series_learn_their_cycle_and_serve_as_saved(spark, tmp_path):
+    values = {"one block": work_cycle(300, 1, period=11), "three blocks": work_cycle(1000, 2), "too short": work_cycle(60)}
+    data = land(tmp_path / "data", readings=[row for name, rows in values.items() for row in series(name, rows)])
+    with settings(spark, {"spark.millwright.blockRows": 400}):
+        report = train_patch_transformer(spark, data, tmp_path / "out").toPandas()
+    assert set(report.workspace_id) == {"one block", "three blocks"}
+    assert (report.val_loss < 0.6 * report.mean_loss).all()
+    for machine, saved in rows_of(stored(spark, tmp_path / "out", "transformer_models"), "workspace_id", "network"):
+        history = np.transpose(values[machine])
+        network = Network(Architecture(), np.frombuffer(saved, "<f2").astype(np.float32))
+        served = report[report.workspace_id == machine].pivot(index="feature", columns="step", values="predicted_scaled")
+        expected = network.predict(scaled_by(history[:, -50:], history))
+        assert served.loc[list(FEATURES)].to_numpy() == pytest.approx(expected, abs=1e-5)
+
+
+def test_awkward_series_train_reproducibly(spark, awkward_dir, as_on_a_cluster):
+    first, second = (
+        train_patch_transformer(spark, awkward_dir, architecture=SMALL, schedule=Schedule(epochs=1)).toArrow()
+        for _ in range(2)
+    )
+    assert {"busy", "constant", "twin"} <= set(first["workspace_id"].to_pylist())
+    assert np.isfinite(first["predicted"]).all()
+    assert_same_rows(first, second)
