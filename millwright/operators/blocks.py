@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.channels import channel_array, each_channel
+from millwright.functions.clock import micros, period_start
 from millwright.functions.numeric import floor_div
-from millwright.operators.series import Series
+from millwright.operators.series import SLICE_WIDTH, Series
 from millwright.schemas import KEY
 from millwright.session import tuning
 
@@ -43,14 +44,25 @@ class Blocks:
         # Spark takes arrays to be tiny and could choose to broadcast the blocks.
         return per_block.join(self.frame.hint("merge"), BLOCK_KEY)
 
-    def with_facts(self, facts: DataFrame) -> DataFrame:
-        """The blocks joined to rows about their machine, such as its models, copied once for each block."""
+    def with_facts(self, facts: DataFrame, during: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+        """The blocks joined to rows about their machine, such as its models, copied once for each block.
+
+        `during` says whether a fact holds at any time between two times. It is then copied only to blocks nearby.
+        """
         opening = self.slices.select(
             KEY,
+            period_start(F.timestamp_micros("slice_id"), SLICE_WIDTH).alias("opens_at"),
             self.block_of(F.col("first_position") + self.size - 1).alias("from_block"),
             self.block_of(F.col("first_position") + F.col("slice_rows") - 1).alias("to_block"),
         ).where(F.col("from_block") <= F.col("to_block"))
-        spread = opening.join(facts, KEY).repartition(KEY, "from_block")
+        if during is None:
+            paired = opening.join(facts, KEY)
+        else:
+            # With its overlap, a block ends before the second block after it opens.
+            second_next = F.lead("opens_at", 2).over(Window.partitionBy(KEY).orderBy("from_block"))
+            timed = opening.withColumn("ends_by", F.timestamp_micros(F.unix_micros(second_next) + micros(SLICE_WIDTH)))
+            paired = timed.join(facts, KEY).where(F.coalesce(during(F.col("opens_at"), F.col("ends_by")), F.lit(True)))
+        spread = paired.drop("opens_at", "ends_by").repartition(KEY, "from_block")
         copies = spread.withColumn("block_no", F.explode(F.sequence("from_block", "to_block")))
         return self.join(copies.drop("from_block", "to_block"))
 

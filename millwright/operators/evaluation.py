@@ -23,9 +23,9 @@ _MODEL = f"{KEY} string, {VERSION} string"
 _ERROR_SUMS = "windows bigint, errors bigint, signed double, absolute double, squared double"
 
 
-def blocks_with_models(readings: DataFrame, models: DataFrame, shape: Shape, with_times: bool = False) -> DataFrame:
+def blocks_with_models(readings: DataFrame, models: DataFrame, shape: Shape) -> DataFrame:
     """Blocks of readings as serving sees them, each paired with every one of its machine's `models`."""
-    return pack_blocks(order_series(readings), shape.span, zero_filled, with_times).with_facts(models)
+    return pack_blocks(order_series(readings), shape.span, zero_filled).with_facts(models)
 
 
 def scaler_of(model: Record) -> tuple[np.ndarray, np.ndarray]:
@@ -34,10 +34,10 @@ def scaler_of(model: Record) -> tuple[np.ndarray, np.ndarray]:
     return model.data_min[:, None], np.where(spread == 0, 1.0, spread)[:, None]
 
 
-def replay(block: Record, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
-    """The scaled predictions and actuals of all windows in a block with a model: (channel, window, step)."""
+def replay(block: Record, shape: Shape, chosen: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+    """The scaled predictions and actuals of the windows in a block with a model: (channel, window, step)."""
     low, spread = scaler_of(block)
-    windows = windows_of(((block.values - low) / spread).clip(0, 1), shape.span)
+    windows = windows_of(((block.values - low) / spread).clip(0, 1), shape.span)[:, chosen]
     return windows[..., : shape.context_length] @ block.weights.T, windows[..., shape.context_length :]
 
 
@@ -67,12 +67,13 @@ def errors_by_step(readings: DataFrame, tenures: DataFrame, shape: Shape) -> Dat
         origins = block.times[shape.context_length - 1 : -shape.horizon]
         first = np.searchsorted(origins, block.trained_at)
         end = None if block.retired_at is None else np.searchsorted(origins, block.retired_at)
-        errors = np.subtract(*replay(block, shape))[:, first:end]
+        errors = np.subtract(*replay(block, shape, slice(first, end)))
         for step in range(shape.horizon):
             yield block.workspace_id, block.model_version, step + 1, *_error_sums(errors[..., step], errors.shape[1])
 
-    paired = blocks_with_models(readings, tenures, shape, with_times=True)
-    overlapping = paired.where(in_force(F.element_at("times", 1), F.element_at("times", -1)))
+    blocks = pack_blocks(order_series(readings), shape.span, zero_filled, with_times=True)
+    nearby = blocks.with_facts(tenures, during=in_force)
+    overlapping = nearby.where(in_force(F.element_at("times", 1), F.element_at("times", -1)))
     sums = map_rows(overlapping, score, f"{_MODEL}, step int, {_ERROR_SUMS}")
     return _pooled(sums, [*MODEL_KEY, "step"], "mae", "rmse", "bias")
 

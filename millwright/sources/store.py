@@ -54,13 +54,17 @@ class _Manifest:
     def has(self, receipt: Receipt | None) -> bool:
         return receipt is not None and self.receipts.get(receipt.writer, -1) >= receipt.number
 
+    def commits_in_use(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
+
 
 @dataclass
 class Store:
     """A table at `path`, optionally split by the date column `split_by`.
 
-    Files are sorted by `sort_by`. A store removes a folder only if it wrote that folder itself and the folder
-    has been out of the table for `reader_grace`. What earlier runs left is listed by `retired_folders`.
+    Files are sorted by `sort_by`. So that a stream does not fill the disk, a store removes the rewrites that it made
+    itself, once they have been out of the table for `reader_grace`. It never removes appends, which other streams
+    may still have to follow, nor anything from an earlier run. `retired_folders` lists those.
     """
 
     spark: SparkSession
@@ -156,10 +160,12 @@ class Store:
     def retired_folders(self) -> list[str]:
         """Paths that are no longer part of the table, for an operator to archive or delete."""
         manifest = self._manifest()
-        found = [name for name in self._files.names(f"{self.path}/{COMMIT_PATTERN}") if name <= _name(manifest.number)]
-        for pattern in ["store_change=*"] + ([f"{self.split_by}=*"] if self.split_by else []):
-            found = [f"{top}/{name}" for top in found for name in self._files.names(f"{self.path}/{top}/{pattern}")]
-        return [f"{self.path}/{folder}" for folder in sorted(set(found) - set(manifest.folders))]
+        older = {name for name in self._files.names(f"{self.path}/{COMMIT_PATTERN}") if name < _name(manifest.number)}
+        found = older - manifest.commits_in_use()
+        if self.split_by:
+            for change in {folder.rpartition("/")[0] for folder in manifest.folders}:
+                found |= {f"{change}/{name}" for name in self._files.names(f"{self.path}/{change}/{self.split_by}=*")}
+        return [f"{self.path}/{folder}" for folder in sorted(found - set(manifest.folders))]
 
     def _manifest(self) -> _Manifest:
         newest = self._files.last_name(f"{self.path}/{COMMIT_PATTERN}")
@@ -226,12 +232,12 @@ class Store:
             if self._files.rename_if_free(pending, f"{self.path}/{commit}"):
                 break
         self._remove_own_retired(manifest)
-        self._own_commits.add(commit)
+        if change == "rewrite":
+            self._own_commits.add(commit)
 
     def _remove_own_retired(self, manifest: _Manifest) -> None:
-        in_use = {folder.partition("/")[0] for folder in manifest.folders}
         now = time.monotonic()
-        for commit in self._own_commits - in_use:
+        for commit in self._own_commits - manifest.commits_in_use():
             if now - self._retired_at.setdefault(commit, now) >= self.reader_grace.total_seconds():
                 self._files.remove(f"{self.path}/{commit}")
                 self._own_commits.remove(commit)

@@ -72,13 +72,17 @@ def message_counts(store: Store, interval: timedelta) -> BatchHandler:
 def range_breaches(store: Store, read_tenures: Callable[[], DataFrame]) -> BatchHandler:
     """Keeps daily counts of readings outside the range of the model that was in force at their own time.
 
-    The registry is read anew for every batch.
+    The registry is read anew for every batch. Models are matched to days first, so a reading meets only those of
+    its own day, however many versions its machine has.
     """
     rollup = Rollup(store, MODEL_KEY, "ts", breach_measures())
 
     def add(readings: DataFrame, receipt: Receipt | None) -> None:
-        with cached(read_tenures().drop("weights")) as ranges:
-            rollup.add(attach(readings, ranges).where(in_force(F.col("ts"))), receipt)
+        daily = readings.withColumn("day", period_start("ts", timedelta(days=1)))
+        next_day = F.timestamp_micros(F.unix_micros("day") + micros(timedelta(days=1)))
+        candidates = daily.select(KEY, "day").distinct().join(read_tenures().drop("weights"), KEY)
+        with cached(candidates.where(in_force(F.col("day"), next_day))) as ranges:
+            rollup.add(attach(daily, ranges, on=[KEY, "day"]).where(in_force(F.col("ts"))), receipt)
 
     return add
 

@@ -103,7 +103,8 @@ def test_compaction_gathers_scattered_dates_and_lists_what_it_retired(spark, sto
     retired = [folder for (folder,) in compact_table(spark, str(tmp_path), table="items").collect()]
     assert contents(store) == [("a", 1), ("b", 2), ("c", 3)]
     assert len(store.read().inputFiles()) == 2
-    assert len(retired) == 2 and all(folder.endswith("day=2025-06-02") and Path(folder).is_dir() for folder in retired)
+    assert [Path(folder).name for folder in retired] == ["day=2025-06-02", "store_commit=0000000002"]
+    assert all(Path(folder).is_dir() for folder in retired)
 
 
 def test_only_folders_of_the_same_run_are_ever_removed(spark, store, items):
