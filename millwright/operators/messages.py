@@ -1,5 +1,6 @@
 """Raw JSON messages to typed readings, with a reason for every message that is refused."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 from functools import cache, reduce
 from operator import and_
@@ -18,6 +19,9 @@ from millwright.schemas import FEATURES, KEY
 UNKNOWN_TAG = "unknown"
 
 _TAGS = (KEY, "sensor_type")
+_FIELD_TYPES = dict.fromkeys((*_TAGS, "timestamp"), "string") | dict.fromkeys(FEATURES, "double")
+# Only a JSON string converts to binary, so these types pick out the channels that were sent as text.
+_STRING_TYPES = dict.fromkeys(FEATURES, "binary")
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
@@ -28,16 +32,21 @@ def decode_messages(payloads: DataFrame) -> DataFrame:
     that is no object, and a channel that is not a number, a boolean or a decimal string. Only a refused message
     keeps its `payload`.
     """
-    parsed = payloads.withColumn("message", computed_once(F.try_parse_json("payload")))
-    return parsed.withColumn("reason", computed_once(_reason())).select(
+    judged = (
+        payloads.withColumn("message", computed_once(F.try_parse_json("payload")))
+        .withColumn("fields", computed_once(_fields_as(_FIELD_TYPES)))
+        .withColumn("strings", computed_once(_fields_as(_STRING_TYPES)))
+        .withColumn("reason", computed_once(_reason()))
+    )
+    return judged.select(
         "message_id",
         "ingest_ts",
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
-        *(_field(tag, "string").alias(tag) for tag in _TAGS),
-        *(_is_absent(tag, "string").alias(f"lacks_{tag}") for tag in _TAGS),
-        parse_iso(_field("timestamp", "string")).alias("ts"),
-        *each_channel(lambda index, _: _field(FEATURES[index], "double")),
+        *(F.col("fields")[tag].alias(tag) for tag in _TAGS),
+        *(_is_absent(tag).alias(f"lacks_{tag}") for tag in _TAGS),
+        parse_iso(F.col("fields.timestamp")).alias("ts"),
+        *each_channel(lambda index, _: F.col("fields")[FEATURES[index]]),
     )
 
 
@@ -95,17 +104,18 @@ def _reason() -> Column:
     )
 
 
-def _field(name: str, as_type: str) -> Column:
-    """A top-level value, null if it is absent, null or not convertible."""
-    return F.try_variant_get("message", f"$.{name}", as_type)
+def _fields_as(types: Mapping[str, str]) -> Column:
+    """Top-level values of the message, each null if it is absent, null or not convertible to its type."""
+    # Fetching a field by its path instead would be ten times slower whenever the field is absent.
+    return F.try_variant_get("message", "$", f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>")
 
 
-def _is_absent(name: str, usual_type: str) -> Column:
-    # Only a variant tells an absent key from a null. It is slower to fetch, so the usual type is tried first.
-    return _field(name, usual_type).isNull() & _field(name, "variant").isNull()
+def _is_absent(name: str) -> Column:
+    # Only a variant tells an absent key from a null. It is fetched for the null fields alone.
+    return F.col("fields")[name].isNull() & _fields_as({name: "variant"})[name].isNull()
 
 
 def _is_valid_channel(feature: str) -> Column:
-    # Only a JSON string converts to binary. It is checked because Spark reads '1f' and '0x1p3' as numbers too.
-    plain = F.coalesce(_field(feature, "binary").cast("string").rlike(_DECIMAL_TEXT), F.lit(True))
-    return (_field(feature, "double").isNotNull() & plain) | _is_absent(feature, "double")
+    # A JSON string is checked because Spark reads '1f' and '0x1p3' as numbers too.
+    plain = F.coalesce(F.col("strings")[feature].cast("string").rlike(_DECIMAL_TEXT), F.lit(True))
+    return (F.col("fields")[feature].isNotNull() & plain) | _is_absent(feature)
