@@ -117,5 +117,6 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
 
 def _value(given: Mapping[str, Any], name: str, default: Any) -> Any:
     if is_dataclass(default):
-        return replace(default, **{part.name: _value(given, part.name, getattr(default, part.name)) for part in fields(default)})
+        parts = {part.name: _value(given, part.name, getattr(default, part.name)) for part in fields(default)}
+        return replace(default, **parts)
     return given[name]

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millwright.functions.columns import named
 from millwright.schemas import CHANNELS, FEATURES
 
 
@@ -25,24 +26,5 @@ def feature_name(channel_no: Column | str = "channel_no") -> Column:
 
 def row_per_feature(build: Callable[[int, str], Mapping[str, Column]]) -> Column:
     """A generator of six rows: `feature`, and the columns that `build` returns for that channel."""
-    return F.inline(
-        F.array(
-            *(
-                F.struct(F.lit(feature).alias("feature"), *named(build(index, name)))
-                for index, (name, feature) in enumerate(zip(CHANNELS, FEATURES))
-            )
-        )
-    )
-
-
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """A mapping of names to expressions, as a select list."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def computed_once(value: Column) -> Column:
-    """A costly value as a generator of one row.
-
-    The optimiser copies an ordinary column's expression into every filter that uses it, but not a generator's.
-    """
-    return F.explode(F.array(value))
+    rows = [{"feature": F.lit(FEATURES[index]), **build(index, name)} for index, name in enumerate(CHANNELS)]
+    return F.inline(F.array(*(F.struct(*named(row)) for row in rows)))

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from millwright.operators.blocks import BLOCK_KEY
 from millwright.operators.kernels import Record, map_partitions
+from millwright.operators.training_set import TrainingSet
 from millwright.schemas import KEY
+from millwright.session import shuffle_partitions, tuning
+
+Summariser = Callable[[Record], np.ndarray]
 
 # What one machine's data can cause. Anything else is a defect and fails the job.
 _NUMERIC_FAILURES = (ArithmeticError, np.linalg.LinAlgError)
@@ -19,7 +23,7 @@ _NUMERIC_FAILURES = (ArithmeticError, np.linalg.LinAlgError)
 
 def fit_per_machine(
     blocks: DataFrame,
-    summarise: Callable[[Record], np.ndarray],
+    summarise: Summariser,
     solve: Callable[[np.ndarray, int], tuple],
     schema: str,
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
@@ -29,63 +33,82 @@ def fit_per_machine(
     `solve` also gets the length of the series, and returns the columns of `schema`. If the arithmetic fails for a
     machine, those columns are null and `error` says why; the other machines are not affected.
 
-    A task merges the blocks that it has before the shuffle. If those are all of a machine's, as for every short
-    series, it solves them too, since a model is smaller than its summary.
+    Summaries are merged in a tree, starting in the task that holds the blocks. A machine is solved as soon as one
+    task has seen all of it, which for a short series is at once, because a model is smaller than its summary.
     """
 
-    def attempt(summary: np.ndarray, series_rows: int) -> tuple[str | None, tuple | None]:
-        if not np.isfinite(summary).all():
-            return "the scaled readings are not finite", None
-        try:
-            with np.errstate(over="raise", invalid="raise", divide="raise"):
-                return None, solve(summary, series_rows)
-        except _NUMERIC_FAILURES as failure:
-            return f"{type(failure).__name__}: {failure}", None
-
-    def in_place(records: Iterator[Record]) -> Iterator[tuple]:
-        for machine, group in groupby(records, attrgetter(KEY)):
-            first = next(group)
-            summary, seen = summarise(first), 1
-            for block in group:
-                summary, seen = merge(summary, summarise(block)), seen + 1
-            complete = seen == first.series_blocks
-            outcome = (None, *attempt(summary, first.series_rows)) if complete else (_to_bytes(summary), None, None)
-            yield machine, first.block_no, first.series_rows, *outcome
-
-    def gathered(records: Iterator[Record]) -> Iterator[tuple]:
-        for machine, group in groupby(records, attrgetter(KEY)):
-            first = next(group)
-            if first.summary is None:
-                yield machine, first.error, first.fit
-                continue
-            summary = _from_bytes(first.summary)
-            for part in group:
-                summary = merge(summary, _from_bytes(part.summary))
-            yield machine, *attempt(summary, first.series_rows)
-
-    result = f"error string, fit struct<{schema}>"
-    partial = f"{KEY} string, block_no bigint, series_rows bigint, summary binary, {result}"
-    parts = map_partitions(blocks.sortWithinPartitions(*BLOCK_KEY), in_place, partial, batch_rows=64)
-    by_machine = parts.repartition(KEY).sortWithinPartitions(*BLOCK_KEY)
-    return map_partitions(by_machine, gathered, f"{KEY} string, {result}", batch_rows=64).select(KEY, "error", "fit.*")
-
-
-def fleet_total(blocks: DataFrame, summarise: Callable[[Record], np.ndarray], dimensions: tuple[int, ...]) -> np.ndarray:
+    def merge_level(parts: DataFrame, summary_of: Summariser) -> DataFrame:
+        def kernel(records: Iterator[Record]) -> Iterator[tuple]:
+            for machine, group in groupby(records, attrgetter(KEY)):
+                first = next(group)
+                series = machine, first.block_no, first.series_rows, first.series_blocks
+                if first.solved:
+                    yield *series, first.blocks_seen, True, None, first.error, first.fit
+                    continue
+                summary, seen = summary_of(first), first.blocks_seen
+                for part in group:
+                    summary, seen = merge(summary, summary_of(part)), seen + part.blocks_seen
+                if seen == first.series_blocks:
+                    yield *series, seen, True, None, *_attempt(solve, summary, first.series_rows)
+                else:
+                    yield *series, seen, False, _to_bytes(summary), None, None
+
+        merged = f"""
+            {KEY} string, block_no bigint, series_rows bigint, series_blocks bigint,
+            blocks_seen bigint, solved boolean, summary binary, error string, fit struct<{schema}>"""
+        return map_partitions(parts.sortWithinPartitions(*BLOCK_KEY), kernel, merged, batch_rows=64)
+
+    parts = merge_level(blocks.withColumns({"blocks_seen": F.lit(1), "solved": F.lit(False)}), summarise)
+    for lanes in _lanes_per_level(shuffle_partitions(blocks.sparkSession), tuning(blocks.sparkSession, "mergeFanIn")):
+        parts = merge_level(parts.repartition(KEY, F.col("block_no") % lanes), _stored_summary)
+    return parts.select(KEY, "error", "fit.*")
+
+
+def with_outcomes(data: TrainingSet, fits: DataFrame) -> DataFrame:
+    """All machines of a training set beside their fit. A fit with an `error` makes the status 'failed'."""
+    broke = F.col("error").isNotNull()
+    corrected = {
+        "status": F.when(broke, "failed").otherwise(F.col("status")),
+        "reason": F.when(broke, "training_error").otherwise(F.col("reason")),
+    }
+    return data.workspaces().join(fits.hint("merge"), KEY, "left").withColumns(corrected)
+
+
+def fleet_total(blocks: DataFrame, summarise: Summariser, dimensions: tuple[int, ...]) -> np.ndarray:
     """The sum of a fixed-size summary over all blocks of all machines. Only that sum is collected."""
 
     def task_total(records: Iterator[Record]) -> Iterator[tuple]:
         yield (sum(map(summarise, records), np.zeros(dimensions)).ravel(),)
 
-    cells = map_partitions(blocks, task_total, "cells array<double>").select(F.posexplode("cells").alias("cell", "part"))
-    sums = sorted(cells.groupBy("cell").sum("part").collect())
-    return np.array([value for _, value in sums]).reshape(dimensions) if sums else np.zeros(dimensions)
+    per_task = map_partitions(blocks, task_total, "cells array<double>")
+    cells, total = per_task.select(F.posexplode("cells").alias("cell", "part")), np.zeros(dimensions)
+    for cell, value in cells.groupBy("cell").sum("part").collect():
+        total.flat[cell] = value
+    return total
+
+
+def _lanes_per_level(tasks: int, fan_in: int) -> list[int]:
+    """Into how many summaries each level of the tree merges those of one machine. The last level has one."""
+    lanes = -(-tasks // max(fan_in, 2))
+    return [lanes] if lanes == 1 else [lanes, *_lanes_per_level(lanes, fan_in)]
+
+
+def _attempt(solve: Callable[[np.ndarray, int], tuple], summary: np.ndarray, series_rows: int) -> tuple:
+    """The error and the fit, of which one is None."""
+    if not np.isfinite(summary).all():
+        return "the scaled readings are not finite", None
+    try:
+        with np.errstate(over="raise", invalid="raise", divide="raise"):
+            return None, solve(summary, series_rows)
+    except _NUMERIC_FAILURES as failure:
+        return f"{type(failure).__name__}: {failure}", None
 
 
-def _to_bytes(array: np.ndarray) -> bytes:
+def _to_bytes(summary: np.ndarray) -> bytes:
     buffer = io.BytesIO()
-    np.save(buffer, array)
+    np.save(buffer, summary)
     return buffer.getvalue()
 
 
-def _from_bytes(data: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(data))
+def _stored_summary(part: Record) -> np.ndarray:
+    return np.load(io.BytesIO(part.summary))

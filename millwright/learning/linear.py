@@ -8,14 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.config import Patching, Shape
-from millwright.learning.fitting import fit_per_machine, fleet_total
-from millwright.learning.moments import InputMap, Moments, gram_of, split_grams, split_moments
+from millwright.config import Patching
+from millwright.learning.fitting import fit_per_machine, fleet_total, with_outcomes
+from millwright.learning.moments import InputMap, Moments, product_sums, split_moments, split_product_sums
 from millwright.learning.optimiser import AdamW
 from millwright.operators.blocks import windows_of
 from millwright.operators.kernels import Record
 from millwright.operators.training_set import TrainingSet
-from millwright.schemas import CHANNELS, KEY
+from millwright.schemas import CHANNELS
 
 # How strongly a fit is drawn towards predicting the context's mean. It matters for short series only.
 SHRINKAGE = 5.0
@@ -35,28 +35,13 @@ def fit_linear(
     shape = data.shape
     fits = fit_per_machine(
         data.blocks().frame,
-        lambda block: split_grams(block, shape, inputs),
-        lambda grams, series_rows: solve(*split_moments(grams, series_rows, shape, len(CHANNELS))),
+        lambda block: split_product_sums(block, shape, inputs),
+        lambda sums, series_rows: solve(*split_moments(sums, series_rows, shape)),
         schema,
     )
     return with_outcomes(data, fits)
 
 
-def with_outcomes(data: TrainingSet, fits: DataFrame) -> DataFrame:
-    """All machines of a training set beside their fit. A fit with an `error` makes the status 'failed'."""
-    broke = F.col("error").isNotNull()
-    return (
-        data.workspaces()
-        .join(fits.hint("merge"), KEY, "left")
-        .withColumns(
-            {
-                "status": F.when(broke, "failed").otherwise(F.col("status")),
-                "reason": F.when(broke, "training_error").otherwise(F.col("reason")),
-            }
-        )
-    )
-
-
 def fit_forecasters(data: TrainingSet, validate: bool = True) -> DataFrame:
     """The standard model: least squares, shrunk towards the context's mean.
 
@@ -65,8 +50,7 @@ def fit_forecasters(data: TrainingSet, validate: bool = True) -> DataFrame:
     prior = 1 / data.shape.context_length
 
     def solve(training: Moments, validation: Moments) -> tuple:
-        everything = Moments(training.gram + validation.gram, training.horizon, training.samples + validation.samples)
-        weights = (training if validate else everything).ridge(SHRINKAGE, prior)
+        weights = (training if validate else training + validation).ridge(SHRINKAGE, prior)
         return weights.tolist(), training.loss(weights), validation.loss(weights)
 
     return fit_linear(data, solve, f"{_WEIGHTS}, {_LOSSES}")
@@ -136,13 +120,16 @@ class Pooling:
 
     @property
     def stretch_length(self) -> int:
+        """Values in one older stretch."""
         return self.context_length // (self.stretches + 1)
 
     @property
     def recent(self) -> int:
+        """Values that stay single."""
         return self.context_length - self.stretches * self.stretch_length
 
     def inputs(self, contexts: np.ndarray) -> np.ndarray:
+        """The model inputs of contexts along the last axis."""
         older = contexts[..., : -self.recent].reshape(*contexts.shape[:-1], self.stretches, self.stretch_length)
         return np.concatenate([older.mean(axis=-1), contexts[..., -self.recent :]], axis=-1)
 
@@ -190,11 +177,11 @@ def fit_fleet_forecaster(data: TrainingSet) -> DataFrame:
     """
     shape = data.shape
 
-    def weighted_gram(block: Record) -> np.ndarray:
+    def weighted_sums(block: Record) -> np.ndarray:
         weight = min(1.0, FLEET_WEIGHT_WINDOWS / (block.series_rows - shape.span + 1))
-        return weight * gram_of(windows_of(np.nan_to_num(block.values), shape.span), shape)
+        return weight * product_sums(windows_of(np.nan_to_num(block.values), shape.span), shape)
 
     blocks = data.blocks(trainable_only=False).frame
-    gram = fleet_total(blocks, weighted_gram, (shape.span, shape.span))
-    weights = Moments(gram, shape.horizon, samples=1).ridge(SHRINKAGE, 1 / shape.context_length)
+    sums = fleet_total(blocks, weighted_sums, (shape.context_length + 1, shape.span))
+    weights = Moments.of(sums, samples=1).ridge(SHRINKAGE, 1 / shape.context_length)
     return blocks.sparkSession.createDataFrame(pa.table({"weights": [weights.tolist()]}))

@@ -4,8 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from millwright.config import Shape
-from millwright.learning.fitting import fit_per_machine
-from millwright.learning.linear import with_outcomes
+from millwright.learning.fitting import fit_per_machine, with_outcomes
 from millwright.operators.blocks import windows_of
 from millwright.operators.kernels import Record
 from millwright.operators.training_set import TrainingSet, split_point
@@ -64,4 +63,6 @@ def _solve(summary: np.ndarray, _series_rows: int) -> tuple[list[tuple]]:
     scatter = (held[_YY] - 2 * slope * held[_XY] + slope**2 * held[_XX]) / held[_COUNT]
     val_mse = scatter.clip(0) + (held[_MEAN_Y] - slope * held[_MEAN_X] - intercept) ** 2
     windows = int(train[_COUNT, 0, 0])
-    return ([(FEATURES[at[0]], at[1] + 1, windows, slope[at], intercept[at], val_mse[at]) for at in np.ndindex(slope.shape)],)
+    fitted = np.stack([slope, intercept, val_mse], axis=-1)
+    lines = [(FEATURES[row], step + 1, windows, *fitted[row, step]) for row, step in np.ndindex(slope.shape)]
+    return (lines,)

@@ -13,54 +13,63 @@ from millwright.config import Shape
 from millwright.operators.blocks import windows_of
 from millwright.operators.kernels import Record
 from millwright.operators.training_set import split_point, split_sizes
+from millwright.schemas import CHANNELS
 
 # Turns contexts (last axis) into the inputs of a linear model.
 InputMap = Callable[[np.ndarray], np.ndarray]
 
 
-def gram_of(windows: np.ndarray, shape: Shape, inputs: InputMap | None = None) -> np.ndarray:
-    """The sum of the outer products of [inputs, targets] over windows of shape (channel, window, span)."""
+def product_sums(windows: np.ndarray, shape: Shape, inputs: InputMap | None = None) -> np.ndarray:
+    """Sums over windows of shape (channel, window, span), in one matrix so that they can be added up.
+
+    Row `i` holds input `i` times every input and every target. The last row holds the squares of them all.
+    """
     if inputs is not None:
         context, target = np.split(windows, [shape.context_length], axis=-1)
         windows = np.concatenate([inputs(context), target], axis=-1)
     samples = windows.reshape(-1, windows.shape[-1])
-    return samples.T @ samples
+    return np.vstack([samples[:, : -shape.horizon].T @ samples, np.einsum("ij,ij->j", samples, samples)])
 
 
-def split_grams(block: Record, shape: Shape, inputs: InputMap | None = None) -> np.ndarray:
-    """`gram_of` a block's training windows, stacked on that of its validation windows."""
+def split_product_sums(block: Record, shape: Shape, inputs: InputMap | None = None) -> np.ndarray:
+    """The `product_sums` of a block's training windows, stacked on those of its validation windows."""
     windows, split = windows_of(block.values, shape.span), split_point(block, shape.span)
-    return np.stack([gram_of(part, shape, inputs) for part in (windows[:, :split], windows[:, split:])])
+    return np.stack([product_sums(part, shape, inputs) for part in (windows[:, :split], windows[:, split:])])
 
 
 @dataclass(frozen=True)
 class Moments:
-    """The moments of `samples` windows. Weights have one row per step and one column per input."""
+    """Sums of products of inputs (x) and targets (y). Weights have one row per step and one column per input."""
 
-    gram: np.ndarray
-    horizon: int
+    xx: np.ndarray
+    yx: np.ndarray
+    yy: float
     samples: int
 
+    @classmethod
+    def of(cls, sums: np.ndarray, samples: int) -> "Moments":
+        """The moments in the `product_sums` of that many windows of one channel."""
+        inputs = len(sums) - 1
+        return cls(sums[:-1, :inputs], sums[:-1, inputs:].T, sums[-1, inputs:].sum(), samples)
+
+    def __add__(self, other: "Moments") -> "Moments":
+        return Moments(self.xx + other.xx, self.yx + other.yx, self.yy + other.yy, self.samples + other.samples)
+
     def loss(self, weights: np.ndarray) -> float:
         """The mean squared error over all samples and steps."""
-        to_errors = np.hstack([weights, -np.eye(self.horizon)])
-        return max(0.0, float(np.sum((to_errors @ self.gram) * to_errors))) / (self.samples * self.horizon)
+        squared_errors = self.yy + np.sum((weights @ self.xx - 2 * self.yx) * weights)
+        return max(0.0, float(squared_errors)) / (self.samples * len(weights))
 
     def gradient(self, weights: np.ndarray) -> np.ndarray:
         """The gradient of `loss`."""
-        inputs, cross = self._parts()
-        return 2 * (weights @ inputs - cross) / (self.samples * self.horizon)
+        return (weights @ self.xx - self.yx) * (2 / (self.samples * len(weights)))
 
     def ridge(self, penalty: float, prior: np.ndarray | float = 0.0) -> np.ndarray:
         """The weights that minimise the squared errors plus `penalty` times their squared distance from `prior`."""
-        inputs, cross = self._parts()
-        return np.linalg.solve(inputs + penalty * np.eye(len(inputs)), (cross + penalty * prior).T).T
-
-    def _parts(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.gram[: -self.horizon, : -self.horizon], self.gram[-self.horizon :, : -self.horizon]
+        return np.linalg.solve(self.xx + penalty * np.eye(len(self.xx)), (self.yx + penalty * prior).T).T
 
 
-def split_moments(grams: np.ndarray, series_rows: int, shape: Shape, channels: int) -> tuple[Moments, Moments]:
-    """The training and validation moments of a series, from the sum of its `split_grams`."""
-    training, validation = split_sizes(series_rows, shape.span)
-    return Moments(grams[0], shape.horizon, training * channels), Moments(grams[1], shape.horizon, validation * channels)
+def split_moments(sums: np.ndarray, series_rows: int, shape: Shape) -> list[Moments]:
+    """The training and the validation moments of a series, from the total of its `split_product_sums`."""
+    sizes = split_sizes(series_rows, shape.span)
+    return [Moments.of(part, windows * len(CHANNELS)) for part, windows in zip(sums, sizes)]

@@ -67,7 +67,8 @@ class Network:
         self._weights = architecture.unpack(weights)
         self._gradient = np.zeros_like(weights)
         self._gradients = architecture.unpack(self._gradient)
-        angles = np.outer(np.arange(len(self._positions)), 1e4 ** (-np.arange(0, architecture.width, 2) / architecture.width))
+        frequencies = 1e4 ** (-np.arange(0, architecture.width, 2) / architecture.width)
+        angles = np.outer(np.arange(len(self._positions)), frequencies)
         self._encoding = np.hstack([np.sin(angles), np.cos(angles)]).astype(weights.dtype)
 
     def predict(self, contexts: np.ndarray) -> np.ndarray:

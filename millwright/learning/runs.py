@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.config import Shape
@@ -64,13 +64,15 @@ def judge_candidates(
 
     def validation_errors(block: Record) -> Iterator[tuple]:
         errors = physical_errors(block, shape)[:, split_point(block, shape.span) :] / block.unit[:, None, None]
-        yield block.workspace_id, block.role, np.sum(errors**2), errors.size
+        yield block.workspace_id, block.is_new, np.sum(errors**2), errors.size
+
+    def loss(of_model: Column) -> Column:
+        return F.try_divide(F.sum(F.when(of_model, F.col("squared"))), F.sum(F.when(of_model, F.col("errors"))))
 
     units = candidates.select(KEY, F.zip_with("data_min", "data_max", value_range).alias("unit"))
-    rivals = candidates.withColumn("role", F.lit("candidate")).unionByName(incumbents.withColumn("role", F.lit("incumbent")))
+    rivals = candidates.withColumn("is_new", F.lit(True)).unionByName(incumbents.withColumn("is_new", F.lit(False)))
     blocks = blocks_with_models(readings, rivals.join(units, KEY), shape)
-    sums = map_rows(blocks, validation_errors, f"{KEY} string, role string, squared double, errors bigint")
-    losses = sums.groupBy(KEY).pivot("role", ["candidate", "incumbent"]).agg(F.try_divide(F.sum("squared"), F.sum("errors")))
-    new, old = F.col("candidate"), F.col("incumbent")
+    sums = map_rows(blocks, validation_errors, f"{KEY} string, is_new boolean, squared double, errors bigint")
+    new, old = loss(F.col("is_new")), loss(~F.col("is_new"))
     decision = F.when(old.isNull(), "added").when(new < old * (1 - min_gain), "promoted").otherwise("kept")
-    return losses.select(KEY, new.alias("candidate_loss"), old.alias("incumbent_loss"), decision.alias("decision"))
+    return sums.groupBy(KEY).agg(new.alias("candidate_loss"), old.alias("incumbent_loss"), decision.alias("decision"))

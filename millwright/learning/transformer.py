@@ -48,10 +48,13 @@ class Schedule:
 
 @dataclass(frozen=True)
 class _Trainer:
+    """The work on one block."""
+
     architecture: Architecture
     schedule: Schedule
 
     def start(self) -> np.ndarray:
+        """The weights that every block starts from."""
         return self.architecture.initial_weights(self.schedule.seed)
 
     def run_epoch(self, block: Record, optimiser: AdamW, epoch_no: int) -> int:
@@ -93,10 +96,12 @@ def fit_transformers(data: TrainingSet, architecture: Architecture, schedule: Sc
     frame = checkpointed(blocks.with_facts(scalers))
     # A block is small but takes seconds to train, so its size is no guide to the number of tasks.
     tasks = 4 * shuffle_partitions(frame.sparkSession)
-    short, long = (frame.where(test).repartition(tasks, *BLOCK_KEY) for test in ("series_blocks = 1", "series_blocks > 1"))
+    is_split = F.col("series_blocks") > 1
+    short, long = (frame.where(chosen).repartition(tasks, *BLOCK_KEY) for chosen in (~is_split, is_split))
     fits = map_rows(short, partial(_train_alone, trainer), _RESULT, batch_rows=8)
-    if not frame.where("series_blocks > 1").isEmpty():
-        fits = fits.unionByName(_train_side_by_side(trainer, replace(blocks, frame=long)).hint("merge").join(scalers, KEY))
+    if not frame.where(is_split).isEmpty():
+        averaged = _train_side_by_side(trainer, replace(blocks, frame=long))
+        fits = fits.unionByName(with_models(scalers, averaged))
     return fits.where(~F.isnan("val_loss"))
 
 

@@ -10,77 +10,87 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.channels import feature_name, row_per_feature
+from millwright.functions.channels import each_channel, feature_name, row_per_feature
 from millwright.functions.clock import micros, micros_between
 from millwright.functions.grading import severity
 from millwright.functions.numeric import finite, mean, unscale
 from millwright.operators.anomalies import severity_score
 from millwright.operators.blocks import pack_blocks
 from millwright.operators.forecasting import scaled_channels
-from millwright.operators.published import FORECAST_KEY, channel_steps
-from millwright.operators.registry import MODEL_KEY
+from millwright.operators.joins import attach
+from millwright.operators.published import FORECAST_KEY, channel_steps, with_scaler
+from millwright.operators.registry import MODEL_KEY, scalers
 from millwright.operators.scaling import scaler_bounds, zero_filled
 from millwright.operators.series import Series, order_series
-from millwright.schemas import CHANNELS, KEY, VERSION
+from millwright.schemas import CHANNELS, KEY
 from millwright.session import checkpointed
 
 
-def place_forecasts(forecasts: DataFrame, readings: DataFrame) -> tuple[DataFrame, Series]:
-    """Number the readings, and give each forecast the `position` of the first reading after its origin."""
-    details = F.struct("made_at", "origin_ts", VERSION, "predictions", "data_min", "data_max")
-    markers = forecasts.select(
-        KEY, F.col("origin_ts").alias("ts"), F.col("made_at").alias("ingest_ts"), details.alias("forecast")
+def place_origins(origins: DataFrame, readings: DataFrame) -> tuple[DataFrame, Series]:
+    """Number the readings, and give each row of `origins` the `position` of the first reading after its `origin_ts`."""
+    details = F.struct(*(name for name in origins.columns if name != KEY))
+    # Readings have no mark and so come first at equal times. Distinct marks let rows of one origin be split.
+    markers = origins.select(
+        KEY, F.col("origin_ts").alias("ts"), F.xxhash64(details).alias("mark"), details.alias("origin")
     )
-    timeline = readings.withColumn("is_forecast", F.lit(False)).unionByName(
-        checkpointed(markers).withColumn("is_forecast", F.lit(True)), allowMissingColumns=True
-    )
-    is_reading = ~F.col("is_forecast")
-    series = order_series(timeline, ("ts", "is_forecast", "sensor_type", "ingest_ts"), counted=is_reading)
-    placed = series.rows.where("is_forecast").select(KEY, "position", "series_rows", "forecast.*")
+    timeline = readings.unionByName(checkpointed(markers), allowMissingColumns=True)
+    is_reading = F.col("mark").isNull()
+    series = order_series(timeline, ("ts", "mark", "sensor_type", "ingest_ts"), counted=is_reading)
+    placed = series.rows.where(~is_reading).select(KEY, "position", "origin.*")
     return placed, replace(series, rows=series.rows.where(is_reading))
 
 
-def departures(forecasts: DataFrame, readings: DataFrame, context_length: int) -> DataFrame:
-    """How far each channel of each forecast strays from the mean of the readings up to its origin."""
-    placed, series = place_forecasts(forecasts, readings)
+def departures(forecasts: DataFrame, models: DataFrame, readings: DataFrame, context_length: int) -> DataFrame:
+    """How far each channel of each forecast strays from the mean of the readings up to its origin.
+
+    A stalled machine gets forecast after forecast from one origin, so each context is averaged only once.
+    """
+    origin_key = [*MODEL_KEY, "origin_ts"]
+    forecasts = checkpointed(forecasts.select(*origin_key, "made_at", "predictions"))
+    origins = attach(forecasts.select(*origin_key).distinct(), scalers(models), on=MODEL_KEY, spread_by=["origin_ts"])
+    levels = checkpointed(_context_means(origins, readings, context_length).select(*origin_key, "means"))
+
+    channels = attach(forecasts, levels, on=origin_key, spread_by=["made_at"]).select(
+        *FORECAST_KEY, "predictions", F.posexplode("means").alias("channel_no", "context_mean")
+    )
+    score = severity_score(channel_steps(F.col("channel_no")), F.col("context_mean"))
+    scored = channels.select(*FORECAST_KEY, feature_name(), "context_mean", score.alias("severity_score"))
+    return scored.withColumn("severity", severity(F.round("severity_score", 9)))
+
+
+def _context_means(origins: DataFrame, readings: DataFrame, context_length: int) -> DataFrame:
+    placed, series = place_origins(origins, readings)
     blocks = pack_blocks(series, context_length, zero_filled)
     start = F.col("position") - context_length
-    located = placed.where(start >= 0).drop("series_rows").withColumn("block_no", blocks.block_of(start))
+    located = placed.where(start >= 0).withColumn("block_no", blocks.block_of(start))
     offset = (start - F.col("first_position")).cast("int")
     contexts = F.transform("values", lambda values: F.slice(values, offset + 1, context_length))
-    means = F.posexplode(F.transform(scaled_channels(contexts), mean)).alias("channel_no", "context_mean")
-    channels = blocks.join(located).select(*FORECAST_KEY, "predictions", means)
-    score = severity_score(channel_steps(F.col("channel_no")), F.col("context_mean"))
-    scored = channels.select(*FORECAST_KEY, feature_name(), "context_mean", score.alias("severity_score"))
-    return scored.withColumn("severity", severity(F.round("severity_score", 9)))
+    return blocks.join(located).withColumn("means", F.transform(scaled_channels(contexts), mean))
 
 
-def served_errors(forecasts: DataFrame, readings: DataFrame, patience: timedelta) -> DataFrame:
+def served_errors(forecasts: DataFrame, models: DataFrame, readings: DataFrame, patience: timedelta) -> DataFrame:
     """Physical errors per version and feature: step `s` against the `s`-th reading after the forecast's origin.
 
     A reading that comes more than `patience` after the origin belongs to another run and is not compared.
     """
-    placed, series = place_forecasts(forecasts, readings)
+    served = with_scaler(forecasts.select(*MODEL_KEY, "made_at", "origin_ts", "predictions"), models, "inner")
+    placed, series = place_origins(served, readings)
     steps = placed.select("*", F.posexplode("predictions").alias("index", "step")).select(
         *MODEL_KEY,
         "origin_ts",
         (F.col("position") + F.col("index")).alias("position"),
-        "series_rows",
-        *(
-            unscale(F.col("step")[index], *scaler_bounds(index)).alias(f"{name}_predicted")
-            for index, name in enumerate(CHANNELS)
-        ),
+        *each_channel(lambda index, _: unscale(F.col("step")[index], *scaler_bounds(index)), "_predicted"),
     )
-    answered = steps.where(F.col("position") < F.col("series_rows"))
-    pairs = answered.join(series.rows.select(KEY, "position", "ts", *CHANNELS).hint("merge"), [KEY, "position"])
+    # Both sides are plain shuffles, so adaptive execution splits a position that many forecasts share.
+    pairs = steps.join(series.rows.select(KEY, "position", "ts", *CHANNELS).hint("merge"), [KEY, "position"])
 
-    def metrics(name: str) -> Column:
+    def metrics(_: int, name: str) -> Column:
         error = F.col(f"{name}_predicted") - finite(name)
         return F.struct(
             F.count(error).alias("pairs"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")
-        ).alias(name)
+        )
 
     timely = pairs.where(micros_between("origin_ts", "ts") <= micros(patience))
-    errors = timely.groupBy(*MODEL_KEY).agg(*map(metrics, CHANNELS))
+    errors = timely.groupBy(*MODEL_KEY).agg(*each_channel(metrics))
     by_feature = errors.select(*MODEL_KEY, row_per_feature(lambda _, name: {"errors": F.col(name)}))
     return by_feature.select(*MODEL_KEY, "feature", "errors.*").where(F.col("pairs") > 0)

@@ -10,8 +10,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.channels import channel_array, computed_once, feature_name, row_per_feature
+from millwright.functions.channels import channel_array, feature_name, row_per_feature
 from millwright.functions.clock import utc_week_start
+from millwright.functions.columns import computed_once
 from millwright.functions.grading import ANOMALY_SHARE, severity
 from millwright.functions.numeric import finite, mean, percent_of, unscale
 from millwright.operators.forecasting import origin_ts, predict, predict_channel, scaled_channels
@@ -70,7 +71,7 @@ def excursions(forecasts: DataFrame) -> DataFrame:
 def scored_forecasts(served: DataFrame, made_at: Column) -> DataFrame:
     """Forecast from windows with their model: rows of the forecast log, with a severity score per channel."""
     contexts = served.withColumn("contexts", scaled_channels())
-    scores = F.transform("contexts", lambda context, channel_no: severity_score(channel_steps(channel_no), mean(context)))
+    scores = F.transform("contexts", lambda context, index: severity_score(channel_steps(index), mean(context)))
     return contexts.select("*", predict(F.col("contexts"))).select(
         KEY,
         made_at.alias("made_at"),

@@ -4,10 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.config import Shape
-from millwright.functions.channels import computed_once, feature_name
+from millwright.functions.channels import feature_name
+from millwright.functions.columns import computed_once
 from millwright.functions.grading import accuracy_grade, mape_grade
 from millwright.functions.numeric import unscale
-from millwright.operators.forecasting import full_windows, predict_channel, scaled_channels, window_channels, with_models
+from millwright.operators.forecasting import (
+    full_windows,
+    predict_channel,
+    scaled_channels,
+    window_channels,
+    with_models,
+)
 from millwright.operators.scaling import scaler_bounds
 from millwright.schemas import KEY, VERSION
 

@@ -105,8 +105,8 @@ def naive_errors(readings: DataFrame, shape: Shape) -> DataFrame:
         for feature, windows in zip(FEATURES, windows_of(block.values, shape.span)):
             complete = windows[~np.isnan(windows).any(axis=1)]
             context, actual = complete[:, : shape.context_length], complete[:, shape.context_length :]
-            first, last = context[:, :1], context[:, -1:]
-            forecasts = {"last": last, "mean": context.mean(axis=1, keepdims=True), "drift": last + ahead * (last - first)}
+            first, last, mean = context[:, :1], context[:, -1:], context.mean(axis=1, keepdims=True)
+            forecasts = {"last": last, "mean": mean, "drift": last + ahead * (last - first)}
             for method, predicted in forecasts.items():
                 yield block.workspace_id, feature, method, *_error_sums(predicted - actual, len(actual))
 

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.channels import each_channel, named
+from millwright.functions.channels import each_channel
+from millwright.functions.columns import named
 from millwright.functions.numeric import finite, percent_of
 from millwright.operators.blocks import pack_blocks, windows_of
 from millwright.operators.joins import attach
@@ -73,7 +74,7 @@ def decided(labels: DataFrame) -> DataFrame:
 
 
 def with_labels(rows: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """Add to each delivery the verdict on its machine and time."""
+    """Add to each delivery the verdict on its machine and time. Adaptive execution splits a stuck clock's rows."""
     return rows.join(decided(labels), [KEY, "ts"], how)
 
 
@@ -122,7 +123,5 @@ def alert_quality(scores: DataFrame, labels: DataFrame, thresholds: Sequence[flo
         return F.struct(F.lit(float(threshold)).alias("threshold"), *named(counts))
 
     table = judged.agg(F.array(*map(confusion, thresholds, map(F.col, alerts))).alias("table"))
-    hits = F.col("tp")
-    return table.select(F.inline("table")).withColumns(
-        {"alert_precision": F.try_divide(hits, hits + F.col("fp")), "alert_recall": F.try_divide(hits, hits + F.col("fn"))}
-    )
+    precision, recall = (F.try_divide("tp", F.col("tp") + F.col(mistakes)) for mistakes in ("fp", "fn"))
+    return table.select(F.inline("table")).withColumns({"alert_precision": precision, "alert_recall": recall})

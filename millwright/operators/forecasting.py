@@ -81,7 +81,7 @@ def predict(contexts: Column) -> Column:
 
 def forecast_rows(forecasts: DataFrame, *also: str) -> DataFrame:
     """Forecasts with their scaler as one row per feature and step, in scaled and in physical units."""
-    steps = forecasts.select(KEY, *also, "data_min", "data_max", F.posexplode_outer("predictions").alias("index", "step"))
+    steps = forecasts.select("*", F.posexplode_outer("predictions").alias("index", "step"))
     values = steps.select("*", F.posexplode_outer("step").alias("channel_no", "predicted_scaled"))
     return values.select(
         KEY,

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.config import STANDARD_DECODING, Decoding
-from millwright.functions.channels import computed_once, each_channel
+from millwright.functions.channels import each_channel
 from millwright.functions.clock import parse_iso, period_no
+from millwright.functions.columns import computed_once
 from millwright.functions.text import is_json
 from millwright.operators.measures import Measure, Measures, count_of
 from millwright.operators.series import running_total
@@ -34,8 +35,7 @@ def decode_messages(payloads: DataFrame) -> DataFrame:
     """
     judged = (
         payloads.withColumn("message", computed_once(F.try_parse_json("payload")))
-        .withColumn("fields", computed_once(_fields_as(_FIELD_TYPES)))
-        .withColumn("strings", computed_once(_fields_as(_STRING_TYPES)))
+        .withColumns({"fields": _fields_as(_FIELD_TYPES), "strings": _fields_as(_STRING_TYPES)})
         .withColumn("reason", computed_once(_reason()))
     )
     return judged.select(

@@ -87,6 +87,13 @@ def coverage(recent: DataFrame, serving: DataFrame) -> DataFrame:
     )
 
 
+def unserved(recent: DataFrame, serving: DataFrame, shape: Shape) -> DataFrame:
+    """The machines with recent readings that cannot be forecast, and the `reason`."""
+    too_few = F.col("recent_readings").between(1, shape.context_length - 1)
+    reason = F.when(F.col("coverage") == "no_model", "no_model").when(too_few, "insufficient_data")
+    return coverage(recent, serving).select(KEY, "recent_readings", reason.alias("reason")).dropna(subset="reason")
+
+
 def folder_models(files: DataFrame, shape: Shape = STANDARD_SHAPE) -> DataFrame:
     """Every model directory paired with its scaler, in the registry's layout.
 

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from datetime import timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import micros, micros_between, period_no
@@ -108,7 +109,7 @@ def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpointed(ranges.withColumn("range_no", F.spark_partition_id()))
 
 
-def _sum_before(amount: Column, ordered: Window) -> Column:
+def _sum_before(amount: Column, ordered: WindowSpec) -> Column:
     return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - amount
 
 
@@ -116,13 +117,13 @@ def running_total(rows: DataFrame, name: str, amount: Column, order: Sequence[st
     """Add the running sum of `amount` over a whole table.
 
     `part` is an integer that never falls along `order` and takes few values, such as the day. Parts are summed
-    side by side, and only their totals are collected.
+    side by side, and only their totals are collected and broadcast.
     """
-    part_totals = sorted(rows.groupBy(part).agg(F.sum(amount)).collect()) or [(0, 0)]
-    parts, amounts = zip(*part_totals)
-    offsets = [0, *accumulate(amounts[:-1])]
-    offset_of = F.expr("map(" + ", ".join(f"{key}L, {offset}L" for key, offset in zip(parts, offsets)) + ")")
-    return rows.withColumn(name, offset_of[part] + _sum_before(amount, Window.partitionBy(part).orderBy(*order)) + amount)
+    parted = rows.withColumn("part", part)
+    parts, amounts = zip(*sorted(parted.groupBy("part").agg(F.sum(amount)).collect()) or [(0, 0)])
+    offsets = rows.sparkSession.createDataFrame(pa.table({"part": parts, "offset": [0, *accumulate(amounts[:-1])]}))
+    within = _sum_before(amount, Window.partitionBy("part").orderBy(*order)) + amount
+    return parted.join(F.broadcast(offsets), "part").withColumn(name, F.col("offset") + within).drop("part", "offset")
 
 
 def number_all(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
@@ -130,7 +131,9 @@ def number_all(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     return running_total(_in_ranges(rows, order), name, F.lit(1), order, F.col("range_no")).drop("range_no")
 
 
-def newest(rows: DataFrame, count: int, order: Sequence[str] = READING_ORDER, keys: Sequence[str] = (KEY,)) -> DataFrame:
+def newest(
+    rows: DataFrame, count: int, order: Sequence[str] = READING_ORDER, keys: Sequence[str] = (KEY,)
+) -> DataFrame:
     """The last `count` rows of each key.
 
     Spark applies a limit on a row number before the shuffle, so a busy machine sends at most `count` rows

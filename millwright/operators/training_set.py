@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.config import Shape
-from millwright.functions.channels import named
+from millwright.functions.columns import named
 from millwright.functions.numeric import floor_div
 from millwright.operators.blocks import Blocks, pack_blocks
 from millwright.operators.kernels import Record

@@ -19,7 +19,7 @@ from millwright.operators import anomalies
 from millwright.operators.alignment import departures
 from millwright.operators.anomalies import ANOMALY_KEY
 from millwright.operators.forecasting import full_windows, with_models
-from millwright.operators.published import distinct_forecasts, with_scaler
+from millwright.operators.published import distinct_forecasts
 from millwright.operators.registry import in_service
 from millwright.schemas import KEY
 from millwright.session import checkpointed
@@ -97,7 +97,7 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_severity(spark: SparkSession, data_dir: str, *, shape: Shape = STANDARD_SHAPE) -> DataFrame:
     """Score how far every logged forecast departs from the readings before it: Low, Medium or High."""
     log, models, readings = (read_table(spark, data_dir, name) for name in ("forecast_log", "models", "readings"))
-    return departures(with_scaler(distinct_forecasts(log), models, "inner"), readings, shape.context_length)
+    return departures(distinct_forecasts(log), models, readings, shape.context_length)
 
 
 def anomaly_report(

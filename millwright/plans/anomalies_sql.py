@@ -90,8 +90,8 @@ FROM grouped GROUP BY workspace_id, episode_no
 
 MAINTENANCE_RANKING = f"""
 SELECT week_start,
-       (row_number() OVER (PARTITION BY week_start
-                           ORDER BY high_count DESC, medium_count DESC, anomalies DESC, workspace_id))::INTEGER AS rank_no,
+       row_number() OVER (PARTITION BY week_start ORDER BY high_count DESC, medium_count DESC, anomalies DESC,
+                                                           workspace_id)::INTEGER AS rank_no,
        workspace_id, high_count, medium_count, anomalies
 FROM (SELECT date_trunc('week', origin_ts AT TIME ZONE 'UTC')::DATE AS week_start, workspace_id,
              count(*) FILTER (score > 0.8) AS high_count, count(*) FILTER (score BETWEEN 0.5 AND 0.8) AS medium_count,
@@ -102,7 +102,8 @@ QUALIFY rank_no <= 10
 
 SCALER_DRIFT = f"""
 SELECT m.workspace_id, m.feature, model_version, count(x) AS value_count,
-       count(*) FILTER (x < data_min[m.channel]) AS below_count, count(*) FILTER (x > data_max[m.channel]) AS above_count,
+       count(*) FILTER (x < data_min[m.channel]) AS below_count,
+       count(*) FILTER (x > data_max[m.channel]) AS above_count,
        (below_count + above_count) / nullif(value_count, 0) AS outside_share,
        coalesce(outside_share >= 0.3, false) AS drifted
 FROM {per_feature(SERVING_MODELS)} m LEFT JOIN {reading_values(LAST_MONTH)} r

@@ -60,5 +60,7 @@ def series_counts(
     return points.count_points(_recent_points(spark, data_dir, measurement, as_of, lookback))
 
 
-def _recent_points(spark: SparkSession, data_dir: str, measurement: str, as_of: datetime, lookback: timedelta) -> DataFrame:
+def _recent_points(
+    spark: SparkSession, data_dir: str, measurement: str, as_of: datetime, lookback: timedelta
+) -> DataFrame:
     return points.of_measurement(read_lookback(spark, data_dir, "points", as_of, lookback), measurement)

@@ -57,7 +57,8 @@ def fault_classifier(
     labels = read_table(spark, data_dir, "fault_labels")
     is_older, is_newest = F.col("ts") < instant(as_utc(as_of) - held_out), in_lookback("ts", as_of, held_out)
 
-    model = out.publish("fault_classifier", fault_types.fit_classifier(faults.with_labels(symptoms.where(is_older), labels)))
+    examples = faults.with_labels(symptoms.where(is_older), labels)
+    model = out.publish("fault_classifier", fault_types.fit_classifier(examples))
     predictions = out.publish("fault_predictions", fault_types.classify(symptoms.where(is_newest), model))
     quality = fault_types.classifier_quality(faults.with_labels(predictions, labels.where(is_newest)))
     out.store("fault_classifier_quality").replace(quality)

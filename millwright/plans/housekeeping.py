@@ -6,7 +6,9 @@ from millwright.sources.store import Store
 from millwright.sources.tables import table_path
 
 
-def show_table(spark: SparkSession, data_dir: str, *, table: str = "readings", file_format: str = "parquet") -> DataFrame:
+def show_table(
+    spark: SparkSession, data_dir: str, *, table: str = "readings", file_format: str = "parquet"
+) -> DataFrame:
     """Read a table that a job has stored in the folder."""
     return Store.open(spark, table_path(data_dir, table, file_format)).read()
 
@@ -15,7 +17,7 @@ def compact_table(spark: SparkSession, data_dir: str, *, table: str = "readings"
     """Gather the small files that a stream has appended to a stored table.
 
     Returns the folders that are no longer part of the table. Nothing is deleted: they can be archived or removed
-    once no job is reading them.
+    once no job is reading them and every stream that follows the table has caught up.
     """
     store = Store.open(spark, table_path(data_dir, table))
     store.compact()

@@ -150,7 +150,8 @@ def stream_silent_workspaces(
     out = OutputFolder(spark, output_dir)
     silent = out.store("silent_workspaces")
     machines = rollups.last_seen(identified(_readings_until(spark, data_dir, until, cadence)))
-    run_stream(machines, rollups.silent_list(silent, lookback), out.checkpoint("silent_workspaces"), cadence, "complete")
+    refresh = rollups.silent_list(silent, lookback)
+    run_stream(machines, refresh, out.checkpoint("silent_workspaces"), cadence, output_mode="complete")
     return silent.read()
 
 
@@ -214,7 +215,7 @@ def stream_latest_forecasts(
     """Keep each machine's newest published forecast in `latest_forecasts`; bad ones go to `malformed_forecasts`."""
     out = OutputFolder(spark, output_dir)
     latest = out.store("latest_forecasts")
-    keep = newest_published(latest, out.store("malformed_forecasts"))
+    keep = newest_published(latest, out.store("malformed_forecasts", **BY_DATE))
     run_stream(_stream(spark, data_dir, "forecast_log", cadence), keep, out.checkpoint("latest_forecasts"), cadence)
     return latest.read().select(
         KEY,

@@ -82,7 +82,8 @@ FROM {LATEST_FORECASTS}
 """
 
 STREAM_ANOMALY_LOG = f"""
-SELECT workspace_id, made_at, feature, origin_ts, count(*) FILTER (excess > 0) OVER c / len(predictions) AS outside_share,
+SELECT workspace_id, made_at, feature, origin_ts,
+       count(*) FILTER (excess > 0) OVER c / len(predictions) AS outside_share,
        step AS worst_step, excess, p * {spread()} + data_min[channel] AS predicted
 FROM (SELECT *, greatest(-p, p - 1, 0) AS excess FROM {forecast_values(FORECASTS)})
 LEFT JOIN {SCALERS} USING (workspace_id, model_version)

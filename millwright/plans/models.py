@@ -34,9 +34,7 @@ def load_model_folder(
     loaded = newest(found.where(sound), 1, [VERSION])
     OutputFolder(spark, output_dir).store("models").upsert(loaded.select(*MODEL_COLUMNS), MODEL_KEY)
     ranges = F.zip_with("data_max", "data_min", lambda high, low: high - low)
-    report = found.select(
-        *MODEL_KEY, "status", F.when(sound, _weight_sum()).alias("weight_sum"), F.when(sound, total(ranges)).alias("range_sum")
-    )
+    report = found.withColumns({"weight_sum": F.when(sound, _weight_sum()), "range_sum": F.when(sound, total(ranges))})
     marked = report.join(loaded.select(*MODEL_KEY, F.lit(True).alias("loaded")), list(MODEL_KEY), "left")
     return marked.fillna({"loaded": False}).select(*MODEL_KEY, "status", "loaded", "weight_sum", "range_sum")
 

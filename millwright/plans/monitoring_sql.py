@@ -15,7 +15,8 @@ from millwright.plans.shared_sql import (
     within,
 )
 
-_LOAD_NO = f"CASE WHEN ingest_ts < TIMESTAMPTZ '2025-06-16 00:00:00+00' THEN 1 WHEN ingest_ts < {AS_OF} THEN 2 ELSE 3 END"
+_LOAD_NO = f"""
+    CASE WHEN ingest_ts < TIMESTAMPTZ '2025-06-16 00:00:00+00' THEN 1 WHEN ingest_ts < {AS_OF} THEN 2 ELSE 3 END"""
 _VALUE = finite("{c}")
 
 # The month's readings with the number of their run.

@@ -9,9 +9,8 @@ from millwright.config import DEFAULT_AS_OF, LONG_SHAPE, SERVING_LOOKBACK, STAND
 from millwright.functions.clock import as_utc, instant
 from millwright.operators import forecasting, published
 from millwright.operators.anomalies import scored_forecasts
-from millwright.operators.registry import coverage, in_service
+from millwright.operators.registry import in_service, unserved
 from millwright.schemas import CHANNELS, KEY, VERSION
-from millwright.session import cached
 from millwright.sources.layouts import BY_DATE, CSV_LAYOUT, JSON_LAYOUT, dated
 from millwright.sources.tables import OutputFolder, read_lookback, read_table, recent_readings
 
@@ -32,20 +31,14 @@ def forecast_cycle(
     """
     out = OutputFolder(spark, output_dir)
     readings = recent_readings(spark, data_dir, as_of, lookback)
-    log = out.store("forecast_log", **BY_DATE)
-    with cached(in_service(read_table(spark, data_dir, "models"), shape)) as serving:
-        served = forecasting.with_models(forecasting.full_windows(readings, shape.context_length), serving)
-        log.insert_new(dated(scored_forecasts(served, instant(as_of)), "made_at"), published.FORECAST_KEY)
+    serving = in_service(read_table(spark, data_dir, "models"), shape)
+    made_at, today = instant(as_of), as_utc(as_of).date()
 
-        reason = (
-            F.when(F.col("coverage") == "no_model", "no_model")
-            .when(F.col("recent_readings").between(1, shape.context_length - 1), "insufficient_data")
-            .alias("reason")
-        )
-        skipped = coverage(readings, serving).select(KEY, instant(as_of).alias("made_at"), "recent_readings", reason)
-        out.store("skipped_workspaces").replace(skipped.dropna(subset="reason"))
-    today = as_utc(as_of).date()
-    return forecasting.forecast_rows(log.read(today, today).where(F.col("made_at") == instant(as_of)), VERSION, "origin_ts")
+    served = forecasting.with_models(forecasting.full_windows(readings, shape.context_length), serving)
+    log = out.store("forecast_log", **BY_DATE)
+    log.insert_new(dated(scored_forecasts(served, made_at), "made_at"), published.FORECAST_KEY)
+    out.store("skipped_workspaces").replace(unserved(readings, serving, shape).withColumn("made_at", made_at))
+    return forecasting.forecast_rows(log.read(today, today).where(F.col("made_at") == made_at), VERSION, "origin_ts")
 
 
 def extended_forecast(
@@ -58,7 +51,8 @@ def extended_forecast(
     steps: int = LONG_SHAPE.horizon,
 ) -> DataFrame:
     """Look far ahead by feeding each machine's short forecasts back into its model."""
-    windows = forecasting.full_windows(read_lookback(spark, data_dir, "readings", as_of, lookback), shape.context_length)
+    readings = read_lookback(spark, data_dir, "readings", as_of, lookback)
+    windows = forecasting.full_windows(readings, shape.context_length)
     served = forecasting.with_models(windows, in_service(read_table(spark, data_dir, "models"), shape))
     return forecasting.forecast_rows(forecasting.roll_forward(served, steps))
 
@@ -80,7 +74,8 @@ def forecast_by_feature(spark: SparkSession, data_dir: str, output_dir: str | No
     Returns the documents as read back, one row per feature and step.
     """
     documents = published.as_documents(published.latest_forecasts(_log(spark, data_dir)))
-    return published.document_rows(OutputFolder(spark, output_dir).publish("forecast_documents", documents, **JSON_LAYOUT))
+    written = OutputFolder(spark, output_dir).publish("forecast_documents", documents, **JSON_LAYOUT)
+    return published.document_rows(written)
 
 
 def unscale_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -134,7 +134,7 @@ def gradient_training(
     epochs: int = 20,
     registry: str = "patch_models",
 ) -> DataFrame:
-    """Train a linear model of patch means per machine with AdamW, save it to `registry`, and give each epoch's losses."""
+    """Train a linear model of patch means per machine with AdamW, save it to `registry`, and list its losses."""
     out = OutputFolder(spark, output_dir)
     outcomes = run_once(
         recent_readings(spark, data_dir, as_of, lookback),

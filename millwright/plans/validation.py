@@ -15,7 +15,7 @@ from millwright.config import (
 )
 from millwright.operators import backtesting, evaluation
 from millwright.operators.alignment import served_errors
-from millwright.operators.published import distinct_forecasts, with_scaler
+from millwright.operators.published import distinct_forecasts
 from millwright.operators.registry import in_service, tenures, usable
 from millwright.operators.sketches import residual_bands
 from millwright.sources.tables import OutputFolder, of_workspaces, read_lookback, read_table, recent_readings
@@ -140,7 +140,7 @@ def baseline_comparison(
 def forecast_outcomes(spark: SparkSession, data_dir: str, *, patience: timedelta = SERVING_LOOKBACK) -> DataFrame:
     """Measure the forecasts that were really served against the readings that followed within `patience`."""
     log, models, readings = (read_table(spark, data_dir, name) for name in ("forecast_log", "models", "readings"))
-    return served_errors(with_scaler(distinct_forecasts(log), models, "inner"), readings, patience)
+    return served_errors(distinct_forecasts(log), models, readings, patience)
 
 
 def _inputs(spark: SparkSession, data_dir: str, as_of: datetime, lookback: timedelta) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Python workers keep freed memory, instead of asking the system again for every NumPy temporary.
+    "spark.executorEnv.MALLOC_TOP_PAD_": str(64 * 2**20),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -23,6 +25,8 @@ TUNING_DEFAULTS = {
     "minSplitRows": 250_000,
     # Distinct values of one channel that a task may hold while it computes a robust baseline.
     "histogramValues": 100_000,
+    # Summaries of one machine that a task merges while a model is fitted.
+    "mergeFanIn": 256,
 }
 
 

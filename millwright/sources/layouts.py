@@ -23,7 +23,10 @@ CSV_LAYOUT = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
-JSON_LAYOUT = {"file_format": "json", "options": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}}
+JSON_LAYOUT = {
+    "file_format": "json",
+    "options": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+}
 
 
 def dated(rows: DataFrame, time: str) -> DataFrame:

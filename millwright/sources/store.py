@@ -140,7 +140,10 @@ class Store:
             self.append(rows)
             return
         with cached(rows):
-            self.append(_without_keys(rows, self._load(manifest, self._touched_by(rows, manifest)), key))
+            stored = self._load(manifest, self._touched_by(rows, manifest)).select(*key)
+            # With the new keys on the right, a small batch can be broadcast and the stored keys stay unshuffled.
+            repeated = null_safe_join(stored, rows.select(*key), key, "left_semi")
+            self.append(_without_keys(rows, repeated, key))
 
     def rewrite(
         self, transform: Callable[[DataFrame], DataFrame], first: date | None = None, last: date | None = None

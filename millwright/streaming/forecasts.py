@@ -11,7 +11,13 @@ from millwright.config import Shape
 from millwright.functions.clock import micros, micros_between
 from millwright.operators import forecasting
 from millwright.operators.anomalies import excursions
-from millwright.operators.published import FORECAST_KEY, distinct_forecasts, is_well_formed, latest_forecasts, with_scaler
+from millwright.operators.published import (
+    FORECAST_KEY,
+    distinct_forecasts,
+    is_well_formed,
+    latest_forecasts,
+    with_scaler,
+)
 from millwright.operators.registry import in_service
 from millwright.schemas import KEY, READING_ORDER, VERSION
 from millwright.session import cached
@@ -69,8 +75,9 @@ def newest_published(latest: Store, malformed: Store) -> BatchHandler:
     """Keeps each machine's newest well-formed forecast, and sets malformed ones aside."""
 
     def add(forecasts: DataFrame, receipt: Receipt | None) -> None:
-        malformed.append(forecasts.where(~is_well_formed()), receipt)
-        latest.merge(latest_forecasts(forecasts), lambda stored, new: latest_forecasts(stored.unionByName(new)), receipt)
+        malformed.append(dated(forecasts.where(~is_well_formed()), "made_at"), receipt)
+        arrived = latest_forecasts(forecasts)
+        latest.merge(arrived, lambda stored, new: latest_forecasts(stored.unionByName(new)), receipt)
 
     return add
 

@@ -35,7 +35,8 @@ class Intake:
             messages, refused = decoded.agg(F.count("*"), F.count("reason")).first()
             accepted = accepted_readings(decoded, self.decoding)
             self.readings.append(as_stored_readings(accepted), receipt)
-            self.quarantine.append(dated(rejected_messages(decoded), "ingest_ts"), receipt)
+            if refused or not self.quarantine.exists():
+                self.quarantine.append(dated(rejected_messages(decoded), "ingest_ts"), receipt)
             logger.info("accepted %d messages and quarantined %d", messages - refused, refused)
             if self.then:
                 self.then(accepted, receipt)

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 
 from millwright.schemas import CHANNELS, FEATURES
-from tests.tables import ago, land, model, reading, series
+from tests.tables import ago, land, landed, model, reading, series
 
 MISSING = (None, math.nan, math.inf, -math.inf)
 LEVELS = np.array([12.0, 0.3, -0.2, 0.25, 45.0, 42.0])
@@ -57,7 +57,8 @@ def _readings(random: np.random.Generator) -> list[dict]:
     ]
     for row in busy[::13]:
         row[_pick(random, CHANNELS)] = _pick(random, (*MISSING, 0.0, 99.0))
-    resent = [{**row, "ingest_ts": row["ts"] + timedelta(days=20, microseconds=1), "temp_a": 50.5} for row in busy[::29]]
+    delay = timedelta(days=20, microseconds=1)
+    resent = [{**row, "ingest_ts": row["ts"] + delay, "temp_a": 50.5} for row in busy[::29]]
     stuck_clock = [{**row, "ts": ago(minutes=2)} for row in series("stuck clock", work_cycle(330, 5))]
     twins = series("Twin", work_cycle(70, 6), step=4)
     wrong_times = (datetime(1969, 12, 31, 23, 59, 59, 5, timezone.utc), ago(days=-365), ago(seconds=0))
@@ -129,14 +130,18 @@ def _payloads(readings: list[dict]) -> list[dict]:
         '{"workspace_id": 17, "current": " 1.5e1 ", "TEMPA": "x", "timestamp": "2025-13-41T25:61:00Z"}',
         '{"workspace_id": null, "sensor_type": null, "current": true, "timestamp": "2025-07-01T05:30:00+05:30"}',
     ]
-    texts = fresh + resent + odd
-    return [{"message_id": n, "payload": text, "ingest_ts": ago(minutes=-(n // 3) * 37.1)} for n, text in enumerate(texts)]
+    return [landed(n, text, ago(minutes=-(n // 3) * 37.1)) for n, text in enumerate(fresh + resent + odd)]
 
 
 def _points(readings: list[dict]) -> list[dict]:
     distinct = {(row["workspace_id"], row["sensor_type"], row["ts"]): row for row in readings[::3]}
     points = [
-        {**row, "measurement": "sensor_data" if index % 11 else "Sensor_Data", "field_name": field, "field_value": row[name]}
+        {
+            **row,
+            "measurement": "sensor_data" if index % 11 else "Sensor_Data",
+            "field_name": field,
+            "field_value": row[name],
+        }
         for index, row in enumerate(distinct.values())
         for name, field in [("temp_a", "TempA"), *zip(CHANNELS, FEATURES)][: 1 + index % 9]
     ]
@@ -221,10 +226,11 @@ def _anomalies(random: np.random.Generator) -> list[dict]:
 
 
 def _labels(random: np.random.Generator, readings: list[dict]) -> list[dict]:
-    moments = dict.fromkeys((row["workspace_id"], row["ts"]) for row in readings[::2] if row["workspace_id"] is not None)
+    moments = dict.fromkeys((row["workspace_id"], row["ts"]) for row in readings[::2])
     verdicts = ("normal",) * 4 + ("high_current", "vibration", "overheating", None)
     labels = [
         {"workspace_id": machine, "ts": ts, "fault_type": _pick(random, verdicts)}
         for machine, ts in [*moments, ("no readings", ago(days=1))]
+        if machine is not None
     ]
     return labels + labels[::6]

@@ -19,7 +19,8 @@ def month_series(data_dir: str) -> dict[str, np.ndarray]:
     """Each machine's month as (channel, row), with NaN for whatever is not finite."""
     rows = read_frame(data_dir, "readings")
     in_month = rows.ts.between(DEFAULT_AS_OF - timedelta(days=30), DEFAULT_AS_OF, inclusive="left")
-    ordered = rows[in_month & (rows.workspace_id != "")].sort_values(["ts", "sensor_type", "ingest_ts"], na_position="first")
+    chosen = rows[in_month & (rows.workspace_id != "")]
+    ordered = chosen.sort_values(["ts", "sensor_type", "ingest_ts"], na_position="first")
     values = ordered[list(CHANNELS)].replace([np.inf, -np.inf], np.nan)
     return {machine: part.to_numpy().T for machine, part in values.groupby(ordered.workspace_id)}
 
@@ -27,7 +28,8 @@ def month_series(data_dir: str) -> dict[str, np.ndarray]:
 def scaled_by(values: np.ndarray, history: np.ndarray) -> np.ndarray:
     """Values filled with the mean of a history, scaled by its range and clipped."""
     low, high, mean = (measure(history, axis=1, keepdims=True) for measure in (np.nanmin, np.nanmax, np.nanmean))
-    return ((np.where(np.isnan(values), mean.clip(low, high), values) - low) / np.where(high > low, high - low, 1)).clip(0, 1)
+    filled = np.where(np.isnan(values), mean.clip(low, high), values)
+    return ((filled - low) / np.where(high > low, high - low, 1)).clip(0, 1)
 
 
 def training_samples(data_dir: str, span: int = 60) -> dict[str, tuple[np.ndarray, np.ndarray]]:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from millwright.session import build_session
 from tests.awkward_fleet import write_awkward_fleet
-from tests.tables import settings
+from tests.tables import AS_ON_A_CLUSTER, settings
 
 
 @pytest.fixture(scope="session")
@@ -44,16 +44,6 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: split series, no broadcasts, many tasks, a foreign time zone."""
-    with settings(
-        spark,
-        {
-            "spark.millwright.blockRows": 64,
-            "spark.millwright.minSplitRows": 1,
-            "spark.millwright.histogramValues": 200,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    ):
+    """Runs a test under `AS_ON_A_CLUSTER`."""
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

@@ -23,6 +23,17 @@ _ARROW_TYPES = {
     "array<array<double>>": pa.list_(pa.list_(pa.float64())),
 }
 
+# Makes small tables take the paths of large ones: split series, no broadcasts, many tasks, a foreign time zone.
+AS_ON_A_CLUSTER = {
+    "spark.millwright.blockRows": 64,
+    "spark.millwright.minSplitRows": 1,
+    "spark.millwright.histogramValues": 200,
+    "spark.millwright.mergeFanIn": 3,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 REPEAT_LAST = [[0.0] * 49 + [1.0]] * 10
 
 
@@ -43,7 +54,12 @@ def series(machine: str | None, values: Sequence, end: datetime = ago(seconds=1)
     return [reading(machine, ts, value) for ts, value in zip(times, values)]
 
 
-def model(machine: str, version: str = "20250501_000000", low: float = 0.0, high: float = 100.0, **other: object) -> dict:
+def landed(message_id: int, payload: str | None, ingest_ts: datetime = DEFAULT_AS_OF) -> dict:
+    """A raw message."""
+    return {"message_id": message_id, "payload": payload, "ingest_ts": ingest_ts}
+
+
+def model(machine: str, version: str = "20250501_000000", low: float = 0, high: float = 100, **other: object) -> dict:
     """A registry row whose forecast repeats the newest value."""
     return {
         "workspace_id": machine,

@@ -39,7 +39,8 @@ def test_only_the_seed_decides_which_rows_are_hit(spark, tmp_path):
         three_files = land(tmp_path / "three", readings=readings[::-1][part::3])
     planted = faults.inject_faults(spark, one_file)
     assert_same_rows(planted, faults.inject_faults(spark, three_files), tolerance=0)
-    assert rows_of(planted, "ts", "fault_type") != rows_of(faults.inject_faults(spark, one_file, seed=1), "ts", "fault_type")
+    reseeded = faults.inject_faults(spark, one_file, seed=1)
+    assert rows_of(planted, "ts", "fault_type") != rows_of(reseeded, "ts", "fault_type")
     assert planted.where("fault_type = 'vibration' AND acc_x = acc_y AND acc_y = acc_z").isEmpty()
 
 
@@ -59,7 +60,8 @@ def test_the_classifier_names_held_out_faults_and_labels_new_readings(spark, sam
     values[25][0] *= 1.9
     unseen = fault_types.with_symptoms(spark.createDataFrame(as_arrow("readings", series("new", values))))
     labelled = fault_types.classify(unseen, stored(spark, tmp_path, "fault_classifier"))
-    assert [kind for _, kind in rows_of(labelled, "ts", "predicted_type")] == ["normal"] * 25 + ["high_current"] + ["normal"] * 14
+    verdicts = [kind for _, kind in rows_of(labelled, "ts", "predicted_type")]
+    assert verdicts == ["normal"] * 25 + ["high_current"] + ["normal"] * 14
 
 
 def test_the_newest_labels_do_not_train_the_classifier(spark, awkward_dir, as_on_a_cluster, tmp_path):
@@ -79,7 +81,8 @@ def test_unlabelled_scores_separate_faults_and_extend_to_new_readings(spark, sam
 
     profiles = stored(spark, tmp_path, "normal_profiles")
     usual = profiles.where("array_size(array_compact(baselines)) = 6").first()
-    unseen = series(usual.workspace_id, [usual.baselines, [None] * 6, [1e308] * 6]) + series("stranger", [5.0], end=ago(days=-1))
+    unseen = series(usual.workspace_id, [usual.baselines, [None] * 6, [1e308] * 6])
+    unseen += series("stranger", [5.0], end=ago(days=-1))
     scored = baselines.score_readings(spark.createDataFrame(as_arrow("readings", unseen)), profiles)
     assert [score for _, score in rows_of(scored, "ts", "anomaly_score")] == [0, 0, 1, 0]
 

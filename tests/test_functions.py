@@ -20,7 +20,8 @@ def check(spark, as_on_a_cluster):
 
     def run(function, cases, input_type="double"):
         def call(given):
-            return function(*(F.lit(value).cast(input_type) for value in (given if isinstance(given, tuple) else [given])))
+            arguments = given if isinstance(given, tuple) else [given]
+            return function(*(F.lit(value).cast(input_type) for value in arguments))
 
         results = spark.range(1).select(*(call(given).alias(str(n)) for n, (given, _) in enumerate(cases))).toArrow()
         assert [(given, column[0].as_py()) for (given, _), column in zip(cases, results.columns)] == cases
@@ -51,8 +52,8 @@ def test_grades_and_severities_change_at_their_bounds(check):
 
 
 def test_trends_hold_for_negative_and_zero_starts(check):
-    rising = [(100, 101), (-2, -1), (0, 1)]
-    check(grading.trend, [((100, 100.5), "stable"), ((0, 0), "stable"), ((100, 90), "down"), *((r, "up") for r in rising)])
+    rising = [((100, 101), "up"), ((-2, -1), "up"), ((0, 1), "up")]
+    check(grading.trend, [((100, 100.5), "stable"), ((0, 0), "stable"), ((100, 90), "down"), *rising])
 
 
 def test_alert_text_overrules_scores(check):

@@ -17,11 +17,9 @@ from millwright.operators.series import newest, number_all, order_series, sessio
 from tests.tables import ago, as_arrow, reading, rows_of, series, settings
 
 FEW = examples(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-DELIVERIES = st.lists(
-    st.tuples(st.sampled_from("aab"), st.sampled_from([0, 0, 0, 1, 599, 600, 601, 10**9]), st.sampled_from([None, "x"])),
-    min_size=12,
-    max_size=60,
-)
+AGES = st.sampled_from([0, 0, 0, 1, 599, 600, 601, 10**9])
+DELIVERIES = st.lists(st.tuples(st.sampled_from("aab"), AGES, st.sampled_from([None, "x"])), min_size=12, max_size=60)
+FACTS = "workspace_id string, fact int"
 
 
 def frame(spark, readings):
@@ -61,7 +59,7 @@ def test_one_machine_is_sorted_by_many_tasks(spark, as_on_a_cluster, stuck_clock
 @pytest.mark.parametrize("length", [59, 60, 123, 124, 400])
 def test_every_window_lies_in_exactly_one_block(spark, as_on_a_cluster, length):
     blocks = pack_blocks(order_series(frame(spark, series("m", range(length), step=45))), 60, F.col)
-    facts = spark.createDataFrame([("m", 7), ("other", 8)], "workspace_id string, fact int")
+    facts = spark.createDataFrame([("m", 7), ("other", 8)], FACTS)
     listed = map_rows(
         blocks.with_facts(facts),
         lambda block: ((window.tolist(), block.fact) for window in windows_of(block.values, 60)[0]),
@@ -74,7 +72,7 @@ def test_every_window_lies_in_exactly_one_block(spark, as_on_a_cluster, length):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, as_on_a_cluster, how):
     rows = frame(spark, series("busy", range(900)) + series("unknown", range(400)) + series("quiet", range(9)))
-    facts = spark.createDataFrame([("busy", 1), ("busy", 2), ("quiet", 3), ("idle", 4)], "workspace_id string, fact int")
+    facts = spark.createDataFrame([("busy", 1), ("busy", 2), ("quiet", 3), ("idle", 4)], FACTS)
     joined = attach(rows, facts, how)
     assert Counter(joined.collect()) == Counter(rows.join(facts, "workspace_id", how).collect())
     if how == "inner":
@@ -105,4 +103,5 @@ def test_a_whole_table_is_numbered_in_code_point_order(spark, as_on_a_cluster):
 def test_a_gap_of_exactly_the_limit_does_not_end_a_session(spark):
     readings = [reading("m", ago(seconds=age)) for age in (0, 120, 240, 360.000001, 361)]
     cells = session_cells(frame(spark, readings), "ts", timedelta(seconds=120), {"rows": count_of()})
-    assert rows_of(cells.groupBy("session_no").agg(F.sum("rows").alias("rows")), "session_no", "rows") == [(1, 2), (2, 3)]
+    sessions = cells.groupBy("session_no").agg(F.sum("rows").alias("rows"))
+    assert rows_of(sessions, "session_no", "rows") == [(1, 2), (2, 3)]

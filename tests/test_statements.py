@@ -1,43 +1,60 @@
-"""Every job that SQL can state returns what its SQL returns, and every job copes with empty tables."""
+"""Every job that SQL can state returns what its SQL returns, and every job copes with empty tables.
+
+Small jobs spend most of their time on planning, so those of one class run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from millwright.cli import jobs
 from millwright.schemas import TABLE_SCHEMAS
 from tests.compare import assert_same_rows, sql_result, statement_of
-from tests.tables import land
+from tests.tables import AS_ON_A_CLUSTER, land, settings
+
+JOBS = jobs()
+STATEMENTS = {name: statement_of(job) for name, job in JOBS.items() if statement_of(job)}
 
-STATED = {name: job for name, job in jobs().items() if statement_of(job)}
-UNSTATED = {name: job for name, job in jobs().items() if name not in STATED}
 
-# Reports that keep their rows when there is nothing to count.
-FIXED_REPORTS = ("training_summary", "fault_rate", "detector_evaluation")
-# Jobs that write or read back tables, where an empty result is easiest to get wrong.
-STORING_JOBS = ("backfill_merge", "forecast_cycle", "anomaly_retention", "refresh_models", "ingest_progress")
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return land(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLE_SCHEMAS})
+
 
+@pytest.fixture(scope="class")
+def results(spark, request):
+    """The future result of every selected job of a class, on the class's tables and under its settings."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+    selected = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    with settings(spark, request.cls.settings), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_the_sample(spark, sample_dir, name):
-    assert_same_rows(STATED[name](spark, sample_dir), sql_result(sample_dir, statement_of(STATED[name])))
 
+class TestOnTheSample:
+    tables, settings = "sample_dir", {}
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_awkward_rows_split_over_tasks(spark, awkward_dir, as_on_a_cluster, name):
-    expected = sql_result(awkward_dir, statement_of(STATED[name]))
-    assert expected.num_rows > 0
-    assert_same_rows(STATED[name](spark, awkward_dir), expected)
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_its_sql(self, results, sample_dir, name):
+        assert_same_rows(results[name].result(), sql_result(sample_dir, STATEMENTS[name]))
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return land(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLE_SCHEMAS})
+class TestOnAwkwardRowsSplitOverTasks:
+    tables, settings = "awkward_dir", AS_ON_A_CLUSTER
 
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_matches_its_sql(self, results, awkward_dir, name):
+        expected = sql_result(awkward_dir, STATEMENTS[name])
+        assert expected.num_rows > 0
+        assert_same_rows(results[name].result(), expected)
 
-@pytest.mark.parametrize("name", FIXED_REPORTS + STORING_JOBS)
-def test_matches_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(STATED[name](spark, empty_dir), sql_result(empty_dir, statement_of(STATED[name])))
 
+class TestOnEmptyTables:
+    tables, settings = "empty_dir", {}
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_ends_cleanly_on_empty_tables(spark, empty_dir, name):
-    assert UNSTATED[name](spark, empty_dir).collect() == []
+    @pytest.mark.parametrize("name", JOBS)
+    def test_ends_cleanly(self, results, empty_dir, name):
+        if name in STATEMENTS:
+            assert_same_rows(results[name].result(), sql_result(empty_dir, STATEMENTS[name]))
+        else:
+            assert results[name].result().num_rows == 0

@@ -24,8 +24,8 @@ def items(spark):
     """Builds rows from (key, value, day of June 2025)."""
 
     def build(*rows):
-        listed = ", ".join(f"({repr(key) if key else 'string(NULL)'}, {value}, DATE '2025-06-{day}')" for key, value, day in rows)
-        return spark.sql(f"VALUES {listed} AS items(key, value, day)")
+        dated = [(key, value, date(2025, 6, day)) for key, value, day in rows]
+        return spark.createDataFrame(dated, "key string, value int, day date")
 
     return build
 
@@ -49,7 +49,8 @@ def test_insert_new_keeps_the_first_row_of_a_key(store, items):
 
 
 def test_a_receipt_takes_effect_once_per_writer(store, items):
-    for value, receipt in enumerate([Receipt("x", 0), Receipt("x", 1), Receipt("x", 1), Receipt("x", 0), Receipt("y", 0)]):
+    receipts = [Receipt("x", 0), Receipt("x", 1), Receipt("x", 1), Receipt("x", 0), Receipt("y", 0)]
+    for value, receipt in enumerate(receipts):
         store.append(items(("a", value, 1)), receipt)
     assert contents(store) == [("a", 0), ("a", 1), ("a", 4)]
 
@@ -122,7 +123,7 @@ def test_a_folder_with_other_data_is_not_written_to(store, items):
 
 
 def test_dates_from_absurd_clocks_can_be_stored_and_skipped(spark, store):
-    store.append(spark.sql("SELECT 'a' AS key, day AS value, date_from_unix_date(day) AS day FROM VALUES -800000, 0, 4000000 t(day)"))
+    store.append(spark.sql("SELECT value, date_from_unix_date(value) AS day FROM VALUES -800000, 0, 4000000 t(value)"))
     assert rows_of(store.read(first=date(1970, 1, 1)), "value") == [(0,), (4000000,)]
     assert rows_of(store.read(last=date(1970, 1, 1)), "value") == [(-800000,), (0,)]
 

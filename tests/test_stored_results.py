@@ -1,7 +1,7 @@
 """What the batch jobs leave on disk, and that running them again changes nothing."""
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from millwright.config import Decoding, Patching, Shape
 from millwright.operators.points import to_wide
 from millwright.plans import anomalies, exports, ingest, models, monitoring, preparation, serving, validation
-from millwright.schemas import CHANNELS, FEATURES
+from millwright.schemas import FEATURES
 from millwright.sources.files import Files
 from tests.awkward_fleet import work_cycle
 from tests.compare import assert_same_rows, sql_result, statement_of
-from tests.tables import REPEAT_LAST, ago, land, model, reading, rows_of, series, stored
+from tests.tables import REPEAT_LAST, ago, land, landed, model, reading, rows_of, series, stored
 
 TABLES_KEPT = {
     ingest.backfill_merge: ("readings", "quarantine"),
@@ -49,16 +49,17 @@ def test_backfill_from_json_files_replaces_resent_readings_only(spark, tmp_path)
     resent, other = reading("m", ago(days=2), 1.0), reading("m", ago(days=2), 2.0, sensor_type="other")
     data = land(tmp_path / "data", readings=[resent, {**resent, "ingest_ts": ago(days=1)}, other])
     payload = json.dumps({"workspace_id": "m", "timestamp": ago(days=2).isoformat(), "accX": 9})
-    (tmp_path / "backlog").mkdir()
-    (tmp_path / "backlog" / "a.json").write_text(json.dumps({"message_id": 1, "payload": payload, "ingest_ts": "2025-07-02T00:00:00Z"}))
-    merged = ingest.backfill_merge(spark, data, tmp_path / "out", backlog=str(tmp_path / "backlog"), backlog_format="json")
+    backlog, out = tmp_path / "backlog", tmp_path / "out"
+    backlog.mkdir()
+    (backlog / "a.json").write_text(json.dumps(landed(1, payload), default=datetime.isoformat))
+    merged = ingest.backfill_merge(spark, data, out, backlog=str(backlog), backlog_format="json")
     assert rows_of(merged, "acc_x", "action") == [(9.0, "updated")]
-    assert rows_of(stored(spark, tmp_path / "out", "readings"), "sensor_type", "acc_x") == [("other", 2.0), ("unknown", 9.0)]
+    assert rows_of(stored(spark, out, "readings"), "sensor_type", "acc_x") == [("other", 2.0), ("unknown", 9.0)]
 
 
 def test_decoding_can_date_by_arrival_and_keep_absent_channels_null(spark, tmp_path):
     payload = json.dumps({"timestamp": ago(days=5).isoformat(), "current": "1.5"})
-    data = land(tmp_path, payloads=[{"message_id": 1, "payload": payload, "ingest_ts": ago(days=1)}])
+    data = land(tmp_path, payloads=[landed(1, payload, ago(days=1))])
     columns = ("workspace_id", "ts", "motor_current", "acc_x")
     assert rows_of(ingest.parse_payloads(spark, data), *columns) == [("unknown", ago(days=5), 1.5, 0.0)]
     strict = ingest.parse_payloads(spark, data, decoding=Decoding(trust_device_clock=False, absent_is_zero=False))
@@ -68,7 +69,7 @@ def test_decoding_can_date_by_arrival_and_keep_absent_channels_null(spark, tmp_p
 def test_number_like_text_that_is_no_decimal_is_refused(spark, tmp_path):
     # Corrupted values, made up for the test.
     values = ["1f", "0x1p3", "1_0", "1,5", "", "1e", "٣", "true", "+.5", "5.", " -2E+1 "]
-    messages = [{"message_id": n, "payload": json.dumps({"accZ": v}), "ingest_ts": ago(days=0)} for n, v in enumerate(values)]
+    messages = [landed(number, json.dumps({"accZ": value})) for number, value in enumerate(values)]
     data = land(tmp_path, payloads=messages)
     assert rows_of(ingest.parse_payloads(spark, data), "acc_z") == [(-20.0,), (0.5,), (5.0,)]
     assert rows_of(ingest.rejected_payloads(spark, data), "reason") == [("processing_error",)] * 8
@@ -85,8 +86,9 @@ def test_a_lookback_opens_only_its_own_dates_of_a_complete_store(spark, awkward_
 def test_a_load_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     early = [reading("m", ago(days=day), 1.0) for day in (25, 20)]
     data = land(tmp_path / "data", readings=[*early, reading("m", ago(days=20), 2.0, ingest_ts=ago(days=3))])
-    first = monitoring.hourly_means_upsert(spark, data, tmp_path / "out", load_ends=[ago(days=15)], take_rest=False)
-    both = monitoring.hourly_means_upsert(spark, data, tmp_path / "out", load_ends=[ago(days=15), ago(days=0)], take_rest=False)
+    ends = [ago(days=15), ago(days=0)]
+    first = monitoring.hourly_means_upsert(spark, data, tmp_path / "out", load_ends=ends[:1], take_rest=False)
+    both = monitoring.hourly_means_upsert(spark, data, tmp_path / "out", load_ends=ends, take_rest=False)
     assert rows_of(both, "hour_start", "temp_a_mean", "last_load") == [(ago(days=25), 1.0, 1), (ago(days=20), 1.5, 2)]
     assert len(set(first.inputFiles()) & set(both.inputFiles())) == 1
 
@@ -113,7 +115,9 @@ def test_written_windows_hold_their_values_in_any_shape(spark, tmp_path):
         return [[(10 * np.array(values)).round().tolist() for values in row[1:]] for row in rows]
 
     preparation.training_sequences(spark, data, out, shape=shape)
-    assert tenths("sequences", "feature = 'accX'", "context", "target") == [[list(range(n, n + 4)), [n + 4]] for n in range(7)]
+    assert tenths("sequences", "feature = 'accX'", "context", "target") == [
+        [list(range(n, n + 4)), [n + 4]] for n in range(7)
+    ]
     preparation.contiguous_sequences(spark, data, out, shape=shape, max_gap=timedelta(seconds=60))
     assert tenths("contiguous_sequences", "true", "context", "target") == [
         [[list(range(n, n + 4))] * 6, [[n + 4]] * 6] for n in (0, 5, 6)
@@ -123,14 +127,17 @@ def test_written_windows_hold_their_values_in_any_shape(spark, tmp_path):
 
 
 def test_checksums_cover_contexts_of_any_length(spark, tmp_path):
-    report = preparation.training_sequences(spark, land(tmp_path, readings=series("m", range(101))), shape=Shape(100, 1))
+    data = land(tmp_path, readings=series("m", range(101)))
+    report = preparation.training_sequences(spark, data, shape=Shape(100, 1))
     expected = sum((place + 1) * place / 100 for place in range(100))
     assert rows_of(report, "context_check", "target_check") == [(pytest.approx(expected), 1.0)] * 6
 
 
 def test_a_real_folder_of_saved_models_is_loaded(spark, tmp_path):
     folder = tmp_path / "saved models"
-    for name, weights in {"öl pump_20250101_000000": json.dumps(REPEAT_LAST).encode(), "öl pump_20250201_000000": b"\xff"}.items():
+    # The newer model's unreadable bytes are made up for the test.
+    saved = {"öl pump_20250101_000000": json.dumps(REPEAT_LAST).encode(), "öl pump_20250201_000000": b"\xff"}
+    for name, weights in saved.items():
         (folder / f"model_{name}").mkdir(parents=True)
         (folder / f"model_{name}" / "weights.json").write_bytes(weights)
         (folder / f"scaler_{name}.json").write_text(json.dumps({"data_min": [0] * 6, "data_max": [2] * 6}))
@@ -167,8 +174,8 @@ def test_a_backtest_stores_the_pairs_behind_its_metrics(spark, tmp_path):
 
 
 def test_forecasts_are_exported_as_json_documents_and_csv_with_a_header(spark, tmp_path):
-    forecast = {"workspace_id": 'a "b", c ', "made_at": ago(seconds=1.88), "origin_ts": ago(hours=1), "model_version": "v"}
-    data = land(tmp_path / "data", forecast_log=[{**forecast, "predictions": [[0.125] * 6, [0.5] * len(CHANNELS)]}])
+    forecast = {"workspace_id": 'a "b", c ', "made_at": ago(seconds=1.88), "predictions": [[0.125] * 6, [0.5] * 6]}
+    data = land(tmp_path / "data", forecast_log=[{**forecast, "origin_ts": ago(hours=1), "model_version": "v"}])
     serving.forecast_by_feature(spark, data, tmp_path / "out")
     (document,) = (tmp_path / "out").rglob("part-*.json")
     assert json.loads(document.read_text()) == {
@@ -190,6 +197,7 @@ def test_retention_can_cut_through_a_day(spark, tmp_path):
         {"workspace_id": "m", "feature": "accX", "origin_ts": ago(hours=age), "logged_at": ago(hours=age)}
         for age in (100, 37, 36, 35, -5)
     ]
-    report = anomalies.anomaly_retention(spark, land(tmp_path / "data", anomaly_log=entries), tmp_path / "out", retention=timedelta(hours=36))
+    data, out = land(tmp_path / "data", anomaly_log=entries), tmp_path / "out"
+    report = anomalies.anomaly_retention(spark, data, out, retention=timedelta(hours=36))
     assert rows_of(report, "kept", "expired") == [(3, 2)]
-    assert rows_of(stored(spark, tmp_path / "out", "anomaly_log"), "origin_ts") == [(ago(hours=age),) for age in (36, 35, -5)]
+    assert rows_of(stored(spark, out, "anomaly_log"), "origin_ts") == [(ago(hours=age),) for age in (36, 35, -5)]

@@ -17,7 +17,7 @@ from millwright.sources.store import Store
 from millwright.streaming.runner import Cadence
 from tests.awkward_fleet import work_cycle
 from tests.compare import assert_same_rows, sql_result, statement_of
-from tests.tables import ago, land, model, reading, rows_of, series, stored
+from tests.tables import ago, land, landed, model, reading, rows_of, series, stored
 
 FILE_BY_FILE = Cadence(files_per_batch=1)
 
@@ -67,7 +67,8 @@ def test_a_stopped_and_resumed_stream_gives_the_batch_answer(spark, awkward_dir,
 
 
 def test_dedup_keeps_one_whole_delivery_per_reading_across_a_restart(spark, awkward_dir, run_with_a_crash):
-    kept, delivered = run_with_a_crash(live.stream_dedup, "readings"), spark.read.parquet(f"{awkward_dir}/readings.parquet")
+    kept = run_with_a_crash(live.stream_dedup, "readings")
+    delivered = spark.read.parquet(f"{awkward_dir}/readings.parquet")
     assert_same_rows(kept.select(*READING_KEY), delivered.select(*READING_KEY).distinct())
     assert kept.exceptAll(delivered).isEmpty()
 
@@ -83,7 +84,7 @@ def test_dedup_within_a_horizon_remembers_keys_across_a_restart(spark, tmp_path)
 def test_ingest_reports_its_counts_and_feeds_the_next_stream(spark, tmp_path, caplog):
     texts = ['{"workspace_id": "m", "current": 1}', '{"workspace_id": "m", "current": 2}', "made-up garbage"]
     for batch in range(2):
-        messages = [{"message_id": 3 * batch + n, "payload": text, "ingest_ts": ago(seconds=9)} for n, text in enumerate(texts)]
+        messages = [landed(3 * batch + n, text) for n, text in enumerate(texts)]
         with caplog.at_level(logging.INFO, "millwright"):
             live.stream_ingest(spark, land(tmp_path / "landing", payloads=messages), tmp_path / "store")
         Store.open(spark, str(tmp_path / "store" / "readings.parquet")).compact()
@@ -93,7 +94,8 @@ def test_ingest_reports_its_counts_and_feeds_the_next_stream(spark, tmp_path, ca
 
 
 def test_a_running_stream_picks_up_a_new_model(spark, tmp_path):
-    data, out = land(tmp_path / "data", readings=series("m", range(50), end=ago(minutes=1)), models=[model("m")]), tmp_path / "out"
+    data = land(tmp_path / "data", readings=series("m", range(50), end=ago(minutes=1)), models=[model("m")])
+    out = tmp_path / "out"
     board = Store(spark, str(out / "live_forecasts.parquet"))
 
     def wait_for(version):
@@ -121,7 +123,8 @@ def test_a_machine_leaves_the_silent_list_when_it_sends_again(spark, tmp_path):
         return rows_of(live.stream_silent_workspaces(spark, data, tmp_path / "out", until=None), "workspace_id")
 
     ahead = reading("fast clock", datetime.now(timezone.utc) + timedelta(days=1))
-    assert silent_after(reading("a", ago(hours=5)), reading("b", ago(hours=4)), reading("c", ago(hours=3)), ahead) == [("a",)]
+    hourly = [reading("a", ago(hours=5)), reading("b", ago(hours=4)), reading("c", ago(hours=3))]
+    assert silent_after(*hourly, ahead) == [("a",)]
     assert silent_after(reading("a", ago(hours=2))) == [("b",)]
 
 
@@ -145,9 +148,10 @@ def test_only_better_models_take_over_the_live_forecasts(spark, tmp_path):
     readings = [row for name in ("weak", "perfect", "new") for row in series(name, cycle * 20)] + series("short", cycle)
     models = [model("weak", low=-5.0), model("perfect", low=-5.0, weights=perfect), model("short"), model("idle")]
     data, old, new = land(tmp_path / "data", readings=readings, models=models), "20250501_000000", "20250701_000000"
+    versions = ("previous_version", "model_version", "forecast_version")
     for _ in range(2):
         report = live.retrain_and_promote(spark, data, tmp_path / "out")
-        assert rows_of(report, "workspace_id", "status", "decision", "previous_version", "model_version", "forecast_version") == [
+        assert rows_of(report, "workspace_id", "status", "decision", *versions) == [
             ("idle", "no_readings", "kept", old, old, None),
             ("new", "success", "added", None, new, new),
             ("perfect", "success", "kept", old, old, old),

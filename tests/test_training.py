@@ -34,10 +34,12 @@ def as_matrix(rows, column):
 def test_saved_models_give_the_reported_losses_and_beat_the_context_mean(spark, sample_dir, tmp_path):
     report = training.train_models(spark, sample_dir, tmp_path).toPandas().set_index("workspace_id")
     samples, saved = training_samples(sample_dir), weights_in(spark, tmp_path, "models")
-    assert report.records.to_dict() == {machine: values.shape[1] for machine, values in month_series(sample_dir).items()}
+    lengths = {machine: values.shape[1] for machine, values in month_series(sample_dir).items()}
+    assert report.records.to_dict() == lengths
     assert set(saved) == set(samples) == set(report.index[report.status == "success"])
     for machine, splits in samples.items():
-        assert list(report.loc[machine, ["train_loss", "val_loss"]]) == close([loss(part, saved[machine]) for part in splits])
+        reported = list(report.loc[machine, ["train_loss", "val_loss"]])
+        assert reported == close([loss(part, saved[machine]) for part in splits])
     assert report.val_loss.mean() < 0.6 * np.mean([loss(held, CONTEXT_MEAN) for _, held in samples.values()])
     totals = rows_of(stored(spark, tmp_path, "training_totals"), "status", "workspaces")
     assert {status: count for status, count in totals if count} == report.status.value_counts().to_dict()

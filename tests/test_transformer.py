@@ -37,7 +37,7 @@ def test_the_gradient_matches_finite_differences(layer):
 
 
 def test_short_and_split_series_learn_their_cycle_and_serve_as_saved(spark, tmp_path):
-    values = {"one block": work_cycle(300, 1, period=11), "three blocks": work_cycle(1000, 2), "too short": work_cycle(60)}
+    values = {"one block": work_cycle(300, 1, period=11), "three blocks": work_cycle(1000, 2), "short": work_cycle(60)}
     data = land(tmp_path / "data", readings=[row for name, rows in values.items() for row in series(name, rows)])
     with settings(spark, {"spark.millwright.blockRows": 400}):
         report = train_patch_transformer(spark, data, tmp_path / "out").toPandas()
@@ -46,7 +46,8 @@ def test_short_and_split_series_learn_their_cycle_and_serve_as_saved(spark, tmp_
     for machine, saved in rows_of(stored(spark, tmp_path / "out", "transformer_models"), "workspace_id", "network"):
         history = np.transpose(values[machine])
         network = Network(Architecture(), np.frombuffer(saved, "<f2").astype(np.float32))
-        served = report[report.workspace_id == machine].pivot(index="feature", columns="step", values="predicted_scaled")
+        own = report[report.workspace_id == machine]
+        served = own.pivot(index="feature", columns="step", values="predicted_scaled")
         expected = network.predict(scaled_by(history[:, -50:], history))
         assert served.loc[list(FEATURES)].to_numpy() == pytest.approx(expected, abs=1e-5)
 
