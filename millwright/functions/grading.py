@@ -19,7 +19,7 @@ CRITICAL_WORDS, WARNING_WORDS = "Critical|High", "Warning|Medium"
 
 
 def accuracy_grade(accuracy: Column) -> Column:
-    """Excellent from 95 and Good from 90, judged on the two decimals that reports show."""
+    """Excellent from 95 and Good from 90, going by the two decimals that reports show."""
     shown = F.round(accuracy, 2)
     return F.when(shown >= 95, "Excellent").when(shown >= 90, "Good").when(shown.isNotNull(), "Fair")
 

@@ -91,9 +91,9 @@ def classify(symptoms: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def classifier_quality(judged: DataFrame) -> DataFrame:
+def classifier_quality(assessed: DataFrame) -> DataFrame:
     """Precision, recall and F1 per class, from rows with a `predicted_type` and the true `fault_type`."""
-    confusion = judged.groupBy(F.col("fault_type").alias("true_type"), "predicted_type").count()
+    confusion = assessed.groupBy(F.col("fault_type").alias("true_type"), "predicted_type").count()
     involved = confusion.withColumn("fault_type", F.explode(F.array_distinct(F.array("true_type", "predicted_type"))))
     is_true, is_predicted = (F.col(name) == F.col("fault_type") for name in ("true_type", "predicted_type"))
     labelled, predicted, hits = (

@@ -52,7 +52,7 @@ def run_once(
     return finished()
 
 
-def judge_candidates(
+def compare_candidates(
     readings: DataFrame, candidates: DataFrame, incumbents: DataFrame, shape: Shape, min_gain: float
 ) -> DataFrame:
     """Compare each new model with the one in service, and decide: 'added', 'promoted' or 'kept'.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.channels import each_channel, feature_name, row_per_feature
 from millwright.functions.clock import micros, micros_between
+from millwright.functions.columns import computed_once
 from millwright.functions.grading import severity
 from millwright.functions.numeric import finite, mean, unscale
 from millwright.operators.anomalies import severity_score
@@ -64,8 +65,10 @@ def _context_means(origins: DataFrame, readings: DataFrame, context_length: int)
     start = F.col("position") - context_length
     located = placed.where(start >= 0).withColumn("block_no", blocks.block_of(start))
     offset = (start - F.col("first_position")).cast("int")
-    contexts = F.transform("values", lambda values: F.slice(values, offset + 1, context_length))
-    return blocks.join(located).withColumn("means", F.transform(scaled_channels(contexts), mean))
+    contexts = F.array(*(F.slice(F.col("values")[index], offset + 1, context_length) for index in range(len(CHANNELS))))
+    # The contexts are cut out in a step of their own, or each origin's row would carry a copy of its whole block.
+    cut = blocks.join(located).withColumn("contexts", computed_once(contexts))
+    return cut.withColumn("means", F.transform(scaled_channels(F.col("contexts")), mean))
 
 
 def served_errors(forecasts: DataFrame, models: DataFrame, readings: DataFrame, patience: timedelta) -> DataFrame:

@@ -113,7 +113,7 @@ def deviation_scores(readings: DataFrame, history: int) -> DataFrame:
 def alert_quality(scores: DataFrame, labels: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """The confusion counts, precision and recall of raising an alert above each threshold."""
     alerts = {f"alerts_{index}": count_of(F.col("score") > limit) for index, limit in enumerate(thresholds)}
-    judged = with_labels(summarise(scores, [KEY, "ts"], {"readings": count_of(), **alerts}), labels)
+    assessed = with_labels(summarise(scores, [KEY, "ts"], {"readings": count_of(), **alerts}), labels)
     is_fault = F.col("fault_type") != NORMAL
 
     def confusion(threshold: float, raised: Column) -> Column:
@@ -122,6 +122,6 @@ def alert_quality(scores: DataFrame, labels: DataFrame, thresholds: Sequence[flo
         counts = {name: F.coalesce(F.sum(F.when(*cell)), F.lit(0)) for name, cell in cells.items()}
         return F.struct(F.lit(float(threshold)).alias("threshold"), *named(counts))
 
-    table = judged.agg(F.array(*map(confusion, thresholds, map(F.col, alerts))).alias("table"))
+    table = assessed.agg(F.array(*map(confusion, thresholds, map(F.col, alerts))).alias("table"))
     precision, recall = (F.try_divide("tp", F.col("tp") + F.col(mistakes)) for mistakes in ("fp", "fn"))
     return table.select(F.inline("table")).withColumns({"alert_precision": precision, "alert_recall": recall})

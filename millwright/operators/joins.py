@@ -51,9 +51,7 @@ def _fits_broadcast(facts: DataFrame, on: Sequence[str], fact_bytes: int) -> boo
 
 
 def _busy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more than a task's share of the rows, of which there are fewer than there are tasks."""
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*on).count()
-    fair_share = sizes.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
-    lanes = F.ceil(F.col("count") / F.greatest(fair_share, F.lit(tuning(spark, "minSplitRows"))))
-    return sizes.select(*on, lanes.alias("lanes")).where(F.col("lanes") > 1)
+    """The busiest keys and their `lanes`: at most one key per task, so any other has less than a task's share."""
+    tasks, lane_rows = shuffle_partitions(rows.sparkSession), tuning(rows.sparkSession, "laneRows")
+    busiest = rows.groupBy(*on).count().where(F.col("count") > lane_rows).orderBy(F.desc("count"), *on).limit(tasks)
+    return busiest.select(*on, F.least(F.ceil(F.col("count") / lane_rows), F.lit(4 * tasks)).alias("lanes"))

@@ -33,12 +33,12 @@ def decode_messages(payloads: DataFrame) -> DataFrame:
     that is no object, and a channel that is not a number, a boolean or a decimal string. Only a refused message
     keeps its `payload`.
     """
-    judged = (
+    assessed = (
         payloads.withColumn("message", computed_once(F.try_parse_json("payload")))
         .withColumns({"fields": _fields_as(_FIELD_TYPES), "strings": _fields_as(_STRING_TYPES)})
         .withColumn("reason", computed_once(_reason()))
     )
-    return judged.select(
+    return assessed.select(
         "message_id",
         "ingest_ts",
         "reason",

@@ -61,9 +61,9 @@ def order_series(
     slices = _measure_slices(sliced, totals, previous, counted)
 
     heaviest, everything = slices.agg(F.max("load"), F.sum("load")).first()
-    fair_share = max(tuning(spark, "minSplitRows"), (everything or 0) / shuffle_partitions(spark))
-    if (heaviest or 0) > fair_share:
-        sliced = _split_crowded(sliced, slices.where(F.col("load") > fair_share), order)
+    tolerated = max(tuning(spark, "minSplitRows"), 2 * (everything or 0) / shuffle_partitions(spark))
+    if (heaviest or 0) > tolerated:
+        sliced = _split_crowded(sliced, slices.where(F.col("load") > tolerated), order)
         slices = _measure_slices(sliced, totals, previous, counted)
 
     in_slice = Window.partitionBy(*_SLICE_KEY).orderBy(*order)
@@ -96,9 +96,11 @@ def _measure_slices(sliced: DataFrame, totals: Measures, previous: str | None, c
 
 def _split_crowded(sliced: DataFrame, crowded: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut slices that time alone cannot split, as after a burst or a stuck clock, into ranges of the full order."""
+    first, last = crowded.agg(F.min("slice_id"), F.max("slice_id") + micros(SLICE_WIDTH)).first()
+    nearby = sliced.where(F.col(order[0]).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
     # Each of these slices holds more than a task's share, so there are fewer of them than there are tasks.
     crowded = F.broadcast(crowded.select(*_SLICE_KEY))
-    ranges = _in_ranges(sliced.join(crowded, _SLICE_KEY, "left_semi"), [KEY, *order])
+    ranges = _in_ranges(nearby.join(crowded, _SLICE_KEY, "left_semi"), [KEY, *order])
     finer = ranges.withColumn("slice_id", F.col("slice_id") + F.col("range_no")).drop("range_no")
     return sliced.join(crowded, _SLICE_KEY, "left_anti").unionByName(finer)
 

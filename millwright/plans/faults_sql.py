@@ -20,12 +20,12 @@ WITH deviations AS (
            abs(x - avg(x) OVER (c ORDER BY row_no ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING))
                / nullif(max(x) OVER c - min(x) OVER c, 0) AS deviation
     FROM {reading_values(LAST_MONTH)} WINDOW c AS (PARTITION BY workspace_id, channel)),
-judged AS (
+assessed AS (
     SELECT round(coalesce(max(deviation), 0), 9) AS score, fault_type <> 'normal' AS fault
     FROM deviations JOIN {_LABELS} USING (workspace_id, ts) WHERE row_no > 50 GROUP BY workspace_id, row_no, fault_type)
 SELECT threshold, count(*) FILTER (score > threshold AND fault) AS tp,
        count(*) FILTER (score > threshold AND NOT fault) AS fp, count(*) FILTER (score <= threshold AND fault) AS fn,
        count(*) FILTER (score <= threshold AND NOT fault) AS tn,
        tp / nullif(tp + fp, 0) AS alert_precision, tp / nullif(tp + fn, 0) AS alert_recall
-FROM (SELECT unnest([0.5, 0.7, 0.8])::DOUBLE AS threshold) LEFT JOIN judged ON true GROUP BY threshold
+FROM (SELECT unnest([0.5, 0.7, 0.8])::DOUBLE AS threshold) LEFT JOIN assessed ON true GROUP BY threshold
 """

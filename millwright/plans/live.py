@@ -24,7 +24,7 @@ from millwright.config import (
 from millwright.functions.clock import instant, version_at
 from millwright.functions.numeric import total
 from millwright.learning.linear import fit_forecasters
-from millwright.learning.runs import as_registry_rows, judge_candidates, run_once
+from millwright.learning.runs import as_registry_rows, compare_candidates, run_once
 from millwright.operators.forecasting import forecast_rows
 from millwright.operators.hourly import hourly_report
 from millwright.operators.messages import progress_report
@@ -265,7 +265,7 @@ def retrain_and_promote(
             readings, lambda pending: fit_forecasters(TrainingSet(pending, shape)), out.store("candidate_models"), as_of
         )
         candidates = as_registry_rows(outcomes)
-        verdicts = out.publish("promotions", judge_candidates(readings, candidates, incumbents, shape, min_gain))
+        verdicts = out.publish("promotions", compare_candidates(readings, candidates, incumbents, shape, min_gain))
         registry.insert_new(candidates.join(verdicts.where(F.col("decision") != "kept"), KEY, "left_semi"), MODEL_KEY)
     board.refresh()
 

@@ -49,14 +49,14 @@ FROM readings WHERE {IDENTIFIED} AND ts < {AS_OF} GROUP BY workspace_id QUALIFY
 """
 
 STREAM_RANGE_BREACHES = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT workspace_id, model_version, ts, (ts AT TIME ZONE 'UTC')::DATE AS event_date,
            {channels('(isfinite({c}) AND ({c} < data_min[{i}] OR {c} > data_max[{i}]))', ' OR ')} AS breach
     FROM readings JOIN {USABLE_MODELS} USING (workspace_id) WHERE trained_at <= ts
     QUALIFY model_version = max(model_version) OVER (PARTITION BY workspace_id, ts))
 SELECT workspace_id, model_version, event_date, count(*) AS reading_count, count(*) FILTER (breach) AS breaches,
        min(ts) FILTER (breach) AS first_breach_ts
-FROM judged GROUP BY ALL
+FROM assessed GROUP BY ALL
 """
 
 STREAM_FORECAST = f"""

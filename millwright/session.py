@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,10 @@ SESSION_DEFAULTS = {
 TUNING_DEFAULTS = {
     # Windows that start in one block of a series.
     "blockRows": 4096,
-    # A machine, or a time slice of one, is never split across tasks while it has at most this many rows.
-    "minSplitRows": 250_000,
+    # A time slice of a series, or a batch of messages, is not cut into ranges while it has at most this many rows.
+    "minSplitRows": 400_000,
+    # Rows of a busy machine that share one salt in a join.
+    "laneRows": 50_000,
     # Distinct values of one channel that a task may hold while it computes a robust baseline.
     "histogramValues": 100_000,
     # Summaries of one machine that a task merges while a model is fitted.
@@ -54,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="millwright-")
-    if context.getCheckpointDir() is None:
+    if urlparse(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
 

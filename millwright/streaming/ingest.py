@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millwright.config import STANDARD_DECODING, Decoding
 from millwright.operators.messages import accepted_readings, decode_messages, rejected_messages
 from millwright.schemas import READING_KEY
-from millwright.session import cached
+from millwright.session import cached, tuning
 from millwright.sources.layouts import as_stored_readings, dated
 from millwright.sources.store import Receipt, Store
 from millwright.streaming.runner import BatchHandler
@@ -34,7 +34,8 @@ class Intake:
         with cached(decode_messages(payloads)) as decoded:
             messages, refused = decoded.agg(F.count("*"), F.count("reason")).first()
             accepted = accepted_readings(decoded, self.decoding)
-            self.readings.append(as_stored_readings(accepted), receipt)
+            is_backlog = messages > tuning(payloads.sparkSession, "minSplitRows")
+            self.readings.append(as_stored_readings(accepted), receipt, bulk=is_backlog)
             if refused or not self.quarantine.exists():
                 self.quarantine.append(dated(rejected_messages(decoded), "ingest_ts"), receipt)
             logger.info("accepted %d messages and quarantined %d", messages - refused, refused)

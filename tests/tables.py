@@ -27,6 +27,7 @@ _ARROW_TYPES = {
 AS_ON_A_CLUSTER = {
     "spark.millwright.blockRows": 64,
     "spark.millwright.minSplitRows": 1,
+    "spark.millwright.laneRows": 20,
     "spark.millwright.histogramValues": 200,
     "spark.millwright.mergeFanIn": 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -1,9 +1,13 @@
 """The command line turns options into job arguments."""
 
+import json
+
 import pytest
 
 from millwright import cli
-from tests.tables import ago, land, rows_of, series
+from millwright.schemas import FEATURES
+from tests.awkward_fleet import work_cycle
+from tests.tables import ago, land, landed, rows_of, series, stored
 
 
 def test_every_job_has_a_command_with_help(capsys):
@@ -23,6 +27,20 @@ def test_times_durations_and_settings_reach_the_job(spark, tmp_path, capsys):
     assert "workspace_id" in capsys.readouterr().out
 
 
+def test_one_folder_carries_messages_through_training_to_live_forecasts(spark, tmp_path):
+    cycle = work_cycle(210)
+    texts = [json.dumps({"workspace_id": "press", **dict(zip(FEATURES, values))}) for values in cycle[:200]]
+    messages = [landed(number, text, ago(seconds=200 - number)) for number, text in enumerate(texts)]
+    plant, report = str(tmp_path / "plant"), str(tmp_path / "report")
+    cli.main(["stream_ingest", land(tmp_path / "landing", payloads=messages), "--output-dir", plant])
+    for job in ("train_models", "forecast_cycle", "fleet_health"):
+        cli.main([job, plant, "--output-dir", plant])
+    cli.main(["stream_forecast", plant, "--output-dir", plant, "--until", "none", "--save", report])
+    assert rows_of(stored(spark, plant, "fleet_cards"), "workspace_id", "made_at") == [("press", ago(seconds=0))]
+    currents = rows_of(spark.read.parquet(report).where("feature = 'current'"), "step", "predicted")
+    assert [value for _, value in currents] == pytest.approx([values[0] for values in cycle[200:]], abs=0.7)
+
+
 def test_lists_flags_and_none_are_understood():
     parse = cli.build_parser().parse_args
     assert parse(["ridge_forecaster", "d", "--penalties", "0.5", "2"]).penalties == [0.5, 2.0]

@@ -49,10 +49,10 @@ def test_the_classifier_names_held_out_faults_and_labels_new_readings(spark, sam
     readings = read_frame(sample_dir, "readings").query("workspace_id > ''")
     assert len(predictions) == readings.ts.between(ago(days=1), ago(days=0), inclusive="left").sum()
     assert predictions.confidence.between(0, 1).all()
-    judged = predictions.merge(read_frame(sample_dir, "fault_labels").dropna().drop_duplicates())
+    assessed = predictions.merge(read_frame(sample_dir, "fault_labels").dropna().drop_duplicates())
     written = dict(rows_of(stored(spark, tmp_path, "fault_classifier_quality"), "fault_type", "f1"))
     for kind in fault_types.CLASSES:
-        said, was = judged.predicted_type == kind, judged.fault_type == kind
+        said, was = assessed.predicted_type == kind, assessed.fault_type == kind
         assert written[kind] == pytest.approx(2 * (said & was).sum() / (said.sum() + was.sum()))
         assert written[kind] > 0.8
 
@@ -74,9 +74,9 @@ def test_the_newest_labels_do_not_train_the_classifier(spark, awkward_dir, as_on
 
 def test_unlabelled_scores_separate_faults_and_extend_to_new_readings(spark, sample_dir, tmp_path):
     scores = faults.learned_anomaly_scores(spark, sample_dir, tmp_path).toPandas()
-    judged = scores.dropna(subset="fault_type")
-    faulty = judged.fault_type != "normal"
-    area_under_curve = (judged.anomaly_score.rank()[faulty].mean() - (faulty.sum() + 1) / 2) / (~faulty).sum()
+    assessed = scores.dropna(subset="fault_type")
+    faulty = assessed.fault_type != "normal"
+    area_under_curve = (assessed.anomaly_score.rank()[faulty].mean() - (faulty.sum() + 1) / 2) / (~faulty).sum()
     assert area_under_curve > 0.93
 
     profiles = stored(spark, tmp_path, "normal_profiles")

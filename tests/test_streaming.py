@@ -3,6 +3,7 @@
 import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -35,23 +36,32 @@ SOURCES = {
 }
 
 
-@pytest.fixture
-def run_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
-    """Runs a job over shuffled files. The second batch publishes its first table, fails, and is delivered again."""
-    data, out, publish = tmp_path / "data", tmp_path / "out", Files.rename_if_free
+@contextmanager
+def crash_after_publishing():
+    """Expects a stream to fail between publishing a table and recording that in its checkpoint."""
+    publish = Files.rename_if_free
 
     def publish_then_fail(*arguments):
         publish(*arguments)
         raise OSError("stopped by the test")
 
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr(Files, "rename_if_free", publish_then_fail)
+        yield
+
+
+@pytest.fixture
+def run_with_a_crash(spark, awkward_dir, tmp_path):
+    """Runs a job over shuffled files. The second batch fails halfway and is delivered again."""
+    data, out = tmp_path / "data", tmp_path / "out"
+
     def run(job, source):
         first, *later = map(pq.read_table, sorted(Path(awkward_dir, f"{source}.parquet").iterdir()))
         land(data, **{source: first, "models": pq.read_table(Path(awkward_dir, "models.parquet"))})
         job(spark, data, out)
         for part in later:
             land(data, **{source: part})
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-            patch.setattr(Files, "rename_if_free", publish_then_fail)
+        with crash_after_publishing():
             job(spark, data, out, cadence=FILE_BY_FILE)
         return job(spark, data, out, cadence=FILE_BY_FILE)
 
@@ -74,10 +84,14 @@ def test_dedup_keeps_one_whole_delivery_per_reading_across_a_restart(spark, awkw
 
 
 def test_dedup_within_a_horizon_remembers_keys_across_a_restart(spark, tmp_path):
+    def kept_after(*readings):
+        data = land(tmp_path / "data", readings=readings)
+        return live.stream_dedup(spark, data, tmp_path / "out", repeat_horizon=timedelta(hours=1))
+
     first = reading("m", ago(days=400), 1.0, sensor_type=None, ingest_ts=ago(minutes=30))
-    for batch in ([first], [{**first, "ingest_ts": ago(minutes=1), "acc_x": 2.0}, reading("m", ago(minutes=1), 3.0)]):
-        data = land(tmp_path / "data", readings=batch)
-        kept = live.stream_dedup(spark, data, tmp_path / "out", repeat_horizon=timedelta(hours=1))
+    with crash_after_publishing():
+        kept_after(first)
+    kept = kept_after({**first, "ingest_ts": ago(minutes=1), "acc_x": 2.0}, reading("m", ago(minutes=1), 3.0))
     assert rows_of(kept, "acc_x") == [(1.0,), (3.0,)]
 
 
