@@ -211,11 +211,22 @@ class Store:
             return [folder]
         return [f"{folder}/{name}" for name in self._files.names(f"{pending}/{folder}/{self.split_by}=*")]
 
+    def _check_fit(self, rows: DataFrame, retired: Sequence[str]) -> None:
+        """Refuse a change that would hide data that is already at the path."""
+        manifest = self._manifest()
+        if manifest.schema is None:
+            if self._files.is_file(self.path) or self._files.last_name(f"{self.path}/[!_.]*"):
+                raise FileExistsError(f"{self.path} holds other data; choose another output folder")
+        elif set(manifest.folders) - set(retired):
+            if any(manifest.layout[name] != getattr(self, name) for name in ("split_by", "file_format")):
+                raise ValueError(f"{self.path} has another layout: {manifest.layout}")
+            if missing := set(StructType.fromJson(manifest.schema).names) - set(rows.columns):
+                raise ValueError(f"the rows for {self.path} lack its columns {sorted(missing)}")
+
     def _publish(
         self, rows: DataFrame, change: str, retired: Sequence[str], receipt: Receipt | None, bulk: bool = False
     ) -> None:
-        if not self.exists() and (self._files.is_file(self.path) or self._files.last_name(f"{self.path}/[!_.]*")):
-            raise FileExistsError(f"{self.path} holds other data; choose another output folder")
+        self._check_fit(rows, retired)
         pending = f"{self.path}/_pending-{uuid4().hex}"
         written = self._write(self._by_date(rows, bulk) if self.split_by else rows, pending, change)
         while True:

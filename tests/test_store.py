@@ -122,6 +122,16 @@ def test_a_folder_with_other_data_is_not_written_to(store, items):
         store.replace(items(("b", 2, 1)))
 
 
+def test_a_change_may_add_columns_but_not_hide_any_or_alter_the_layout(spark, store, items):
+    store.append(items(("a", 1, 1)))
+    with pytest.raises(ValueError, match="lack its columns"):
+        store.append(items(("b", 2, 1)).drop("value"))
+    with pytest.raises(ValueError, match="another layout"):
+        Store(spark, store.path).append(items(("b", 2, 1)))
+    store.append(items(("b", 2, 1)).withColumn("note", F.lit("new")))
+    assert rows_of(store.read(), "key", "note") == [("a", None), ("b", "new")]
+
+
 def test_dates_from_absurd_clocks_can_be_stored_and_skipped(spark, store):
     store.append(spark.sql("SELECT value, date_from_unix_date(value) AS day FROM VALUES -800000, 0, 4000000 t(value)"))
     assert rows_of(store.read(first=date(1970, 1, 1)), "value") == [(0,), (4000000,)]
