@@ -20,9 +20,6 @@ from millwright.schemas import CHANNELS
 # How strongly a fit is drawn towards predicting the context's mean. It matters for short series only.
 SHRINKAGE = 5.0
 
-# A machine weighs in the fleet's model with its number of windows, up to this many.
-FLEET_WEIGHT_WINDOWS = 200
-
 _WEIGHTS = "weights array<array<double>>"
 _LOSSES = "train_loss double, val_loss double"
 _HISTORY = f"history array<struct<{_LOSSES}>>"
@@ -171,17 +168,13 @@ def unpooled_weights() -> Column:
 
 
 def fit_fleet_forecaster(data: TrainingSet) -> DataFrame:
-    """One row of `weights` from all windows of all machines.
-
-    The windows of a long series are weighted down, so that the busiest machine does not speak for the fleet.
-    """
+    """One row of `weights` from all windows of all machines, each with the same weight."""
     shape = data.shape
 
-    def weighted_sums(block: Record) -> np.ndarray:
-        weight = min(1.0, FLEET_WEIGHT_WINDOWS / (block.series_rows - shape.span + 1))
-        return weight * product_sums(windows_of(np.nan_to_num(block.values), shape.span), shape)
+    def block_sums(block: Record) -> np.ndarray:
+        return product_sums(windows_of(np.nan_to_num(block.values), shape.span), shape)
 
     blocks = data.blocks(trainable_only=False).frame
-    sums = fleet_total(blocks, weighted_sums, (shape.context_length + 1, shape.span))
+    sums = fleet_total(blocks, block_sums, (shape.context_length + 1, shape.span))
     weights = Moments.of(sums, samples=1).ridge(SHRINKAGE, 1 / shape.context_length)
     return blocks.sparkSession.createDataFrame(pa.table({"weights": [weights.tolist()]}))

@@ -23,9 +23,7 @@ from millwright.functions.numeric import without_noise
 from millwright.learning import linear
 from millwright.learning.holdout import forecast_held_out, hold_out
 from millwright.learning.lines import fit_lines
-from millwright.learning.network import Architecture
 from millwright.learning.runs import as_registry_rows, run_once, successes, versioned
-from millwright.learning.transformer import Schedule, fit_transformers, transformer_forecasts
 from millwright.operators import forecasting
 from millwright.operators.joins import attach
 from millwright.operators.loss_logs import replay_early_stopping
@@ -216,35 +214,6 @@ def long_horizon_forecast(
     return forecasting.forecast_rows(forecasts, VERSION, "origin_ts")
 
 
-def train_patch_transformer(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    as_of: datetime = DEFAULT_AS_OF,
-    lookback: timedelta = TRAINING_LOOKBACK,
-    architecture: Architecture = Architecture(),
-    schedule: Schedule = Schedule(),
-    waves: int = 1,
-) -> DataFrame:
-    """Train a patch transformer per machine, save it in `transformer_models`, and forecast with it as loaded back.
-
-    Returns the forecast from each machine's newest readings, with the model's `val_loss` and the `mean_loss` that
-    predicting the context's mean has on the same windows.
-    """
-    readings = recent_readings(spark, data_dir, as_of, lookback)
-    saved = run_once(
-        readings,
-        lambda pending: fit_transformers(TrainingSet(pending, architecture.shape), architecture, schedule),
-        OutputFolder(spark, output_dir).store("transformer_models"),
-        as_of,
-        waves,
-    )
-    windows = forecasting.full_windows(readings, architecture.shape.context_length)
-    forecasts = transformer_forecasts(windows, saved, architecture)
-    return forecasting.forecast_rows(forecasts, VERSION, "origin_ts", "best_epoch", "val_loss", "mean_loss")
-
-
 def train_and_backtest(
     spark: SparkSession,
     data_dir: str,
