@@ -1,5 +1,6 @@
 """Time arithmetic in UTC, whatever the session time zone."""
 
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -13,6 +14,15 @@ VERSION_PATTERN = r"\d{8}_\d{6}"
 _ISO_INSTANT = (
     r"^(\d{4})-?(\d{2})-?(\d{2})T(\d{2}):?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?(Z|[+-]\d{2}(?::?\d{2})?)\z"
 )
+# Date and time must be in the same form.
+_ONE_FORM = r"^(\d{4}-\d{2}-\d{2}T\d{2}(:\d{2})+|\d{8}T\d+)[.,Z+-]"
+
+Clock = Callable[[], datetime]
+
+
+def clock_at(moment: datetime | None) -> Clock:
+    """A clock that stands at `moment`, or without one the real clock."""
+    return lambda: datetime.now(timezone.utc) if moment is None else as_utc(moment)
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -35,6 +45,20 @@ def in_lookback(time: str, as_of: datetime, lookback: timedelta) -> Column:
     return (F.col(time) >= instant(as_utc(as_of) - lookback)) & (F.col(time) < instant(as_of))
 
 
+def within_spans(time: str, spans: Sequence[tuple[int, int]], most: int = 16) -> Column:
+    """A filter that Parquet scans can evaluate, and that passes at least the times in these spans of microseconds.
+
+    The newest spans are tested one by one, and all older ones as a single span.
+    """
+    spans = sorted(spans)
+    if len(spans) > most:
+        spans = [(spans[0][0], max(last for _, last in spans[:-most])), *spans[-most:]]
+    condition = F.lit(False)
+    for span in spans:
+        condition |= F.col(time).between(*(F.timestamp_micros(F.lit(edge)) for edge in span))
+    return condition
+
+
 def period_no(time: Column | str, width: timedelta) -> Column:
     """The number of the fixed-width period that holds a time, counted from 1970."""
     return floor_div(F.unix_micros(time), micros(width))
@@ -76,7 +100,7 @@ def parse_iso(text: Column) -> Column:
     """The instant in an ISO 8601 date-time that carries Z or an offset, else null."""
     extended = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3T$4:$5:$6.$7$8")
     with_seconds = F.replace(extended, F.lit(":."), F.lit(":00."))
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_INSTANT) & text.rlike(_ONE_FORM), with_seconds.try_cast("timestamp"))
 
 
 def version_at(moment: datetime) -> str:

@@ -7,22 +7,22 @@ time order, which tells each forecast how many readings came before it. The rest
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.channels import each_channel, feature_name, row_per_feature
-from millwright.functions.clock import micros, micros_between
+from millwright.functions.clock import micros, micros_between, period_no, within_spans
 from millwright.functions.columns import computed_once
 from millwright.functions.grading import severity
-from millwright.functions.numeric import finite, mean, unscale
+from millwright.functions.numeric import finite, floor_div, mean, unscale
 from millwright.operators.anomalies import severity_score
 from millwright.operators.blocks import pack_blocks
 from millwright.operators.forecasting import scaled_channels
-from millwright.operators.joins import attach
+from millwright.operators.joins import attach, join_salted
 from millwright.operators.published import FORECAST_KEY, channel_steps, with_scaler
 from millwright.operators.registry import MODEL_KEY, scalers
 from millwright.operators.scaling import scaler_bounds, zero_filled
-from millwright.operators.series import Series, order_series
+from millwright.operators.series import SLICE_WIDTH, Series, order_series
 from millwright.schemas import CHANNELS, KEY
 from millwright.session import checkpointed
 
@@ -59,8 +59,41 @@ def departures(forecasts: DataFrame, models: DataFrame, readings: DataFrame, con
     return scored.withColumn("severity", severity(F.round("severity_score", 9)))
 
 
+def readings_before(origins: DataFrame, readings: DataFrame, count: int) -> DataFrame:
+    """The time slices of readings that can hold one of the `count` newest up to an origin, however long ago."""
+    moments = readings.select(KEY, "ts").unionByName(origins.select(KEY, "origin_ts"), allowMissingColumns=True)
+    slices = moments.groupBy(KEY, _slice_of(F.coalesce("ts", "origin_ts"))).agg(
+        F.count("ts").alias("size"), F.count("origin_ts").alias("origins")
+    )
+    backwards = Window.partitionBy(KEY).orderBy(F.desc("slice_no"))
+    counted = slices.withColumn("from_here", F.sum("size").over(backwards))
+    from_next_origin = F.max(F.when(F.col("origins") > 0, F.col("from_here"))).over(backwards)
+    between = counted.withColumn("between", F.col("from_here") - F.col("size") - from_next_origin)
+    return _in_slices(readings, between.where((F.col("between") < count) & (F.col("size") > 0)))
+
+
+def readings_after(origins: DataFrame, readings: DataFrame, reach: timedelta) -> DataFrame:
+    """The time slices of readings that begin within `reach` of an origin of their machine."""
+    last = F.timestamp_micros(F.unix_micros("origin_ts") + micros(reach))
+    spans = origins.select(KEY, _slice_of(F.col("origin_ts")).alias("first"), _slice_of(last).alias("last")).distinct()
+    return _in_slices(readings, spans.select(KEY, F.explode(F.sequence("first", "last")).alias("slice_no")).distinct())
+
+
+def _slice_of(time: Column) -> Column:
+    return period_no(time, SLICE_WIDTH).alias("slice_no")
+
+
+def _in_slices(readings: DataFrame, slices: DataFrame) -> DataFrame:
+    """The readings in the given slices of the given machines. Days without any are left out by the scan."""
+    slices, width = checkpointed(slices.select(KEY, "slice_no")), micros(SLICE_WIDTH)
+    days = slices.groupBy(floor_div(F.col("slice_no"), timedelta(days=1) // SLICE_WIDTH))
+    spans = [row[1:] for row in days.agg(F.min("slice_no") * width, (F.max("slice_no") + 1) * width - 1).collect()]
+    nearby = readings.where(within_spans("ts", spans)).select("*", _slice_of(F.col("ts")))
+    return checkpointed(attach(nearby, slices, on=[KEY, "slice_no"], fact_bytes=32).drop("slice_no"))
+
+
 def _context_means(origins: DataFrame, readings: DataFrame, context_length: int) -> DataFrame:
-    placed, series = place_origins(origins, readings)
+    placed, series = place_origins(origins, readings_before(origins, readings, context_length))
     blocks = pack_blocks(series, context_length, zero_filled)
     start = F.col("position") - context_length
     located = placed.where(start >= 0).withColumn("block_no", blocks.block_of(start))
@@ -76,16 +109,19 @@ def served_errors(forecasts: DataFrame, models: DataFrame, readings: DataFrame,
 
     A reading that comes more than `patience` after the origin belongs to another run and is not compared.
     """
-    served = with_scaler(forecasts.select(*MODEL_KEY, "made_at", "origin_ts", "predictions"), models, "inner")
-    placed, series = place_origins(served, readings)
+    forecasts = checkpointed(forecasts.select(*MODEL_KEY, "made_at", "origin_ts", "predictions"))
+    served = with_scaler(forecasts, models, "inner")
+    placed, series = place_origins(served, readings_after(served, readings, patience))
     steps = placed.select("*", F.posexplode("predictions").alias("index", "step")).select(
         *MODEL_KEY,
+        "made_at",
         "origin_ts",
         (F.col("position") + F.col("index")).alias("position"),
         *each_channel(lambda index, _: unscale(F.col("step")[index], *scaler_bounds(index)), "_predicted"),
     )
-    # Both sides are plain shuffles, so adaptive execution splits a position that many forecasts share.
-    pairs = steps.join(series.rows.select(KEY, "position", "ts", *CHANNELS).hint("merge"), [KEY, "position"])
+    # A stalled machine gets forecast after forecast from one origin, and they all ask for the same positions.
+    actuals = series.rows.select(KEY, "position", "ts", *CHANNELS)
+    pairs = join_salted(steps, actuals, "inner", [KEY, "position"], ["made_at"])
 
     def metrics(_: int, name: str) -> Column:
         error = F.col(f"{name}_predicted") - finite(name)

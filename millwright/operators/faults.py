@@ -74,8 +74,8 @@ def decided(labels: DataFrame) -> DataFrame:
 
 
 def with_labels(rows: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """Add to each delivery the verdict on its machine and time. Adaptive execution splits a stuck clock's rows."""
-    return rows.join(decided(labels), [KEY, "ts"], how)
+    """Add to each row the verdict on its machine and time. The many rows of a stuck clock are spread over tasks."""
+    return attach(rows, checkpointed(decided(labels)), how, on=[KEY, "ts"], spread_by=rows.columns, fact_bytes=64)
 
 
 def fault_counts(labels: DataFrame) -> DataFrame:

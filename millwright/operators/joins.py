@@ -35,6 +35,11 @@ def attach(
     on = list(on)
     if _fits_broadcast(facts, on, fact_bytes):
         return rows.join(F.broadcast(facts), on, how)
+    return join_salted(rows, facts, how, on, spread_by)
+
+
+def join_salted(rows: DataFrame, facts: DataFrame, how: str, on: list[str], spread_by: Sequence[str]) -> DataFrame:
+    """A shuffle join in which the rows of the busiest keys are dealt over lanes, and their facts copied to each."""
     busy = F.broadcast(_busy_keys(rows, on))
     lanes = F.coalesce("lanes", F.lit(1))
     salted = rows.join(busy, on, "left").withColumn("lane", F.pmod(F.xxhash64(*spread_by), lanes))
@@ -54,4 +59,4 @@ def _busy_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The busiest keys and their `lanes`: at most one key per task, so any other has less than a task's share."""
     tasks, lane_rows = shuffle_partitions(rows.sparkSession), tuning(rows.sparkSession, "laneRows")
     busiest = rows.groupBy(*on).count().where(F.col("count") > lane_rows).orderBy(F.desc("count"), *on).limit(tasks)
-    return busiest.select(*on, F.least(F.ceil(F.col("count") / lane_rows), F.lit(4 * tasks)).alias("lanes"))
+    return busiest.select(*on, F.least(F.ceil(F.col("count") / lane_rows), F.lit(16 * tasks)).alias("lanes"))

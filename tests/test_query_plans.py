@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from millwright.operators.faults import with_labels
 from millwright.plans import anomalies, monitoring, preparation, serving, validation
 from tests.tables import settings
 
@@ -37,7 +39,7 @@ def test_readings_are_numbered_in_slices_with_one_shuffle_of_their_own(plan_of):
     assert shuffle_keys == [("workspace_id", "slice_id")] * plan.count("Exchange")
 
 
-def test_a_backtest_shuffles_readings_and_models_once_each(plan_of):
+def test_error_metrics_shuffle_readings_and_models_once_each(plan_of):
     assert plan_of(validation.error_metrics).count("Exchange") == 2
 
 
@@ -55,3 +57,11 @@ def test_a_backtest_shuffles_readings_and_models_once_each(plan_of):
 )
 def test_relational_jobs_need_no_python_no_cross_join_and_no_single_task(plan_of, job):
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|SinglePartition", plan_of(job))
+
+
+def test_the_rows_of_a_stuck_clock_are_labelled_in_many_tasks(spark, as_on_a_cluster):
+    ts = F.timestamp_seconds(F.when(F.col("id") % 2 == 1, F.col("id")).otherwise(0)).alias("ts")
+    rows = spark.range(8000).select("id", F.lit("m").alias("workspace_id"), ts)
+    labels = rows.where("id < 2").select("workspace_id", "ts", F.lit("normal").alias("fault_type"))
+    per_task = with_labels(rows, labels, "left").groupBy(F.spark_partition_id()).agg(F.count("fault_type")).collect()
+    assert sum(count for _, count in per_task) == 4001 and max(count for _, count in per_task) < 1000
