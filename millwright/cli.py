@@ -88,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _commands() -> dict[str, Callable[..., DataFrame]]:
-    return {**jobs(), "compact_table": housekeeping.compact_table, "show_table": housekeeping.show_table}
+    return {**jobs(), "compact_table": housekeeping.compact_table}
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:

@@ -18,14 +18,14 @@ def finite(value: Column | str, otherwise: float | Column | None = None) -> Colu
     return kept if otherwise is None else kept.otherwise(otherwise)
 
 
-def is_finite_vector(values: Column | str, length: int) -> Column:
+def is_finite_vector(values: Column | str, length: Column | int) -> Column:
     """Whether an array holds exactly `length` finite numbers. Never null."""
     # Faster than a lambda per element: the maximum finds NaN and infinity, and the search is null if any entry is.
     all_finite = (F.array_max(values) < math.inf) & ~F.array_contains(values, -math.inf)
     return F.coalesce((F.size(values) == length) & all_finite, F.lit(False))
 
 
-def is_finite_matrix(rows: Column | str, width: int, height: int | None = None) -> Column:
+def is_finite_matrix(rows: Column | str, width: Column | int, height: int | None = None) -> Column:
     """Whether a nested array has `height` rows (by default at least one) of finite numbers. Never null."""
     tall_enough = F.size(rows) > 0 if height is None else F.size(rows) == height
     return F.coalesce(tall_enough & F.forall(rows, lambda row: is_finite_vector(row, width)), F.lit(False))
@@ -56,6 +56,11 @@ def total(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def position_checksum(values: Column | str) -> Column:
+    """The sum of an array's values, each times its position from 1."""
+    return total(F.transform(values, lambda value, index: value * (index + 1)))
+
+
 def mean(values: Column | str) -> Column:
     """The mean of an array, null if it is empty."""
     return F.try_divide(total(values), F.size(values))

@@ -22,9 +22,13 @@ _NUMERIC_FAILURES = (ArithmeticError, np.linalg.LinAlgError)
 
 
 def fit_per_machine(
-    blocks: DataFrame, summarise: Summariser, solve: Callable[[np.ndarray, int], tuple], schema: str
+    blocks: DataFrame,
+    summarise: Summariser,
+    solve: Callable[[np.ndarray, int], tuple],
+    schema: str,
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> DataFrame:
-    """Reduce each block with `summarise`, add up the summaries of each machine and `solve` them.
+    """Reduce each block with `summarise`, merge the summaries of each machine and `solve` them.
 
     `solve` also gets the length of the series, and returns the columns of `schema`. If the arithmetic fails for a
     machine, those columns are null and `error` says why; the other machines are not affected.
@@ -43,7 +47,7 @@ def fit_per_machine(
                     continue
                 summary, seen = summary_of(first), first.blocks_seen
                 for part in group:
-                    summary, seen = summary + summary_of(part), seen + part.blocks_seen
+                    summary, seen = merge(summary, summary_of(part)), seen + part.blocks_seen
                 if seen == first.series_blocks:
                     yield *series, seen, True, None, *_attempt(solve, summary, first.series_rows)
                 else:

@@ -13,9 +13,10 @@ from millwright.functions.numeric import value_range
 from millwright.operators.evaluation import blocks_with_models, physical_errors
 from millwright.operators.joins import attach
 from millwright.operators.kernels import Record, map_rows
+from millwright.operators.registry import as_saved
 from millwright.operators.training_set import split_point
-from millwright.schemas import KEY, MODEL_COLUMNS, VERSION
-from millwright.sources.store import Store
+from millwright.schemas import KEY, VERSION
+from millwright.sources.outputs import OutputTable
 
 
 def versioned(fits: DataFrame, as_of: datetime) -> DataFrame:
@@ -30,25 +31,34 @@ def successes(outcomes: DataFrame) -> DataFrame:
 
 def as_registry_rows(outcomes: DataFrame) -> DataFrame:
     """The successful fits of a run in the layout of the model registry."""
-    return successes(outcomes).select(*MODEL_COLUMNS)
+    return as_saved(successes(outcomes))
 
 
 def run_once(
-    readings: DataFrame, fit: Callable[[DataFrame], DataFrame], journal: Store, as_of: datetime, waves: int = 1
+    readings: DataFrame,
+    fit: Callable[[DataFrame], DataFrame],
+    journal: OutputTable,
+    as_of: datetime,
+    waves: int = 1,
+    **settings: object,
 ) -> DataFrame:
     """Fit the machines that the `journal` does not yet hold for this version, and return all its outcomes.
 
-    The fleet is trained in `waves`, each saved before the next begins, so a stop loses one wave's work at most.
+    The fleet is trained in `waves`, each saved before the next begins, so a stop loses one wave's work at most. The
+    `settings` that shape the result are saved with it, and a version cannot be continued with others.
     """
+    described = repr(sorted(settings.items()))
 
     def finished() -> DataFrame:
         return journal.read().where(F.col(VERSION) == version_at(as_of))
 
+    if journal.exists() and (other := finished().where(F.col("settings") != described).select("settings").first()):
+        raise ValueError(f"version {version_at(as_of)} was trained with other settings: {other.settings}")
     for wave in range(waves):
         pending = readings if waves == 1 else readings.where(F.pmod(F.xxhash64(KEY), F.lit(waves)) == wave)
         if journal.exists():
             pending = attach(pending, finished().select(KEY), "left_anti")
-        journal.append(versioned(fit(pending), as_of))
+        journal.append(versioned(fit(pending), as_of).withColumn("settings", F.lit(described)))
     return finished()
 
 

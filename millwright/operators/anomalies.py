@@ -15,7 +15,7 @@ from millwright.functions.clock import utc_week_start
 from millwright.functions.columns import computed_once
 from millwright.functions.grading import ANOMALY_SHARE, severity
 from millwright.functions.numeric import finite, mean, percent_of, unscale
-from millwright.operators.forecasting import origin_ts, predict, predict_channel, scaled_channels
+from millwright.operators.forecasting import origin_ts, predict, scaled_channels
 from millwright.operators.joins import attach
 from millwright.operators.measures import Measure, Measures, count_of, summarise
 from millwright.operators.published import FORECAST_KEY, channel_steps, is_well_formed
@@ -68,14 +68,29 @@ def excursions(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def scored_forecasts(served: DataFrame, made_at: Column) -> DataFrame:
-    """Forecast from windows with their model: rows of the forecast log, with a severity score per channel."""
-    contexts = served.withColumn("contexts", scaled_channels())
-    scores = F.transform("contexts", lambda context, index: severity_score(channel_steps(index), mean(context)))
-    return contexts.select("*", predict(F.col("contexts"))).select(
-        KEY,
-        made_at.alias("made_at"),
-        origin_ts(),
+def flagged_count() -> Column:
+    """The number of channels that a forecast takes out of their range."""
+    return sum((outside_share(channel_steps(index)) >= ANOMALY_SHARE).cast("int") for index in range(len(CHANNELS)))
+
+
+def make_forecasts(served: DataFrame, made_at: Column) -> DataFrame:
+    """Forecast from windows with their model, and add the context facts."""
+    predictions = computed_once(predict(scaled_channels())).alias("predictions")
+    return with_context_facts(served.select("*", made_at.alias("made_at"), origin_ts(), predictions))
+
+
+def with_context_facts(forecasts: DataFrame) -> DataFrame:
+    """Add what anomalies are measured against: each channel's scaled mean in `levels`, and the `last` reading."""
+    last_reading = channel_array(lambda name: F.element_at(f"window.{name}", -1))
+    return forecasts.withColumns({"levels": F.transform(scaled_channels(), mean), "last": last_reading})
+
+
+def log_entries(forecasts: DataFrame) -> DataFrame:
+    """Forecasts with their context facts as rows of the forecast log, with a severity score per channel."""
+    scores = F.transform("levels", lambda level, index: severity_score(channel_steps(index), level))
+    return forecasts.select(
+        *FORECAST_KEY,
+        "origin_ts",
         VERSION,
         "predictions",
         scores.alias("anomaly_scores"),
@@ -85,14 +100,10 @@ def scored_forecasts(served: DataFrame, made_at: Column) -> DataFrame:
     )
 
 
-def forecast_anomalies(served: DataFrame) -> DataFrame:
-    """Forecast from windows with their model, and describe each flagged channel at its most deviant step."""
-    last_reading = channel_array(lambda name: F.element_at(f"window.{name}", -1))
-    channels = served.select(
-        "*", origin_ts(), last_reading.alias("last"), F.posexplode(scaled_channels()).alias("channel_no", "context")
-    )
-    forecasts = channels.withColumn("steps", computed_once(predict_channel("context")))
-    flagged = _flagged(forecasts).withColumn("level", mean("context"))
+def anomaly_entries(forecasts: DataFrame) -> DataFrame:
+    """The flagged channels of forecasts with their context facts, each described at its most deviant step."""
+    channels = forecasts.select("*", F.posexplode_outer("levels").alias("channel_no", "level"))
+    flagged = _flagged(channels.withColumn("steps", channel_steps(F.col("channel_no"))))
     level, actual = F.col("level"), F.col("last")[F.col("channel_no")]
     predicted = _physical_at(_position_of_max(F.transform("steps", lambda value: F.abs(value - level))))
     score = severity_score("steps", level)
@@ -107,6 +118,7 @@ def forecast_anomalies(served: DataFrame) -> DataFrame:
         percent_of(predicted - actual, actual).alias("deviation_pct"),
         score.alias("severity_score"),
         severity(score).alias("severity"),
+        F.col("made_at").alias("logged_at"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.channels import channel_array, each_channel, feature_name
 from millwright.functions.numeric import clip_unit, dot, scale, unscale
+from millwright.operators.joins import attach
 from millwright.operators.kernels import Record, map_partitions
 from millwright.operators.scaling import scaler_bounds, zero_filled
 from millwright.operators.series import newest
@@ -29,6 +30,21 @@ def full_windows(readings: DataFrame, length: int) -> DataFrame:
     return recent_windows(as_served(readings), length).where(F.size("window") == length)
 
 
+def own_windows(readings: DataFrame, models: DataFrame) -> DataFrame:
+    """Give each machine's model a `window` of up to its own `context_length` readings, null if it has none.
+
+    Machines are served in groups whose lengths differ by less than a factor of four, so that a few long contexts
+    do not make every machine fetch as many readings.
+    """
+    group = F.floor(F.log2("context_length") / 2).alias("group")
+    windows = recent_windows(readings.limit(0), 1)
+    for number, longest in models.groupBy(group).agg(F.max("context_length")).collect():
+        members = models.where(group == number).select(KEY)
+        windows = windows.unionByName(recent_windows(as_served(attach(readings, members)), longest))
+    length = F.least(F.size("window"), "context_length")
+    return models.join(windows, KEY, "left").withColumn("window", F.slice("window", -length, length))
+
+
 def as_served(readings: DataFrame) -> DataFrame:
     """Readings with 0 in place of every value that is not finite."""
     return readings.withColumns({name: zero_filled(name) for name in CHANNELS})

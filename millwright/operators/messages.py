@@ -18,6 +18,7 @@ from millwright.operators.series import running_total
 from millwright.schemas import FEATURES, KEY
 
 UNKNOWN_TAG = "unknown"
+MESSAGE_KEY = ("message_id", "ingest_ts")
 
 _TAGS = (KEY, "sensor_type")
 _FIELD_TYPES = dict.fromkeys((*_TAGS, "timestamp"), "string") | dict.fromkeys(FEATURES, "double")

@@ -1,18 +1,22 @@
 """The log of published forecasts, as reports and dashboards show it."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.channels import each_channel, feature_name, row_per_feature
-from millwright.functions.clock import iso_text
+from millwright.functions.clock import iso_text, period_no
+from millwright.functions.columns import named
 from millwright.functions.grading import health_status, mean_score, peak_score, trend
 from millwright.functions.numeric import is_finite_matrix, percent_of, unscale
 from millwright.functions.text import DISPLAY_DECIMALS, fixed_point
 from millwright.operators.joins import attach
 from millwright.operators.registry import MODEL_KEY, scalers
 from millwright.operators.scaling import scaler_bounds
-from millwright.operators.series import newest, order_series
-from millwright.schemas import CHANNELS, FEATURES, KEY
+from millwright.operators.series import SLICE_WIDTH, newest, order_series
+from millwright.schemas import CHANNELS, FEATURES, KEY, VERSION
+from millwright.session import checkpointed
 
 FORECAST_KEY = [KEY, "made_at"]
 
@@ -52,10 +56,40 @@ def channel_steps(channel_no: Column | int) -> Column:
     return F.transform("predictions", lambda step: step[channel_no])
 
 
-def as_documents(forecasts: DataFrame) -> DataFrame:
+def as_documents(forecasts: DataFrame, *also: str) -> DataFrame:
     """Forecasts in the form that clients fetch: time, horizon and a list of values per feature."""
     by_feature = F.struct(*(channel_steps(index).alias(feature) for index, feature in enumerate(FEATURES)))
-    return forecasts.select(KEY, "made_at", F.size("predictions").alias("horizon"), by_feature.alias("predictions"))
+    horizon = F.size("predictions").alias("horizon")
+    return forecasts.select(KEY, "made_at", *also, horizon, by_feature.alias("predictions"))
+
+
+def answer_lookups(lookups: DataFrame, log: DataFrame) -> DataFrame:
+    """For each distinct machine and `asked_at`, the document of its newest well-formed forecast up to that time.
+
+    `status` is 'success', or 'error' with a `message` if it had none yet. Only times take part in the search: they are
+    sorted within short slices, and each slice learns the newest forecast before it from a table of slices.
+    """
+    forecasts = checkpointed(as_documents(distinct_forecasts(log), VERSION))
+    moments = forecasts.select(*FORECAST_KEY).unionByName(lookups.distinct(), allowMissingColumns=True)
+    time = F.coalesce("made_at", "asked_at")
+    moments = moments.withColumn("slice_no", period_no(time, SLICE_WIDTH))
+    before = Window.partitionBy(KEY).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+    slices = moments.groupBy(KEY, "slice_no").agg(F.max("made_at").alias("carried"))
+    slices = slices.withColumn("carried", F.max("carried").over(before))
+    within = moments.withColumn("within", F.max("made_at").over(Window.partitionBy(KEY, "slice_no").orderBy(time)))
+    asked = within.where(F.col("asked_at").isNotNull()).join(slices.hint("merge"), [KEY, "slice_no"], "left")
+    asked = checkpointed(asked.select(KEY, "asked_at", F.coalesce("within", "carried").alias("made_at")))
+
+    (longest,) = forecasts.agg(F.max("horizon")).first()
+    row_bytes = 256 + 8 * len(CHANNELS) * (longest or 0)
+    found = F.col("made_at").isNotNull()
+    return attach(asked, forecasts, "left", FORECAST_KEY, ["asked_at"], row_bytes).select(
+        KEY,
+        "asked_at",
+        F.when(found, "success").otherwise("error").alias("status"),
+        F.when(~found, "no forecast yet").alias("message"),
+        *forecasts.drop(KEY).columns,
+    )
 
 
 def document_rows(documents: DataFrame) -> DataFrame:
@@ -127,8 +161,8 @@ def status_history(log: DataFrame) -> DataFrame:
     )
 
 
-def health_cards(serving: DataFrame, log: DataFrame) -> DataFrame:
-    """A card for every machine with a model in service. One without a forecast yet is 'loading'."""
+def health_cards(machines: DataFrame, log: DataFrame, details: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add to each machine its card, and any further `details` of its forecast. Without one yet, it is 'loading'."""
     peak = peak_score("anomaly_scores")
 
     def trend_of(channel: str) -> Column:
@@ -142,5 +176,6 @@ def health_cards(serving: DataFrame, log: DataFrame) -> DataFrame:
         trend_of("motor_current").alias("current_trend"),
         trend_of("temp_a").alias("temp_a_trend"),
         peak.alias("max_score"),
+        *named(details or {}),
     )
-    return serving.select(KEY).join(newest(cards, 1, ["made_at"]), KEY, "left").fillna({"status": "loading"})
+    return machines.join(newest(cards, 1, ["made_at"]), KEY, "left").fillna({"status": "loading"})

@@ -8,13 +8,14 @@ from millwright.functions.clock import VERSION_PATTERN, version_time
 from millwright.functions.numeric import is_finite_matrix, is_finite_vector
 from millwright.functions.text import display_name, parse_json_as
 from millwright.operators.series import newest
-from millwright.schemas import CHANNELS, KEY, VERSION
+from millwright.schemas import CHANNELS, KEY, MODEL_COLUMNS, VERSION
 
 MODEL_KEY = (KEY, VERSION)
 
 # A saved model is a directory of files, with its scaler in a file beside it.
 _MODEL_DIRECTORY = rf"^model_([^/]+)_({VERSION_PATTERN})/"
 _WEIGHTS_FILE = rf"{_MODEL_DIRECTORY}weights\.json\z"
+_CONFIG_FILE = rf"{_MODEL_DIRECTORY}config\.json\z"
 _SCALER_FILE = rf"^scaler_([^/]+)_({VERSION_PATTERN})\.json\z"
 
 
@@ -28,6 +29,18 @@ def has_weights(shape: Shape = STANDARD_SHAPE) -> Column:
     return is_finite_matrix("weights", shape.context_length, shape.horizon)
 
 
+def has_own_shape() -> Column:
+    """Whether a model has one finite weight for every step and position of its own `horizon` and `context_length`."""
+    sized = (F.col("context_length") > 0) & (F.size("weights") == F.col("horizon"))
+    return F.coalesce(sized & is_finite_matrix("weights", F.col("context_length")), F.lit(False))
+
+
+def as_saved(models: DataFrame) -> DataFrame:
+    """Models as a registry stores them: each with the context length and the horizon of its weights."""
+    context_length = F.size(F.get("weights", 0)).alias("context_length")
+    return models.select(*MODEL_COLUMNS, context_length, F.size("weights").alias("horizon"))
+
+
 def usable(models: DataFrame, shape: Shape = STANDARD_SHAPE) -> DataFrame:
     """The models that can forecast."""
     return models.where(has_scaler() & has_weights(shape))
@@ -94,11 +107,25 @@ def unserved(recent: DataFrame, serving: DataFrame, shape: Shape) -> DataFrame:
     return coverage(recent, serving).select(KEY, "recent_readings", reason.alias("reason")).dropna(subset="reason")
 
 
-def folder_models(files: DataFrame, shape: Shape = STANDARD_SHAPE) -> DataFrame:
+def serving_outcomes(seen: DataFrame, recent: DataFrame, serving: DataFrame, shape: Shape) -> DataFrame:
+    """What a cycle does with each machine that has a model or has been `seen`, given the readings in its lookback."""
+    counts = recent.groupBy(KEY).agg(F.count("*").alias("points"))
+    machines = seen.join(counts, KEY, "left").join(serving.select(*MODEL_KEY), KEY, "full").fillna({"points": 0})
+    outcome = (
+        F.when(F.col("points") == 0, "idle")
+        .when(F.col(VERSION).isNull(), "no_model")
+        .when(F.col("points") < shape.context_length, "insufficient_data")
+        .otherwise("served")
+    )
+    return machines.select(KEY, outcome.alias("outcome"), VERSION, "points", "last_ts")
+
+
+def folder_models(files: DataFrame, shape: Shape | None = STANDARD_SHAPE) -> DataFrame:
     """Every model directory paired with its scaler, in the registry's layout.
 
     `status` is 'ok', or the first of 'no_scaler', 'bad_scaler' and 'bad_model' that applies. Where a version
-    names no real time, the time of its files stands in for `trained_at`.
+    names no real time, the time of its files stands in for `trained_at`. Without a `shape`, each model must have the
+    one that its config declares.
     """
     path, text = F.col("file_path"), F.col("file_text")
     is_scaler = path.rlike(_SCALER_FILE)
@@ -108,6 +135,7 @@ def folder_models(files: DataFrame, shape: Shape = STANDARD_SHAPE) -> DataFrame:
         return F.when(is_scaler, of_scaler).otherwise(of_model)
 
     scaler = parse_json_as(text, "struct<data_min: array<double>, data_max: array<double>>")
+    config = parse_json_as(text, "struct<context_length: int, prediction_length: int>")
     parsed = files.where(is_scaler | path.rlike(_MODEL_DIRECTORY)).select(
         name_part(1).alias(KEY),
         name_part(2).alias(VERSION),
@@ -115,6 +143,7 @@ def folder_models(files: DataFrame, shape: Shape = STANDARD_SHAPE) -> DataFrame:
         is_scaler.alias("is_scaler"),
         F.when(is_scaler, scaler).alias("scaler"),
         F.when(path.rlike(_WEIGHTS_FILE), parse_json_as(text, "array<array<double>>")).alias("weights"),
+        F.when(path.rlike(_CONFIG_FILE), config).alias("config"),
     )
     paired = parsed.groupBy(*MODEL_KEY).agg(
         F.min("created_at").alias("created_at"),
@@ -122,16 +151,18 @@ def folder_models(files: DataFrame, shape: Shape = STANDARD_SHAPE) -> DataFrame:
         F.bool_or("is_scaler").alias("has_scaler_file"),
         F.first("scaler", ignorenulls=True).alias("scaler"),
         F.first("weights", ignorenulls=True).alias("weights"),
+        F.max("config.context_length").alias("context_length"),
+        F.max("config.prediction_length").alias("horizon"),
     )
     trained_at = F.coalesce(version_time(F.col(VERSION)), "created_at").alias("trained_at")
-    models = paired.where("has_directory").select(*MODEL_KEY, trained_at, "scaler.*", "weights", "has_scaler_file")
+    models = paired.where("has_directory").select("*", trained_at, "scaler.*")
     status = (
         F.when(~F.col("has_scaler_file"), "no_scaler")
         .when(~has_scaler(), "bad_scaler")
-        .when(~has_weights(shape), "bad_model")
+        .when(~(has_weights(shape) if shape else has_own_shape()), "bad_model")
         .otherwise("ok")
     )
-    return models.withColumn("status", status).drop("has_scaler_file")
+    return models.select(*MODEL_COLUMNS, status.alias("status"))
 
 
 def directory_names(files: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millwright.config import Patching, Shape
 from millwright.functions.channels import feature_name, row_per_feature
-from millwright.functions.numeric import total
+from millwright.functions.numeric import position_checksum
 from millwright.operators.activity import running_spells
 from millwright.operators.measures import Measure, summarise
 from millwright.operators.scaling import channel_mean, channel_measures
@@ -96,7 +96,7 @@ def mean_patches(patched: DataFrame, patching: Patching) -> DataFrame:
 def checksum(values: str, length: int) -> Column:
     """The sum of a list's values, each times its position. Unlike a plain sum it notices a wrong order."""
     if length > _LONGEST_UNROLLED:
-        return total(F.transform(values, lambda value, index: (index + 1) * value))
+        return position_checksum(values)
     return F.expr(" + ".join(f"{index + 1}D * get({values}, {index})" for index in range(length)))
 
 

@@ -47,11 +47,11 @@ def log_anomalies(
     """
     windows = full_windows(read_lookback(spark, data_dir, "readings", as_of, lookback), shape.context_length)
     served = with_models(windows, in_service(read_table(spark, data_dir, "models"), shape))
-    found = checkpointed(anomalies.forecast_anomalies(served))
-    log = OutputFolder(spark, output_dir).store("anomaly_log", **ANOMALY_LAYOUT)
-    log.insert_new(dated(found.withColumn("logged_at", instant(as_of)), "origin_ts"), ANOMALY_KEY)
-    recent = log.read((as_utc(as_of) - lookback).date(), as_utc(as_of).date())
-    return recent.join(found, list(ANOMALY_KEY), "left_semi").select(*found.columns)
+    found = checkpointed(anomalies.anomaly_entries(anomalies.make_forecasts(served, instant(as_of))))
+    log = OutputFolder(spark, output_dir).table("anomaly_log", **ANOMALY_LAYOUT)
+    log.insert_new(dated(found, "origin_ts"), ANOMALY_KEY)
+    recent = log.read_dates((as_utc(as_of) - lookback).date(), as_utc(as_of).date())
+    return recent.join(found, list(ANOMALY_KEY), "left_semi").select(*found.columns).drop("logged_at")
 
 
 def anomaly_retention(
@@ -64,25 +64,28 @@ def anomaly_retention(
 ) -> DataFrame:
     """Remove the anomalies older than `retention` from the stored log, and report what each machine keeps and loses.
 
-    Whole days leave the table without being read, and only a day that the limit cuts through is rewritten.
+    The stored log first gets the unexpired input rows that it lacks. If it holds expired ones from an earlier run, it
+    is then written anew without them.
     """
     limit = as_utc(as_of) - retention
     is_expired = F.col("origin_ts") < instant(limit)
-    expired = read_table(spark, data_dir, "anomaly_log", last=limit.date()).where(is_expired)
     out = OutputFolder(spark, output_dir)
-    log = out.working_copy("anomaly_log", data_dir, lambda rows: dated(rows, "origin_ts"), **ANOMALY_LAYOUT)
-    log.rewrite(
-        lambda rows: rows.where((F.col(DATE) >= limit.date()) & ~is_expired), last=(limit - timedelta.resolution).date()
-    )
+    log = out.table("anomaly_log", **ANOMALY_LAYOUT)
+    old = read_table(spark, data_dir, "anomaly_log", last=limit.date())
+    expired = checkpointed(old.where(is_expired).groupBy(KEY).agg(F.count("*").alias("expired")))
+    if not out.is_folder(data_dir):
+        current = dated(read_table(spark, data_dir, "anomaly_log", first=limit.date()).where(~is_expired), "origin_ts")
+        log.append(current.exceptAll(log.read().select(current.columns)) if log.exists() else current)
+    log.replace_where(is_expired, log.read(partitions=[]), None, limit.date())
     logger.info("anomalies before %s have left %s", limit, log.path)
 
     kept = log.read().select(KEY, F.col("origin_ts").alias("kept_ts"))
     return (
-        kept.unionByName(expired.select(KEY), allowMissingColumns=True)
+        kept.unionByName(expired, allowMissingColumns=True)
         .groupBy(KEY)
         .agg(
             F.count("kept_ts").alias("kept"),
-            F.count_if(F.col("kept_ts").isNull()).alias("expired"),
+            F.coalesce(F.sum("expired"), F.lit(0)).alias("expired"),
             F.min("kept_ts").alias("oldest_kept_ts"),
             F.max("kept_ts").alias("newest_kept_ts"),
         )

@@ -61,7 +61,7 @@ def fault_classifier(
     model = out.publish("fault_classifier", fault_types.fit_classifier(examples))
     predictions = out.publish("fault_predictions", fault_types.classify(symptoms.where(is_newest), model))
     quality = fault_types.classifier_quality(faults.with_labels(predictions, labels.where(is_newest)))
-    out.store("fault_classifier_quality").replace(quality)
+    out.table("fault_classifier_quality").replace(quality)
     return predictions
 
 

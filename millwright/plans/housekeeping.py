@@ -1,24 +1,30 @@
 """Jobs for looking after the tables that other jobs have written."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections import Counter
 
-from millwright.sources.store import Store
-from millwright.sources.tables import table_path
+from pyspark.sql import DataFrame, SparkSession
 
+from millwright.sources.layouts import ANOMALY_LAYOUT, BY_DATE, DATE, FORECAST_LAYOUT, READING_LAYOUT
+from millwright.sources.tables import OutputFolder
 
-def show_table(
-    spark: SparkSession, data_dir: str, *, table: str = "readings", file_format: str = "parquet"
-) -> DataFrame:
-    """Read a table that a job has stored in the folder."""
-    return Store.open(spark, table_path(data_dir, table, file_format)).read()
+_LAYOUTS = {
+    "readings": READING_LAYOUT,
+    "distinct_readings": READING_LAYOUT,
+    "forecast_log": FORECAST_LAYOUT,
+    "anomaly_log": ANOMALY_LAYOUT,
+}
+_DATE_AND_WRITE = re.compile(rf"/{DATE}=([^/]+)/part-\d+-([-0-9a-f]{{36}})")
 
 
-def compact_table(spark: SparkSession, data_dir: str, *, table: str = "readings") -> DataFrame:
-    """Gather the small files that a stream has appended to a stored table.
+def compact_table(spark: SparkSession, data_dir: str, *, table: str = "readings", min_appends: int = 2) -> DataFrame:
+    """Gather the small files of a table that is split by date, and return the rows of each date that was rewritten.
 
-    Returns the folders that are no longer part of the table. Nothing is deleted: they can be archived or removed
-    once no job is reading them and every stream that follows the table has caught up.
+    A date is rewritten if at least `min_appends` writes have added to it. Run this while no job writes to the table.
     """
-    store = Store.open(spark, table_path(data_dir, table))
-    store.compact()
-    return spark.createDataFrame([(folder,) for folder in store.retired_folders()], "retired_folder string")
+    stored = OutputFolder(spark, data_dir).table(table, **_LAYOUTS.get(table, BY_DATE))
+    # Spark puts the id of the write into the name of each of its files.
+    writes = {match.groups() for path in stored.read().inputFiles() if (match := _DATE_AND_WRITE.search(path))}
+    scattered = [day for day, appends in Counter(day for day, _ in writes).items() if appends >= min_appends]
+    stored.rewrite(stored.read(scattered))
+    return stored.read(scattered).groupBy(DATE).count()

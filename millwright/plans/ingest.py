@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from millwright.config import DEFAULT_AS_OF, SERVING_LOOKBACK, STANDARD_DECODING, Decoding
 from millwright.operators.joins import null_safe_join
-from millwright.operators.messages import accepted_readings, decode_messages, rejected_messages
+from millwright.operators.messages import MESSAGE_KEY, accepted_readings, decode_messages, rejected_messages
 from millwright.operators.series import newest
 from millwright.schemas import CHANNELS, DELIVERY_COLUMNS, READING_KEY, TABLE_SCHEMAS
 from millwright.session import cached, checkpointed
-from millwright.sources.layouts import BY_DATE, READING_LAYOUT, as_stored_readings, dated
-from millwright.sources.store import Store
-from millwright.sources.tables import OutputFolder, of_workspaces, read_lookback, read_table, table_path
+from millwright.sources.layouts import BY_DATE, dated
+from millwright.sources.outputs import OutputTable
+from millwright.sources.readings import ReadingStore
+from millwright.sources.tables import OutputFolder, of_workspaces, read_lookback, read_near, read_table, table_path
 
 
 def parse_payloads(spark: SparkSession, data_dir: str, *, decoding: Decoding = STANDARD_DECODING) -> DataFrame:
@@ -43,23 +44,22 @@ def backfill_merge(
     """Upsert a backlog of message files into the reading store, so that resent readings replace stored ones.
 
     The backlog is the folder `backlog`, or else the `payloads` table. Of several messages for one series and time
-    the last to arrive wins; refused ones go to `quarantine`. Only the dates that the backlog touches are
+    the last to arrive wins; refused ones go to `quarantine`. Only dates with a resent reading are
     rewritten. Returns the winners as stored, and whether each `updated` a reading or was `inserted`.
     """
     out = OutputFolder(spark, output_dir)
-    known = read_table(spark, data_dir, "readings").select(*READING_KEY)
     store = _reading_store(out, data_dir)
     files = spark.read.schema(TABLE_SCHEMAS["payloads"]).format(backlog_format)
     with cached(decode_messages(files.load(backlog or table_path(data_dir, "payloads")))) as decoded:
         accepted = accepted_readings(decoded, decoding)
         winners = checkpointed(newest(accepted, 1, ["ingest_ts", "message_id"], READING_KEY))
         _quarantine(out, decoded)
-    store.upsert(as_stored_readings(winners), READING_KEY)
+    known = read_near(spark, data_dir, "readings", winners, "ts").select(*READING_KEY)
+    resent = checkpointed(null_safe_join(known, winners.select(*READING_KEY), READING_KEY, "left_semi").distinct())
+    store.upsert(winners)
 
-    keys = winners.select(*READING_KEY)
-    resent = null_safe_join(known, keys, READING_KEY, "left_semi").distinct().withColumn("action", F.lit("updated"))
-    merged = null_safe_join(store.read().where(F.col("message_id").isNotNull()), keys, READING_KEY, "left_semi")
-    return null_safe_join(merged, resent, READING_KEY, "left").select(
+    updates = resent.withColumn("action", F.lit("updated"))
+    return null_safe_join(store.matching(winners), updates, READING_KEY, "left").select(
         *READING_KEY, "ingest_ts", *CHANNELS, F.coalesce("action", F.lit("inserted")).alias("action")
     )
 
@@ -80,11 +80,15 @@ def scan_lookback(
     return of_workspaces(recent, workspaces).select(*DELIVERY_COLUMNS, *CHANNELS)
 
 
-def _reading_store(out: OutputFolder, data_dir: str) -> Store:
-    return out.working_copy("readings", data_dir, as_stored_readings, **READING_LAYOUT)
+def _reading_store(out: OutputFolder, data_dir: str) -> ReadingStore:
+    """The output folder's store, brought up to date with the input table."""
+    store = ReadingStore(out.spark, table_path(out.path, "readings"))
+    if not out.is_folder(data_dir):
+        store.take_over(read_table(out.spark, data_dir, "readings"))
+    return store
 
 
-def _quarantine(out: OutputFolder, decoded: DataFrame) -> Store:
-    quarantine = out.store("quarantine", **BY_DATE)
-    quarantine.insert_new(dated(rejected_messages(decoded), "ingest_ts"), ["message_id"])
+def _quarantine(out: OutputFolder, decoded: DataFrame) -> OutputTable:
+    quarantine = out.table("quarantine", **BY_DATE)
+    quarantine.insert_new(dated(rejected_messages(decoded), "ingest_ts"), MESSAGE_KEY)
     return quarantine

@@ -21,7 +21,7 @@ from millwright.config import (
     Decoding,
     Shape,
 )
-from millwright.functions.clock import instant, version_at
+from millwright.functions.clock import clock_at, version_at
 from millwright.functions.numeric import total
 from millwright.learning.linear import fit_forecasters
 from millwright.learning.runs import as_registry_rows, compare_candidates, run_once
@@ -30,14 +30,17 @@ from millwright.operators.hourly import hourly_report
 from millwright.operators.messages import progress_report
 from millwright.operators.registry import MODEL_KEY, in_service, tenures
 from millwright.operators.training_set import TrainingSet
-from millwright.schemas import KEY, VERSION
+from millwright.schemas import CHANNELS, KEY, VERSION
 from millwright.sources.layouts import BY_DATE, DATE, READING_LAYOUT
-from millwright.sources.store import Store
+from millwright.sources.outputs import OutputTable
+from millwright.sources.readings import ReadingStore
+from millwright.sources.saved_models import registry_copy
 from millwright.sources.tables import OutputFolder, identified, read_table, recent_readings, stream_files, table_path
 from millwright.streaming import rollups
-from millwright.streaming.forecasts import ForecastBoard, excursion_log, newest_published
+from millwright.streaming.forecasts import excursion_log, newest_published
 from millwright.streaming.ingest import Intake, deduplicated
-from millwright.streaming.runner import CATCH_UP, Cadence, run_stream, running_stream
+from millwright.streaming.runner import CATCH_UP, Cadence, run_stream, stream_alongside
+from millwright.streaming.serving import ForecastBoard, Publisher, StatusKeeper
 
 
 def stream_ingest(
@@ -59,14 +62,14 @@ def stream_ingest(
     """
     out = OutputFolder(spark, output_dir)
     intake = Intake(
-        Store(spark, store or table_path(out.path, "readings"), **READING_LAYOUT),
-        Store(spark, quarantine or table_path(out.path, "quarantine"), **BY_DATE),
+        ReadingStore(spark, store or table_path(out.path, "readings")),
+        OutputTable(spark, quarantine or table_path(out.path, "quarantine"), **BY_DATE),
         decoding,
     )
     landing = source or table_path(data_dir, "payloads")
     messages = stream_files(spark, landing, "payloads", cadence.files_per_batch, source_format)
     run_stream(messages, intake, out.checkpoint("ingest"), cadence)
-    return intake.readings.read().drop(DATE)
+    return intake.readings.table.read().drop(DATE)
 
 
 def ingest_progress(
@@ -79,10 +82,9 @@ def ingest_progress(
 ) -> DataFrame:
     """Report per interval of arrival time the messages accepted and rejected, the total so far and the newest one."""
     out = OutputFolder(spark, output_dir)
-    counts = out.store("ingest_progress", **BY_DATE)
-    messages = _stream(spark, data_dir, "payloads", cadence)
-    run_stream(messages, rollups.message_counts(counts, report_every), out.checkpoint("ingest_progress"), cadence)
-    return progress_report(counts.read())
+    counts = rollups.message_counts(out.table("ingest_progress", **BY_DATE), report_every)
+    run_stream(_stream(spark, data_dir, "payloads", cadence), counts, out.checkpoint("ingest_progress"), cadence)
+    return progress_report(counts.totals())
 
 
 def stream_dedup(
@@ -98,10 +100,10 @@ def stream_dedup(
     Repeats are recognised however late they come, unless a `repeat_horizon` trades that for a cheaper check.
     """
     out = OutputFolder(spark, output_dir)
-    store = out.store("distinct_readings", **READING_LAYOUT)
+    store = out.table("distinct_readings", **READING_LAYOUT)
     stream, keep = deduplicated(_stream(spark, data_dir, "readings", cadence), store, repeat_horizon)
     run_stream(stream, keep, out.checkpoint("distinct_readings"), cadence)
-    return store.read().drop("message_id", DATE)
+    return store.read().drop(DATE)
 
 
 def stream_hourly_means(
@@ -109,10 +111,10 @@ def stream_hourly_means(
 ) -> DataFrame:
     """Keep each machine's hourly channel means current. Late readings revise their own hour in `hourly_sums`."""
     out = OutputFolder(spark, output_dir)
-    sums = out.store("hourly_sums", **BY_DATE)
+    sums = rollups.hourly_sums(out.table("hourly_sums", **BY_DATE))
     readings = identified(_stream(spark, data_dir, "readings", cadence))
-    run_stream(readings, rollups.hourly_sums(sums), out.checkpoint("hourly_sums"), cadence)
-    return hourly_report(sums.read())
+    run_stream(readings, sums, out.checkpoint("hourly_sums"), cadence)
+    return hourly_report(sums.totals())
 
 
 def stream_active_workspaces(
@@ -127,10 +129,10 @@ def stream_active_workspaces(
 ) -> DataFrame:
     """Track in `lookback_counts` which machines are active in a sliding lookback, and which can be forecast."""
     out = OutputFolder(spark, output_dir)
-    counts = out.store("lookback_counts", **BY_DATE)
+    counts = rollups.lookback_counts(out.table("lookback_counts", **BY_DATE), lookback, slide)
     readings = identified(_stream(spark, data_dir, "readings", cadence))
-    run_stream(readings, rollups.lookback_counts(counts, lookback, slide), out.checkpoint("lookback_counts"), cadence)
-    return counts.read().drop(DATE).withColumn("can_forecast", F.col("reading_count") >= shape.context_length)
+    run_stream(readings, counts, out.checkpoint("lookback_counts"), cadence)
+    return counts.totals().drop(DATE).withColumn("can_forecast", F.col("reading_count") >= shape.context_length)
 
 
 def stream_silent_workspaces(
@@ -144,14 +146,13 @@ def stream_silent_workspaces(
 ) -> DataFrame:
     """Keep in `silent_workspaces` the machines that have sent nothing for a lookback, by the fleet's newest reading.
 
-    Readings dated `until` or later are ignored, so that a clock that runs ahead cannot silence the fleet. With
-    `until=None` the limit is the time of each micro-batch.
+    Readings dated `until` or later wait for a later run, so that a clock that runs ahead cannot silence the fleet.
+    With `until=None` the limit is the time of each cycle.
     """
     out = OutputFolder(spark, output_dir)
-    silent = out.store("silent_workspaces")
-    machines = rollups.last_seen(identified(_readings_until(spark, data_dir, until, cadence)))
-    refresh = rollups.silent_list(silent, lookback)
-    run_stream(machines, refresh, out.checkpoint("silent_workspaces"), cadence, output_mode="complete")
+    silent = out.table("silent_workspaces")
+    refresh = rollups.silent_list(out.table("last_seen"), silent, lookback, clock_at(until))
+    run_stream(identified(_stream(spark, data_dir, "readings", cadence)), refresh, out.checkpoint("last_seen"), cadence)
     return silent.read()
 
 
@@ -165,10 +166,10 @@ def stream_range_breaches(
 ) -> DataFrame:
     """Count per day, in `range_breaches`, the readings outside the range of the model in force at their time."""
     out = OutputFolder(spark, output_dir)
-    counts = out.store("range_breaches", **BY_DATE)
-    add = rollups.range_breaches(counts, lambda: tenures(read_table(spark, data_dir, "models"), shape))
-    run_stream(_stream(spark, data_dir, "readings", cadence), add, out.checkpoint("range_breaches"), cadence)
-    return counts.read()
+    table = out.table("range_breaches", **BY_DATE)
+    counts = rollups.range_breaches(table, lambda: tenures(read_table(spark, data_dir, "models"), shape))
+    run_stream(_stream(spark, data_dir, "readings", cadence), counts, out.checkpoint("range_breaches"), cadence)
+    return counts.totals()
 
 
 def stream_forecast(
@@ -183,15 +184,53 @@ def stream_forecast(
 ) -> DataFrame:
     """The serving loop: keep every modelled machine's forecast in `live_forecasts` current as readings arrive.
 
-    `cadence` sets the cycle interval. Each cycle reads the registry anew, so new models need no restart. Readings
-    dated `until` or later are ignored; with `until=None` the limit is the time of each cycle.
+    `cadence` sets the cycle interval. A changed registry takes effect in the next cycle, with or without new readings.
+    Readings dated `until` or later wait for a later run; with `until=None` the limit is the time of each cycle.
     """
-    out = OutputFolder(spark, output_dir)
-    board = ForecastBoard(out.store("live_forecasts"), partial(read_table, spark, data_dir, "models"), shape, lookback)
-    run_stream(_readings_until(spark, data_dir, until, cadence), board.add, out.checkpoint("live_forecasts"), cadence)
+    out, read_models = OutputFolder(spark, output_dir), partial(read_table, spark, data_dir, "models")
+    board = ForecastBoard(out, "live_forecasts", read_models, shape, clock_at(until), lookback)
+    run_stream(_stream(spark, data_dir, "readings", cadence), board, out.checkpoint(board.name), cadence)
     return forecast_rows(board.forecasts(), VERSION, "origin_ts")
 
 
+def live_monitoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    until: datetime | None = DEFAULT_AS_OF,
+    lookback: timedelta = SERVING_LOOKBACK,
+    shape: Shape = STANDARD_SHAPE,
+    cadence: Cadence = CATCH_UP,
+) -> DataFrame:
+    """The whole monitoring loop: forecast as `stream_forecast` does, and publish what each cycle finds.
+
+    New forecasts go to `forecast_log`, where the dashboard jobs read them, and their anomalies to `anomaly_log`. Each
+    cycle also updates `live_cards` and the tables of `serving_status`. Returns the card of every modelled machine.
+    """
+    publisher, _ = _monitor(spark, data_dir, output_dir, until, lookback, shape, cadence)
+    ends = [f"{channel}_end" for channel in CHANNELS]
+    return publisher.cards.read().select(KEY, VERSION, "status", "origin_ts", *ends, "max_score", "anomalies")
+
+
+def serving_status(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    until: datetime | None = DEFAULT_AS_OF,
+    lookback: timedelta = SERVING_LOOKBACK,
+    shape: Shape = STANDARD_SHAPE,
+    cadence: Cadence = CATCH_UP,
+) -> DataFrame:
+    """Run the loop of `live_monitoring`, and say which machines its latest cycle served, which it skipped, and why.
+
+    The outcomes are kept in `serving_status`. `serving_loop` has the loop's interval, lookback and totals.
+    """
+    _, keeper = _monitor(spark, data_dir, output_dir, until, lookback, shape, cadence)
+    return keeper.status.read()
+
+
 def stream_messages_to_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -203,8 +242,10 @@ def stream_messages_to_forecast(
     """The live path in one job: messages go to `readings` or `quarantine`, and update `message_forecasts`."""
     out = OutputFolder(spark, output_dir)
     read_models = partial(read_table, spark, data_dir, "models")
-    board = ForecastBoard(out.store("message_forecasts"), read_models, shape, order=("ts", "message_id"))
-    intake = Intake(out.store("readings", **READING_LAYOUT), out.store("quarantine", **BY_DATE), then=board.add)
+    order = ("ts", "message_id")
+    board = ForecastBoard(out, "message_forecasts", read_models, shape, clock_at(None), order=order, hold_early=False)
+    store = ReadingStore(spark, table_path(out.path, "readings"))
+    intake = Intake(store, out.table("quarantine", **BY_DATE), then=board)
     run_stream(_stream(spark, data_dir, "payloads", cadence), intake, out.checkpoint("message_forecasts"), cadence)
     return forecast_rows(board.forecasts(), "origin_ts").drop("predicted_scaled")
 
@@ -214,8 +255,8 @@ def stream_latest_forecasts(
 ) -> DataFrame:
     """Keep each machine's newest published forecast in `latest_forecasts`; bad ones go to `malformed_forecasts`."""
     out = OutputFolder(spark, output_dir)
-    latest = out.store("latest_forecasts")
-    keep = newest_published(latest, out.store("malformed_forecasts", **BY_DATE))
+    latest = out.machine_table("latest_forecasts")
+    keep = newest_published(latest, out.table("malformed_forecasts", **BY_DATE))
     run_stream(_stream(spark, data_dir, "forecast_log", cadence), keep, out.checkpoint("latest_forecasts"), cadence)
     return latest.read().select(
         KEY,
@@ -232,7 +273,7 @@ def stream_anomaly_log(
 ) -> DataFrame:
     """Watch the published forecasts, and log in `forecast_excursions` every channel that is to leave its range."""
     out = OutputFolder(spark, output_dir)
-    log = out.store("forecast_excursions", **BY_DATE)
+    log = out.table("forecast_excursions", sort_by=["made_at"], **BY_DATE)
     add = excursion_log(log, partial(read_table, spark, data_dir, "models"))
     run_stream(_stream(spark, data_dir, "forecast_log", cadence), add, out.checkpoint("forecast_excursions"), cadence)
     return log.read().drop(DATE)
@@ -247,27 +288,33 @@ def retrain_and_promote(
     lookback: timedelta = TRAINING_LOOKBACK,
     shape: Shape = STANDARD_SHAPE,
     min_gain: float = 0.02,
+    interval: timedelta = CYCLE_INTERVAL,
 ) -> DataFrame:
     """Retrain the fleet while serving goes on, and switch the live forecasts to the new models that are better.
 
-    New models wait in `candidate_models`, and the comparisons go to `promotions`. The winners enter the registry
-    `models` in one step, so serving sees all of them or none. Returns for every machine the training status, both
+    A serving loop of the job's own follows the readings into `promoted_forecasts`, one cycle every `interval`, until
+    the winners are in the registry `models`; other loops on that registry switch over too. New models wait in
+    `candidate_models`, and the comparisons go to `promotions`. Returns for every machine the training status, both
     losses, the decision, and the versions in service before and after and behind its live forecast.
     """
     out = OutputFolder(spark, output_dir)
-    registry = out.working_copy("models", data_dir)
-    board = ForecastBoard(out.store("live_forecasts"), registry.read, shape, SERVING_LOOKBACK)
+    registry = registry_copy(out, data_dir)
+    board = ForecastBoard(out, "promoted_forecasts", registry.read, shape, clock_at(as_of), SERVING_LOOKBACK)
     readings = recent_readings(spark, data_dir, as_of, lookback)
     incumbents = in_service(registry.read().where(F.col(VERSION) < version_at(as_of)), shape)
 
-    with running_stream(_readings_until(spark, data_dir, as_of, CATCH_UP), board.add, out.checkpoint("live_forecasts")):
+    with stream_alongside(_stream(spark, data_dir, "readings", CATCH_UP), board, out.checkpoint(board.name), interval):
         outcomes = run_once(
-            readings, lambda pending: fit_forecasters(TrainingSet(pending, shape)), out.store("candidate_models"), as_of
+            readings,
+            lambda pending: fit_forecasters(TrainingSet(pending, shape)),
+            out.table("candidate_models"),
+            as_of,
+            lookback=lookback,
+            shape=shape,
         )
         candidates = as_registry_rows(outcomes)
         verdicts = out.publish("promotions", compare_candidates(readings, candidates, incumbents, shape, min_gain))
         registry.insert_new(candidates.join(verdicts.where(F.col("decision") != "kept"), KEY, "left_semi"), MODEL_KEY)
-    board.refresh()
 
     def versions(models: DataFrame, name: str) -> DataFrame:
         return models.select(KEY, F.col(VERSION).alias(name))
@@ -286,6 +333,19 @@ def _stream(spark: SparkSession, data_dir: str, name: str, cadence: Cadence) ->
     return stream_files(spark, table_path(data_dir, name), name, cadence.files_per_batch)
 
 
-def _readings_until(spark: SparkSession, data_dir: str, until: datetime | None, cadence: Cadence) -> DataFrame:
-    limit = F.current_timestamp() if until is None else instant(until)
-    return _stream(spark, data_dir, "readings", cadence).where(F.col("ts") < limit)
+def _monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    until: datetime | None,
+    lookback: timedelta,
+    shape: Shape,
+    cadence: Cadence,
+) -> tuple[Publisher, StatusKeeper]:
+    out, read_models = OutputFolder(spark, output_dir), partial(read_table, spark, data_dir, "models")
+    board = ForecastBoard(out, "monitored_forecasts", read_models, shape, clock_at(until), lookback)
+    publisher, keeper = Publisher(out), StatusKeeper(board, cadence.interval)
+    board.publishers.append(publisher)
+    board.observers.append(keeper)
+    run_stream(_stream(spark, data_dir, "readings", cadence), board, out.checkpoint(board.name), cadence)
+    return publisher, keeper

@@ -5,6 +5,7 @@ from millwright.plans.shared_sql import (
     AS_OF,
     FORECASTS,
     IDENTIFIED,
+    LAST_HOUR,
     LATEST_FORECASTS,
     MESSAGES,
     SCALERS,
@@ -64,6 +65,33 @@ SELECT workspace_id, feature, step, model_version, origin_ts, p AS predicted_sca
 FROM {newest_predictions(f'ts < {AS_OF}')} WHERE times[50] <= times[1] + INTERVAL 60 MINUTES
 """
 
+LIVE_MONITORING = f"""
+WITH by_channel AS (
+    SELECT workspace_id, origin_ts, channel, max_by(p, step) AS last_step, count_if(p < 0 OR p > 1) >= 3 AS flagged,
+           least(max(abs(p - list_avg(scaled))), 1) AS score
+    FROM {newest_predictions(f'ts < {AS_OF}')} WHERE times[50] <= times[1] + INTERVAL 60 MINUTES GROUP BY ALL),
+forecasts AS (
+    SELECT workspace_id, origin_ts, {channels('max(last_step) FILTER (channel = {i}) AS {c}_end')},
+           max(score) AS max_score, count_if(flagged)::INTEGER AS anomalies
+    FROM by_channel GROUP BY ALL)
+SELECT workspace_id, model_version,
+       CASE WHEN max_score > 0.7 THEN 'critical' WHEN max_score > 0.5 THEN 'warning'
+            WHEN max_score IS NULL THEN 'loading' ELSE 'normal' END AS status,
+       origin_ts, {channels('{c}_end')}, max_score, anomalies
+FROM {SERVING_MODELS} LEFT JOIN forecasts USING (workspace_id)
+"""
+
+SERVING_STATUS = f"""
+WITH seen AS (
+    SELECT workspace_id, count(*) FILTER ({LAST_HOUR}) AS recent, max(ts) AS last_ts
+    FROM readings WHERE ts < {AS_OF} GROUP BY ALL)
+SELECT workspace_id,
+       CASE WHEN coalesce(recent, 0) = 0 THEN 'idle' WHEN model_version IS NULL THEN 'no_model'
+            WHEN recent < 50 THEN 'insufficient_data' ELSE 'served' END AS outcome,
+       model_version, coalesce(recent, 0) AS points, last_ts
+FROM seen FULL JOIN {SERVING_MODELS} USING (workspace_id) WHERE {IDENTIFIED}
+"""
+
 STREAM_MESSAGES_TO_FORECAST = f"""
 WITH contexts AS (
     SELECT workspace_id, max(ts) AS origin_ts, list([{channels('{c}')}] ORDER BY ts, message_id)[-50:] AS context

@@ -10,9 +10,10 @@ from millwright.functions.numeric import total
 from millwright.operators import registry
 from millwright.operators.registry import MODEL_KEY
 from millwright.operators.series import newest
-from millwright.schemas import KEY, MODEL_COLUMNS, VERSION
+from millwright.schemas import KEY, VERSION
 from millwright.session import checkpointed
 from millwright.sources.model_folder import read_model_files
+from millwright.sources.saved_models import registry_copy, save_models
 from millwright.sources.tables import OutputFolder, read_table, recent_readings
 
 
@@ -32,7 +33,7 @@ def load_model_folder(
     found = checkpointed(registry.folder_models(read_model_files(spark, data_dir, model_dir), shape))
     sound = F.col("status") == "ok"
     loaded = newest(found.where(sound), 1, [VERSION])
-    OutputFolder(spark, output_dir).store("models").upsert(loaded.select(*MODEL_COLUMNS), MODEL_KEY)
+    save_models(OutputFolder(spark, output_dir).table("models"), loaded)
     ranges = F.zip_with("data_max", "data_min", lambda high, low: high - low)
     report = found.withColumns({"weight_sum": F.when(sound, _weight_sum()), "range_sum": F.when(sound, total(ranges))})
     marked = report.join(loaded.select(*MODEL_KEY, F.lit(True).alias("loaded")), list(MODEL_KEY), "left")
@@ -53,15 +54,15 @@ def refresh_models(
     service, and whether it was `added`, `replaced` or `kept`.
     """
     out = OutputFolder(spark, output_dir)
+    stored = registry_copy(out, data_dir)
     before = registry.usable(read_table(spark, data_dir, "models"), shape)
+    previous = checkpointed(before.groupBy(KEY).agg(F.max(VERSION).alias("previous_version")))
     found = checkpointed(registry.folder_models(read_model_files(spark, data_dir, model_dir), shape))
-    sound = found.where(F.col("status") == "ok").select(*MODEL_COLUMNS)
-    stored = out.working_copy("models", data_dir)
-    stored.upsert(sound, MODEL_KEY)
-    out.store("refused_models").replace(found.where(F.col("status") != "ok").select(*MODEL_KEY, "status"))
+    sound = found.where(F.col("status") == "ok")
+    save_models(stored, sound)
+    out.table("refused_models").replace(found.where(F.col("status") != "ok").select(*MODEL_KEY, "status"))
 
     serving = registry.in_service(stored.read(), shape).select(*MODEL_KEY, _weight_sum().alias("weight_sum"))
-    previous = before.groupBy(KEY).agg(F.max(VERSION).alias("previous_version"))
     offered = sound.groupBy(KEY).agg(F.max(VERSION).alias("offered_version"))
     action = (
         F.when(F.col("previous_version").isNull(), "added")

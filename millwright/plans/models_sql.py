@@ -4,7 +4,7 @@ from millwright.plans.shared_sql import HAS_SCALER, HAS_WEIGHTS, IDENTIFIED, LAS
 
 _DIRECTORY = r"^model_([^/]+)_(\d{8}_\d{6})/"
 
-_FOLDER_MODELS = f"""(
+FOLDER_MODELS = f"""(
     WITH files AS (SELECT file_path, CASE WHEN json_valid(file_text) THEN file_text END AS body FROM model_files),
     directories AS (
         SELECT DISTINCT regexp_extract(file_path, '{_DIRECTORY}', 1) AS workspace_id,
@@ -27,12 +27,12 @@ SELECT workspace_id, model_version, status,
        status = 'ok' AND model_version = max(model_version) OVER (PARTITION BY workspace_id, status) AS loaded,
        CASE WHEN status = 'ok' THEN list_sum(flatten(weights)) END AS weight_sum,
        CASE WHEN status = 'ok' THEN list_sum(data_max) - list_sum(data_min) END AS range_sum
-FROM {_FOLDER_MODELS}
+FROM {FOLDER_MODELS}
 """
 
 REFRESH_MODELS = f"""
 WITH offered AS (
-    SELECT workspace_id, model_version, weights, true AS from_folder FROM {_FOLDER_MODELS} WHERE status = 'ok'
+    SELECT workspace_id, model_version, weights, true AS from_folder FROM {FOLDER_MODELS} WHERE status = 'ok'
     UNION ALL SELECT workspace_id, model_version, weights, false FROM {USABLE_MODELS})
 SELECT workspace_id, model_version,
        max(model_version) FILTER (NOT from_folder) OVER (PARTITION BY workspace_id) AS previous_version,

@@ -1,18 +1,42 @@
 """Jobs that forecast, and that turn published forecasts into what dashboards show."""
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.config import DEFAULT_AS_OF, LONG_SHAPE, SERVING_LOOKBACK, STANDARD_SHAPE, Shape
+from millwright.config import (
+    CYCLE_INTERVAL,
+    DEFAULT_AS_OF,
+    LONG_SHAPE,
+    SERVING_LOOKBACK,
+    STANDARD_SHAPE,
+    TRAINING_LOOKBACK,
+    Shape,
+)
+from millwright.functions.channels import each_channel
 from millwright.functions.clock import as_utc, instant
-from millwright.operators import forecasting, published
-from millwright.operators.anomalies import scored_forecasts
-from millwright.operators.registry import in_service, unserved
-from millwright.schemas import CHANNELS, KEY, VERSION
-from millwright.sources.layouts import BY_DATE, CSV_LAYOUT, JSON_LAYOUT, dated
-from millwright.sources.tables import OutputFolder, read_lookback, read_table, recent_readings
+from millwright.functions.numeric import position_checksum, total
+from millwright.operators import anomalies, forecasting, published, registry
+from millwright.operators.registry import MODEL_KEY, in_service, unserved
+from millwright.operators.replay import cycle_forecasts
+from millwright.operators.series import newest
+from millwright.schemas import CHANNELS, FEATURES, KEY, VERSION
+from millwright.session import checkpointed
+from millwright.sources.layouts import ANOMALY_LAYOUT, CSV_LAYOUT, FORECAST_LAYOUT, JSON_LAYOUT, dated
+from millwright.sources.model_folder import read_model_files
+from millwright.sources.saved_models import save_models
+from millwright.sources.tables import (
+    OutputFolder,
+    has_table,
+    of_workspaces,
+    read_lookback,
+    read_table,
+    recent_readings,
+)
+
+_END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 
 def forecast_cycle(
@@ -35,10 +59,86 @@ def forecast_cycle(
     made_at, today = instant(as_of), as_utc(as_of).date()
 
     served = forecasting.with_models(forecasting.full_windows(readings, shape.context_length), serving)
-    log = out.store("forecast_log", **BY_DATE)
-    log.insert_new(dated(scored_forecasts(served, made_at), "made_at"), published.FORECAST_KEY)
-    out.store("skipped_workspaces").replace(unserved(readings, serving, shape).withColumn("made_at", made_at))
-    return forecasting.forecast_rows(log.read(today, today).where(F.col("made_at") == made_at), VERSION, "origin_ts")
+    entries = anomalies.log_entries(anomalies.make_forecasts(served, made_at))
+    log = out.table("forecast_log", **FORECAST_LAYOUT)
+    log.insert_new(dated(entries, "made_at"), published.FORECAST_KEY)
+    out.table("skipped_workspaces").replace(unserved(readings, serving, shape).withColumn("made_at", made_at))
+    logged = log.read_dates(today, today).where(F.col("made_at") == made_at)
+    return forecasting.forecast_rows(logged, VERSION, "origin_ts")
+
+
+def serve_mixed_shapes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    lookback: timedelta = SERVING_LOOKBACK,
+) -> DataFrame:
+    """Forecast every machine with its newest usable model, at the context length and horizon saved with that model.
+
+    The models are those in the output folder's registry `models`, where training saves them. Those in `model_dir`, or
+    in a `model_files` table, are loaded into it first. Models that cannot be used are listed in `unusable_models`, and
+    machines with too few readings for theirs in `short_contexts`.
+    """
+    out = OutputFolder(spark, output_dir)
+    saved = out.table("models")
+    if model_dir or has_table(spark, data_dir, "model_files") or not saved.exists():
+        found = checkpointed(registry.folder_models(read_model_files(spark, data_dir, model_dir), shape=None))
+        save_models(saved, found.where(F.col("status") == "ok"))
+        out.table("unusable_models").replace(found.where(F.col("status") != "ok").select(*MODEL_KEY, "status"))
+    serving = checkpointed(newest(saved.read().where(registry.has_scaler() & registry.has_own_shape()), 1, [VERSION]))
+    served = checkpointed(forecasting.own_windows(recent_readings(spark, data_dir, as_of, lookback), serving))
+    served = served.withColumn("points", F.greatest(F.size("window"), F.lit(0)))
+    is_short = F.col("points") < F.col("context_length")
+    out.table("short_contexts").replace(served.where(is_short).select(*MODEL_KEY, "context_length", "points"))
+    predictions = forecasting.predict(forecasting.scaled_channels())
+    forecasts = served.where(~is_short).select("*", forecasting.origin_ts(), predictions)
+    return forecasting.forecast_rows(forecasts, VERSION, "context_length", "horizon", "origin_ts")
+
+
+def replay_serving(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    period: timedelta = TRAINING_LOOKBACK,
+    interval: timedelta = CYCLE_INTERVAL,
+    lookback: timedelta = SERVING_LOOKBACK,
+    shape: Shape = STANDARD_SHAPE,
+) -> DataFrame:
+    """Rebuild `forecast_log` and `anomaly_log` for the `period` up to `as_of`, as after an outage of the serving loop.
+
+    A machine is forecast in each cycle that follows one of its readings, with the model then in force. What the logs
+    had for the period is replaced, and their other entries stay. Returns a checksum, the peak score and the number
+    of anomalies of every forecast.
+    """
+    end = as_utc(as_of)
+    start = end - period
+    readings = read_lookback(spark, data_dir, "readings", end, period + lookback)
+    tenures = registry.tenures(read_table(spark, data_dir, "models"), shape)
+    forecasts = checkpointed(cycle_forecasts(readings, tenures, shape, (start, end), interval, lookback))
+    made, logged = ((F.col(time) > instant(start)) & (F.col(time) <= instant(end)) for time in ("made_at", "logged_at"))
+
+    out = OutputFolder(spark, output_dir)
+    log, found = out.table("forecast_log", **FORECAST_LAYOUT), dated(anomalies.anomaly_entries(forecasts), "origin_ts")
+    log.replace_where(made, dated(anomalies.log_entries(forecasts), "made_at"), start.date(), end.date())
+    out.table("anomaly_log", **ANOMALY_LAYOUT).replace_where(logged, found, (start - lookback).date(), end.date())
+    return (
+        log.read_dates(start.date(), end.date())
+        .where(made)
+        .select(
+            KEY,
+            F.col("made_at").alias("cycle_ts"),
+            VERSION,
+            "origin_ts",
+            position_checksum(F.transform("predictions", total)).alias("prediction_check"),
+            F.array_max("anomaly_scores").alias("max_score"),
+            anomalies.flagged_count().alias("anomalies"),
+        )
+    )
 
 
 def extended_forecast(
@@ -64,16 +164,45 @@ def fleet_health(
 
     Each refresh replaces the table `fleet_cards` as a whole.
     """
-    cards = published.health_cards(in_service(read_table(spark, data_dir, "models"), shape), _log(spark, data_dir))
+    modelled = in_service(read_table(spark, data_dir, "models"), shape).select(KEY)
+    cards = published.health_cards(modelled, _log(spark, data_dir))
     return OutputFolder(spark, output_dir).publish("fleet_cards", cards)
 
 
-def forecast_by_feature(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    workspaces: Sequence[str] | None = None,
+    at: datetime | None = None,
+) -> DataFrame:
+    """Say which forecast the named `workspaces` had `at` a moment, by default their latest, or that they had none.
+
+    Without names, every moment in `fault_labels` is looked up. The answers go to `forecast_answers` with a list of
+    values per feature, and are returned with a checksum of each list.
+    """
+    if workspaces is None:
+        lookups = read_table(spark, data_dir, "fault_labels").select(KEY, instant(at) if at else "ts")
+    else:
+        names = F.explode(F.lit(list(workspaces)).cast("array<string>"))
+        lookups = spark.range(1).select(names, instant(at or _END_OF_TIME))
+    log = of_workspaces(read_table(spark, data_dir, "forecast_log", last=at and as_utc(at).date()), workspaces)
+    answers = published.answer_lookups(lookups.toDF(KEY, "asked_at"), log)
+    answers = answers.withColumn("asked_at", F.nullif("asked_at", instant(_END_OF_TIME)))
+    checks = each_channel(lambda index, _: position_checksum(F.col("predictions")[FEATURES[index]]), "_check")
+    written = OutputFolder(spark, output_dir).publish("forecast_answers", answers)
+    return written.select(KEY, "asked_at", "status", "made_at", VERSION, "horizon", *checks)
+
+
+def forecast_by_feature(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, workspaces: Sequence[str] | None = None
+) -> DataFrame:
     """Write each machine's latest forecast to `forecast_documents` as JSON with a list per feature.
 
     Returns the documents as read back, one row per feature and step.
     """
-    documents = published.as_documents(published.latest_forecasts(_log(spark, data_dir)))
+    documents = published.as_documents(published.latest_forecasts(of_workspaces(_log(spark, data_dir), workspaces)))
     written = OutputFolder(spark, output_dir).publish("forecast_documents", documents, **JSON_LAYOUT)
     return published.document_rows(written)
 

@@ -1,17 +1,26 @@
 """What the serving jobs return, in SQL."""
 
+from millwright.plans.models_sql import FOLDER_MODELS
 from millwright.plans.shared_sql import (
+    AS_OF,
+    BY_TIME,
     FORECASTS,
+    HAS_SCALER,
     IDENTIFIED,
     LAST_HOUR,
     LATEST_FORECASTS,
     SCALERS,
     SERVING_MODELS,
+    USABLE_MODELS,
     channels,
+    finite,
     forecast_values,
+    model_input,
     newest_predictions,
     per_feature,
     per_step,
+    period_start,
+    reading_values,
     spread,
 )
 
@@ -94,3 +103,54 @@ FROM (SELECT DISTINCT workspace_id, made_at, coalesce(list_avg({_SCORES}), 0.1)
                       {_MAX_SCORE} AS max_score, {_STATUS} AS status
       FROM forecast_log)
 """
+
+SERVE_MIXED_SHAPES = f"""
+WITH declared AS (
+    SELECT m.*, try_cast(c.body ->> '$.context_length' AS INTEGER) AS context_length,
+           try_cast(c.body ->> '$.prediction_length' AS INTEGER) AS horizon
+    FROM {FOLDER_MODELS} m
+    JOIN (SELECT file_path, CASE WHEN json_valid(file_text) THEN file_text END AS body FROM model_files) c
+      ON c.file_path = 'model_' || workspace_id || '_' || model_version || '/config.json'),
+serving AS (
+    FROM declared
+    WHERE {HAS_SCALER} AND context_length > 0 AND len(weights) = horizon
+      AND list_bool_and([len(w) = context_length AND len([n FOR n IN w IF isfinite(n)]) = len(w) FOR w IN weights])
+    QUALIFY model_version = max(model_version) OVER (PARTITION BY workspace_id)),
+recent AS (
+    SELECT workspace_id, channel, feature, list(coalesce(x, 0) ORDER BY row_no) AS history, max(ts) AS origin_ts
+    FROM {reading_values(LAST_HOUR)} GROUP BY ALL),
+served AS (FROM recent JOIN serving USING (workspace_id) WHERE len(history) >= context_length)
+SELECT workspace_id, feature, step, model_version, context_length, horizon, origin_ts,
+       list_dot_product(weights[step], [{model_input('x')} FOR x IN history[-context_length:]]) AS predicted_scaled,
+       predicted_scaled * {spread()} + data_min[channel] AS predicted
+FROM {per_step('served', 'horizon')}
+"""
+
+REPLAY_SERVING = f"""
+WITH contexts AS (
+    SELECT workspace_id, ts AS origin_ts, {period_start('ts', 10)} + INTERVAL 10 SECONDS AS cycle_ts,
+           lag(ts, 49) OVER w AS first_ts, lead(ts) OVER w AS next_ts,
+           list([{channels(finite('{c}', '0'))}]) OVER (w ROWS 49 PRECEDING) AS context
+    FROM readings WINDOW w AS ({BY_TIME})),
+served AS (
+    FROM contexts JOIN {USABLE_MODELS} USING (workspace_id)
+    WHERE cycle_ts > {AS_OF} - INTERVAL 720 HOURS AND cycle_ts <= {AS_OF} AND trained_at <= cycle_ts
+      AND first_ts >= cycle_ts - INTERVAL 60 MINUTES AND coalesce(next_ts >= cycle_ts, true)
+    QUALIFY model_version = max(model_version) OVER (PARTITION BY workspace_id, cycle_ts)),
+by_channel AS (
+    SELECT * EXCLUDE (context), [{model_input('r[channel]')} FOR r IN context] AS scaled FROM {per_feature('served')}),
+forecasts AS (SELECT *, [list_dot_product(w, scaled) FOR w IN weights] AS p, list_avg(scaled) AS level FROM by_channel)
+SELECT workspace_id, cycle_ts, model_version, origin_ts,
+       sum(list_dot_product(p, range(1, 11)::DOUBLE[])) AS prediction_check,
+       least(max(list_max([abs(x - level) FOR x IN p])), 1) AS max_score,
+       count_if(len([x FOR x IN p IF x < 0 OR x > 1]) >= 3)::INTEGER AS anomalies
+FROM forecasts GROUP BY workspace_id, cycle_ts, model_version, origin_ts
+"""
+
+FORECAST_LOOKUP = f"""
+SELECT l.workspace_id, l.ts AS asked_at, CASE WHEN made_at IS NULL THEN 'error' ELSE 'success' END AS status,
+       made_at, model_version, len(predictions)::INTEGER AS horizon,
+       {channels('list_sum([p[{i}] * step FOR p, step IN predictions]) AS {c}_check')}
+FROM (SELECT DISTINCT workspace_id, ts FROM fault_labels) l
+ASOF LEFT JOIN {FORECASTS} f ON f.workspace_id = l.workspace_id AND f.made_at <= l.ts
+"""

@@ -1,7 +1,7 @@
 """Jobs that train forecasters.
 
 A run's version is its as-of time. Each job journals its outcomes per machine, so running it again trains only
-the machines that are still missing and saves no version twice.
+the machines that are still missing and saves no version twice. Running it again with other settings is refused.
 """
 
 from collections.abc import Sequence
@@ -55,12 +55,14 @@ def train_models(
     outcomes = run_once(
         recent_readings(spark, data_dir, as_of, lookback),
         lambda pending: linear.fit_forecasters(TrainingSet(pending, shape)),
-        out.store("training_runs"),
+        out.table("training_runs"),
         as_of,
         waves,
+        lookback=lookback,
+        shape=shape,
     )
-    out.store("models").insert_new(as_registry_rows(outcomes), MODEL_KEY)
-    out.store("training_totals").upsert(versioned(count_outcomes(outcomes), as_of), [VERSION])
+    out.table("models").insert_new(as_registry_rows(outcomes), MODEL_KEY)
+    out.table("training_totals").upsert(versioned(count_outcomes(outcomes), as_of), [VERSION])
     saved_version = F.when(F.col("status") == "success", F.col(VERSION)).alias(VERSION)
     return outcomes.select(KEY, "status", "reason", "records", "sequences", saved_version, "train_loss", "val_loss")
 
@@ -93,10 +95,13 @@ def ridge_forecaster(
     outcomes = run_once(
         recent_readings(spark, data_dir, as_of, lookback),
         lambda pending: linear.search_penalties(TrainingSet(pending, shape), penalties),
-        out.store("ridge_runs"),
+        out.table("ridge_runs"),
         as_of,
+        lookback=lookback,
+        shape=shape,
+        penalties=list(penalties),
     )
-    out.store(registry).insert_new(as_registry_rows(outcomes), MODEL_KEY)
+    out.table(registry).insert_new(as_registry_rows(outcomes), MODEL_KEY)
     return outcomes.select(KEY, F.inline("trials"))
 
 
@@ -113,8 +118,10 @@ def regression_forecaster(
     outcomes = run_once(
         recent_readings(spark, data_dir, as_of, lookback),
         lambda pending: fit_lines(TrainingSet(pending, shape)),
-        OutputFolder(spark, output_dir).store("line_models"),
+        OutputFolder(spark, output_dir).table("line_models"),
         as_of,
+        lookback=lookback,
+        shape=shape,
     )
     lines = outcomes.select(KEY, F.inline("lines"))
     return lines.withColumns({name: without_noise(F.col(name)) for name in ("slope", "intercept", "val_mse")})
@@ -137,10 +144,14 @@ def gradient_training(
     outcomes = run_once(
         recent_readings(spark, data_dir, as_of, lookback),
         lambda pending: linear.descend_on_patches(TrainingSet(pending, shape), patching, epochs),
-        out.store("patch_runs"),
+        out.table("patch_runs"),
         as_of,
+        lookback=lookback,
+        shape=shape,
+        patching=patching,
+        epochs=epochs,
     )
-    out.store(registry).insert_new(as_registry_rows(outcomes), MODEL_KEY)
+    out.table(registry).insert_new(as_registry_rows(outcomes), MODEL_KEY)
     return _loss_history(outcomes).drop(VERSION)
 
 
@@ -154,23 +165,28 @@ def train_with_early_stopping(
     shape: Shape = STANDARD_SHAPE,
     max_epochs: int = 20,
     patience: int = 5,
-    waves: int = 1,
+    waves: int = 4,
     registry: str = "early_stopped_models",
 ) -> DataFrame:
     """Train each machine until its validation loss stalls, and save its best epoch to `registry`.
 
-    The losses go to `epoch_losses`. Returns a row for every possible epoch; those that never ran have no losses.
+    The fleet is trained and saved in `waves`, and the losses go to `epoch_losses`. Returns a row for every possible
+    epoch; those that never ran have no losses.
     """
     out = OutputFolder(spark, output_dir)
     outcomes = run_once(
         recent_readings(spark, data_dir, as_of, lookback),
         lambda pending: linear.descend_until_stalled(TrainingSet(pending, shape), max_epochs, patience),
-        out.store("early_stopped_runs"),
+        out.table("early_stopped_runs"),
         as_of,
         waves,
+        lookback=lookback,
+        shape=shape,
+        max_epochs=max_epochs,
+        patience=patience,
     )
-    out.store(registry).insert_new(as_registry_rows(outcomes), MODEL_KEY)
-    out.store("epoch_losses").insert_new(_loss_history(outcomes), MODEL_KEY)
+    out.table(registry).insert_new(as_registry_rows(outcomes), MODEL_KEY)
+    out.table("epoch_losses").insert_new(_loss_history(outcomes), MODEL_KEY)
     epochs = successes(outcomes).withColumn("epoch_no", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
     losses = epochs.withColumn("losses", F.try_element_at("history", "epoch_no"))
     is_best = F.col("epoch_no") == F.col("best_epoch")
@@ -192,7 +208,7 @@ def train_long_horizon(
     shape: Shape = LONG_SHAPE,
 ) -> DataFrame:
     """Train the full-size profile for machines with a long history, and save the models as `long_models`."""
-    outcomes = _long_models(recent_readings(spark, data_dir, as_of, lookback), output_dir, as_of, shape)
+    outcomes = _long_models(recent_readings(spark, data_dir, as_of, lookback), output_dir, as_of, lookback, shape)
     return outcomes.select(KEY, "status", "records", "sequences", "naive_loss", "val_loss")
 
 
@@ -207,7 +223,7 @@ def long_horizon_forecast(
 ) -> DataFrame:
     """Forecast the full horizon in one step with the models in `long_models`, training those that are missing."""
     readings = recent_readings(spark, data_dir, as_of, lookback)
-    saved = successes(_long_models(readings, output_dir, as_of, shape))
+    saved = successes(_long_models(readings, output_dir, as_of, lookback, shape))
     windows = forecasting.full_windows(attach(readings, saved.select(KEY), "left_semi"), shape.context_length)
     served = forecasting.with_models(windows, saved).select("*", linear.unpooled_weights())
     forecasts = served.select("*", forecasting.origin_ts(), forecasting.predict(forecasting.scaled_channels()))
@@ -229,8 +245,10 @@ def train_and_backtest(
     outcomes = run_once(
         history,
         lambda pending: linear.fit_forecasters(TrainingSet(pending, shape), validate=False).drop("val_loss"),
-        OutputFolder(spark, output_dir).store("holdout_models"),
+        OutputFolder(spark, output_dir).table("holdout_models"),
         as_of,
+        lookback=lookback,
+        shape=shape,
     )
     return forecast_held_out(windows, successes(outcomes).where(F.col("records") >= min_history), shape)
 
@@ -259,9 +277,17 @@ def cold_start_forecast(
     return forecast_held_out(windows, models, shape)
 
 
-def _long_models(readings: DataFrame, output_dir: str | None, as_of: datetime, shape: Shape) -> DataFrame:
-    journal = OutputFolder(readings.sparkSession, output_dir).store("long_models")
-    return run_once(readings, lambda pending: linear.fit_long_forecasters(TrainingSet(pending, shape)), journal, as_of)
+def _long_models(
+    readings: DataFrame, output_dir: str | None, as_of: datetime, lookback: timedelta, shape: Shape
+) -> DataFrame:
+    return run_once(
+        readings,
+        lambda pending: linear.fit_long_forecasters(TrainingSet(pending, shape)),
+        OutputFolder(readings.sparkSession, output_dir).table("long_models"),
+        as_of,
+        lookback=lookback,
+        shape=shape,
+    )
 
 
 def _loss_history(outcomes: DataFrame) -> DataFrame:

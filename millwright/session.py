@@ -1,5 +1,6 @@
 """The Spark session, the shared scratch folder and the library's tuning settings."""
 
+import re
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -30,6 +31,11 @@ TUNING_DEFAULTS = {
     "histogramValues": 100_000,
     # Summaries of one machine that a task merges while a model is fitted.
     "mergeFanIn": 256,
+    # Buckets of a new table with a row per machine. A change to one machine rewrites its bucket, so size this for
+    # some thousands of machines each.
+    "machineBuckets": 8,
+    # Micro-batches after which a stream folds the partial sums that it has appended.
+    "foldEvery": 100,
 }
 
 
@@ -54,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="millwright-")
     if urlparse(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):

@@ -1,6 +1,8 @@
-"""The few file operations that publishing a table needs, on any file system that Spark can use."""
+"""The few file operations that the jobs need, on any file system that Spark can use."""
+
+import re
+from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -8,11 +10,8 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._path(location).getFileSystem(self._settings)
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
         """The path with its scheme, as Spark reports it."""
@@ -24,40 +23,24 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last part of every path that matches a glob pattern, sorted."""
-        return [entry.getPath().getName() for entry in self._system.globStatus(self._path(pattern)) or ()]
+    def names(self, folder: str, pattern: str = "[!_.]*") -> list[str]:
+        """The sorted names in a folder that match a glob pattern; by default those that Spark does not hide."""
+        return [entry.getPath().getName() for entry in self._matches(folder, pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of `names(pattern)`, without fetching the others."""
-        entries = self._system.globStatus(self._path(pattern))
+    def last_name(self, folder: str, pattern: str = "[!_.]*") -> str | None:
+        """The greatest of `names`, without fetching the others."""
+        entries = self._matches(folder, pattern)
         return entries[-1].getPath().getName() if entries else None
 
-    def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, path: str, text: str) -> None:
-        stream = self._system.create(self._path(path))
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def rename_if_free(self, source: str, target: str) -> bool:
-        """Rename in one step. Returns false, changing nothing, if the target exists."""
-        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
-        no_options = self._gateway.new_array(self._hadoop.Options.Rename, 0)
-        try:
-            context.rename(self._path(source), self._path(target), no_options)
-        except Py4JJavaError:
-            if self.exists(source) and self.exists(target):
-                return False
-            raise
-        return True
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def touch(self, path: str) -> None:
+        self._system.create(self._path(path)).close()
 
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
+
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+        return self._system.globStatus(self._path(f"{literal}/{pattern}")) or ()

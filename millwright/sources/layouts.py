@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import utc_date
-from millwright.schemas import CHANNELS, KEY, READING_KEY
+from millwright.schemas import KEY
 
 DATE = "event_date"
+# A table with a row per machine is split by a column of this name, followed by its number of buckets.
+BUCKET_PREFIX = "bucket_of_"
 
-# Arguments for `Store`.
+# Arguments for `OutputTable`.
 BY_DATE = {"split_by": DATE}
 READING_LAYOUT = {"split_by": DATE, "sort_by": ("ts", KEY, "ingest_ts")}
 ANOMALY_LAYOUT = {"split_by": DATE, "sort_by": ("origin_ts", KEY, "logged_at")}
+FORECAST_LAYOUT = {"split_by": DATE, "sort_by": (KEY, "made_at")}
 CSV_LAYOUT = {
     "file_format": "csv",
     "options": {
@@ -30,11 +33,10 @@ JSON_LAYOUT = {
 
 
 def dated(rows: DataFrame, time: str) -> DataFrame:
-    """Add the date column that a store is split by."""
+    """Add the date column that a table is split by."""
     return rows.withColumn(DATE, utc_date(time))
 
 
-def as_stored_readings(readings: DataFrame) -> DataFrame:
-    """Readings in the columns of the reading store. Those that came from no message have no `message_id`."""
-    message_id = F.col("message_id") if "message_id" in readings.columns else F.lit(None).cast("bigint")
-    return dated(readings.select(message_id.alias("message_id"), *READING_KEY, "ingest_ts", *CHANNELS), "ts")
+def bucketed(rows: DataFrame, column: str) -> DataFrame:
+    """Add the bucket of each row's machine as `column`."""
+    return rows.withColumn(column, F.pmod(F.hash(KEY), F.lit(int(column.removeprefix(BUCKET_PREFIX)))))

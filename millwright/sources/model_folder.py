@@ -1,5 +1,8 @@
 """A folder of saved models as a table with one row per file."""
 
+from urllib.parse import quote, unquote, urlparse
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +13,19 @@ from millwright.sources.tables import read_table
 def read_model_files(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The files under `model_dir`, or without one the `model_files` table that lists such a folder.
 
-    A file that is not UTF-8 gets a null text. Spark does not list empty files, so they count as missing.
+    Only JSON files are opened. Any other file gets a null text, and so does one that is empty or not UTF-8.
     """
     if model_dir is None:
         return read_table(spark, data_dir, "model_files")
     prefix = Files(spark, model_dir).qualified(model_dir) + "/"
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreCorruptFiles=True).load(model_dir)
-    return files.select(
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+    # A scan leaves out empty files, but the listing that Spark has made for it does not.
+    root = unquote(urlparse(quote(prefix, safe=":/")).path)
+    paths = [unquote(urlparse(uri).path).removeprefix(root) for uri in reader.load(model_dir).inputFiles()]
+    listing = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+    texts = reader.load(model_dir, pathGlobFilter="*.json").select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         F.col("modificationTime").alias("created_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
     )
+    return listing.join(texts, "file_path", "left")

@@ -1,10 +1,10 @@
 """Where tables live.
 
-A data folder holds each table as `<name>.parquet`: a Parquet file, a folder of them, or a `Store`. Jobs write
-stores under the same names, so one job's output folder can be the next job's data folder.
+A data folder holds each table as `<name>.parquet`: a Parquet file, or a folder of them that may be split by date. Jobs
+write under the same names, so one job's output folder can be the next job's data folder.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta
 from typing import Any
 from uuid import uuid4
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.functions.clock import as_utc, in_lookback
+from millwright.functions.clock import as_utc, in_lookback, utc_date, within_spans
 from millwright.schemas import KEY, TABLE_SCHEMAS
-from millwright.session import shared_folder
+from millwright.session import shared_folder, tuning
 from millwright.sources.files import Files
-from millwright.sources.store import APPENDED_PATTERN, Store
+from millwright.sources.layouts import BUCKET_PREFIX, DATE
+from millwright.sources.outputs import OutputTable, dates_between, empty_frame, partition_values
 
 
 def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
@@ -25,14 +26,38 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     return f"{str(folder).rstrip('/')}/{name}.{file_format}"
 
 
+def feed_path(path: str) -> str:
+    """Where a table whose files get rewritten keeps the log of its new rows, which streams follow instead."""
+    return f"{path.rstrip('/').removesuffix('.parquet')}_feed.parquet"
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    """An input table with its declared schema. A store skips its dates outside `first` to `last`."""
-    store = Store(spark, table_path(data_dir, name))
-    if store.exists():
-        return store.read(first, last).select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(store.path)
+    """An input table with its declared schema. If it is split by date, only `first` to `last` are listed and read."""
+    return _read_dates(spark, data_dir, name, (first or last) and (lambda dates: dates_between(dates, first, last)))
+
+
+def read_near(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, time: str) -> DataFrame:
+    """The part of a table that can share a `time` with one of `rows`. Other dates are neither listed nor read."""
+    micros = F.unix_micros(time)
+    spans = rows.groupBy(utc_date(time).cast("string")).agg(F.min(micros), F.max(micros)).collect()
+    table = _read_dates(spark, data_dir, name, {day for day, _, _ in spans}.intersection)
+    return table.where(within_spans(time, [span[1:] for span in spans]))
+
+
+def _read_dates(
+    spark: SparkSession, data_dir: str, name: str, choose: Callable[[list[str]], Iterable[str]] | None
+) -> DataFrame:
+    path, schema = table_path(data_dir, name), StructType.fromDDL(TABLE_SCHEMAS[name])
+    dates = partition_values(Files(spark, path), path, DATE) if choose else []
+    folders = [f"{path}/{DATE}={day}" for day in choose(dates)] if dates else [path]
+    return spark.read.schema(schema).parquet(*folders).select(schema.names) if folders else empty_frame(spark, schema)
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a folder has the table."""
+    return Files(spark, str(data_dir)).exists(table_path(data_dir, name))
 
 
 def read_lookback(
@@ -64,18 +89,19 @@ def stream_files(
 ) -> DataFrame:
     """The files that land at `path` as a stream, with the declared schema of the table `name`.
 
-    A store is followed through its appends, so rows that it rewrites are not delivered again.
+    A table that has a feed is followed through it, so rows that get rewritten are not delivered again.
     """
+    files, columns = Files(spark, path), StructType.fromDDL(TABLE_SCHEMAS[name]).names
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).format(file_format)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Store(spark, path).exists():
-        return reader.option("recursiveFileLookup", True).load(f"{path}/{APPENDED_PATTERN}")
-    if Files(spark, path).is_file(path):
+    if files.exists(feed_path(path)):
+        path = feed_path(path)
+    elif files.is_file(path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, _, file_name = path.rpartition("/")
-        return reader.load(f"{folder}/{{{file_name}}}")
-    return reader.load(path)
+        path = f"{folder}/{{{file_name}}}"
+    return reader.load(path).select(columns)
 
 
 class OutputFolder:
@@ -85,25 +111,25 @@ class OutputFolder:
         self.spark = spark
         self.path = str(path) if path else f"{shared_folder(spark).rstrip('/')}/millwright-{uuid4().hex}"
 
-    def store(self, name: str, file_format: str = "parquet", **layout: Any) -> Store:
-        """The table `name`. `layout` holds the other arguments of `Store`."""
-        return Store(self.spark, table_path(self.path, name, file_format), file_format=file_format, **layout)
+    def is_folder(self, other: str) -> bool:
+        """Whether this is the folder `other`, as when a job changes its input tables in place."""
+        return Files(self.spark, self.path).qualified(self.path) == Files(self.spark, str(other)).qualified(str(other))
+
+    def table(self, name: str, file_format: str = "parquet", **layout: Any) -> OutputTable:
+        """The table `name`. `layout` holds the other arguments of `OutputTable`."""
+        return OutputTable(self.spark, table_path(self.path, name, file_format), file_format=file_format, **layout)
+
+    def machine_table(self, name: str) -> OutputTable:
+        """The table `name`, split into buckets of machines. It keeps the number of buckets that it was created with."""
+        stored = Files(self.spark, self.path).last_name(table_path(self.path, name), f"{BUCKET_PREFIX}*")
+        column = stored.partition("=")[0] if stored else f"{BUCKET_PREFIX}{tuning(self.spark, 'machineBuckets')}"
+        return self.table(name, split_by=column, sort_by=[KEY])
 
     def publish(self, name: str, rows: DataFrame, **layout: Any) -> DataFrame:
         """Replace the table `name` with `rows`, and return them as read back."""
-        store = self.store(name, **layout)
-        store.replace(rows)
-        return store.read()
-
-    def working_copy(
-        self, name: str, data_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None, **layout: Any
-    ) -> Store:
-        """The table `name`, which starts as a copy of the input table the first time it is asked for."""
-        store = self.store(name, **layout)
-        if not store.exists():
-            rows = read_table(self.spark, data_dir, name)
-            store.append(prepare(rows) if prepare else rows, bulk=True)
-        return store
+        table = self.table(name, **layout)
+        table.replace(rows)
+        return table.read()
 
     def checkpoint(self, name: str) -> str:
         """Where the stream `name` keeps its progress."""

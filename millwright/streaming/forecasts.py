@@ -1,15 +1,9 @@
-"""Keeping a current forecast per machine, and watching the forecasts that are published."""
+"""Watching the forecasts that are published."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from millwright.config import Shape
-from millwright.functions.clock import micros, micros_between
-from millwright.operators import forecasting
 from millwright.operators.anomalies import excursions
 from millwright.operators.published import (
     FORECAST_KEY,
@@ -18,74 +12,33 @@ from millwright.operators.published import (
     latest_forecasts,
     with_scaler,
 )
-from millwright.operators.registry import in_service
-from millwright.schemas import KEY, READING_ORDER, VERSION
-from millwright.session import cached
-from millwright.sources.layouts import dated
-from millwright.sources.store import Receipt, Store
-from millwright.streaming.runner import BatchHandler
+from millwright.session import cached, checkpointed
+from millwright.sources.layouts import bucketed, dated
+from millwright.sources.outputs import OutputTable
+from millwright.streaming.runner import Batch, BatchHandler
 
 
-@dataclass(frozen=True)
-class ForecastBoard:
-    """A stored row per machine with its newest readings and the forecast from them.
+def newest_published(latest: OutputTable, malformed: OutputTable) -> BatchHandler:
+    """Keeps each machine's newest well-formed forecast, and sets malformed ones aside.
 
-    Context and forecast are published together, so a restart finds them in step. The registry is read anew in
-    every cycle. A machine has no forecast without a model, or while its context is short or spans more than
-    `lookback`.
+    Only the buckets of the machines in a batch are read and rewritten.
     """
 
-    store: Store
-    read_models: Callable[[], DataFrame]
-    shape: Shape
-    lookback: timedelta | None = None
-    order: Sequence[str] = READING_ORDER
-
-    def add(self, readings: DataFrame, receipt: Receipt | None) -> None:
-        """One cycle: upsert the readings into their machines' contexts, and forecast.
-
-        Only a context's worth of each machine's readings is shuffled, however many it sent.
-        """
-        length = self.shape.context_length
-        windows = forecasting.recent_windows(forecasting.as_served(readings.dropna(subset=KEY)), length, self.order)
-        if self.store.exists():
-            newest_first = F.sort_array(F.flatten(F.collect_list("window")), asc=False)
-            both = self.store.read().select(KEY, "window").unionByName(windows)
-            windows = both.groupBy(KEY).agg(F.reverse(F.slice(newest_first, 1, length)).alias("window"))
-        self.store.replace(self._forecast(windows), receipt)
-
-    def refresh(self) -> None:
-        """A cycle without new readings, which puts a changed registry into effect at once."""
-        self.store.rewrite(lambda board: self._forecast(board.select(KEY, "window")))
-
-    def forecasts(self) -> DataFrame:
-        """The machines that have a forecast, one row each."""
-        return self.store.read().where(F.col("predictions").isNotNull())
-
-    def _forecast(self, windows: DataFrame) -> DataFrame:
-        ready = F.size("window") == self.shape.context_length
-        if self.lookback is not None:
-            ready &= micros_between(F.element_at("window.ts", 1), forecasting.origin_ts()) <= micros(self.lookback)
-        served = forecasting.with_models(windows, in_service(self.read_models(), self.shape), "left")
-        predictions = F.when(ready, forecasting.predict(forecasting.scaled_channels())).alias("predictions")
-        return served.select(KEY, "window", VERSION, "data_min", "data_max", forecasting.origin_ts(), predictions)
-
-
-def newest_published(latest: Store, malformed: Store) -> BatchHandler:
-    """Keeps each machine's newest well-formed forecast, and sets malformed ones aside."""
-
-    def add(forecasts: DataFrame, receipt: Receipt | None) -> None:
-        malformed.append(dated(forecasts.where(~is_well_formed()), "made_at"), receipt)
-        arrived = latest_forecasts(forecasts)
-        latest.merge(arrived, lambda stored, new: latest_forecasts(stored.unionByName(new)), receipt)
+    def add(forecasts: DataFrame, batch: Batch) -> None:
+        batch.append_once(malformed, dated(forecasts.where(~is_well_formed()), "made_at"), FORECAST_KEY)
+        arrived = bucketed(latest_forecasts(forecasts), latest.split_by)
+        if not latest.exists():
+            latest.append(arrived)
+        elif buckets := latest.partitions_of(arrived := checkpointed(arrived)):
+            latest.rewrite(latest_forecasts(latest.read(buckets).unionByName(arrived)))
 
     return add
 
 
-def excursion_log(log: Store, read_models: Callable[[], DataFrame]) -> BatchHandler:
+def excursion_log(log: OutputTable, read_models: Callable[[], DataFrame]) -> BatchHandler:
     """Logs every channel that a forecast takes out of its range. A forecast that comes again adds nothing."""
 
-    def add(forecasts: DataFrame, _: Receipt | None) -> None:
+    def add(forecasts: DataFrame, _: Batch) -> None:
         with cached(read_models().drop("weights")) as models:
             found = excursions(with_scaler(distinct_forecasts(forecasts), models))
             log.insert_new(dated(found, "made_at"), [*FORECAST_KEY, "feature"])

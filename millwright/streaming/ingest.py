@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.config import STANDARD_DECODING, Decoding
-from millwright.operators.messages import accepted_readings, decode_messages, rejected_messages
+from millwright.operators.messages import MESSAGE_KEY, accepted_readings, decode_messages, rejected_messages
 from millwright.schemas import READING_KEY
 from millwright.session import cached, tuning
-from millwright.sources.layouts import as_stored_readings, dated
-from millwright.sources.store import Receipt, Store
-from millwright.streaming.runner import BatchHandler
+from millwright.sources.layouts import dated
+from millwright.sources.outputs import OutputTable
+from millwright.sources.readings import ReadingStore
+from millwright.streaming.runner import Batch, BatchHandler
 
 logger = logging.getLogger(__name__)
 
@@ -25,42 +26,38 @@ class Intake:
     `then` also gets the accepted readings, while they are still cached.
     """
 
-    readings: Store
-    quarantine: Store
+    readings: ReadingStore
+    quarantine: OutputTable
     decoding: Decoding = STANDARD_DECODING
     then: BatchHandler | None = None
 
-    def __call__(self, payloads: DataFrame, receipt: Receipt | None) -> None:
+    def __call__(self, payloads: DataFrame, batch: Batch) -> None:
         with cached(decode_messages(payloads)) as decoded:
             messages, refused = decoded.agg(F.count("*"), F.count("reason")).first()
             accepted = accepted_readings(decoded, self.decoding)
-            is_backlog = messages > tuning(payloads.sparkSession, "minSplitRows")
-            self.readings.append(as_stored_readings(accepted), receipt, bulk=is_backlog)
+            if messages > refused or not self.readings.table.exists():
+                is_backlog = messages > tuning(payloads.sparkSession, "minSplitRows")
+                self.readings.add(accepted, may_repeat=batch.replayed, bulk=is_backlog)
             if refused or not self.quarantine.exists():
-                self.quarantine.append(dated(rejected_messages(decoded), "ingest_ts"), receipt)
+                batch.append_once(self.quarantine, dated(rejected_messages(decoded), "ingest_ts"), MESSAGE_KEY)
             logger.info("accepted %d messages and quarantined %d", messages - refused, refused)
             if self.then:
-                self.then(accepted, receipt)
+                self.then(accepted, batch)
 
 
-def deduplicated(readings: DataFrame, store: Store, horizon: timedelta | None = None) -> tuple[DataFrame, BatchHandler]:
+def deduplicated(
+    readings: DataFrame, table: OutputTable, horizon: timedelta | None = None
+) -> tuple[DataFrame, BatchHandler]:
     """A stream and a handler that store one delivery of every reading.
 
-    By default each batch is checked against the stored keys of the dates that it touches. That is exact however
-    late a repeat comes, and needs no state. With a `horizon`, repeats are recognised from Spark's state store and
-    the table is never read. That is cheaper, but both a repeat and a file that lands out of turn must then arrive
-    within the horizon.
+    By default each batch is checked against the stored keys of the times that it touches; files are sorted by time,
+    so the scan skips the rest. That is exact however late a repeat comes, and needs no state. With a `horizon`,
+    repeats are recognised from Spark's state store and the table is not read. That is cheaper, but both a repeat and
+    a file that lands out of turn must then arrive within the horizon.
     """
     key = list(READING_KEY)
     if horizon is None:
-        return readings, lambda batch, _: store.insert_new(as_stored_readings(batch.dropDuplicates(key)), key)
+        return readings, lambda rows, _: table.insert_new(dated(rows.dropDuplicates(key), "ts"), key)
     watermarked = readings.withWatermark("ingest_ts", f"{horizon // timedelta(seconds=1)} seconds")
     first_deliveries = watermarked.dropDuplicatesWithinWatermark(key)
-
-    def append(batch: DataFrame, receipt: Receipt | None) -> None:
-        if store.has(receipt):
-            # The state store moves on only if a replayed batch is read in full.
-            batch.write.format("noop").mode("append").save()
-        store.append(as_stored_readings(batch), receipt)
-
-    return first_deliveries, append
+    return first_deliveries, lambda rows, batch: batch.append_once(table, dated(rows, "ts"), key)

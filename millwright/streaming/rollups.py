@@ -1,7 +1,7 @@
 """Running aggregates that stay exact however late a row comes.
 
-A watermark would drop late rows, and without one Spark's state would grow for ever. So the stored table is the
-state: each batch is summarised, then merged into the few dates that it touches.
+A watermark would drop late rows, and without one Spark's state would grow for ever. So each batch appends its own
+partial sums under its number, at a cost that does not depend on the table, and readers add them up.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import micros, period_start, seconds_between
+from millwright.functions.clock import Clock, instant, micros, period_start, seconds_between
 from millwright.operators.anomalies import breach_measures
 from millwright.operators.hourly import HOUR_KEY, hourly_measures, with_hour
 from millwright.operators.joins import attach
@@ -19,86 +19,120 @@ from millwright.operators.measures import Measure, Measures, combine, count_of,
 from millwright.operators.messages import decode_messages, progress_measures
 from millwright.operators.registry import MODEL_KEY, in_force
 from millwright.schemas import KEY
-from millwright.session import cached
+from millwright.session import cached, checkpointed, tuning
 from millwright.sources.layouts import DATE, dated
-from millwright.sources.store import Receipt, Store
-from millwright.streaming.runner import BatchHandler
+from millwright.sources.outputs import OutputTable
+from millwright.streaming.runner import Batch, BatchHandler
+
+BATCH_NO = "batch_no"
 
 
 @dataclass(frozen=True)
 class Rollup:
-    """A store of `measures` per key and per date of the column `time`."""
+    """Keeps `measures` per `keys` of the rows that `prepare` makes of each batch.
+
+    Every `foldEvery` batches, the partial sums in the partitions that have grown are folded into one row per key.
+    `settle` may change their keys first. If a replay can give a row other keys, `written_by` names the one key that
+    stays: its sums are then stored together, and a replay adds all of them or none.
+    """
 
-    store: Store
+    table: OutputTable
     keys: Sequence[str]
-    time: str
     measures: Measures
-
-    def add(self, rows: DataFrame, receipt: Receipt | None) -> None:
-        """Merge rows into the table, unless it has their receipt already."""
-        keys = [*self.keys, DATE]
-        summary = summarise(dated(rows, self.time), keys, self.measures)
-        self.store.merge(summary, lambda stored, new: combine(stored.unionByName(new), keys, self.measures), receipt)
-
-
-def hourly_sums(store: Store, also: Measures | None = None) -> BatchHandler:
+    prepare: Callable[[DataFrame], DataFrame]
+    settle: Callable[[DataFrame], DataFrame] = lambda sums: sums
+    written_by: str | None = None
+
+    def __call__(self, rows: DataFrame, batch: Batch) -> None:
+        # Folding loses the batch numbers, so it happens only while no stored batch can be delivered again.
+        if batch.number and batch.number % tuning(rows.sparkSession, "foldEvery") == 0 and not batch.replayed:
+            self._fold()
+        sums = _numbered(summarise(self.prepare(rows), self.keys, self.measures), batch.number)
+        if self.written_by:
+            batch.append_once(self.table, sums.repartition(self.written_by), [self.written_by, BATCH_NO])
+        else:
+            batch.append_once(self.table, sums, [*self.keys, BATCH_NO])
+
+    def totals(self) -> DataFrame:
+        """One row of measures per key."""
+        return combine(self.settle(self.table.read()), self.keys, self.measures)
+
+    def _fold(self) -> None:
+        stored = self.table.read()
+        if self.table.split_by:
+            stored = self.table.read(self.table.partitions_of(stored.where(F.col(BATCH_NO).isNotNull())))
+        self.table.rewrite(_numbered(combine(self.settle(stored), self.keys, self.measures), None))
+
+
+def hourly_sums(table: OutputTable) -> Rollup:
     """Keeps the sums behind the hourly means of the readings."""
-    rollup = Rollup(store, HOUR_KEY, "hour_start", {**hourly_measures(), **(also or {})})
-    return lambda readings, receipt: rollup.add(with_hour(readings), receipt)
+    return Rollup(table, [*HOUR_KEY, DATE], hourly_measures(), lambda rows: dated(with_hour(rows), "hour_start"))
 
 
-def lookback_counts(store: Store, lookback: timedelta, slide: timedelta) -> BatchHandler:
+def lookback_counts(table: OutputTable, lookback: timedelta, slide: timedelta) -> Rollup:
     """Keeps each machine's number of readings in the lookbacks that end at every multiple of `slide`."""
-    measures = {"reading_count": count_of(), "last_ts": Measure(F.max, F.col("ts"))}
-    rollup = Rollup(store, ("window_end", KEY), "window_end", measures)
     lookbacks = F.window("ts", *(f"{micros(length)} microseconds" for length in (lookback, slide, -lookback % slide)))
 
-    def add(readings: DataFrame, receipt: Receipt | None) -> None:
-        rollup.add(readings.select(KEY, "ts", lookbacks).withColumn("window_end", F.col("window.end")), receipt)
+    def prepare(readings: DataFrame) -> DataFrame:
+        return dated(readings.select(KEY, "ts", lookbacks).withColumn("window_end", F.col("window.end")), "window_end")
 
-    return add
+    return Rollup(table, ["window_end", KEY, DATE], _activity_measures(), prepare)
 
 
-def message_counts(store: Store, interval: timedelta) -> BatchHandler:
+def message_counts(table: OutputTable, interval: timedelta) -> Rollup:
     """Keeps the numbers of accepted and rejected messages per interval of arrival time."""
-    rollup = Rollup(store, ["interval_start"], "interval_start", progress_measures())
 
-    def add(payloads: DataFrame, receipt: Receipt | None) -> None:
-        rollup.add(decode_messages(payloads).withColumn("interval_start", period_start("ingest_ts", interval)), receipt)
+    def prepare(payloads: DataFrame) -> DataFrame:
+        timed = decode_messages(payloads).withColumn("interval_start", period_start("ingest_ts", interval))
+        return dated(timed, "interval_start")
 
-    return add
+    return Rollup(table, ["interval_start", DATE], progress_measures(), prepare)
 
 
-def range_breaches(store: Store, read_tenures: Callable[[], DataFrame]) -> BatchHandler:
+def range_breaches(table: OutputTable, read_tenures: Callable[[], DataFrame]) -> Rollup:
     """Keeps daily counts of readings outside the range of the model that was in force at their own time.
 
     The registry is read anew for every batch. Models are matched to days first, so a reading meets only those of
     its own day, however many versions its machine has.
     """
-    rollup = Rollup(store, MODEL_KEY, "ts", breach_measures())
 
-    def add(readings: DataFrame, receipt: Receipt | None) -> None:
+    def prepare(readings: DataFrame) -> DataFrame:
         daily = readings.withColumn("day", period_start("ts", timedelta(days=1)))
         next_day = F.timestamp_micros(F.unix_micros("day") + micros(timedelta(days=1)))
         candidates = daily.select(KEY, "day").distinct().join(read_tenures().drop("weights"), KEY)
-        with cached(candidates.where(in_force(F.col("day"), next_day))) as ranges:
-            rollup.add(attach(daily, ranges, on=[KEY, "day"]).where(in_force(F.col("ts"))), receipt)
+        ranges = checkpointed(candidates.where(in_force(F.col("day"), next_day)))
+        return dated(attach(daily, ranges, on=[KEY, "day"]).where(in_force(F.col("ts"))), "ts")
 
-    return add
+    return Rollup(table, [*MODEL_KEY, DATE], breach_measures(), prepare)
 
 
-def last_seen(readings: DataFrame) -> DataFrame:
-    """Each machine's newest time and number of readings. As a stream its state is one row per machine."""
-    return readings.groupBy(KEY).agg(F.max("ts").alias("last_ts"), F.count("*").alias("reading_count"))
+def silent_list(seen: OutputTable, silent: OutputTable, lookback: timedelta, clock: Clock) -> BatchHandler:
+    """Keeps in `silent` the machines whose newest reading is over `lookback` behind the fleet's.
 
+    A reading dated after the clock waits in `seen` under its own time, and counts once that time has come.
+    """
 
-def silent_list(store: Store, lookback: timedelta) -> BatchHandler:
-    """Given all of `last_seen`, keeps the machines whose newest reading is over `lookback` behind the fleet's."""
+    def without_past_waits(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("waits_for", F.when(F.col("waits_for") >= instant(clock()), F.col("waits_for")))
 
-    def refresh(machines: DataFrame, _: Receipt | None) -> None:
-        with cached(machines):
+    def prepare(readings: DataFrame) -> DataFrame:
+        return without_past_waits(readings.withColumn("waits_for", F.col("ts")))
+
+    rollup = Rollup(seen, [KEY, "waits_for"], _activity_measures(), prepare, without_past_waits, written_by=KEY)
+
+    def refresh(readings: DataFrame, batch: Batch) -> None:
+        rollup(readings, batch)
+        with cached(rollup.totals().where(F.col("waits_for").isNull())) as machines:
             silence = seconds_between("last_ts", machines.agg(F.max("last_ts")).scalar())
-            silent = machines.select(KEY, "last_ts", silence.alias("silent_seconds"), "reading_count")
-            store.replace(silent.where(F.col("silent_seconds") > lookback.total_seconds()))
+            listed = machines.select(KEY, "last_ts", silence.alias("silent_seconds"), "reading_count")
+            silent.replace(listed.where(F.col("silent_seconds") > lookback.total_seconds()))
 
     return refresh
+
+
+def _activity_measures() -> Measures:
+    return {"reading_count": count_of(), "last_ts": Measure(F.max, F.col("ts"))}
+
+
+def _numbered(sums: DataFrame, number: int | None) -> DataFrame:
+    return sums.withColumn(BATCH_NO, F.lit(number).cast("bigint"))

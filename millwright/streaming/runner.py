@@ -1,28 +1,49 @@
 """Starting a stream whose micro-batches change stored tables."""
 
 import logging
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.config import CYCLE_INTERVAL
 from millwright.sources.files import Files
-from millwright.sources.store import Receipt, empty_frame
-
-BatchHandler = Callable[[DataFrame, Receipt | None], None]
+from millwright.sources.outputs import OutputTable, empty_frame
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Names a micro-batch. After a stop, Spark delivers the unfinished one again under its number, as `replayed`.
+
+    A cycle for which nothing has arrived has no number.
+    """
+
+    number: int | None = None
+    replayed: bool = False
+
+    def append_once(self, table: OutputTable, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append the batch's rows. Only a replay has to look for those that are stored already."""
+        if self.replayed:
+            table.insert_new(rows, key)
+        elif self.number is not None or not table.exists():
+            table.append(rows)
+
+
+BatchHandler = Callable[[DataFrame, Batch], None]
+
+
 @dataclass(frozen=True)
 class Cadence:
     """How a stream runs. By default it works off what has landed and ends, which suits a scheduler.
 
-    With `follow` it goes on until it is stopped, one micro-batch every `interval`.
+    With `follow` it goes on until it is stopped, one cycle every `interval`.
     """
 
     follow: bool = False
@@ -33,38 +54,65 @@ class Cadence:
 CATCH_UP = Cadence()
 
 
-@contextmanager
-def running_stream(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, cadence: Cadence = CATCH_UP, output_mode: str = "append"
-) -> Iterator[StreamingQuery]:
-    """Call `handle` with every micro-batch and its receipt while a `with` block runs, then wait for the stream to end.
-
-    After a stop Spark delivers the unfinished batch again under the same number. Stores that are given the
-    receipt ignore what they already have, so every row takes effect exactly once.
+class _Cycles:
+    """Calls a handler for Spark's micro-batches and for the cycles between them, one at a time."""
+
+    def __init__(self, stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
+        self._stream, self._handle, self._checkpoint = stream, handle, checkpoint
+        begun = Files(stream.sparkSession, checkpoint).names(f"{checkpoint}/offsets")
+        self._last_begun = max(map(int, begun), default=-1)
+        self._turn, self._ended_at, self._closed = Lock(), float("-inf"), False
+
+    @contextmanager
+    def started(self, cadence: Cadence) -> Iterator[StreamingQuery]:
+        every = f"{cadence.interval // timedelta(milliseconds=1)} milliseconds"
+        trigger = {"processingTime": every} if cadence.follow else {"availableNow": True}
+        writer = self._stream.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
+        query = writer.option("checkpointLocation", self._checkpoint).start()
+        logger.info("stream %s keeps its progress in %s", query.id, self._checkpoint)
+        try:
+            yield query
+        finally:
+            # Stopping the query would not stop a handler that is running, so it may finish first.
+            self._closed = True
+            with self._turn:
+                logger.info("stream %s ends", query.id)
+            query.stop()
+
+    def run_unless_one_ended_after(self, moment: float) -> None:
+        with self._turn:
+            if self._ended_at <= moment:
+                self._handle(empty_frame(self._stream.sparkSession, self._stream.schema), Batch())
+
+    def _on_batch(self, rows: DataFrame, number: int) -> None:
+        with self._turn:
+            if self._closed:
+                raise InterruptedError("the stream is ending; this batch is left to the next run")
+            # No cycle may follow a batch that fails, until Spark has delivered it again.
+            self._ended_at = float("inf")
+            self._handle(rows, Batch(number, number <= self._last_begun))
+            self._ended_at = time.monotonic()
+
+
+def run_stream(stream: DataFrame, handle: BatchHandler, checkpoint: str, cadence: Cadence = CATCH_UP) -> None:
+    """Call `handle` with every micro-batch until the stream has caught up or, if it follows, until it is stopped.
+
+    When nothing arrives, `handle` is called without rows, so that it can act on a new model or the passing of time.
     """
+    cycles, since = _Cycles(stream, handle, checkpoint), time.monotonic()
+    with cycles.started(cadence) as query:
+        while not query.awaitTermination(cadence.interval.total_seconds()):
+            if cadence.follow and not query.status["isDataAvailable"] and query.lastProgress:
+                cycles.run_unless_one_ended_after(time.monotonic() - cadence.interval.total_seconds())
+    if not cadence.follow:
+        cycles.run_unless_one_ended_after(since)
+
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # The query id is kept in the checkpoint, so it names this stream across restarts.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, Receipt(query_id or checkpoint, batch_id))
-
-    every = f"{cadence.interval // timedelta(milliseconds=1)} milliseconds"
-    trigger = {"processingTime": every} if cadence.follow else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", checkpoint).start()
-    try:
-        yield query
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not Files(stream.sparkSession, checkpoint).last_name(f"{checkpoint}/commits/[0-9]*"):
-        # Nothing has ever landed. An empty batch creates the tables, so that they can be read.
-        handle(empty_frame(stream.sparkSession, stream.schema), None)
-
-
-def run_stream(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, cadence: Cadence = CATCH_UP, output_mode: str = "append"
-) -> None:
-    """Run a stream until it has caught up or, if it follows its source, until it is stopped."""
-    with running_stream(stream, handle, checkpoint, cadence, output_mode) as query:
-        logger.info("stream %s keeps its progress in %s", query.id, checkpoint)
+@contextmanager
+def stream_alongside(stream: DataFrame, handle: BatchHandler, checkpoint: str, interval: timedelta) -> Iterator[None]:
+    """Follow a stream while a `with` block runs. A last cycle then takes in everything that the block has changed."""
+    with _Cycles(stream, handle, checkpoint).started(Cadence(follow=True, interval=interval)) as query:
+        yield
+        if query.exception():
+            raise query.exception()
+    run_stream(stream, handle, checkpoint)

@@ -168,6 +168,8 @@ def _model_files(random: np.random.Generator) -> list[dict]:
         **{f"model_{name}/weights.json": texts[0] for name, texts in saved.items()},
         **{f"scaler_{name}.json": texts[1] for name, texts in saved.items()},
         "model_busy_20250630_000000/config.json": "{}",
+        "model_twin_20250620_000000/config.json": json.dumps({"context_length": 50, "prediction_length": 10}),
+        "model_twin_20250621_000000/config.json": json.dumps({"context_length": 50, "prediction_length": 9}),
         "model_lonely_20250620_000000/weights.json": weights,
         "scaler_orphan_20250620_000000.json": scaler,
         "model_backup/weights.json": weights,

@@ -1,17 +1,21 @@
 """Building small input tables, and reading what the jobs have stored."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.config import DEFAULT_AS_OF
-from millwright.plans.housekeeping import show_table
 from millwright.schemas import CHANNELS, TABLE_SCHEMAS
+from millwright.sources.outputs import OutputTable
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -89,9 +93,9 @@ def land(folder: str | Path, **tables: Iterable[Mapping] | pa.Table) -> str:
     return str(folder)
 
 
-def stored(spark: SparkSession, output_dir: str | Path, name: str, file_format: str = "parquet") -> DataFrame:
-    """A table that a job has written."""
-    return show_table(spark, str(output_dir), table=name, file_format=file_format)
+def stored(spark: SparkSession, output_dir: str | Path, name: str) -> DataFrame:
+    """A table that a job has written, as any reader of Parquet sees it."""
+    return spark.read.parquet(f"{output_dir}/{name}.parquet")
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -114,3 +118,29 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def crash_after_writing(table: str = "") -> Iterator[None]:
+    """Expects a job to fail right after its first write, or its first to `table`, before anything records that."""
+    write = OutputTable._write
+
+    def write_then_fail(self: OutputTable, *arguments: object, **options: str) -> None:
+        write(self, *arguments, **options)
+        if self.path.endswith(f"{table}.parquet"):
+            raise OSError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(OutputTable, "_write", write_then_fail)
+        yield
+
+
+def wait_until(read: Callable[[], DataFrame], column: str, expected: list[tuple]) -> None:
+    """Poll a table that a running stream creates or rewrites, until a column has the expected values."""
+    deadline = time.monotonic() + 120
+    while time.monotonic() < deadline:
+        with suppress(PySparkException, Py4JJavaError):
+            if rows_of(read(), column) == expected:
+                return
+        time.sleep(0.5)
+    raise AssertionError(f"{column} never became {expected}")

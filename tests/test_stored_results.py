@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from millwright.config import Decoding, Patching, Shape
 from millwright.operators.points import to_wide
-from millwright.plans import anomalies, exports, ingest, models, monitoring, preparation, serving, validation
+from millwright.plans import anomalies, exports, ingest, models, monitoring, preparation, serving, training, validation
 from millwright.schemas import FEATURES
-from millwright.sources.files import Files
 from tests.awkward_fleet import work_cycle
 from tests.compare import assert_same_rows, sql_result, statement_of
-from tests.tables import REPEAT_LAST, ago, land, landed, model, reading, rows_of, series, stored
+from tests.tables import REPEAT_LAST, ago, crash_after_writing, land, landed, model, reading, rows_of, series, stored
 
 TABLES_KEPT = {
     ingest.backfill_merge: ("readings", "quarantine"),
@@ -28,15 +27,8 @@ TABLES_KEPT = {
 
 
 @pytest.mark.parametrize("job", TABLES_KEPT)
-def test_a_job_finishes_after_a_stop_and_a_rerun_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
-    publish = Files.rename_if_free
-
-    def publish_then_stop(*arguments):
-        publish(*arguments)
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Files, "rename_if_free", publish_then_stop)
+def test_a_job_finishes_after_a_stop_and_a_rerun_changes_nothing(spark, awkward_dir, tmp_path, job):
+    with crash_after_writing():
         job(spark, awkward_dir, tmp_path)
     snapshots = []
     for _ in range(2):
@@ -149,6 +141,50 @@ def test_a_real_folder_of_saved_models_is_loaded(spark, tmp_path):
     assert rows_of(stored(spark, tmp_path / "out", "models"), "data_max", "weights") == [([2] * 6, REPEAT_LAST)]
 
 
+def test_empty_files_in_a_real_folder_are_reported_as_damage(spark, tmp_path):
+    files = {
+        "model_a%20 b_20250101_000000/weights.json": json.dumps(REPEAT_LAST),
+        "scaler_a%20 b_20250101_000000.json": "",
+        "model_c_20250101_000000/weights.json": "",
+        "model_d_20250101_000000/weights.bin": "not opened",
+    }
+    for name, text in files.items():
+        (tmp_path / "saved" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "saved" / name).write_text(text)
+    report = models.load_model_folder(spark, "unused", model_dir=str(tmp_path / "saved"))
+    expected = [("a%20 b", "bad_scaler"), ("c", "no_scaler"), ("d", "no_scaler")]
+    assert rows_of(report, "workspace_id", "status") == expected
+
+
+def test_one_run_serves_models_trained_at_different_shapes(spark, tmp_path):
+    plant = tmp_path / "plant"
+    histories = {Shape(8, 3): ("small", "stalled"), Shape(50, 10): ("large",)}
+    for shape, machines in histories.items():
+        readings = [row for machine in machines for row in series(machine, work_cycle(80), end=ago(days=20))]
+        data = land(tmp_path / machines[0], readings=readings)
+        training.train_models(spark, data, plant, shape=shape, as_of=ago(days=shape.horizon))
+    recent = series("small", work_cycle(9)) + series("stalled", work_cycle(7)) + series("large", work_cycle(70))
+    data = land(plant, readings=recent)
+    served = serving.serve_mixed_shapes(spark, data, plant)
+    sizes = served.groupBy("workspace_id", "context_length", "horizon").count()
+    assert rows_of(sizes, *sizes.columns) == [("large", 50, 10, 60), ("small", 8, 3, 18)]
+    assert rows_of(stored(spark, plant, "short_contexts"), "workspace_id", "points") == [("stalled", 7)]
+    alone = serving.forecast_cycle(spark, data, shape=Shape(8, 3))
+    assert_same_rows(served.where("horizon = 3").select(alone.columns), alone)
+
+
+def test_named_machines_are_looked_up_now_or_at_a_moment(spark, tmp_path):
+    made = {ago(days=9): [[1.0] * 6] * 2, ago(seconds=30): [[2.0] * 6], ago(seconds=20): [[2.0] * 5]}
+    forecast = {"workspace_id": "m", "origin_ts": ago(days=10), "model_version": "v"}
+    data = land(tmp_path / "data", forecast_log=[{**forecast, "made_at": t, "predictions": p} for t, p in made.items()])
+    for at, check in ((None, 2.0), (ago(seconds=30), 2.0), (ago(seconds=31), 3.0)):
+        answers = serving.forecast_lookup(spark, data, tmp_path / "out", workspaces=["m", "M"], at=at)
+        expected = [("M", at, "error", None), ("m", at, "success", check)]
+        assert rows_of(answers, "workspace_id", "asked_at", "status", "acc_x_check") == expected
+    delivered = rows_of(stored(spark, tmp_path / "out", "forecast_answers"), "message", "predictions.accX")
+    assert delivered == [(None, [1.0, 1.0]), ("no forecast yet", None)]
+
+
 def test_a_cycle_reports_whom_it_skipped_and_feeds_the_dashboard(spark, tmp_path):
     readings = series("served", [10] * 49 + [95]) + series("short", range(49)) + series("unmodelled", range(70))
     data = land(tmp_path, readings=readings, models=[model("served"), model("short"), model("idle")])

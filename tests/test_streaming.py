@@ -1,24 +1,20 @@
 """Streams give the batch answer whatever the order of arrival, the batching and the stops in between."""
 
 import logging
-import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from millwright.plans import live
+from millwright.plans.housekeeping import compact_table
 from millwright.schemas import READING_KEY
-from millwright.sources.files import Files
-from millwright.sources.store import Store
 from millwright.streaming.runner import Cadence
 from tests.awkward_fleet import work_cycle
 from tests.compare import assert_same_rows, sql_result, statement_of
-from tests.tables import ago, land, landed, model, reading, rows_of, series, stored
+from tests.tables import ago, crash_after_writing, land, landed, model, reading, rows_of, series, stored, wait_until
 
 FILE_BY_FILE = Cadence(files_per_batch=1)
 
@@ -31,25 +27,12 @@ SOURCES = {
     live.stream_silent_workspaces: "readings",
     live.stream_range_breaches: "readings",
     live.stream_forecast: "readings",
+    live.live_monitoring: "readings",
     live.stream_latest_forecasts: "forecast_log",
     live.stream_anomaly_log: "forecast_log",
 }
 
 
-@contextmanager
-def crash_after_publishing():
-    """Expects a stream to fail between publishing a table and recording that in its checkpoint."""
-    publish = Files.rename_if_free
-
-    def publish_then_fail(*arguments):
-        publish(*arguments)
-        raise OSError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(Files, "rename_if_free", publish_then_fail)
-        yield
-
-
 @pytest.fixture
 def run_with_a_crash(spark, awkward_dir, tmp_path):
     """Runs a job over shuffled files. The second batch fails halfway and is delivered again."""
@@ -61,7 +44,7 @@ def run_with_a_crash(spark, awkward_dir, tmp_path):
         job(spark, data, out)
         for part in later:
             land(data, **{source: part})
-        with crash_after_publishing():
+        with crash_after_writing():
             job(spark, data, out, cadence=FILE_BY_FILE)
         return job(spark, data, out, cadence=FILE_BY_FILE)
 
@@ -71,6 +54,9 @@ def run_with_a_crash(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize("job", SOURCES)
 def test_a_stopped_and_resumed_stream_gives_the_batch_answer(spark, awkward_dir, tmp_path, run_with_a_crash, job):
     assert_same_rows(run_with_a_crash(job, SOURCES[job]), sql_result(awkward_dir, statement_of(job)))
+    if job is live.live_monitoring:
+        status = stored(spark, tmp_path / "out", "serving_status")
+        assert_same_rows(status, sql_result(awkward_dir, statement_of(live.serving_status)))
     if job in (live.stream_ingest, live.stream_messages_to_forecast):
         landed = [rows_of(stored(spark, tmp_path / "out", name), "message_id") for name in ("readings", "quarantine")]
         assert sorted(sum(landed, [])) == rows_of(spark.read.parquet(f"{awkward_dir}/payloads.parquet"), "message_id")
@@ -89,7 +75,7 @@ def test_dedup_within_a_horizon_remembers_keys_across_a_restart(spark, tmp_path)
         return live.stream_dedup(spark, data, tmp_path / "out", repeat_horizon=timedelta(hours=1))
 
     first = reading("m", ago(days=400), 1.0, sensor_type=None, ingest_ts=ago(minutes=30))
-    with crash_after_publishing():
+    with crash_after_writing():
         kept_after(first)
     kept = kept_after({**first, "ingest_ts": ago(minutes=1), "acc_x": 2.0}, reading("m", ago(minutes=1), 3.0))
     assert rows_of(kept, "acc_x") == [(1.0,), (3.0,)]
@@ -101,34 +87,30 @@ def test_ingest_reports_its_counts_and_feeds_the_next_stream(spark, tmp_path, ca
         messages = [landed(3 * batch + n, text) for n, text in enumerate(texts)]
         with caplog.at_level(logging.INFO, "millwright"):
             live.stream_ingest(spark, land(tmp_path / "landing", payloads=messages), tmp_path / "store")
-        Store.open(spark, str(tmp_path / "store" / "readings.parquet")).compact()
+        compact_table(spark, str(tmp_path / "store"))
         means = live.stream_hourly_means(spark, tmp_path / "store", tmp_path / "means")
     assert caplog.messages.count("accepted 2 messages and quarantined 1") == 2
     assert rows_of(means, "motor_current_mean", "num_points_used") == [(1.5, 4)]
 
 
-def test_a_running_stream_picks_up_a_new_model(spark, tmp_path):
+def test_a_running_stream_picks_up_a_new_model_without_a_new_reading(spark, tmp_path):
     data = land(tmp_path / "data", readings=series("m", range(50), end=ago(minutes=1)), models=[model("m")])
     out = tmp_path / "out"
-    board = Store(spark, str(out / "live_forecasts.parquet"))
 
     def wait_for(version):
-        deadline = time.monotonic() + 120
-        while not (board.exists() and rows_of(board.read(), "model_version") == [(version,)]):
-            assert time.monotonic() < deadline and not serving.done()
-            time.sleep(0.2)
+        wait_until(lambda: stored(spark, out, "live_forecasts"), "model_version", [(version,)])
 
     with ThreadPoolExecutor() as pool:
         serving = pool.submit(live.stream_forecast, spark, data, out, cadence=Cadence(True, timedelta(seconds=0.2)))
         try:
             wait_for("20250501_000000")
-            land(data, models=[model("m", "20250601_000000", weights=[[0.02] * 50] * 10)], readings=series("m", [50]))
+            land(data, models=[model("m", "20250601_000000", weights=[[0.02] * 50] * 10)])
             wait_for("20250601_000000")
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
-    assert [value for (value,) in rows_of(serving.result(), "predicted")] == pytest.approx([25.5] * 60)
+    assert [value for (value,) in rows_of(serving.result(), "predicted")] == pytest.approx([24.5] * 60)
 
 
 def test_a_machine_leaves_the_silent_list_when_it_sends_again(spark, tmp_path):

@@ -136,9 +136,9 @@ def test_after_a_stop_only_unfinished_machines_are_trained(spark, tmp_path, monk
 
     monkeypatch.setattr(linear, "descend_until_stalled", stop_in_second_wave)
     with pytest.raises(KeyboardInterrupt):
-        training.train_with_early_stopping(spark, data, tmp_path / "out", waves=2)
+        training.train_with_early_stopping(spark, data, tmp_path / "out")
     assert training.train_with_early_stopping(spark, data, tmp_path / "out").count() == 6 * 20
-    assert trained[0] and trained[2] == set("abcdef") - trained[0]
+    assert trained[0] and set().union(*trained[2:]) == set("abcdef") - trained[0]
     assert set(weights_in(spark, tmp_path / "out", "early_stopped_models")) == set("abcdef")
 
 
