@@ -101,7 +101,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
     """Add `token_ids`. There are no special tokens, and a word that is itself a token is not merged from its bytes.
 
-    A null or empty text has no tokens, a text of any length is encoded whole, and repeated rows stay repeated.
+    A null or empty text has no tokens, a text of any length is encoded whole, and repeated rows stay repeated. What
+    counts as a letter or digit follows the Unicode version of the `regex` package.
     """
     return _with_codec(docs, vocabulary, text_column, "token_ids array<int>", lambda codec, x: [codec.encode(x)])
 

@@ -29,9 +29,9 @@ class ChainModel:
 
 
 def fit_chain_model(
-    chains: Sequence[Sequence[Sequence[str]]], labels: Sequence[Sequence[bool]], penalty: float = 1.0, steps: int = 80
+    chains: Sequence[Sequence[Sequence[str]]], labels: Sequence[Sequence[bool]], penalty: float = 0.3, steps: int = 80
 ) -> ChainModel:
-    """Maximise the conditional likelihood, less an L2 `penalty`, with full-batch RMSProp."""
+    """Maximise the conditional likelihood, less an L2 `penalty`, by full-batch RMSProp with momentum."""
     names = sorted({feature for chain in chains for item in chain for feature in item})
     numbers = {name: number for number, name in enumerate(names)}
     sizes = np.array([len(chain) for chain in chains], int)
@@ -42,14 +42,15 @@ def fit_chain_model(
     truth[present] = [label for chain in labels for label in chain]
     true_moves = np.bincount((2 * truth[:, :-1] + truth[:, 1:])[present[:, 1:]], minlength=4)
 
-    values, squares = np.zeros((2, 4 + len(names)))
-    for _ in range(steps):
+    values, squares, velocity = np.zeros((3, 4 + len(names)))
+    for step in range(steps):
         scores = np.bincount(cells, values[4:][features], present.size).reshape(present.shape)
         chance, moves = expectations(scores, present, values[:4].reshape(2, 2))
         by_feature = np.bincount(features, (truth - chance).ravel()[cells], len(names))
         ascent = np.concatenate((true_moves - moves.ravel(), by_feature)) - penalty * values
         squares = 0.9 * squares + ascent**2
-        values += 0.4 * ascent / np.sqrt(squares + 1.0)
+        velocity = 0.8 * velocity + ascent / np.sqrt(squares + 1.0)
+        values += 0.2 * (1 - step / steps) * velocity
     return ChainModel(dict(zip(names, values[4:].tolist())), values[:4].reshape(2, 2).tolist())
 
 

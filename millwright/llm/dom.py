@@ -35,7 +35,9 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as `has-sidebar` and `tag-social` say what an element comes with or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_][\w-]*", re.IGNORECASE)
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 _HIDING = re.compile(r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
 
 
@@ -103,7 +105,8 @@ def leaf_blocks(page: str) -> list[Block]:
 def _opened(tag: str, attributes: str, parent: Element) -> Element:
     element = Element(tag, (), parent, parent.block, parent.linked or tag == "a", parent.hidden)
     if attributes:
-        element.names = tuple(part.lower() for part in _NAME_PART.findall(" ".join(_NAMING.findall(attributes))))
+        naming = _QUALIFIER.sub("", " ".join(_NAMING.findall(attributes)))
+        element.names = tuple(part.lower() for part in _NAME_PART.findall(naming))
         element.hidden |= ("hidden" in attributes or "none" in attributes) and bool(_HIDING.search(attributes))
     if tag in BLOCK_TAGS:
         element.block = element

@@ -1,7 +1,6 @@
 """Main-text extraction from HTML: a conditional random field labels each leaf block as article or boilerplate."""
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -9,31 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.batches import add_columns, ship
+from millwright.llm.block_features import block_features
 from millwright.llm.crf import ChainModel, fit_chain_model
-from millwright.llm.dom import BLOCK_TAGS, Block, Element, leaf_blocks
-
-# Tags, and words in class names, ids and roles, by the part of a page that they usually mark. They are only features:
-# grouping them lets what is learned from one site's names carry over to another's.
-PART_NAMES = {
-    "article": "article content entry main post prose story",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip toc toolbar topbar",
-    "header": "header masthead",
-    "footer": "colophon contentinfo copyright foot footer legal",
-    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
-    "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
-    "advert": "ad ads adsbygoogle adslot advert advertisement adverts promo promoted sponsor sponsored",
-    "form": "button form login newsletter search signup subscribe",
-    "comment": "comment commentlist comments discussion disqus replies reply respond responses",
-    "extra": "byline meta share sharing social tags",
-}
-_PART_OF = {name: part for part, names in PART_NAMES.items() for name in names.split()}
+from millwright.llm.dom import leaf_blocks
 
 # Training cuts pages into chains of this many blocks. Extraction always decodes a page whole.
 CHAIN_BLOCKS = 64
 
 
 def train_extractor(
-    labelled: DataFrame, sample_chains: int = 800, html_column: str = "html", label_column: str = "main_text"
+    labelled: DataFrame, sample_chains: int = 1500, html_column: str = "html", label_column: str = "main_text"
 ) -> ChainModel:
     """Fit a model on pages whose main text is known, one block per line.
 
@@ -61,84 +45,6 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html_column: str = "h
     return add_columns(pages, [html_column], added, lambda: partial(_extract, shipped()))
 
 
-def block_features(blocks: Sequence[Block]) -> list[list[str]]:
-    """What each block's ancestors and its own text say about it."""
-    prose = Counter()
-    for block in blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_share)
-    elements = _parents_first(blocks)
-    for element in reversed(elements):
-        prose[element.parent] += prose[element]
-
-    inherited = {None: frozenset()}
-    for element in elements:
-        inherited[element] = _inherit(inherited[element.parent], element, prose[element] > 0.9 * prose[None])
-
-    # The element whose own paragraphs hold the most prose, where that in marked boilerplate counts for little.
-    holders = Counter()
-    for block in blocks:
-        weight = 0.05 if "boilerplate" in inherited[block.element] else 1
-        holders[_holder(block.element)] += weight * len(block.text) * (1 - block.link_share)
-    inside = set(holders and [max(holders, key=holders.get)])
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-
-    page_has = frozenset().union(*inherited.values())
-    unmet = {f"outside:{mark}": mark for mark in ("in:article", "in:main", "part:article") if mark in page_has}
-    return [
-        [
-            f"tag:{block.element.tag}",
-            f"densest:{block.element in inside}",
-            *sorted(inherited[block.element]),
-            *(name for name, mark in unmet.items() if mark not in inherited[block.element]),
-            *_text_features(block),
-        ]
-        for block in blocks
-    ]
-
-
-def _parents_first(blocks: Sequence[Block]) -> list[Element]:
-    listed = {}
-    for block in blocks:
-        unseen, element = [], block.element
-        while element and element not in listed:
-            unseen.append(element)
-            element = element.parent
-        listed.update(dict.fromkeys(reversed(unseen)))
-    return list(listed)
-
-
-def _inherit(above: frozenset[str], element: Element, wraps_page: bool) -> frozenset[str]:
-    """The features of everything inside an element. The names of a wrapper, like `has-sidebar`, describe the page."""
-    parts = {_PART_OF[name] for name in (element.tag, *element.names) if name in _PART_OF}
-    if wraps_page:
-        parts &= {"article"} if element.tag not in ("html", "body") else set()
-    if "header" in parts and ("part:article" in above or "article" in parts):
-        parts = parts - {"header"} | {"heading"}
-    own = {f"part:{part}" for part in parts}
-    if parts - {"article", "heading"}:
-        own.add("boilerplate")
-    if "boilerplate" in own or "boilerplate" in above:
-        own.discard("part:article")
-        above -= {"part:article", "in:article", "in:main"}
-    elif element.tag in BLOCK_TAGS and element.tag not in ("html", "body", "div", "p"):
-        own.add(f"in:{element.tag}")
-    return above | own if own else above
-
-
-def _holder(element: Element) -> Element:
-    return element.parent or element
-
-
-def _text_features(block: Block) -> Iterator[str]:
-    text = block.text
-    yield f"words:{min(text.count(' ').bit_length(), 6)}"
-    yield f"links:{min(int(block.link_share * 4), 3)}"
-    yield f"sentence:{text[-1] in '.!?。'}"
-    yield from (f"sign:{sign}" for sign in "©|·»" if sign in text)
-
-
 def _read(pages: pa.Array) -> Iterator[str]:
     return ((page or b"").decode(errors="replace") for page in pages.cast(pa.large_binary()).to_pylist())
 

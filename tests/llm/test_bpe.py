@@ -13,6 +13,9 @@ from hypothesis import strategies as st
 from millwright.llm import bpe, reports
 from tests.llm.corpora import digest, documents, plan_of, prose, with_extras
 
+# Code points that are still unassigned may be letters to one regular expression engine and not to another.
+ASSIGNED = st.characters(exclude_categories=("Cn", "Cs"))
+
 
 @pytest.fixture(scope="module")
 def vocabulary() -> bpe.Vocabulary:
@@ -56,7 +59,7 @@ def test_odd_texts(spark, vocabulary, expected_ids):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.text() | st.text(" \n'stdl1a."), min_size=1, max_size=20))
+@given(st.lists(st.text(ASSIGNED) | st.text(" \n'stdl1a."), min_size=1, max_size=20))
 def test_any_text(codec, expected_ids, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
