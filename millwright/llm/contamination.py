@@ -62,11 +62,9 @@ def find_contamination(
         _words(F.col(text_column)).alias("words"),
     )
     marks = F.concat(F.array(F.lit(None).cast("long")), *(_winnow(gram, width) for gram, width in widths.items()))
-    probes = texts.withColumn("mark", F.explode(marks)).select(
-        "doc_id", "text_key", F.size("words").cast("long").alias("n_words"), *_around_mark(window_words)
-    )
+    probes = _row_per_mark(texts.withColumn("n_words", F.size("words").cast("long")), marks, window_words)
     hits = _join_fingerprints(probes, _index(items, widths, window_words))
-    return _per_document(_extend(hits))
+    return _per_document(_extend(hits, window_words))
 
 
 def drop_contaminated(
@@ -98,16 +96,19 @@ def _winnow(gram: int, width: int) -> Column:
     return F.array_distinct(sliding(placed, width, smallest))
 
 
-def _around_mark(reach: int) -> list[Column]:
-    """The hash and position of the fingerprint `mark`, and the words that a window through it can reach."""
+def _row_per_mark(texts: DataFrame, marks: Column, reach: int) -> DataFrame:
+    """Each fingerprint's hash and position, with only those of the `words` that a window through it reaches."""
+    # Exploding a column runs in generated code. Exploding the expression itself would copy all words into every row.
+    rows = texts.withColumn("mark", marks).withColumn("mark", F.explode_outer("mark"))
     at = F.col("mark").bitwiseAND(2**_POSITION_BITS - 1).cast("int")
     n_before = F.least(at, F.lit(reach - 1))
-    return [
+    return rows.select(
+        *texts.drop("words").columns,
         F.shiftright("mark", _POSITION_BITS).alias("hash"),
         at.alias("at"),
         F.slice("words", at - n_before + 1, n_before).alias("before"),
         F.slice("words", at + 1, F.lit(reach)).alias("onward"),
-    ]
+    )
 
 
 def _index(items: DataFrame, widths: Mapping[int, int], reach: int) -> DataFrame:
@@ -115,35 +116,39 @@ def _index(items: DataFrame, widths: Mapping[int, int], reach: int) -> DataFrame
     marks = F.lit(None).cast("array<long>")
     for gram, width in widths.items():
         marks = F.when(F.col("gram") == gram, _winnow(gram, width)).otherwise(marks)
-    entries = items.withColumn("mark", F.explode(marks)).select("item_id", "needed", *_around_mark(reach)).drop("at")
+    entries = _row_per_mark(items, marks, reach).drop("gram", "at")
     return checkpointed(entries.distinct().withColumnsRenamed({"before": "item_before", "onward": "item_onward"}))
 
 
 def _join_fingerprints(probes: DataFrame, index: DataFrame) -> DataFrame:
     """The probes that meet an item's fingerprint, and each document's one probe without a hash, which counts it."""
+
+    def meeting(small: DataFrame) -> DataFrame:
+        known = F.broadcast(small.withColumn("known", F.lit(True)))
+        return probes.join(known, "hash", "left").where("hash IS NULL OR known").drop("known")
+
     if fits_broadcast(index):
-        return probes.join(F.broadcast(index), "hash", "left").where("hash IS NULL OR needed IS NOT NULL")
+        return meeting(index)
+    # The hashes alone are a tenth of the index. If they fit, only hits are shuffled.
+    if fits_broadcast(hashes := index.select("hash").distinct()):
+        probes = checkpointed(meeting(hashes))
     traffic = probes.groupBy("hash").agg(F.count("*").alias("n_rows"))
     hits = salted_join(probes, index.join(traffic, "hash"), "hash", F.col("text_key"))
     return hits.unionByName(probes.where("hash IS NULL"), allowMissingColumns=True)
 
 
-def _extend(hits: DataFrame) -> DataFrame:
+def _extend(hits: DataFrame, reach: int) -> DataFrame:
     """Grow each hit to the run of words that document and item share, and drop it if that is less than a window."""
-    grown = hits.withColumns(
-        {
-            "start": F.col("at") - _agreeing(F.reverse("before"), F.reverse("item_before")),
-            "stop": F.col("at") + _agreeing(F.col("onward"), F.col("item_onward")),
-        }
-    )
-    confirmed = grown.where("hash IS NULL OR stop - start >= needed")
+    start = F.col("at") - _agreeing("before", "item_before", range(-1, -reach - 1, -1))
+    stop = F.col("at") + _agreeing("onward", "item_onward", range(1, reach + 1))
+    confirmed = hits.withColumns({"start": start, "stop": stop}).where("hash IS NULL OR stop - start >= needed")
     return confirmed.select("doc_id", "text_key", "n_words", "item_id", "start", "stop")
 
 
-def _agreeing(left: Column, right: Column) -> Column:
-    """The number of leading elements that two arrays share."""
-    equal = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
+def _agreeing(left: str, right: str, places: range) -> Column:
+    """At how many of the `places`, taken in turn, two arrays agree before they first differ or end."""
+    agree = (F.try_element_at(left, F.lit(place)) == F.try_element_at(right, F.lit(place)) for place in places)
+    return F.coalesce(*(F.when(~same.eqNullSafe(True), count) for count, same in enumerate(agree)), F.lit(len(places)))
 
 
 def _per_document(hits: DataFrame) -> DataFrame:

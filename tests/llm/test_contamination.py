@@ -8,7 +8,9 @@ import pytest
 
 from millwright.llm import reports
 from millwright.llm.contamination import drop_contaminated, find_contamination
+from millwright.llm.frames import BROADCAST_BYTES_SETTING
 from tests.llm.corpora import digest, documents, prose, runs_of, uses_python, with_extras
+from tests.tables import settings
 
 
 def words_of(text: str | None) -> tuple[str, ...]:
@@ -81,6 +83,13 @@ def test_texts_full_of_ties(spark, width, gram, shortest):
     assert overlap_of(spark, list(texts.items()), items, width, gram) == overlap_by_brute_force(texts, items, width)
 
 
+def test_a_text_of_a_million_words_and_a_benchmark_of_which_only_the_hashes_can_be_broadcast(spark):
+    items = [(item_id, prose(40, item_id)) for item_id in range(1, 20)]
+    with settings(spark, {BROADCAST_BYTES_SETTING: 8000}):
+        found = overlap_of(spark, [(1, f"{prose(10**6, 0)} {prose(12, 7)}"), (2, None)], items)
+    assert found == {1: (10**6 + 12, 12, [(10**6, 10**6 + 12)], [7]), 2: (0, 0, [], [])}
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     rows = [(1, f"x {prose(10, 0)} y"), (1, prose(30, 1)), (None, prose(12, 0)), (None, None)]
     docs = with_extras(documents(spark, rows), "text_key", "n_hit", "leaking_id")
