@@ -44,7 +44,7 @@ def decode_messages(payloads: DataFrame) -> DataFrame:
         "ingest_ts",
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
-        *(F.col("fields")[tag].alias(tag) for tag in _TAGS),
+        *(_tag_text(tag).alias(tag) for tag in _TAGS),
         *(_is_absent(tag).alias(f"lacks_{tag}") for tag in _TAGS),
         parse_iso(F.col("fields.timestamp")).alias("ts"),
         *each_channel(lambda index, _: F.col("fields")[FEATURES[index]]),
@@ -111,6 +111,13 @@ def _fields_as(types: Mapping[str, str]) -> Column:
     return F.try_variant_get("message", "$", f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>")
 
 
+def _tag_text(name: str) -> Column:
+    # A variant holds an integer of more than 38 digits as a double. Its digits are then read from the payload again.
+    text = F.col("fields")[name]
+    is_rounded = text.contains(".") & text.rlike(r"^-?\d\.\d+E\d+\z")
+    return F.when(is_rounded, F.get_json_object("payload", f"$.{name}")).otherwise(text)
+
+
 def _is_absent(name: str) -> Column:
     # Only a variant tells an absent key from a null. It is fetched for the null fields alone.
     return F.col("fields")[name].isNull() & _fields_as({name: "variant"})[name].isNull()

@@ -34,7 +34,7 @@ TUNING_DEFAULTS = {
     # Buckets of a new table with a row per machine. A change to one machine rewrites its bucket, so size this for
     # some thousands of machines each.
     "machineBuckets": 8,
-    # Micro-batches after which a stream folds the partial sums that it has appended.
+    # Micro-batches after which a stream folds the partial sums and other small files that it has appended.
     "foldEvery": 100,
 }
 

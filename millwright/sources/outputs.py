@@ -34,6 +34,8 @@ class OutputTable:
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    # Off for rows that arrive grouped by partition anyway, which then need no shuffle.
+    gather: bool = True
 
     def __post_init__(self) -> None:
         folder, _, name = self.path.rstrip("/").rpartition("/")
@@ -72,7 +74,7 @@ class OutputTable:
 
     def append(self, rows: DataFrame, bulk: bool = False) -> None:
         """Add rows. A `bulk` load is cut into even ranges of the sort order, one for every shuffle task."""
-        self._claim(rows)
+        self.claim(rows)
         self._write(self._arranged(rows, bulk), "append")
 
     def insert_new(self, rows: DataFrame, key: Sequence[str], bulk: bool = False) -> None:
@@ -106,7 +108,7 @@ class OutputTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         if self.exists():
-            self._claim()
+            self.claim()
             self._overwrite(rows, "static")
         else:
             self.append(rows)
@@ -114,7 +116,7 @@ class OutputTable:
     def rewrite(self, rows: DataFrame) -> None:
         """Make `rows` the contents of the partitions that they fall into. They may be computed from the table."""
         if self.exists():
-            self._claim(rows)
+            self.claim(rows)
             self._overwrite(rows, "dynamic")
         else:
             self.append(rows)
@@ -143,6 +145,17 @@ class OutputTable:
         stored = self.read(value for value, _, _ in spans)
         return stored.where(within_spans(time, [span[1:] for span in spans])) if time else stored
 
+    def claim(self, rows: DataFrame | None = None) -> None:
+        """Refuse to write to someone else's data, or to mix `rows` with files of another layout."""
+        if not self.exists():
+            self._files.make_folder(self._staging)
+        elif not self._files.exists(self._staging):
+            raise FileExistsError(f"{self.path} holds other data; choose another output folder")
+        elif rows is not None:
+            split_by = self._files.last_name(self.path).rpartition("=")[0] or None
+            if split_by != self.split_by or set(rows.columns) != set(self._stored_schema().names):
+                raise ValueError(f"{self.path} has other columns or partitions: {self._stored_schema().names}")
+
     def _stored_keys(self, rows: DataFrame, key: Sequence[str], *also: str) -> DataFrame:
         # With the new keys on the right, a small batch can be broadcast and the stored keys stay unshuffled.
         return null_safe_join(self.near(rows, key).select(*key, *also), rows.select(*key), key, "left_semi")
@@ -158,17 +171,6 @@ class OutputTable:
     def _split_type(self) -> DataType:
         return IntegerType() if self.split_by.startswith(BUCKET_PREFIX) else DateType()
 
-    def _claim(self, rows: DataFrame | None = None) -> None:
-        """Refuse to write to someone else's data, or to mix `rows` with files of another layout."""
-        if not self.exists():
-            self._files.make_folder(self._staging)
-        elif not self._files.exists(self._staging):
-            raise FileExistsError(f"{self.path} holds other data; choose another output folder")
-        elif rows is not None:
-            split_by = self._files.last_name(self.path).rpartition("=")[0] or None
-            if split_by != self.split_by or set(rows.columns) != set(self._stored_schema().names):
-                raise ValueError(f"{self.path} has other columns or partitions: {self._stored_schema().names}")
-
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         staged = f"{self._staging}/{uuid4().hex}.{mode}"
         rows.write.parquet(staged)
@@ -184,7 +186,7 @@ class OutputTable:
 
     def _arranged(self, rows: DataFrame, bulk: bool = False) -> DataFrame:
         """Arrange rows so that a small partition gets one file and a large one is spread over many tasks."""
-        if self.split_by is None:
+        if self.split_by is None or not self.gather:
             return rows
         order = [self.split_by, *self.sort_by]
         if bulk:

@@ -22,7 +22,8 @@ class ReadingStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = OutputTable(spark, path, **READING_LAYOUT)
-        self.feed = OutputTable(spark, feed_path(path), "arrival_date")
+        self.feed = OutputTable(spark, feed_path(path), "arrival_date", gather=False)
+        self.table.claim()
 
     def add(self, readings: DataFrame, may_repeat: bool = False, bulk: bool = False) -> None:
         """Store deliveries. If they `may_repeat` an earlier attempt, only those that are still missing are added."""

@@ -19,7 +19,7 @@ from millwright.operators.measures import Measure, Measures, combine, count_of,
 from millwright.operators.messages import decode_messages, progress_measures
 from millwright.operators.registry import MODEL_KEY, in_force
 from millwright.schemas import KEY
-from millwright.session import cached, checkpointed, tuning
+from millwright.session import cached, checkpointed
 from millwright.sources.layouts import DATE, dated
 from millwright.sources.outputs import OutputTable
 from millwright.streaming.runner import Batch, BatchHandler
@@ -45,7 +45,7 @@ class Rollup:
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
         # Folding loses the batch numbers, so it happens only while no stored batch can be delivered again.
-        if batch.number and batch.number % tuning(rows.sparkSession, "foldEvery") == 0 and not batch.replayed:
+        if batch.folds(rows.sparkSession):
             self._fold()
         sums = _numbered(summarise(self.prepare(rows), self.keys, self.measures), batch.number)
         if self.written_by:

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millwright.config import CYCLE_INTERVAL
+from millwright.session import tuning
 from millwright.sources.files import Files
 from millwright.sources.outputs import OutputTable, empty_frame
 
@@ -35,6 +36,10 @@ class Batch:
         elif self.number is not None or not table.exists():
             table.append(rows)
 
+    def folds(self, spark: SparkSession) -> bool:
+        """Whether this batch is the one in `foldEvery` that also gathers what the others have appended."""
+        return bool(self.number) and self.number % tuning(spark, "foldEvery") == 0 and not self.replayed
+
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 

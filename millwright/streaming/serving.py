@@ -88,6 +88,8 @@ class ForecastBoard:
             self.table.append(changed)
         elif buckets := self.table.partitions_of(changed):
             self.table.rewrite(replaced_by_key(self.table.read(buckets), changed, [KEY]))
+        if self.hold_early and batch.folds(self.out.spark):
+            self._early.replace(self._early.read().where(F.col("ts") >= instant(now)))
         for observe in self.observers:
             observe(cycle)
         self._last_cycle = now
@@ -207,6 +209,8 @@ class StatusKeeper:
         opens = cycle.now - lookback
         recent = cycle.arrived.select(delivery).where(F.col("ts") >= instant(opens))
         cycle.batch.append_once(self._times, dated(recent, "ts"), delivery)
+        if cycle.batch.folds(self._times.spark):
+            self._times.replace(self._times.read().where(F.col("ts") >= instant(opens)))
         in_view = self._times.read_dates(opens.date(), cycle.now.date()).where(in_lookback("ts", cycle.now, lookback))
         seen = self._board.table.read().select(KEY, F.col("origin_ts").alias("last_ts"))
         self.status.replace(identified(serving_outcomes(seen, in_view, cycle.serving, self._board.shape)))

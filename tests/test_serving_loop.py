@@ -47,6 +47,17 @@ def test_readings_from_a_fast_clock_count_once_their_time_has_come(spark, tmp_pa
     assert rows_of(loop, "interval_seconds", "lookback_seconds", "workspaces_with_model") == [(10, 3600, 1)]
 
 
+def test_folding_forgets_only_the_times_that_have_passed(spark, tmp_path):
+    early = [reading("m", ago(minutes=-ahead)) for ahead in (-30, 10, 50)]
+    data, out = land(tmp_path / "data", readings=early, models=[]), tmp_path / "out"
+    with settings(spark, {"spark.millwright.foldEvery": 1}):
+        live.serving_status(spark, data, out)
+        status = live.serving_status(spark, land(data, readings=series("m", [1])), out, until=ago(minutes=-40))
+    assert rows_of(status, "points", "last_ts") == [(2, ago(minutes=-10))]
+    assert rows_of(stored(spark, out, "monitored_forecasts_early_readings"), "ts") == [(ago(minutes=-50),)]
+    assert stored(spark, out, "monitored_forecasts_reading_times").count() == 3
+
+
 def test_a_fast_clock_silences_others_only_once_its_time_has_come(spark, tmp_path):
     data = land(tmp_path / "data", readings=[reading("slow", ago(minutes=1)), reading("fast", ago(hours=-2))])
     runs = (live.stream_silent_workspaces(spark, data, tmp_path / "out", until=ago(hours=-later)) for later in (0, 3))

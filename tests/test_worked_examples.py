@@ -138,3 +138,9 @@ def test_a_time_must_be_wholly_in_basic_or_in_extended_form(spark, tmp_path):
     data = land(tmp_path, payloads=[landed(number, json.dumps({"timestamp": ts})) for number, ts in enumerate(times)])
     parsed = rows_of(ingest.parse_payloads(spark, data), "message_id", "ts")
     assert [ts for _, ts in parsed] == [ago(hours=3), ago(hours=3), ago(hours=0), ago(hours=0)]
+
+
+def test_an_integer_id_of_any_length_gives_its_digits(spark, tmp_path):
+    ids = [7, 1234567890123456789012345678901234567890123, "1.5E40"]
+    data = land(tmp_path, payloads=[landed(at, json.dumps({"workspace_id": name})) for at, name in enumerate(ids)])
+    assert rows_of(ingest.parse_payloads(spark, data), "message_id", "workspace_id") == list(enumerate(map(str, ids)))
