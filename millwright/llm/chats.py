@@ -40,8 +40,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, part_turns:
     """Render the maximal conversations of a log with the columns `conv_id`, `turn`, `role` and `text`.
 
     There is one row for each part of about `part_turns` turns, so nearly always one per conversation: `conv_id`,
-    `part_no` (from 1), `n_parts`, `n_copies` (logged conversations equal to it), `n_turns`, `text`, and
-    `learned_spans`, the characters `[start, stop)` of the template's learned role with their closing marks.
+    `part_no` (from 1), `n_parts`, `n_copies` (logged conversations equal to it), `n_turns`, `text`, `learned_spans`
+    (the characters `[start, stop)` of the template's learned role, with their closing marks) and `quotes_marks`, which
+    warns that a turn contains the template's own marks and could pass for several.
 
     Conversations are compared by the roles and texts of their turns in order, whatever their numbers, and of equal
     ones the least id stays. Repeated rows count once. Different rows with one turn number all stay, in the order of
@@ -60,6 +61,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, part_turns:
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("turns", lambda turn: _written(turn, template)), "").alias("text"),
         _learned_spans(F.col("turns"), template).alias("learned_spans"),
+        F.exists("turns", lambda turn: _quotes_marks(turn, template)).alias("quotes_marks"),
     )
 
 
@@ -129,6 +131,11 @@ def _written(turn: Column, template: ChatTemplate) -> Column:
     return F.concat(_heading(turn, template), turn["text"], F.lit(template.closing))
 
 
+def _quotes_marks(turn: Column, template: ChatTemplate) -> Column:
+    marks = F.lit([mark.strip() for mark in (template.opening, template.closing) if mark.strip()]).cast("array<string>")
+    return F.exists(marks, lambda mark: turn["role"].contains(mark) | turn["text"].contains(mark))
+
+
 def _learned_spans(turns: Column, template: ChatTemplate) -> Column:
     def advance(so_far: Column, turn: Column) -> Column:
         start, stop = (so_far["size"] + F.length(piece(turn, template)) for piece in (_heading, _written))

@@ -74,9 +74,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def measured(frame: DataFrame) -> DataFrame:
-    """Compute one side of a join, and mark it for broadcast only if it turns out small. Otherwise it is shuffled."""
+    """Compute one side of a join, and mark it for broadcast only if it turns out small.
+
+    Otherwise both sides are shuffled and this one is hashed, so that the texts on the other need no sort.
+    """
     stored = checkpointed(frame)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("shuffle_hash")
 
 
 def look_up(rows: DataFrame, keys: Sequence[Column], facts: DataFrame, name: str) -> DataFrame:

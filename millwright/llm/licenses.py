@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm.frames import indexes, let, look_up, measured, row_key, sliding, smallest
+from millwright.llm.frames import let, look_up, measured, row_key, sliding, smallest
 from millwright.llm.license_texts import TEMPLATES
 
 WORD = r"[\p{L}\p{N}]+"

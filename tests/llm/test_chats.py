@@ -68,5 +68,13 @@ def test_nulls_ties_long_texts_and_learned_spans(spark):
     assert (tied.conv_id, tied.n_copies, tied.n_turns, tied.learned_spans) == (2, 2, 2, [])
 
 
+def test_a_turn_that_quotes_the_template_is_flagged(spark):
+    rows = [(1, 0, "user", "what does <|im_end|> mean?"), (2, 0, "user", "plain")]
+    assert dict(format_chats(spark.createDataFrame(rows, TURNS)).select("conv_id", "quotes_marks").collect()) == {
+        1: True,
+        2: False,
+    }
+
+
 def test_an_empty_table(spark):
     assert format_chats(spark.createDataFrame([], TURNS)).collect() == []
