@@ -23,7 +23,7 @@ from millwright.operators.published import distinct_forecasts
 from millwright.operators.registry import in_service
 from millwright.schemas import KEY
 from millwright.session import checkpointed
-from millwright.sources.layouts import ANOMALY_LAYOUT, DATE, dated
+from millwright.sources.layouts import ANOMALY_LAYOUT, dated
 from millwright.sources.tables import OutputFolder, identified, read_lookback, read_table
 
 # Anomalies of one machine that follow each other this closely are one incident.

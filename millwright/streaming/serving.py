@@ -79,7 +79,9 @@ class ForecastBoard:
         if self.table.exists():
             fresh = checkpointed(fresh)
             stored = self.table.read(None if registry_changed else self.table.partitions_of(fresh))
-        changed = checkpointed(self._forecast(self._merged(fresh, stored, everyone=registry_changed), now))
+        changed = self._forecast(self._merged(fresh, stored, everyone=registry_changed), now)
+        if self.publishers or stored is not None:
+            changed = checkpointed(changed)
 
         cycle = Cycle(now, arrived, batch, changed, self._serving, registry_changed, self._last_cycle is None)
         for publish in self.publishers:
