@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm.frames import let, look_up, measured, row_key, sliding, smallest
+from millwright.llm.frames import indexes, let, look_up, measured, row_key, sliding, smallest
 from millwright.llm.license_texts import TEMPLATES
 
 WORD = r"[\p{L}\p{N}]+"
@@ -173,20 +173,30 @@ def _verify(
 
     def matches(shingles: Column) -> Column:
         checked = F.transform(candidates, lambda candidate: check(shingles, candidate))
-        return F.array_distinct(F.filter(checked, lambda match: match["containment"] >= settings.min_containment))
+        return F.filter(checked, lambda match: match["containment"] >= settings.min_containment)
 
-    return let(let(_shingles(_words(text), settings), matches), _best_at_each_place)
+    longest = max(map(len, shingled))
+    return let(let(_shingles(_words(text), settings), matches), lambda found: _best_at_each_place(found, 2 * longest))
 
 
-def _best_at_each_place(matches: Column) -> Column:
+def _best_at_each_place(matches: Column, reach: int) -> Column:
+    """Drop, round by round, each match that overlaps a better neighbour. A match spans at most `reach` shingles."""
+
     def merit(match: Column) -> Column:
-        return F.struct(match["containment"], match["precedence"], -match["start"], -match["stop"])
+        return F.struct(match["containment"], match["precedence"])
+
+    def thinned(standing: Column, _: Column) -> Column:
+        def stands(match: Column, at: Column) -> Column:
+            before, after = F.get(standing, at - 1), F.get(standing, at + 1)
+            to_before = (before["stop"] > match["start"]) & (merit(before) >= merit(match))
+            to_after = (after["start"] < match["stop"]) & (merit(after) > merit(match))
+            return ~(to_before | to_after).eqNullSafe(True)
 
-    def beats(other: Column, match: Column) -> Column:
-        return (other["start"] < match["stop"]) & (match["start"] < other["stop"]) & (merit(other) > merit(match))
+        return F.filter(standing, stands)
 
-    best = F.filter(matches, lambda match: ~F.exists(matches, lambda other: beats(other, match)))
-    return F.sort_array(F.transform(best, lambda match: match.dropFields("precedence")))
+    # A round halves every chain of overlapping neighbours, and a long match then takes a round for each that it spans.
+    rounds = indexes(F.least(F.size(matches), F.lit(reach + 32)))
+    return F.transform(F.aggregate(rounds, F.sort_array(matches), thinned), lambda best: best.dropFields("precedence"))
 
 
 def _literal(shingled: Sequence[Sequence[str]]) -> Column:

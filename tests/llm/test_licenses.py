@@ -68,6 +68,12 @@ def test_odd_rows(spark):
     assert found == [[], [], [], [0], [0], [0, 100_003, 100_008]]
 
 
+def test_a_text_that_consists_of_notices(spark):
+    text = "Licensed under the GNU General Public License, version 3. All rights reserved.\n" * 10_000
+    (found,) = scan_licenses(documents(spark, [(1, text)])).select("licenses.license").first()
+    assert found == ["GPL-3.0", "LicenseRef-All-Rights-Reserved"] * 10_000
+
+
 def test_an_empty_table_and_unusable_templates(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least 3 words"):
