@@ -24,8 +24,8 @@ def newest_published(latest: OutputTable, malformed: OutputTable) -> BatchHandle
     Only the buckets of the machines in a batch are read and rewritten.
     """
 
-    def add(forecasts: DataFrame, batch: Batch) -> None:
-        batch.append_once(malformed, dated(forecasts.where(~is_well_formed()), "made_at"), FORECAST_KEY)
+    def add(forecasts: DataFrame, _: Batch) -> None:
+        malformed.insert_new(dated(forecasts.where(~is_well_formed()), "made_at"), FORECAST_KEY)
         arrived = bucketed(latest_forecasts(forecasts), latest.split_by)
         if not latest.exists():
             latest.append(arrived)

@@ -44,6 +44,8 @@ class Rollup:
     written_by: str | None = None
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
+        if batch.number is None and self.table.exists():
+            return
         # Folding loses the batch numbers, so it happens only while no stored batch can be delivered again.
         if batch.folds(rows.sparkSession):
             self._fold()
