@@ -21,6 +21,8 @@ PART_NAMES = {
 }
 _PART_OF = {name: part for part, names in PART_NAMES.items() for name in names.split()}
 _TELLING_TAGS = BLOCK_TAGS - {"html", "body", "div", "p", "article", "main"}
+_CONTAINER_TAGS = {"", "body", "main", "article", "section", "td"}
+_GROUPING_TAGS = {"ul", "ol", "dl", "blockquote", "figure"}
 
 
 def block_features(blocks: Sequence[Block]) -> list[list[str]]:
@@ -37,13 +39,12 @@ class _Page:
     def __init__(self, blocks: Sequence[Block]) -> None:
         elements = _parents_first(blocks)
         self._marks, self._last = _inherited_marks(blocks, elements), len(blocks) - 1
-        held = Counter()
-        for block in blocks:
+        held, places = Counter(), [(_holder(block.element), block.element.tag) for block in blocks]
+        for block, place in zip(blocks, places):
             marks = self._marks[block.element]
-            weight = 0.02 if "boilerplate" in marks else 5 if "part:article" in marks else 1
-            held[block.element.parent, block.element.tag] += weight * _prose(block)
+            held[place] += _prose(block) * (1e-4 if "boilerplate" in marks else 5 if "part:article" in marks else 1)
         core, tag = max(held, key=held.get)
-        own = [at for at, block in enumerate(blocks) if (block.element.parent, block.element.tag) == (core, tag)]
+        own = [at for at, place in enumerate(places) if place == (core, tag)]
         self._core_span, self._core_block = (own[0], own[-1]), blocks[own[0]].element
 
         # `_kinship` counts the levels from the core up to the ancestor that it shares with an element.
@@ -83,6 +84,14 @@ class _Page:
             yield from (trait, f"{zone}:{trait}")
 
 
+def _holder(element: Element) -> Element:
+    """The element of whose running text a block is part: text in a container is its own, a list's is its parent's."""
+    if element.tag in _CONTAINER_TAGS or (element.tag == "div" and "article" in _parts(element)):
+        return element
+    holder = element.parent
+    return holder.parent if holder.tag in _GROUPING_TAGS else holder
+
+
 def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
@@ -117,7 +126,8 @@ def _inherited_marks(blocks: Sequence[Block], elements: Sequence[Element]) -> di
         above, parts = marks[element.parent], _parts(element)
         if "header" in parts and ("part:article" in above or "article" in parts):
             parts = parts - {"header", "article"} | {"heading"}
-        elif element.tag in ("html", "body"):
+        elif element.tag in ("html", "body") or (element.tag == "form" and prose[element] > 0.95 * prose[None] > 500):
+            # Some frameworks put the whole page into one form.
             parts = set()
         elif element in titled and element.tag != "header" and ("article" in parts or 2 * prose[element] > prose[None]):
             # The other names of what wraps the title and most of the prose describe the page, not a part of it.

@@ -29,7 +29,7 @@ class ChainModel:
 
 
 def fit_chain_model(
-    chains: Sequence[Sequence[Sequence[str]]], labels: Sequence[Sequence[bool]], penalty: float = 0.3, steps: int = 80
+    chains: Sequence[Sequence[Sequence[str]]], labels: Sequence[Sequence[bool]], penalty: float = 0.15, steps: int = 140
 ) -> ChainModel:
     """Maximise the conditional likelihood, less an L2 `penalty`, by full-batch RMSProp with momentum."""
     names = sorted({feature for chain in chains for item in chain for feature in item})
