@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 CHUNK_SIZE = 2**20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[..., Sequence]
 
@@ -43,7 +44,23 @@ def add_columns(
             values = map(_as_array, kernel(*(chunk.column(at) for at in read)), types)
             yield pa.RecordBatch.from_arrays([*(chunk.column(at) for at in kept), *values], schema_names)
 
-    return numbered.mapInArrow(run, schema).toDF(*(frame.columns[at] for at in kept), *new.names)
+    return map_batches(numbered, run, schema).toDF(*(frame.columns[at] for at in kept), *new.names)
+
+
+def map_batches(frame: DataFrame, work: Callable[[Iterable], Iterator], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` with little memory outside the heap.
+
+    Spark sends texts in batches of up to 64 MiB, for which both the executor and its worker keep buffers. Unless the
+    session has chosen a size, this sets it to 4 MiB. Workers are reused, so each hands back its buffers after a task.
+    """
+    if frame.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(ARROW_BATCH_SETTING, 4 * CHUNK_SIZE)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return frame.mapInArrow(run, schema)
 
 
 def ship[T](spark: SparkSession, value: T) -> Callable[[], T]:

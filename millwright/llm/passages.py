@@ -30,6 +30,7 @@ from millwright.llm.batches import (
     expand_ranges,
     flat_bytes,
     lengths,
+    map_batches,
     offsets_of,
     run_starts,
 )
@@ -70,12 +71,14 @@ def find_repeats(
 
     shared = checkpointed(_with_shared_anchor(texts, min_bytes))
     load = shared.groupBy("anchor").agg(F.sum(F.col("n_windows") + (min_bytes - 1)).alias("bytes"))
-    crowded = measured(load.where(F.col("bytes") > block_bytes).select("anchor", F.lit(True).alias("crowded")))
+    crowded = checkpointed(load.where(F.col("bytes") > block_bytes).select("anchor", F.lit(True).alias("crowded")))
     suspects = measured(merged_spans(shared.withColumn("stop", F.col("start") + F.col("n_windows")), ["key"]))
 
-    segments = texts.join(suspects, "key").mapInArrow(partial(_cut_segments, width=min_bytes), _SEGMENTS)
-    judged = _sort_in_blocks(segments.join(crowded, "anchor", "left"), min_bytes, block_bytes)
-    if not crowded.isEmpty():
+    segments = map_batches(texts.join(suspects, "key"), partial(_cut_segments, width=min_bytes), _SEGMENTS)
+    if crowded.isEmpty():
+        judged = _sort_in_blocks(segments.withColumn("crowded", F.lit(False)), min_bytes, block_bytes)
+    else:
+        judged = _sort_in_blocks(segments.join(measured(crowded), "anchor", "left"), min_bytes, block_bytes)
         by_bytes = judged.withColumns({"anchor": F.xxhash64("segment"), "crowded": F.lit(False)})
         judged = _sort_in_blocks(by_bytes, min_bytes, block_bytes)
 
@@ -126,7 +129,7 @@ def _character_boundary(data: Column, offset: Column, direction: int) -> Column:
 
 def _with_shared_anchor(texts: DataFrame, width: int) -> DataFrame:
     """The runs of windows whose anchor may occur twice. One sighting per chunk goes to the anchor's own task."""
-    anchors = texts.select("key", "text").mapInArrow(partial(_list_anchors, width=width), _ANCHORS)
+    anchors = map_batches(texts.select("key", "text"), partial(_list_anchors, width=width), _ANCHORS)
     route = F.when(F.col("sighting") == _LATER, F.xxhash64("key", "start")).otherwise(F.col("anchor"))
     routed = anchors.withColumns({"route": route, "anchor": F.nullif("anchor", route)})
     counted = routed.withColumn("met", F.count("*").over(Window.partitionBy("route")))
@@ -143,7 +146,7 @@ def _sort_in_blocks(segments: DataFrame, width: int, block_bytes: int) -> DataFr
     )
     columns = ["doc", "key", "start", "n_windows", "anchor", "segment", "crowded"]
     dealt = segments.fillna({"crowded": False}).select(columns).repartition(route).sortWithinPartitions("anchor")
-    return dealt.mapInArrow(partial(_judge_partition, width=width, fill=min(block_bytes, CHUNK_SIZE)), _SEGMENTS)
+    return map_batches(dealt, partial(_judge_partition, width=width, fill=min(block_bytes, CHUNK_SIZE)), _SEGMENTS)
 
 
 def _list_anchors(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

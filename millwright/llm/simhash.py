@@ -25,6 +25,7 @@ from millwright.llm.batches import (
     even_slices,
     expand_ranges,
     flat_bytes,
+    map_batches,
     offsets_of,
     run_starts,
     split_words,
@@ -163,7 +164,7 @@ def spanning_links(prints: DataFrame, ring: Ring = STANDARD_RING, tile_rows: int
     )
     kind = prints.schema["node"].dataType.simpleString()
     ordered = cells.repartition("cell").sortWithinPartitions("cell", "node")
-    return ordered.mapInArrow(partial(_link_cells, ring=ring), f"node {kind}, other {kind}")
+    return map_batches(ordered, partial(_link_cells, ring=ring), f"node {kind}, other {kind}")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
