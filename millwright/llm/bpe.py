@@ -22,6 +22,20 @@ from millwright.llm.batches import CHUNK_SIZE, Kernel, add_columns, even_slices,
 # The split pattern of the public 50k byte-level vocabularies: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that were added to Unicode after version 16. The `regex` package knows them, but tiktoken 0.14
+# reads them as signs, and so does the split here.
+RECENT_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+
 # A vocabulary is sent to every executor, so its size is bounded.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 # The recursion takes one step per merge, each over the whole word. A longer word gets the same merges from a heap.
@@ -102,7 +116,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     """Add `token_ids`. There are no special tokens, and a word that is itself a token is not merged from its bytes.
 
     A null or empty text has no tokens, a text of any length is encoded whole, and repeated rows stay repeated. What
-    counts as a letter or digit follows the Unicode version of the `regex` package.
+    counts as a letter or digit follows Unicode 16 (see `RECENT_CHARACTERS`).
     """
     return _with_codec(docs, vocabulary, text_column, "token_ids array<int>", lambda codec, x: [codec.encode(x)])
 
@@ -131,7 +145,7 @@ class Codec:
     """One task's DuckDB connection, and the tokens of the words that it has merged lately."""
 
     def __init__(self, tokens: Sequence[bytes], merges: pa.Table, pattern: str) -> None:
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._ranks = {token: rank for rank, token in enumerate(tokens)}
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -143,9 +157,10 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
+        recent = pc.match_substring_regex(texts, RECENT_CHARACTERS).to_pylist()
         split = [
-            pa.array(self._split((text or b"").decode(errors="replace"), concurrent=False), pa.binary())
-            for text in texts.cast(pa.large_binary()).to_pylist()
+            pa.array(self._split((text or b"").decode(errors="replace"), has_recent), pa.binary())
+            for text, has_recent in zip(texts.cast(pa.large_binary()).to_pylist(), recent)
         ]
         words = pa.concat_arrays(split).dictionary_encode()
         tokens = self._tokens_of(words.dictionary).take(words.indices)
@@ -167,6 +182,12 @@ class Codec:
                 decoded[row] += data
         return pa.array(decoded, pa.binary(), mask=np.bincount(rows[~known], minlength=len(ids)) > 0)
 
+    def _split(self, text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return self._pattern.findall(text, concurrent=False)
+        as_signs = regex.sub(RECENT_CHARACTERS, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[word.start() : word.end()] for word in self._pattern.finditer(as_signs)]
+
     def _tokens_of(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > len(self._ranks) + _CACHED_WORDS:
             self._words, self._word_tokens = self._whole_words

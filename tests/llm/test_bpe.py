@@ -2,10 +2,13 @@
 
 import os
 import random
+import sys
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,9 +16,6 @@ from hypothesis import strategies as st
 from millwright.llm import bpe, reports
 from tests.llm.corpora import digest, documents, plan_of, prose, with_extras
 
-# Code points that are still unassigned may be letters to one regular expression engine and not to another.
-ASSIGNED = st.characters(exclude_categories=("Cn", "Cs"))
-
 
 @pytest.fixture(scope="module")
 def vocabulary() -> bpe.Vocabulary:
@@ -59,13 +59,24 @@ def test_odd_texts(spark, vocabulary, expected_ids):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.text(ASSIGNED) | st.text(" \n'stdl1a."), min_size=1, max_size=20))
+@given(st.lists(st.text() | st.text(" \n'stdl1a."), min_size=1, max_size=20))
 def test_any_text(codec, expected_ids, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_a_letter_digit_or_sign_as_for_tiktoken():
+    # These tokens join a letter, digit or sign to the next byte, so the ids show wherever a word ends.
+    joining = [lead + bytes([byte]) for lead in (b"a", b"1", b"!") for byte in range(256)]
+    telling = bpe.Vocabulary((*(bytes([byte]) for byte in range(256)), *joining))
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["".join(f"\na{one}\n1{one}\n!{one}" for one in some) for some in batched(characters, 16)]
+    ids = bpe.Codec(telling.tokens, telling.merge_table(), telling.pattern).encode(pa.array(texts))
+    expected_ids = encoder_of(telling)
+    assert [text for text, own in zip(texts, ids.to_pylist()) if own != expected_ids(text)] == []
+
+
 def test_merges_follow_the_ranks_even_if_a_longer_token_ranks_before_its_parts():
     draw = random.Random(1)
     longer = sorted({"".join(draw.choices("abc", k=draw.randint(2, 5))).encode() for _ in range(90)})
