@@ -3,7 +3,8 @@
 A service that logs every request stores a conversation again and again, each time one exchange longer. Training on all
 snapshots would repeat the early turns, so only conversations that are not the beginning of another are rendered.
 
-A conversation is handled in blocks of consecutive turn numbers, so that no task has to hold a very long one.
+A conversation is handled in blocks of consecutive turns, so that no task has to hold a very long one, even if all its
+rows have the same turn number.
 """
 
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millwright.llm.frames import measured
+from millwright.operators.joins import attach
 from millwright.session import checkpointed
 
 PART_TURNS = 1024
@@ -49,7 +51,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, part_turns:
     their hashes, and a null turn number comes last. A null role is `unknown` and a null text is empty. Rows with a null
     `conv_id` belong to no conversation. Other columns are ignored, and texts are never cut or escaped.
     """
-    rows = _cleaned(turns, part_turns)
+    rows = _in_blocks(_cleaned(turns, part_turns), part_turns)
     kept = rows.join(measured(_maximal_blocks(rows, part_turns)), _BLOCK)
     ordered = F.sort_array(F.collect_set(F.struct("turn", F.hex("digest"), "role", "text"))).alias("turns")
     gathered = kept.groupBy("conv_id", "part_no", "n_parts", "n_copies").agg(ordered)
@@ -70,7 +72,7 @@ def _cleaned(turns: DataFrame, part_turns: int) -> DataFrame:
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
     return turns.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.floor(turn / part_turns).alias("block"),
+        F.floor(turn / part_turns).alias("stretch"),
         turn.alias("turn"),
         F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text))).alias("digest"),
         role.alias("role"),
@@ -78,6 +80,30 @@ def _cleaned(turns: DataFrame, part_turns: int) -> DataFrame:
     )
 
 
+def _in_blocks(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Add `block`, which ascends with `turn` and `digest` and has at most about twice `part_turns` rows.
+
+    A stretch of turn numbers is one block, unless ties crowd it. Digests are spread evenly, so a row's digest tells
+    roughly where it stands among its ties, and a crowded stretch can be cut without being sorted.
+    """
+    stretch, is_crowded = ["conv_id", "stretch"], F.col("count") > 2 * part_turns
+    if rows.groupBy(stretch).count().where(is_crowded).isEmpty():
+        return rows.withColumnRenamed("stretch", "block")
+    rows, in_stretch = rows.distinct(), Window.partitionBy(stretch)
+    numbers = rows.groupBy(*stretch, "turn").agg(F.count("*").alias("n_tied"))
+    numbers = numbers.withColumns(
+        {
+            "n_before": F.sum("n_tied").over(in_stretch.orderBy("turn")) - F.col("n_tied"),
+            "count": F.sum("n_tied").over(in_stretch),
+        }
+    )
+    crowded = checkpointed(numbers.where(is_crowded).select("conv_id", "turn", "n_before", "n_tied"))
+    share = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("double") / 2**48
+    piece = F.coalesce(F.floor((F.col("n_before") + share * F.col("n_tied")) / part_turns), F.lit(0))
+    placed = attach(rows, crowded, "left", on=["conv_id", "turn"], spread_by=["digest"])
+    return placed.withColumn("block", F.struct("stretch", piece.alias("piece"))).drop("stretch", "n_before", "n_tied")
+
+
 def _maximal_blocks(rows: DataFrame, part_turns: int) -> DataFrame:
     """The blocks of those conversations that neither begin a longer one nor repeat one with a smaller id."""
     prefixes = checkpointed(_rolling_hashes(rows))

@@ -52,6 +52,21 @@ def test_snapshots_copies_and_branches(spark, either_plan, part_turns):
     assert whole_chats(formatted) == chats_by_brute_force(rows)
 
 
+@pytest.mark.parametrize("numbers", [[None], [7], [0, 1, 1, 1, 2, 19, 20, None]])
+def test_rows_that_share_turn_numbers_are_rendered_in_bounded_parts(spark, either_plan, numbers):
+    def said(conv_id):
+        return [(conv_id, numbers[at % len(numbers)], "user", f"t{at}") for at in range(600)]
+
+    turns = spark.createDataFrame([*said(1), *said(2), *said(2)[:99], *[(3, 0, "user", "again")] * 300], TURNS)
+    in_parts = format_chats(turns, part_turns=20).cache()
+    assert max(row.n_turns for row in in_parts.collect()) <= 60
+    assert whole_chats(in_parts) == whole_chats(format_chats(turns))
+    assert {key: (copies, text.count("user")) for key, (copies, text) in whole_chats(in_parts).items()} == {
+        1: (2, 600),
+        3: (1, 1),
+    }
+
+
 def test_order_and_the_border_between_role_and_text_matter(spark):
     rows = [(1, 0, "u", "x"), (1, 1, "u", "y"), (2, 0, "u", "y"), (2, 1, "u", "x"), (3, 0, "ux", ""), (4, 0, "u", "x")]
     assert set(whole_chats(format_chats(spark.createDataFrame(rows, TURNS)))) == {1, 2, 3}
