@@ -11,7 +11,7 @@ from millwright.operators.joins import null_safe_join
 from millwright.operators.messages import MESSAGE_KEY, accepted_readings, decode_messages, rejected_messages
 from millwright.operators.series import newest
 from millwright.schemas import CHANNELS, DELIVERY_COLUMNS, READING_KEY, TABLE_SCHEMAS
-from millwright.session import cached, checkpointed
+from millwright.session import cached, checkpointed, side_by_side
 from millwright.sources.layouts import BY_DATE, dated
 from millwright.sources.outputs import OutputTable
 from millwright.sources.readings import ReadingStore
@@ -48,14 +48,22 @@ def backfill_merge(
     rewritten. Returns the winners as stored, and whether each `updated` a reading or was `inserted`.
     """
     out = OutputFolder(spark, output_dir)
-    store = _reading_store(out, data_dir)
     files = spark.read.schema(TABLE_SCHEMAS["payloads"]).format(backlog_format)
-    with cached(decode_messages(files.load(backlog or table_path(data_dir, "payloads")))) as decoded:
-        accepted = accepted_readings(decoded, decoding)
-        winners = checkpointed(newest(accepted, 1, ["ingest_ts", "message_id"], READING_KEY))
-        _quarantine(out, decoded)
-    known = read_near(spark, data_dir, "readings", winners, "ts").select(*READING_KEY)
-    resent = checkpointed(null_safe_join(known, winners.select(*READING_KEY), READING_KEY, "left_semi").distinct())
+    payloads = files.load(backlog or table_path(data_dir, "payloads"))
+
+    def sift_backlog() -> tuple[DataFrame, DataFrame]:
+        with cached(decode_messages(payloads)) as decoded:
+            accepted = accepted_readings(decoded, decoding)
+            last = checkpointed(newest(accepted, 1, ["ingest_ts", "message_id"], READING_KEY))
+            _quarantine(out, decoded)
+        known = read_near(spark, data_dir, "readings", last, "ts").select(*READING_KEY)
+        return last, checkpointed(null_safe_join(known, last.select(*READING_KEY), READING_KEY, "left_semi").distinct())
+
+    if out.is_folder(data_dir):
+        # Opening the store finishes a stopped rewrite, which must come before anything reads it.
+        store, (winners, resent) = _reading_store(out, data_dir), sift_backlog()
+    else:
+        store, (winners, resent) = side_by_side(spark, lambda: _reading_store(out, data_dir), sift_backlog)
     store.upsert(winners)
 
     updates = resent.withColumn("action", F.lit("updated"))

@@ -11,7 +11,7 @@ from millwright.operators import registry
 from millwright.operators.registry import MODEL_KEY
 from millwright.operators.series import newest
 from millwright.schemas import KEY, VERSION
-from millwright.session import checkpointed
+from millwright.session import checkpointed, side_by_side
 from millwright.sources.model_folder import read_model_files
 from millwright.sources.saved_models import registry_copy, save_models
 from millwright.sources.tables import OutputFolder, read_table, recent_readings
@@ -56,11 +56,14 @@ def refresh_models(
     out = OutputFolder(spark, output_dir)
     stored = registry_copy(out, data_dir)
     before = registry.usable(read_table(spark, data_dir, "models"), shape)
-    previous = checkpointed(before.groupBy(KEY).agg(F.max(VERSION).alias("previous_version")))
-    found = checkpointed(registry.folder_models(read_model_files(spark, data_dir, model_dir), shape))
+    previous, found = side_by_side(
+        spark,
+        lambda: checkpointed(before.groupBy(KEY).agg(F.max(VERSION).alias("previous_version"))),
+        lambda: checkpointed(registry.folder_models(read_model_files(spark, data_dir, model_dir), shape)),
+    )
     sound = found.where(F.col("status") == "ok")
-    save_models(stored, sound)
-    out.table("refused_models").replace(found.where(F.col("status") != "ok").select(*MODEL_KEY, "status"))
+    refused = found.where(F.col("status") != "ok").select(*MODEL_KEY, "status")
+    side_by_side(spark, lambda: save_models(stored, sound), lambda: out.table("refused_models").replace(refused))
 
     serving = registry.in_service(stored.read(), shape).select(*MODEL_KEY, _weight_sum().alias("weight_sum"))
     offered = sound.groupBy(KEY).agg(F.max(VERSION).alias("offered_version"))

@@ -23,7 +23,7 @@ from millwright.operators.registry import MODEL_KEY, in_service, unserved
 from millwright.operators.replay import cycle_forecasts
 from millwright.operators.series import newest
 from millwright.schemas import CHANNELS, FEATURES, KEY, VERSION
-from millwright.session import checkpointed
+from millwright.session import checkpointed, side_by_side
 from millwright.sources.layouts import ANOMALY_LAYOUT, CSV_LAYOUT, FORECAST_LAYOUT, JSON_LAYOUT, dated
 from millwright.sources.model_folder import read_model_files
 from millwright.sources.saved_models import save_models
@@ -61,8 +61,12 @@ def forecast_cycle(
     served = forecasting.with_models(forecasting.full_windows(readings, shape.context_length), serving)
     entries = anomalies.log_entries(anomalies.make_forecasts(served, made_at))
     log = out.table("forecast_log", **FORECAST_LAYOUT)
-    log.insert_new(dated(entries, "made_at"), published.FORECAST_KEY)
-    out.table("skipped_workspaces").replace(unserved(readings, serving, shape).withColumn("made_at", made_at))
+    skipped = unserved(readings, serving, shape).withColumn("made_at", made_at)
+    side_by_side(
+        spark,
+        lambda: log.insert_new(dated(entries, "made_at"), published.FORECAST_KEY),
+        lambda: out.table("skipped_workspaces").replace(skipped),
+    )
     logged = log.read_dates(today, today).where(F.col("made_at") == made_at)
     return forecasting.forecast_rows(logged, VERSION, "origin_ts")
 

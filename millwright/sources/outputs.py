@@ -81,7 +81,7 @@ class OutputTable:
         """Add the rows whose key is not stored yet. The key must determine the partition."""
         if self.exists():
             rows = checkpointed(rows)
-            rows = null_safe_join(rows, self._stored_keys(rows, key), key, "left_anti")
+            rows = null_safe_join(rows, self.stored_keys(rows, key), key, "left_anti")
         self.append(rows, bulk)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -94,12 +94,15 @@ class OutputTable:
             return
         rows = checkpointed(rows)
         if self.split_by is None:
-            if self._stored_keys(rows, key).isEmpty():
+            if self.stored_keys(rows, key).isEmpty():
                 self.append(rows)
             else:
                 self.rewrite(replaced_by_key(self.read(), rows, key))
             return
-        affected = self.partitions_of(self._stored_keys(rows, key, self.split_by))
+        self.merge(rows, key, self.partitions_of(self.stored_keys(rows, key, self.split_by)))
+
+    def merge(self, rows: DataFrame, key: Sequence[str], affected: set[str]) -> None:
+        """`upsert` for a caller who knows which partitions hold one of the keys. `rows` must not read the table."""
         is_affected = F.col(self.split_by).cast("string").isin(affected)
         if affected:
             self.rewrite(replaced_by_key(self.read(affected), rows.where(is_affected), key))
@@ -156,7 +159,8 @@ class OutputTable:
             if split_by != self.split_by or set(rows.columns) != set(self._stored_schema().names):
                 raise ValueError(f"{self.path} has other columns or partitions: {self._stored_schema().names}")
 
-    def _stored_keys(self, rows: DataFrame, key: Sequence[str], *also: str) -> DataFrame:
+    def stored_keys(self, rows: DataFrame, key: Sequence[str], *also: str) -> DataFrame:
+        """The key, and the columns `also`, of every stored row that shares its key with one of `rows`."""
         # With the new keys on the right, a small batch can be broadcast and the stored keys stay unshuffled.
         return null_safe_join(self.near(rows, key).select(*key, *also), rows.select(*key), key, "left_semi")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millwright.operators.joins import null_safe_join
 from millwright.schemas import CHANNELS, DELIVERY_COLUMNS, READING_KEY
+from millwright.session import checkpointed, side_by_side
 from millwright.sources.layouts import DATE, READING_LAYOUT, dated
 from millwright.sources.outputs import OutputTable
 from millwright.sources.tables import feed_path
@@ -29,11 +30,15 @@ class ReadingStore:
         """Store deliveries. If they `may_repeat` an earlier attempt, only those that are still missing are added."""
         rows = _as_stored(readings)
         if may_repeat:
-            self.feed.insert_new(_as_fed(rows), _DELIVERY_KEY)
-            self.table.insert_new(rows, _DELIVERY_KEY, bulk)
+            side_by_side(
+                rows.sparkSession,
+                lambda: self.feed.insert_new(_as_fed(rows), _DELIVERY_KEY),
+                lambda: self.table.insert_new(rows, _DELIVERY_KEY, bulk),
+            )
         else:
-            self.feed.append(_as_fed(rows))
-            self.table.append(rows, bulk)
+            side_by_side(
+                rows.sparkSession, lambda: self.feed.append(_as_fed(rows)), lambda: self.table.append(rows, bulk)
+            )
 
     def take_over(self, readings: DataFrame) -> None:
         """Store the rows of another table, except those that are here already or that a message has replaced."""
@@ -43,11 +48,14 @@ class ReadingStore:
         self.add(readings, may_repeat=True)
 
     def upsert(self, readings: DataFrame) -> None:
-        """Store readings, each in place of all deliveries of its series and time. Streams get only the new ones."""
+        """Store readings, each in place of all deliveries of its series and time. Streams get only the new ones.
+
+        The stored keys are searched once. `readings` is evaluated several times, so pass a materialised frame.
+        """
         rows = _as_stored(readings)
-        known = self.table.near(rows, READING_KEY).select(*READING_KEY)
-        self.feed.insert_new(_as_fed(null_safe_join(rows, known, READING_KEY, "left_anti")), _DELIVERY_KEY)
-        self.table.upsert(rows, READING_KEY)
+        known = checkpointed(self.table.stored_keys(rows, READING_KEY, DATE))
+        self.feed.insert_new(_as_fed(null_safe_join(rows, known.drop(DATE), READING_KEY, "left_anti")), _DELIVERY_KEY)
+        self.table.merge(rows, READING_KEY, self.table.partitions_of(known))
 
     def matching(self, readings: DataFrame) -> DataFrame:
         """The stored rows with the series and time of one of `readings`. Other dates and times are not read."""

@@ -12,7 +12,7 @@ from millwright.functions.clock import Clock, in_lookback, instant, micros, micr
 from millwright.operators import anomalies, forecasting, published
 from millwright.operators.registry import in_service, serving_outcomes
 from millwright.schemas import KEY, READING_ORDER, VERSION
-from millwright.session import checkpointed
+from millwright.session import checkpointed, side_by_side
 from millwright.sources.layouts import ANOMALY_LAYOUT, DATE, FORECAST_LAYOUT, READING_LAYOUT, bucketed, dated
 from millwright.sources.outputs import replaced_by_key
 from millwright.sources.tables import OutputFolder, identified
@@ -72,10 +72,13 @@ class ForecastBoard:
     def __call__(self, readings: DataFrame, batch: Batch) -> None:
         """One cycle. Only a context's worth of each machine's readings is shuffled, however many it sent."""
         now, arrived = self.clock(), readings.dropna(subset=KEY)
-        due = self._due(arrived, batch, now) if self.hold_early else arrived
+        due, registry_changed = side_by_side(
+            self.out.spark,
+            lambda: self._due(arrived, batch, now) if self.hold_early else arrived,
+            self._reload_registry,
+        )
         fresh = forecasting.recent_windows(forecasting.as_served(due), self.shape.context_length, self.order)
-        fresh, registry_changed = bucketed(fresh, self.table.split_by), self._reload_registry()
-        stored = None
+        fresh, stored = bucketed(fresh, self.table.split_by), None
         if self.table.exists():
             fresh = checkpointed(fresh)
             stored = self.table.read(None if registry_changed else self.table.partitions_of(fresh))
@@ -171,9 +174,13 @@ class Publisher:
             (oldest,) = forecasts.agg(F.min("origin_ts")).toArrow().column(0).to_pylist()
             logged = self._forecasts.read_dates((oldest or cycle.now).date(), None)
             entries = entries.join(logged, [KEY, "origin_ts", VERSION, "predictions"], "left_anti")
-        self._forecasts.append(entries)
-        self._anomalies.insert_new(dated(anomalies.anomaly_entries(forecasts), "origin_ts"), anomalies.ANOMALY_KEY)
-        self._update_cards(cycle, anomalies.log_entries(forecasts))
+        flagged = dated(anomalies.anomaly_entries(forecasts), "origin_ts")
+        side_by_side(
+            self.cards.spark,
+            lambda: self._forecasts.append(entries),
+            lambda: self._anomalies.insert_new(flagged, anomalies.ANOMALY_KEY),
+            lambda: self._update_cards(cycle, anomalies.log_entries(forecasts)),
+        )
 
     def _update_cards(self, cycle: Cycle, entries: DataFrame) -> None:
         details = {"origin_ts": F.col("origin_ts"), "anomalies": anomalies.flagged_count()}

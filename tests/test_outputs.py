@@ -10,8 +10,9 @@ from millwright.plans.housekeeping import compact_table
 from millwright.session import shared_folder
 from millwright.sources.layouts import DATE
 from millwright.sources.outputs import OutputTable
-from millwright.sources.tables import OutputFolder
-from tests.tables import rows_of, settings
+from millwright.sources.readings import ReadingStore
+from millwright.sources.tables import OutputFolder, read_table
+from tests.tables import land, rows_of, series, settings, stored
 
 
 @pytest.fixture
@@ -71,6 +72,21 @@ def test_the_next_run_finishes_a_rewrite_that_stopped_halfway(spark, table, item
     assert contents(OutputTable(spark, table.path, DATE)) == [("a", 2), ("b", 1), ("c", 3)]
 
 
+@pytest.mark.parametrize("behind", ["table", "feed"])
+def test_a_replay_completes_whichever_of_store_and_feed_was_not_written(spark, tmp_path, monkeypatch, behind):
+    def stop(*arguments):
+        raise OSError("stopped by the test")
+
+    readings = read_table(spark, land(tmp_path / "data", readings=series("m", range(2))), "readings")
+    store = ReadingStore(spark, str(tmp_path / "readings.parquet"))
+    monkeypatch.setattr(getattr(store, behind), "_write", stop)
+    with pytest.raises(OSError, match="stopped by the test"):
+        store.add(readings)
+    ReadingStore(spark, store.table.path).add(readings, may_repeat=True)
+    for name in ("readings", "readings_feed"):
+        assert rows_of(stored(spark, tmp_path, name), "acc_x") == [(0.0,), (1.0,)]
+
+
 def test_replacing_rows_can_empty_a_date_or_the_whole_table(table, items):
     table.append(items(("a", 1, 1), ("b", 2, 2), ("c", 3, 2)))
     table.replace_where(F.col("value") < 3, items(("d", 4, 3)), None, None)
