@@ -1,7 +1,8 @@
 """What a leaf block's ancestors, its place on the page and its own text say about it, as features from a fixed set."""
 
+import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from millwright.llm.dom import BLOCK_TAGS, Block, Element
 
@@ -19,7 +20,18 @@ PART_NAMES = {
     "comment": "comment commentlist comments discussion disqus replies reply respond responses",
     "extra": "byline meta share sharing social tags",
 }
+# Words that are often glued to those names, as in `topnav` and `cookiebar`.
+NAME_AFFIXES = "area bar block body bottom box container left links list page right site text top user wrap wrapper"
+# Headings that name the part which they open, where its markup does not.
+PART_HEADINGS = {
+    "comment": r"(\d+ |readers?'? |user )?(comments?|replies|responses|comentarios|commentaires|kommentare)( \(\d+\))?",
+    "form": r"leave a (comment|reply)|newsletter",
+    "sidebar": r"about (me|us)|(more|popular|recent|related) (articles|posts|stories)|you (may|might) also like",
+    "advert": r"advertisement|sponsored( content| links)?|anzeige|publicidad|publicité",
+}
 _PART_OF = {name: part for part, names in PART_NAMES.items() for name in names.split()}
+_GLUED_NAME = re.compile(f"({'|'.join([*_PART_OF, *NAME_AFFIXES.split()])})" * 2)
+_PART_HEADING = re.compile("|".join(f"(?P<{part}>{text}):?" for part, text in PART_HEADINGS.items()), re.IGNORECASE)
 _TELLING_TAGS = BLOCK_TAGS - {"html", "body", "div", "p", "article", "main"}
 _CONTAINER_TAGS = {"", "body", "main", "article", "section", "td"}
 _GROUPING_TAGS = {"ul", "ol", "dl", "blockquote", "figure"}
@@ -34,16 +46,20 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
 
 
 class _Page:
-    """A page seen from its *core*: the element whose own paragraphs hold the most prose, weighted by its marks."""
+    """A page seen from its *core*: the element whose paragraphs hold the most prose, weighted by marks and title."""
 
     def __init__(self, blocks: Sequence[Block]) -> None:
         elements = _parents_first(blocks)
         self._marks, self._last = _inherited_marks(blocks, elements), len(blocks) - 1
+        self._marked = {at for at, block in enumerate(blocks) if "boilerplate" in self._marks[block.element]}
         held, places = Counter(), [(_holder(block.element), block.element.tag) for block in blocks]
+        titled = {holder for block, (holder, tag) in zip(blocks, places) if tag == "h1" and not block.link_share}
         for block, place in zip(blocks, places):
             marks = self._marks[block.element]
-            held[place] += _prose(block) * (1e-4 if "boilerplate" in marks else 5 if "part:article" in marks else 1)
+            weight = 1e-4 if "boilerplate" in marks else 5 if "part:article" in marks else 1
+            held[place] += _prose(block) * weight * (8 if place[0] in titled and place[1] != "h1" else 1)
         core, tag = max(held, key=held.get)
+        self._core_has_title = core in titled
         own = [at for at, place in enumerate(places) if place == (core, tag)]
         self._core_span, self._core_block = (own[0], own[-1]), blocks[own[0]].element
 
@@ -71,18 +87,24 @@ class _Page:
         if kinship == 0:
             zone = "core" if self._scopes else "unmarked core"
         else:
-            in_scope = kinship <= max(self._scopes.values()) if self._scopes else None
+            in_scope = kinship <= max(self._scopes.values()) if self._scopes else f"titled {self._core_has_title}"
             zone = f"{'before' if at < first else 'after'} core:{in_scope}"
+        like_core = self._paths[element] == self._paths[self._core_block]
         yield zone
+        yield f"{zone}:like core:{like_core}:titled:{self._core_has_title}:beside marks:{self._marked_neighbours(at)}"
         for trait in (
             f"tag:{element.tag}",
-            f"like core:{self._paths[element] == self._paths[self._core_block]}",
+            f"like core:{like_core}",
             f"distance:{min(max(first - at, at - last, 0), 3)}",
             f"page edge:{at in (0, self._last)}",
             *_text_traits(block),
         ):
             yield from (trait, f"{zone}:{trait}")
 
+    def _marked_neighbours(self, at: int) -> int:
+        """How many neighbours are marked as boilerplate. That they are dropped says little about this block."""
+        return len({at - 1, at + 1} & self._marked)
+
 
 def _holder(element: Element) -> Element:
     """The element of whose running text a block is part: text in a container is its own, a list's is its parent's."""
@@ -97,21 +119,33 @@ def _prose(block: Block) -> float:
 
 
 def _parts(element: Element) -> set[str]:
-    return {_PART_OF[name] for name in (element.tag, *element.names) if name in _PART_OF}
+    words = [element.tag]
+    for name in element.names:
+        glued = name not in _PART_OF and _GLUED_NAME.fullmatch(name)
+        words += glued.groups() if glued else (name,)
+    return {_PART_OF[word] for word in words if word in _PART_OF}
+
+
+def _announced_parts(element: Element, first: Block) -> set[str]:
+    """The part that an element's first block names, if that is its own text or a child's."""
+    is_own = element in (first.element, first.element.parent) and element.tag in ("div", "section")
+    heading = is_own and _PART_HEADING.fullmatch(first.text)
+    return {heading.lastgroup} if heading and (first.element is element or first.element.tag != "div") else set()
 
 
-def _parents_first(blocks: Sequence[Block]) -> list[Element]:
+def _parents_first(blocks: Sequence[Block]) -> dict[Element, Block]:
+    """All elements around the blocks, each with the first block inside it."""
     listed = {}
     for block in blocks:
         unseen, element = [], block.element
         while element and element not in listed:
             unseen.append(element)
             element = element.parent
-        listed.update(dict.fromkeys(reversed(unseen)))
-    return list(listed)
+        listed.update(dict.fromkeys(reversed(unseen), block))
+    return listed
 
 
-def _inherited_marks(blocks: Sequence[Block], elements: Sequence[Element]) -> dict[Element | None, frozenset[str]]:
+def _inherited_marks(blocks: Sequence[Block], elements: Mapping[Element, Block]) -> dict[Element | None, frozenset]:
     """For each element, the tags and page parts of its ancestors and itself."""
     prose, titled = Counter(), {block.element for block in blocks if block.element.tag == "h1"}
     for block in blocks:
@@ -124,6 +158,8 @@ def _inherited_marks(blocks: Sequence[Block], elements: Sequence[Element]) -> di
     marks = {None: frozenset()}
     for element in elements:
         above, parts = marks[element.parent], _parts(element)
+        if not parts and element not in titled and prose[element] < 0.9 * prose[None]:
+            parts = _announced_parts(element, elements[element])
         if "header" in parts and ("part:article" in above or "article" in parts):
             parts = parts - {"header", "article"} | {"heading"}
         elif element.tag in ("html", "body") or (element.tag == "form" and prose[element] > 0.95 * prose[None] > 500):
@@ -146,4 +182,4 @@ def _text_traits(block: Block) -> Iterator[str]:
     yield f"words:{min(text.count(' ').bit_length(), 6)}"
     yield f"links:{min(int(block.link_share * 4), 3)}"
     yield f"sentence:{text[-1] in '.!?。'}"
-    yield from (f"sign:{sign}" for sign in "©|·»" if sign in text)
+    yield from (f"sign:{sign}" for sign in "©|·»" if sign in text.replace("Copyright ", "©"))

@@ -1,6 +1,8 @@
 """Main-text extraction from HTML: a conditional random field labels each leaf block as article or boilerplate."""
 
-from collections.abc import Iterator
+from bisect import bisect
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -45,6 +47,25 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html_column: str = "h
     return add_columns(pages, [html_column], added, lambda: partial(_extract, shipped()))
 
 
+def label_blocks(texts: Sequence[str], main_text: str) -> list[bool]:
+    """Which of a page's block texts are the lines of its main text.
+
+    A page may repeat a line elsewhere, as a breadcrumb does the title. Then the copy nearest to the other lines counts.
+    """
+    wanted, found = Counter(" ".join(line.split()) for line in main_text.split("\n")), Counter(texts)
+    certain = [at for at, text in enumerate(texts) if found[text] <= wanted[text]]
+
+    def distance(at: int) -> int:
+        after = bisect(certain, at)
+        return min((abs(at - near) for near in certain[max(after - 1, 0) : after + 1]), default=0)
+
+    labels = [False] * len(texts)
+    for at in sorted(range(len(texts)), key=distance):
+        labels[at] = wanted[texts[at]] > 0
+        wanted[texts[at]] -= 1
+    return labels
+
+
 def _read(pages: pa.Array) -> Iterator[str]:
     return ((page or b"").decode(errors="replace") for page in pages.cast(pa.large_binary()).to_pylist())
 
@@ -52,8 +73,8 @@ def _read(pages: pa.Array) -> Iterator[str]:
 def _labelled_chains(pages: pa.Array, main_texts: pa.Array) -> list[list]:
     chains = []
     for page, main_text in zip(_read(pages), _read(main_texts)):
-        blocks, wanted = leaf_blocks(page), {" ".join(line.split()) for line in main_text.split("\n")}
-        features, labels = block_features(blocks), [block.text in wanted for block in blocks]
+        blocks = leaf_blocks(page)
+        features, labels = block_features(blocks), label_blocks([block.text for block in blocks], main_text)
         cuts = [slice(first, first + CHAIN_BLOCKS) for first in range(0, len(blocks), CHAIN_BLOCKS)]
         chains.append([(features[cut], labels[cut]) for cut in cuts])
     return [chains]

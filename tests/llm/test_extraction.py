@@ -10,9 +10,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from millwright.llm import reports
+from millwright.llm.block_features import block_features
 from millwright.llm.crf import ChainModel, expectations, fit_chain_model
 from millwright.llm.dom import leaf_blocks
-from millwright.llm.extraction import extract_main_text, train_extractor
+from millwright.llm.extraction import extract_main_text, label_blocks, train_extractor
 from tests.llm.corpora import plan_of, prose, with_extras
 
 LABELLED = "html string, main_text string"
@@ -63,6 +64,28 @@ def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(block.text == block.text.strip() != "" for block in leaf_blocks("".join(pieces)))
 
 
+@pytest.mark.parametrize(
+    ("opening", "parts"),
+    [
+        ('<div id="usercomments">', ["part:comment"]),
+        ('<div class="cookiebar">', ["part:notice"]),
+        ('<div class="commentary address">', []),
+        ("<section><h2>12 Comments</h2>", ["part:comment"]),
+        ("<div><span>Advertisement</span>", ["part:advert"]),
+        ("<section><h2>Comments on the method</h2>", []),
+        ("<section><p>Some text.</p><h2>Comments</h2>", []),
+    ],
+)
+def test_glued_names_and_opening_headings_mark_a_part(opening, parts):
+    features = block_features(leaf_blocks(f"<h1>Title</h1><p>{prose(50, 0)}</p>{opening}<p>{prose(20, 1)}</p>"))
+    assert [feature for feature in features[-1] if feature.startswith("part:")] == parts
+
+
+def test_the_text_under_the_title_is_the_core_even_beside_a_longer_one():
+    page = f"<div><h1>Title</h1><p>{prose(40, 0)}</p></div><div><p>{prose(100, 1)}</p></div>"
+    assert ["unmarked core" in features for features in block_features(leaf_blocks(page))] == [True, True, False]
+
+
 @pytest.mark.parametrize("size", range(1, 8))
 def test_viterbi_and_forward_backward_agree_with_trying_every_labelling(size):
     scores, labellings = np.random.default_rng(size).normal(size=size), list(product((0, 1), repeat=size))
@@ -74,6 +97,12 @@ def test_viterbi_and_forward_backward_agree_with_trying_every_labelling(size):
     assert moves.sum() == pytest.approx(size - 1)
 
 
+def test_a_title_that_the_page_repeats_is_labelled_only_beside_its_article():
+    texts = ["Title", "Menu", "Title", "Text", "Again", "Again", "Footer", "Title"]
+    labels = label_blocks(texts, "Title\n Text\nAgain\nAgain\nNot on the page")
+    assert labels == [False, False, True, True, True, True, False, False]
+
+
 def test_an_item_without_evidence_follows_its_neighbours():
     chains = [[["on"], ["?"], ["on"]], [["off"], ["?"], ["off"]]] * 10
     fitted = fit_chain_model(chains, [[True] * 3, [False] * 3] * 10)
