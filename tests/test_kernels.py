@@ -2,9 +2,10 @@
 
 import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from millwright.operators.kernels import map_partitions
+from millwright.operators.kernels import map_batches, map_partitions
 
 
 def test_fitted_models_become_python_objects_one_row_at_a_time(spark):
@@ -19,3 +20,24 @@ def test_fitted_models_become_python_objects_one_row_at_a_time(spark):
     fits = spark.range(2000, numPartitions=1).select(fit.alias("fit"))
     lines, peak = map_partitions(fits, peak_bytes, "lines bigint, peak bigint").first()
     assert lines == 2000 * 60 and peak < 10 * 2**20
+
+
+def blocks_per_batch(session):
+    """How 30 MiB of blocks in one partition reach a kernel."""
+
+    def sizes(batches):
+        return (pa.record_batch({"blocks": [len(batch)]}) for batch in batches)
+
+    blocks = session.range(960, numPartitions=1).select(F.array_repeat(F.col("id") / 3, 4096).alias("values"))
+    return [count for (count,) in map_batches(blocks, sizes, "blocks bigint").collect()]
+
+
+def test_wide_rows_reach_a_kernel_in_small_batches(spark):
+    counts = blocks_per_batch(spark.newSession())
+    assert sum(counts) == 960 and max(counts) * 4096 * 8 < 5 * 2**20
+
+
+def test_a_batch_size_that_the_session_chose_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 40 * 2**20)
+    assert blocks_per_batch(session) == [960]
