@@ -1,6 +1,7 @@
 """Python workers hold a bounded share of their partition, however large it is."""
 
 import tracemalloc
+from unittest.mock import Mock
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -41,3 +42,12 @@ def test_a_batch_size_that_the_session_chose_is_kept(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 40 * 2**20)
     assert blocks_per_batch(session) == [960]
+
+
+def test_a_worker_hands_back_its_buffers_after_the_last_batch(spark, monkeypatch):
+    frame, pool, batch = spark.range(1), Mock(), pa.record_batch({"id": [0]})
+    monkeypatch.setattr(type(frame), "mapInArrow", lambda _, task, schema: task(iter([batch])))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    task = map_batches(frame, lambda batches: batches, "id bigint")
+    assert next(task) == batch and not pool.release_unused.called
+    assert list(task) == [] and pool.release_unused.call_count == 1
