@@ -20,15 +20,17 @@ from millwright.schemas import CHANNELS, KEY
 
 # A sum spelled out term by term is compiled, unlike a lambda, but only while its code stays this short.
 _LONGEST_UNROLLED = 50
+# The same holds for the number of sums and counts in one aggregation.
+_MOST_AGGREGATES = 48
 
 
 def sliding_sequences(readings: DataFrame, shape: Shape) -> DataFrame:
     """Every window of every live channel as a scaled `context` and `target`, with its place in the split."""
     blocks = TrainingSet(readings, shape).blocks(with_times=True, trainable_only=False).frame
     channels = blocks.select("*", F.posexplode("values").alias("channel_no", "channel"))
-    windows = channels.where(F.col("channel")[0].isNotNull()).withColumn(
-        "offset", F.explode(F.sequence(F.lit(0), F.size("channel") - shape.span))
-    )
+    # A live channel has no nulls. Compacting it says so in its type, which spares Parquet a level for every value.
+    live = channels.where(F.col("channel")[0].isNotNull()).withColumn("channel", F.array_compact("channel"))
+    windows = live.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("channel") - shape.span)))
     seq_no = F.col("first_position") + F.col("offset")
     return windows.select(
         KEY,
@@ -86,11 +88,23 @@ def cut_patches(sequences: DataFrame, shape: Shape, patching: Patching) -> DataF
 
 
 def mean_patches(patched: DataFrame, patching: Patching) -> DataFrame:
-    """The average of every patch over all windows of a machine's channel."""
-    patches = patched.select(KEY, "feature", F.posexplode("patches").alias("patch_index", "patch"))
-    means = [F.avg(F.col("patch")[index]).alias(f"v{index + 1}_mean") for index in range(patching.patch_length)]
-    patch_no = (F.col("patch_index") + 1).alias("patch_no")
-    return patches.groupBy(KEY, "feature", patch_no).agg(F.count("*").alias("windows"), *means)
+    """The average of every patch over all windows of a machine's channel. Patches have no missing values.
+
+    Finding a row's group costs more than adding up a patch, so each row carries a bundle of neighbouring patches.
+    """
+    places = range(patching.patch_length)
+    bundle = range(max(1, _MOST_AGGREGATES // (patching.patch_length + 1)))
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("patches") - 1, F.lit(0)), F.lit(len(bundle)))
+
+    def averaged(member: int) -> Column:
+        index = F.col("first_patch") + member
+        patch = F.get("patches", index)
+        means = [F.try_divide(F.sum(F.get(patch, at)), F.count(patch)).alias(f"v{at + 1}_mean") for at in places]
+        return F.struct((index + 1).alias("patch_no"), F.count(patch).alias("windows"), *means)
+
+    bundles = patched.select(KEY, "feature", "patches", F.explode(firsts).alias("first_patch"))
+    means = bundles.groupBy(KEY, "feature", "first_patch").agg(F.array(*map(averaged, bundle)).alias("means"))
+    return means.select(KEY, "feature", F.inline("means")).where(F.col("windows") > 0)
 
 
 def checksum(values: str, length: int) -> Column:

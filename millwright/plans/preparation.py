@@ -20,6 +20,8 @@ from millwright.operators import scaling, sequences
 from millwright.operators.forecasting import full_windows, window_rows
 from millwright.operators.registry import in_service
 from millwright.schemas import CHANNELS, KEY
+from millwright.session import configured
+from millwright.sources.layouts import WINDOW_LAYOUT
 from millwright.sources.tables import OutputFolder, read_table, recent_readings
 
 
@@ -67,7 +69,7 @@ def training_sequences(
         "context_check": sequences.checksum("context", shape.context_length),
         "target_check": sequences.checksum("target", shape.horizon),
     }
-    return OutputFolder(spark, output_dir).publish("sequences", windows).withColumns(checks).drop("context", "target")
+    return _publish_windows(output_dir, "sequences", windows).withColumns(checks).drop("context", "target")
 
 
 def contiguous_sequences(
@@ -116,7 +118,7 @@ def patch_sequences(
     Returns the average of each written patch over a channel's windows.
     """
     windows = sequences.sliding_sequences(recent_readings(spark, data_dir, as_of, lookback), shape)
-    written = OutputFolder(spark, output_dir).publish("patches", sequences.cut_patches(windows, shape, patching))
+    written = _publish_windows(output_dir, "patches", sequences.cut_patches(windows, shape, patching))
     return sequences.mean_patches(written, patching)
 
 
@@ -146,3 +148,9 @@ def holdout_split(
     step = F.col("row_no") - shape.context_length
     split = F.when(step > 0, "actual").otherwise("context")
     return rows.select(KEY, step.alias("step"), split.alias("split"), "ts", *CHANNELS)
+
+
+def _publish_windows(output_dir: str | None, name: str, windows: DataFrame) -> DataFrame:
+    # Parquet's two-level lists are written twice as fast as its three-level ones. Only the session can ask for them.
+    with configured(windows.sparkSession, "spark.sql.parquet.writeLegacyFormat", "true"):
+        return OutputFolder(windows.sparkSession, output_dir).publish(name, windows, **WINDOW_LAYOUT)
