@@ -46,12 +46,14 @@ def order_series(
     totals: Measures | None = None,
     previous: str | None = None,
     counted: Column | None = None,
+    machines: DataFrame | None = None,
 ) -> Series:
     """Number each machine's rows by `order`, which starts with a timestamp and has no ties.
 
     `totals` are computed over each whole series. `previous` names a column that never falls along the order;
     its value in the row before is added as `previous`. With `counted`, only the rows that meet it take up a
-    position, and any other row gets the position of the next one that does.
+    position, and any other row gets the position of the next one that does. With `machines`, only the series
+    of those that it lists are kept. They are picked among the slices, which costs no further shuffle of the rows.
     """
     spark = rows.sparkSession
     totals = totals or {}
@@ -66,6 +68,9 @@ def order_series(
         sliced = _split_crowded(sliced, slices.where(F.col("load") > tolerated), order)
         slices = _measure_slices(sliced, totals, previous, counted)
 
+    if machines is not None:
+        slices = slices.join(machines.select(KEY).hint("merge"), KEY, "left_semi")
+
     in_slice = Window.partitionBy(*_SLICE_KEY).orderBy(*order)
     earlier = F.row_number().over(in_slice) - 1 if counted is None else _sum_before(count_of(counted).value, in_slice)
     local = {"position": earlier}

@@ -75,12 +75,13 @@ def count_outcomes(outcomes: DataFrame) -> DataFrame:
 class TrainingSet:
     """Readings scaled by their machine's own range, with its channel means in place of missing values.
 
-    One pass over the readings finds both the statistics and the layout of every series.
+    One pass over the readings finds both the statistics and the layout of every series. With `machines`, the
+    set holds only those that it lists.
     """
 
-    def __init__(self, readings: DataFrame, shape: Shape) -> None:
+    def __init__(self, readings: DataFrame, shape: Shape, machines: DataFrame | None = None) -> None:
         self.shape = shape
-        self._series = order_series(readings, totals=channel_measures())
+        self._series = order_series(readings, totals=channel_measures(), machines=machines)
 
     def workspaces(self) -> DataFrame:
         """One row per machine with its expected outcome and its scaler."""

@@ -268,10 +268,12 @@ def cold_start_forecast(
     """
     readings = forecasting.as_served(recent_readings(spark, data_dir, as_of, lookback))
     modelled = checkpointed(read_table(spark, data_dir, "models").select(KEY).distinct())
-    weights = linear.fit_fleet_forecaster(TrainingSet(attach(readings, modelled, "left_semi"), shape))
+    weights = linear.fit_fleet_forecaster(TrainingSet(readings, shape, modelled))
     saved = OutputFolder(spark, output_dir).publish("fleet_model", versioned(weights, as_of))
 
-    history, windows = hold_out(attach(readings, modelled, "left_anti"), shape)
+    # Newcomers are usually few enough to broadcast. If not, the checkpoint keeps the join to one shuffle.
+    newcomers = checkpointed(readings.select(KEY).distinct().join(modelled.hint("merge"), KEY, "left_anti"))
+    history, windows = hold_out(checkpointed(attach(readings, newcomers, "left_semi", fact_bytes=32)), shape)
     profiles = summarise(history, [KEY], channel_measures())
     models = profiles.select(KEY, *scaler_arrays(), saved.select("weights").scalar().alias("weights"))
     return forecast_held_out(windows, models, shape)
