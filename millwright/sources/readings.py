@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millwright.operators.joins import null_safe_join
 from millwright.schemas import CHANNELS, DELIVERY_COLUMNS, READING_KEY
 from millwright.session import checkpointed, side_by_side
-from millwright.sources.layouts import DATE, READING_LAYOUT, dated
+from millwright.sources.layouts import COMPACT, DATE, READING_LAYOUT, dated
 from millwright.sources.outputs import OutputTable
 from millwright.sources.tables import feed_path
 
@@ -23,7 +23,7 @@ class ReadingStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = OutputTable(spark, path, **READING_LAYOUT)
-        self.feed = OutputTable(spark, feed_path(path), "arrival_date", gather=False)
+        self.feed = OutputTable(spark, feed_path(path), "arrival_date", options=COMPACT, gather=False)
         self.table.claim()
 
     def add(self, readings: DataFrame, may_repeat: bool = False, bulk: bool = False) -> None:
@@ -58,9 +58,9 @@ class ReadingStore:
         self.table.merge(rows, READING_KEY, self.table.partitions_of(known))
 
     def matching(self, readings: DataFrame) -> DataFrame:
-        """The stored rows with the series and time of one of `readings`. Other dates and times are not read."""
-        keys = dated(readings.select(*READING_KEY), "ts")
-        return null_safe_join(self.table.near(keys, READING_KEY), keys.drop(DATE), READING_KEY, "left_semi")
+        """The stored rows with the series, time and message of one of `readings`. Other times are not read."""
+        key, rows = (*READING_KEY, "message_id"), _as_stored(readings)
+        return null_safe_join(self.table.near(rows, key), rows.select(*key), key, "left_semi")
 
 
 def _as_stored(readings: DataFrame) -> DataFrame:

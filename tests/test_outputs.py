@@ -1,11 +1,13 @@
 """Output tables are plain Parquet after every change, and a stopped rewrite is finished by the next run."""
 
+from collections import Counter
 from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from millwright.operators.joins import replace_in_ranges
 from millwright.plans.housekeeping import compact_table
 from millwright.session import shared_folder
 from millwright.sources.layouts import DATE
@@ -43,6 +45,22 @@ def test_upsert_replaces_all_rows_of_a_key_and_rewrites_no_other_date(table, ite
     assert first_day in table.read().inputFiles()
 
 
+def test_an_upsert_too_large_to_broadcast_keeps_null_and_repeated_keys_apart(table, items, as_on_a_cluster):
+    table.append(items(("a", 1, 1), ("b", 2, 2), ("b", 3, 2), (None, 4, 2), ("c", 5, 2), ("c", 5, 2)))
+    table.upsert(items(("b", 20, 2), ("b", 20, 2), (None, 40, 2), ("d", 60, 2)), ["key"])
+    assert contents(table) == [(None, 40), ("a", 1), ("b", 20), ("b", 20), ("c", 5), ("c", 5), ("d", 60)]
+
+
+@pytest.mark.parametrize("lane_rows", [20, 200])
+def test_the_rows_of_a_crowded_key_are_replaced_or_kept_in_many_tasks(spark, as_on_a_cluster, lane_rows):
+    old = spark.range(8000).select(F.when(F.col("id") % 2 == 1, "kept").alias("key"), "id")
+    with settings(spark, {"spark.millwright.laneRows": lane_rows}):
+        merged = replace_in_ranges(old, old.where("id = 0"), ["key"], ["id"])
+        placed = merged.select("id", F.spark_partition_id()).collect()
+    assert sorted(number for number, _ in placed) == [0, *range(1, 8000, 2)]
+    assert max(Counter(task for _, task in placed).values()) < 2000
+
+
 def test_insert_new_keeps_the_first_row_of_a_key(table, items):
     table.insert_new(items(("a", 1, 1), (None, 2, 1)), ["key"])
     table.insert_new(items(("a", 9, 1), (None, 9, 1), ("b", 3, 1)), ["key"])

@@ -1,10 +1,11 @@
 """How often jobs shuffle the readings once nothing is small enough to broadcast."""
 
+import json
 from uuid import uuid4
 
-from millwright.plans import training
+from millwright.plans import ingest, training
 from tests.awkward_fleet import work_cycle
-from tests.tables import land, model, rows_of, series, settings
+from tests.tables import land, landed, model, rows_of, series, settings, stored
 
 
 def with_shuffled_rows(spark, action):
@@ -32,3 +33,16 @@ def test_a_cold_start_does_not_shuffle_the_readings_for_every_use_of_its_split(s
     assert machines == [("newcomer",)] * 60
     moment_cells = 51 * 60
     assert len(readings) < shuffled - moment_cells < 2.2 * len(readings)
+
+
+def test_a_large_backfill_shuffles_stored_rows_only_to_copy_search_and_rewrite_them(spark, tmp_path):
+    readings = series("m", [1.0] * 5000)
+    resent = [{"workspace_id": "m", "timestamp": readings[at]["ts"].isoformat(), "accX": 9} for at in (0, -1)]
+    payloads = [landed(at, json.dumps(message), readings[at]["ts"]) for at, message in zip((0, -1), resent)]
+    data, out = land(tmp_path / "data", readings=readings, payloads=payloads), tmp_path / "out"
+    merged, shuffled = with_shuffled_rows(
+        spark, lambda: rows_of(ingest.backfill_merge(spark, data, out), "acc_x", "action")
+    )
+    assert merged == [(9.0, "updated")] * 2
+    assert rows_of(stored(spark, out, "readings"), "acc_x") == [(1.0,)] * 4998 + [(9.0,)] * 2
+    assert len(readings) < shuffled < 4.5 * len(readings)
