@@ -17,6 +17,7 @@ from millwright.operators.scaling import channel_mean, channel_measures
 from millwright.operators.series import order_series
 from millwright.operators.training_set import TrainingSet, train_windows
 from millwright.schemas import CHANNELS, KEY
+from millwright.session import checkpointed
 
 # A sum spelled out term by term is compiled, unlike a lambda, but only while its code stays this short.
 _LONGEST_UNROLLED = 50
@@ -24,9 +25,14 @@ _LONGEST_UNROLLED = 50
 _MOST_AGGREGATES = 48
 
 
-def sliding_sequences(readings: DataFrame, shape: Shape) -> DataFrame:
-    """Every window of every live channel as a scaled `context` and `target`, with its place in the split."""
+def sliding_sequences(readings: DataFrame, shape: Shape, reusable: bool = False) -> DataFrame:
+    """Every window of every live channel as a scaled `context` and `target`, with its place in the split.
+
+    `reusable` windows are cut from checkpointed blocks, so every use sees the same ones and reads no readings.
+    """
     blocks = TrainingSet(readings, shape).blocks(with_times=True, trainable_only=False).frame
+    if reusable:
+        blocks = checkpointed(blocks)
     channels = blocks.select("*", F.posexplode("values").alias("channel_no", "channel"))
     # A live channel has no nulls. Compacting it says so in its type, which spares Parquet a level for every value.
     live = channels.where(F.col("channel")[0].isNotNull()).withColumn("channel", F.array_compact("channel"))

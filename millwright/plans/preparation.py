@@ -117,9 +117,11 @@ def patch_sequences(
 
     Returns the average of each written patch over a channel's windows.
     """
-    windows = sequences.sliding_sequences(recent_readings(spark, data_dir, as_of, lookback), shape)
-    written = _publish_windows(output_dir, "patches", sequences.cut_patches(windows, shape, patching))
-    return sequences.mean_patches(written, patching)
+    windows = sequences.sliding_sequences(recent_readings(spark, data_dir, as_of, lookback), shape, reusable=True)
+    patches = sequences.cut_patches(windows, shape, patching)
+    _publish_windows(output_dir, "patches", patches)
+    # The files repeat each value for every patch that holds it, so the blocks are far less to read.
+    return sequences.mean_patches(patches, patching)
 
 
 def latest_context(

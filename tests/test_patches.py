@@ -1,5 +1,7 @@
 """Written patches are compact plain Parquet, and their averages hold for any patching."""
 
+import math
+
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,7 +10,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from millwright.config import Patching
 from millwright.plans import preparation
-from tests.tables import land, rows_of, series
+from tests.compare import assert_same_rows, sql_result, statement_of
+from tests.tables import ago, land, rows_of, series
 
 VALUES = np.r_[0.0, 1.0, np.random.default_rng(0).random(198)]
 
@@ -38,3 +41,25 @@ def test_every_patch_is_averaged_once_however_they_are_bundled(spark, tmp_path,
     report = preparation.patch_sequences(spark, data, patching=patching).where("feature = 'accX'")
     expected = [(number, len(patches), *means) for number, means in enumerate(patches.mean(axis=0), 1)]
     assert np.array(sorted(rows_of(report, *report.columns[2:]))) == pytest.approx(np.array(expected))
+
+
+def test_the_averages_open_neither_the_readings_nor_the_written_patches_again(spark, tmp_path):
+    report = preparation.patch_sequences(spark, land(tmp_path, readings=series("m", VALUES.tolist())))
+    assert report.inputFiles() == []
+    assert report.count() == 6 * 23
+
+
+def test_the_averages_are_those_of_the_written_patches_for_odd_readings_too(spark, tmp_path, as_on_a_cluster):
+    # These defects are made up for the test: gaps, dead and constant channels, repeats, missing ids, a short series.
+    gappy = series("m", [[n, None, 7.0, math.nan if n % 3 else n, math.inf, n % 5 or None] for n in range(150)])
+    repeats = [{**row, "ingest_ts": ago(), "sensor_type": tag} for row in gappy[:9] for tag in (None, "unknown")]
+    unused = series(None, range(70)) + series("", range(70)) + series("short", range(59))
+    data, out = land(tmp_path / "data", readings=gappy + repeats + unused), tmp_path / "out"
+    report = preparation.patch_sequences(spark, data, out).toArrow()
+    written = f"""
+        SELECT workspace_id, feature, k::INT AS patch_no, count(*) AS windows,
+               {", ".join(f"avg(patches[k][{at}]) AS v{at}_mean" for at in range(1, 6))}
+        FROM patches, range(1, 24) AS numbers(k) GROUP BY ALL"""
+    assert report.num_rows == 4 * 23
+    assert_same_rows(report, sql_result(out, written))
+    assert_same_rows(report, sql_result(data, statement_of(preparation.patch_sequences)))
