forecast_outcomes: pick and number the readings in one shuffle

Symptom: The job shuffled about six times the size of its input.
Evidence: Of 471 MB shuffled for 0.08 GB, 143 MB picked the readings' time slices, 143 MB numbered the same timeline three times over, and 99 MB joined single steps to every picked reading.
Fix: Pick the slices in the shuffle that numbers them, checkpoint that result without the readings that no step reaches, and join the rest to whole forecasts. Nothing new is broadcast.
Effect: at 1 GB of input CPU 515 -> 433 s, shuffle 5.15 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.88 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 319 -> 223 MB; at 6 GB of input CPU 1934 -> 1339 s, shuffle 32.76 -> 17.26 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 5.28 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 504 -> 310 MB; with hot keys, at 1 GB of input CPU 574 -> 408 s, shuffle 4.94 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.88 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 286 -> 220 MB.

@@ -1,7 +1,8 @@
 """Published forecasts beside the readings around their origin.
 
 A range join would compare every forecast of a machine with every one of its readings. Instead both are put in one
-time order, which tells each forecast how many readings came before it. The rest is an equi-join on positions.
+time order, which tells each forecast how many readings came before it. The rest is a join within short stretches
+of positions.
 """
 
 from dataclasses import replace
@@ -18,7 +19,7 @@ from millwright.functions.numeric import finite, floor_div, mean, unscale
 from millwright.operators.anomalies import severity_score
 from millwright.operators.blocks import pack_blocks
 from millwright.operators.forecasting import scaled_channels
-from millwright.operators.joins import attach, join_salted
+from millwright.operators.joins import attach, fits_broadcast, join_salted
 from millwright.operators.published import FORECAST_KEY, channel_steps, with_scaler
 from millwright.operators.registry import MODEL_KEY, scalers
 from millwright.operators.scaling import scaler_bounds, zero_filled
@@ -26,9 +27,16 @@ from millwright.operators.series import SLICE_WIDTH, Series, order_series
 from millwright.schemas import CHANNELS, KEY
 from millwright.session import checkpointed
 
+# Positions that share a join key. A forecast is copied to each stretch that it touches and meets all its readings.
+_STRETCH_ROWS = 128
 
-def place_origins(origins: DataFrame, readings: DataFrame) -> tuple[DataFrame, Series]:
-    """Number the readings, and give each row of `origins` the `position` of the first reading after its `origin_ts`."""
+
+def place_origins(origins: DataFrame, readings: DataFrame, wanted: str | None = None) -> tuple[DataFrame, Series]:
+    """Number the readings, and give each row of `origins` the `position` of the first reading after its `origin_ts`.
+
+    `wanted` names a column of `origins` that says how many readings each needs from there on. The series may then
+    lack the others, and both results come from one checkpointed sort.
+    """
     details = F.struct(*(name for name in origins.columns if name != KEY))
     # Readings have no mark and so come first at equal times. Distinct marks let rows of one origin be split.
     markers = origins.select(
@@ -36,7 +44,10 @@ def place_origins(origins: DataFrame, readings: DataFrame) -> tuple[DataFrame, S
     )
     timeline = readings.unionByName(checkpointed(markers), allowMissingColumns=True)
     is_reading = F.col("mark").isNull()
-    series = order_series(timeline, ("ts", "mark", "sensor_type", "ingest_ts"), counted=is_reading)
+    reach = F.col("origin")[wanted] if wanted else None
+    series = order_series(timeline, ("ts", "mark", "sensor_type", "ingest_ts"), counted=is_reading, reach=reach)
+    if wanted:
+        series = replace(series, rows=checkpointed(series.rows))
     placed = series.rows.where(~is_reading).select(KEY, "position", "origin.*")
     return placed, replace(series, rows=series.rows.where(is_reading))
 
@@ -73,23 +84,29 @@ def readings_before(origins: DataFrame, readings: DataFrame, count: int) -> Data
 
 
 def readings_after(origins: DataFrame, readings: DataFrame, reach: timedelta) -> DataFrame:
-    """The time slices of readings that begin within `reach` of an origin of their machine."""
+    """At least the time slices of readings that begin within `reach` of an origin of their machine.
+
+    The readings are not shuffled for this. If the slices are too many to broadcast, they are picked by time alone.
+    """
     last = F.timestamp_micros(F.unix_micros("origin_ts") + micros(reach))
     spans = origins.select(KEY, _slice_of(F.col("origin_ts")).alias("first"), _slice_of(last).alias("last")).distinct()
-    return _in_slices(readings, spans.select(KEY, F.explode(F.sequence("first", "last")).alias("slice_no")).distinct())
+    slices = spans.select(KEY, F.explode(F.sequence("first", "last")).alias("slice_no")).distinct()
+    return _in_slices(readings, slices, may_shuffle=False)
 
 
 def _slice_of(time: Column) -> Column:
     return period_no(time, SLICE_WIDTH).alias("slice_no")
 
 
-def _in_slices(readings: DataFrame, slices: DataFrame) -> DataFrame:
+def _in_slices(readings: DataFrame, slices: DataFrame, may_shuffle: bool = True) -> DataFrame:
     """The readings in the given slices of the given machines. Days without any are left out by the scan."""
     slices, width = checkpointed(slices.select(KEY, "slice_no")), micros(SLICE_WIDTH)
     days = slices.groupBy(floor_div(F.col("slice_no"), timedelta(days=1) // SLICE_WIDTH))
     spans = [row[1:] for row in days.agg(F.min("slice_no") * width, (F.max("slice_no") + 1) * width - 1).collect()]
-    nearby = readings.where(within_spans("ts", spans)).select("*", _slice_of(F.col("ts")))
-    return checkpointed(attach(nearby, slices, on=[KEY, "slice_no"], fact_bytes=32).drop("slice_no"))
+    nearby, on = readings.where(within_spans("ts", spans)).select("*", _slice_of(F.col("ts"))), [KEY, "slice_no"]
+    if may_shuffle or fits_broadcast(slices, on, fact_bytes=32):
+        return checkpointed(attach(nearby, slices, on=on, fact_bytes=32).drop("slice_no"))
+    return nearby.drop("slice_no")
 
 
 def _context_means(origins: DataFrame, readings: DataFrame, context_length: int) -> DataFrame:
@@ -110,18 +127,9 @@ def served_errors(forecasts: DataFrame, models: DataFrame, readings: DataFrame,
     A reading that comes more than `patience` after the origin belongs to another run and is not compared.
     """
     forecasts = checkpointed(forecasts.select(*MODEL_KEY, "made_at", "origin_ts", "predictions"))
-    served = with_scaler(forecasts, models, "inner")
-    placed, series = place_origins(served, readings_after(served, readings, patience))
-    steps = placed.select("*", F.posexplode("predictions").alias("index", "step")).select(
-        *MODEL_KEY,
-        "made_at",
-        "origin_ts",
-        (F.col("position") + F.col("index")).alias("position"),
-        *each_channel(lambda index, _: unscale(F.col("step")[index], *scaler_bounds(index)), "_predicted"),
-    )
-    # A stalled machine gets forecast after forecast from one origin, and they all ask for the same positions.
-    actuals = series.rows.select(KEY, "position", "ts", *CHANNELS)
-    pairs = join_salted(steps, actuals, "inner", [KEY, "position"], ["made_at"])
+    served = with_scaler(forecasts, models, "inner").withColumn("horizon", F.size("predictions"))
+    placed, series = place_origins(served, readings_after(forecasts, readings, patience), wanted="horizon")
+    pairs = _pair_steps(placed, series.rows.select(KEY, "position", "ts", *CHANNELS))
 
     def metrics(_: int, name: str) -> Column:
         error = F.col(f"{name}_predicted") - finite(name)
@@ -133,3 +141,17 @@ def served_errors(forecasts: DataFrame, models: DataFrame, readings: DataFrame,
     errors = timely.groupBy(*MODEL_KEY).agg(*each_channel(metrics))
     by_feature = errors.select(*MODEL_KEY, row_per_feature(lambda _, name: {"errors": F.col(name)}))
     return by_feature.select(*MODEL_KEY, "feature", "errors.*").where(F.col("pairs") > 0)
+
+
+def _pair_steps(placed: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Each step, in physical units, beside the reading at its position. Forecasts are shuffled whole, not by step."""
+    position, start, horizon = F.col("position"), F.col("start"), F.col("horizon")
+    stretches = F.sequence(floor_div(start, _STRETCH_ROWS), floor_div(start + horizon - 1, _STRETCH_ROWS))
+    copies = placed.withColumnRenamed("position", "start").withColumn("stretch_no", F.explode(stretches))
+    actuals = actuals.withColumn("stretch_no", floor_div(position, _STRETCH_ROWS))
+    # A stalled machine gets forecast after forecast from one origin, and they all ask for the same positions.
+    nearby = join_salted(copies, actuals, "inner", [KEY, "stretch_no"], ["made_at"])
+    step = F.get("predictions", (position - start).cast("int"))
+    return nearby.where((position >= start) & (position < start + horizon)).select(
+        "*", *each_channel(lambda index, _: unscale(step[index], *scaler_bounds(index)), "_predicted")
+    )

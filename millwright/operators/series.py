@@ -47,6 +47,7 @@ def order_series(
     previous: str | None = None,
     counted: Column | None = None,
     machines: DataFrame | None = None,
+    reach: Column | None = None,
 ) -> Series:
     """Number each machine's rows by `order`, which starts with a timestamp and has no ties.
 
@@ -54,22 +55,28 @@ def order_series(
     its value in the row before is added as `previous`. With `counted`, only the rows that meet it take up a
     position, and any other row gets the position of the next one that does. With `machines`, only the series
     of those that it lists are kept. They are picked among the slices, which costs no further shuffle of the rows.
+    With `reach`, a row in which it is not null asks for that many positions, starting at its own. Such rows and
+    the rows they ask for are kept, and most others are dropped once they have been counted.
     """
     spark = rows.sparkSession
     totals = totals or {}
     sliced = rows.where(F.col(KEY).isNotNull()).withColumn(
         "slice_id", period_no(order[0], SLICE_WIDTH) * micros(SLICE_WIDTH)
     )
-    slices = _measure_slices(sliced, totals, previous, counted)
+    slices = _measure_slices(sliced, totals, previous, counted, reach)
 
     heaviest, everything = slices.agg(F.max("load"), F.sum("load")).first()
     tolerated = max(tuning(spark, "minSplitRows"), 2 * (everything or 0) / shuffle_partitions(spark))
     if (heaviest or 0) > tolerated:
         sliced = _split_crowded(sliced, slices.where(F.col("load") > tolerated), order)
-        slices = _measure_slices(sliced, totals, previous, counted)
+        slices = _measure_slices(sliced, totals, previous, counted, reach)
 
     if machines is not None:
         slices = slices.join(machines.select(KEY).hint("merge"), KEY, "left_semi")
+    if reach is not None:
+        slices = slices.where(F.col("reach").isNotNull() | (F.col("first_position") < F.col("reached_before")))
+        # A hash join shares the window's shuffle and drops rows before its sort. A task holds only its slices' keys.
+        sliced = sliced.join(slices.select(*_SLICE_KEY).hint("shuffle_hash"), _SLICE_KEY)
 
     in_slice = Window.partitionBy(*_SLICE_KEY).orderBy(*order)
     earlier = F.row_number().over(in_slice) - 1 if counted is None else _sum_before(count_of(counted).value, in_slice)
@@ -78,12 +85,21 @@ def order_series(
     if previous:
         local["previous"] = F.lag(previous).over(in_slice)
         placed["previous"] = F.coalesce("previous", "carried")
+    numbered = sliced.withColumns(local)
+    if reach is not None:
+        numbered = numbered.withColumn("reached_in_slice", _max_before(F.col("position") + reach, in_slice))
     # A merge join reuses the window's shuffle and sort.
-    numbered = sliced.withColumns(local).join(slices.hint("merge"), _SLICE_KEY).withColumns(placed)
+    numbered = numbered.join(slices.hint("merge"), _SLICE_KEY).withColumns(placed)
+    if reach is not None:
+        reached = F.greatest("reached_before", F.col("first_position") + F.col("reached_in_slice"))
+        numbered = numbered.where(reach.isNotNull() | (F.col("position") < reached))
+        numbered = numbered.drop("reach", "reached_before", "reached_in_slice")
     return Series(numbered.drop("slice_id", "load", "slice_rows", "first_position", "carried"), slices)
 
 
-def _measure_slices(sliced: DataFrame, totals: Measures, previous: str | None, counted: Column | None) -> DataFrame:
+def _measure_slices(
+    sliced: DataFrame, totals: Measures, previous: str | None, counted: Column | None, reach: Column | None
+) -> DataFrame:
     # A machine has at most one row here per slice of the calendar, however many readings it sends.
     machine = Window.partitionBy(KEY)
     in_order = machine.orderBy("slice_id")
@@ -96,7 +112,14 @@ def _measure_slices(sliced: DataFrame, totals: Measures, previous: str | None, c
     if previous:
         measures["carried"] = Measure(F.max, F.col(previous))
         placement["carried"] = F.lag("carried").over(in_order)
-    return checkpointed(summarise(sliced, _SLICE_KEY, measures).withColumns(placement))
+    if reach is not None:
+        measures["reach"] = Measure(F.max, reach)
+    slices = summarise(sliced, _SLICE_KEY, measures).withColumns(placement)
+    if reach is not None:
+        # Where a row stands in its slice is not known yet, so its reach is counted from the slice's end.
+        furthest = F.col("first_position") + F.col("slice_rows") + F.col("reach")
+        slices = slices.withColumn("reached_before", _max_before(furthest, in_order))
+    return checkpointed(slices)
 
 
 def _split_crowded(sliced: DataFrame, crowded: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -120,6 +143,10 @@ def _sum_before(amount: Column, ordered: WindowSpec) -> Column:
     return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - amount
 
 
+def _max_before(value: Column, ordered: WindowSpec) -> Column:
+    return F.max(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def running_total(rows: DataFrame, name: str, amount: Column, order: Sequence[str], part: Column) -> DataFrame:
     """Add the running sum of `amount` over a whole table.
 
